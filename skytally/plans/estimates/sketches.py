@@ -26,7 +26,9 @@ HLL_PRECISION = 14
 # Tracking this many routes keeps every count within 0.05% of all flights.
 TRACKED_ROUTES = 6_000
 BUSY_SHARE = 0.009
-MERGE_GROUPS = 256
+
+# Each scanning task makes one summary of routes, and one task merges them all.
+MAX_SUMMARIES = 10_000
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -74,19 +76,14 @@ def aircraft_by_period(summaries: DataFrame) -> DataFrame:
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot hot keys: the routes with about 0.9% of all flights or more, with counts that are within 0.05% of all flights.
-
-    Frequent-items summaries are merged in two stages, so that no task receives one from every scanning task.
-    """
-    routes = read_table(spark, data_dir, "flights").where(filled("origin", "dest"))
+    """Spot hot keys: the routes with about 0.9% of all flights or more, from a frequent-items summary."""
+    routes = read_table(spark, data_dir, "flights").where(filled("origin", "dest")).coalesce(MAX_SUMMARIES)
     # The origin's length leads the item, so that codes may hold any character.
     item = "concat(string(length(origin)), ' ', origin, dest)"
-    partial = routes.groupBy(F.expr(f"pmod(hash(record_id div 1000000), {MERGE_GROUPS})")).agg(
-        F.expr(f"approx_top_k_accumulate({item}, {TRACKED_ROUTES}) AS summary"), F.count("*").alias("flights")
-    )
+    top = f"approx_top_k({item}, {math.ceil(2 / BUSY_SHARE)}, {TRACKED_ROUTES})"
     return (
-        partial.selectExpr(f"approx_top_k_combine(summary, {TRACKED_ROUTES}) AS summary", "sum(flights) AS total_flights")
-        .selectExpr(f"inline(approx_top_k_estimate(summary, {math.ceil(2 / BUSY_SHARE)}))", "total_flights")
+        routes.selectExpr(f"{top} AS top", "count(*) AS total_flights")
+        .selectExpr("inline(top)", "total_flights")
         .where(f"count >= {BUSY_SHARE} * total_flights")
         .selectExpr("*", "int(substring_index(item, ' ', 1)) AS cut", "substr(item, instr(item, ' ') + 1) AS codes")
         .selectExpr("left(codes, cut) AS origin", "substr(codes, cut + 1) AS dest", "count AS flights", "total_flights")
