@@ -19,6 +19,7 @@ from skytally.functions.dates import flight_date, year_month
 from skytally.functions.scope import touches_scope
 from skytally.months import Month
 from skytally.schema import RAW_COLUMNS
+from skytally.session import WIDE_ROWS, sql_settings
 from skytally.sources.drop import Drop
 from skytally.sources.ledger import Ledger
 from skytally.sources.month_table import ROW_ORIGIN, MonthSizes, MonthTable
@@ -138,16 +139,10 @@ def parsed_deliveries(
         "source_file",
         F.when(touches_scope(config.airports), F.expr(f"struct({', '.join(RAW_COLUMNS)})")).alias("record"),
         F.monotonically_increasing_id().alias(ROW_ORIGIN),
-    ).persist()
+    )
     try:
-        tally = cached.groupBy("source_file", F.isnotnull("record"), year_month("record.YEAR", "record.MONTH")).count()
-        read, kept, sizes = Counter(), Counter(), Counter()
-        for name, in_scope, month, rows in tally.collect():
-            read[name] += rows
-            if in_scope:
-                kept[name] += rows
-                sizes[month] += rows
-        retention = [Retention(file.name, read[file.name], kept[file.name]) for file in files]
+        with sql_settings(records.sparkSession, WIDE_ROWS):
+            sizes, retention = _tally(cached.persist(), files)
         for line in retention:
             log.info("%s", line)
         scoped = cached.where("record IS NOT NULL").select("record.*", "source_file", ROW_ORIGIN)
@@ -156,6 +151,18 @@ def parsed_deliveries(
         cached.unpersist()
 
 
+def _tally(parsed: DataFrame, files: Sequence[Entry]) -> tuple[MonthSizes, list[Retention]]:
+    """Count the kept rows per month and the rows read and kept per file, in one pass."""
+    counts = parsed.groupBy("source_file", F.isnotnull("record"), year_month("record.YEAR", "record.MONTH")).count()
+    read, kept, sizes = Counter(), Counter(), Counter()
+    for name, in_scope, month, rows in counts.collect():
+        read[name] += rows
+        if in_scope:
+            kept[name] += rows
+            sizes[month] += rows
+    return sizes, [Retention(file.name, read[file.name], kept[file.name]) for file in files]
+
+
 def load_month(spark: SparkSession, folder: str, month: Month, config: Config = DEFAULT) -> DataFrame:
     """The in-scope records of one month's file, typed, with ``FlightDate`` and ``source_file``; none if it is absent."""
     drop = Drop(spark, folder, config.header_aliases)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from skytally.months import Month, months_between, months_of
+from skytally.months import Month, months_between
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,13 @@ class Config:
 
     @property
     def new_months(self) -> list[Month]:
-        """The months of the year after the history, which are delivered later and scored out of time."""
-        return months_of(self.last_month.year + 1)
+        """The months after the history up to the end of the next year, which are delivered and scored later."""
+        return months_between(self.last_month, Month(self.last_month.year + 1, 12))[1:]
+
+    @property
+    def all_months(self) -> list[Month]:
+        """Every month for which a delivery is accepted."""
+        return self.months + self.new_months
 
     @property
     def holiday_years(self) -> range:

@@ -18,6 +18,16 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 # possessive so that a field of any length matches without backtracking.
 _FIELD_PATTERN = r'"?((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?,'
 
+# For each type, values that are certainly sound: text without inner quotes, and numbers too short to overflow.
+_SOUND_NUMBERS = {"int": "[0-9]{0,9}+", "bigint": "[0-9]{0,18}+", "double": r"(?:[0-9]{1,18}+(?:\.[0-9]*+)?+)?+"}
+_SOUND_FIELDS = {
+    "string": '(?:"[^"]*+"|[^,"]*+)',
+    **{sql_type: f'(?:"{number}"|{number})' for sql_type, number in _SOUND_NUMBERS.items()},
+}
+
+# Matches only lines that have exactly the raw columns, each with a value of its type, and nearly all of those.
+SOUND_LINE_PATTERN = r"\A" + ",".join(_SOUND_FIELDS[field.type] for field in RAW_FIELDS) + r"\z"
+
 
 def split_fields(line: str) -> Column:
     """All fields of a CSV line, unquoted. Unlike ``from_csv``, this keeps the number of fields as it is."""

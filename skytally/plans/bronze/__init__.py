@@ -3,8 +3,8 @@
 from skytally.plans.bronze.loads import (
     bronze_append_months,
     bronze_build,
+    bronze_reconcile,
     bronze_reload_resent,
-    bronze_restart,
     bronze_run,
     month_file_load,
 )
@@ -16,8 +16,8 @@ from skytally.plans.bronze.rows import (
     wide_to_bronze,
 )
 from skytally.plans.bronze.stored import (
-    bronze_compact,
     bronze_merge_corrections,
+    bronze_overview,
     bronze_profile,
     bronze_read_months,
     bronze_validate,
@@ -26,15 +26,15 @@ from skytally.plans.bronze.stored import (
 __all__ = [
     "bronze_append_months",
     "bronze_build",
-    "bronze_compact",
     "bronze_derive",
     "bronze_global_order",
     "bronze_keep_latest",
     "bronze_merge_corrections",
+    "bronze_overview",
     "bronze_profile",
     "bronze_read_months",
+    "bronze_reconcile",
     "bronze_reload_resent",
-    "bronze_restart",
     "bronze_run",
     "bronze_validate",
     "market_scope_build",

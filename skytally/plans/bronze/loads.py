@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.bronze.audit import lineage_summary
 from skytally.bronze.loader import BronzeLoader, load_month
+from skytally.bronze.reconcile import reconcile
 from skytally.bronze.run import run
 from skytally.bronze.table import bronze_table
 from skytally.config import DEFAULT, Config
@@ -14,7 +15,7 @@ from skytally.months import Month
 from skytally.schema import BRONZE_COLUMNS
 from skytally.sources.archive import HISTORY, NEW_MONTHS, RESENT, Archive, restored
 from skytally.sources.tables import small_table
-from skytally.sources.workspace import ScratchFolder, work_path
+from skytally.sources.workspace import ScratchFolder, checkpoint, work_path
 
 
 def bronze_build(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -65,26 +66,10 @@ def bronze_reload_resent(spark: SparkSession, data_dir: str, config: Config = DE
     return lineage_summary(loader.table.read())
 
 
-def bronze_restart(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
-    """Rehearse a recovery: stop a load halfway, start it again, and report the table per file and month.
-
-    The first start finishes the first year and writes half of the other files, but ends before the ledger learns of
-    those. The second start completes the table and the third finds nothing to do. They share only what is stored.
-    """
-    path = work_path(spark, "bronze")
-
-    def start() -> BronzeLoader:
-        return BronzeLoader(bronze_table(spark, path), config)
-
-    with restored(spark, data_dir, HISTORY) as root:
-        folder = f"{root}/{HISTORY}"
-        first = start()
-        first.add_new(folder, [month for month in config.months if month.year == config.first_month.year])
-        drop = first.drop(folder)
-        remaining = first.ledger.unknown_names(drop.files_of(config.months))
-        begun = remaining[: (len(remaining) + 1) // 2]
-        first.write(drop.records(begun), begun)
-
-        start().add_new(folder, config.months)
-        start().add_new(folder, config.months)
-    return lineage_summary(bronze_table(spark, path).read())
+def bronze_reconcile(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Build the table, then prove file by file that it holds exactly the in-scope records that were delivered."""
+    with restored(spark, data_dir, HISTORY) as root, ScratchFolder(spark, "bronze") as output:
+        loader = BronzeLoader(bronze_table(spark, output), config)
+        drop = loader.drop(f"{root}/{HISTORY}")
+        loader.build(drop.folder)
+        return checkpoint(reconcile(drop.records(drop.files_of(config.months)), loader.table.read(), config))

@@ -2,45 +2,46 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.bronze.audit import order_summary, storage_summary
 from skytally.bronze.corrections import merge_corrections
 from skytally.bronze.table import bronze_table, stamped
-from skytally.bronze.validate import profile, validate
+from skytally.bronze.validate import distributions, profile, validate
 from skytally.config import DEFAULT, Config
 from skytally.months import Month, months_between
 from skytally.plans.bronze.rows import bronze_derive
 from skytally.schema import BRONZE_COLUMNS, DERIVED_COLUMNS, RAW_COLUMNS
-from skytally.sources.month_table import MONTH
+from skytally.sources.month_table import MonthTable
 from skytally.sources.tables import read_table, small_table
 from skytally.sources.workspace import work_path
 
 SUMMER_2024 = (Month(2024, 6), Month(2024, 8))
-ROWS_PER_FRAGMENT = 100_000
 
 
 def bronze_profile(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """The validation figures of the stored table: size, dates, months, scope, labels, cancellations and holidays."""
-    path = _store(bronze_derive(spark, data_dir, config))
+    path = _store(bronze_derive(spark, data_dir, config)).path
     return profile(bronze_table(spark, path).read(), config).drop("month_rows")
 
 
 def bronze_validate(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """The verdicts on the stored table's row count, date range, month coverage, scope and columns."""
-    path = _store(bronze_derive(spark, data_dir, config))
+    path = _store(bronze_derive(spark, data_dir, config)).path
     checks = validate(bronze_table(spark, path).read(), config).checks
     return small_table(spark, checks, "check_name string, status string, observed string")
 
 
+def bronze_overview(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """What a person looks over after a build: the stored table's top origins, label counts and first holidays."""
+    return distributions(_store(bronze_derive(spark, data_dir, config)).read())
+
+
 def bronze_read_months(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT, span: tuple[Month, Month] = SUMMER_2024
 ) -> DataFrame:
     """Read the months from the first to the last of ``span`` from the stored table, without touching the others."""
-    table = bronze_table(spark, _store(bronze_derive(spark, data_dir, config)))
+    table = _store(bronze_derive(spark, data_dir, config))
     return table.read([month.label for month in months_between(*span)]).select("record_id", *BRONZE_COLUMNS)
 
 
@@ -50,48 +51,12 @@ def bronze_merge_corrections(spark: SparkSession, data_dir: str, config: Config
     Untouched rows have their ``record_id``; rows that a correction brought have its ``correction_id`` instead.
     """
     base = bronze_derive(spark, data_dir, config).withColumn("correction_id", F.expr("bigint(NULL)"))
-    table = bronze_table(spark, _store(base))
+    table = _store(base)
     merge_corrections(table, read_table(spark, data_dir, "flight_corrections"), config)
     return table.read().select("record_id", "correction_id", *RAW_COLUMNS, *DERIVED_COLUMNS)
 
 
-def bronze_compact(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
-    """Rewrite a table that grew by small unordered appends into ordered month folders, and audit the result."""
-    table = bronze_table(spark, work_path(spark, "bronze"))
-    rows = stamped(bronze_derive(spark, data_dir, config))
-    _store_in_fragments(rows, table.path)
-    table.create(rows.schema)
-    before = storage_summary(table).collect()
-    table.compact({month[MONTH]: month.rows for month in before})
-    earlier = small_table(spark, before, "month_before string, rows_before bigint, files_before bigint")
-    return earlier.join(order_summary(table), F.expr(f"month_before <=> {MONTH}"), "full").selectExpr(
-        f"coalesce({MONTH}, month_before) AS {MONTH}",
-        "rows_before",
-        "rows AS rows_after",
-        "first_date",
-        "last_date",
-        "unordered_rows",
-        "files_before",
-        "files AS files_after",
-    )
-
-
-def _store(rows: DataFrame) -> str:
-    path = work_path(rows.sparkSession, "bronze")
-    bronze_table(rows.sparkSession, path).overwrite(stamped(rows))
-    return path
-
-
-def _store_in_fragments(rows: DataFrame, path: str) -> None:
-    """Write the rows as one append per delivery would leave them: unordered, and no file shared by two deliveries."""
-    tasks, plan = 0, []
-    for delivery, size in rows.groupBy("source_file").count().collect():
-        parts = math.ceil(size / ROWS_PER_FRAGMENT)
-        plan.append((delivery, tasks, parts))
-        tasks += parts
-    # One row per delivery.
-    shares = small_table(rows.sparkSession, plan, "source_file string, first_task int, parts int")
-    spread = rows.join(F.broadcast(shares), "source_file").repartitionById(
-        max(tasks, 1), F.expr("first_task + pmod(hash(record_id), parts)")
-    )
-    spread.select(*rows.columns).write.partitionBy(MONTH).parquet(path)
+def _store(rows: DataFrame) -> MonthTable:
+    table = bronze_table(rows.sparkSession, work_path(rows.sparkSession, "bronze"))
+    table.overwrite(stamped(rows))
+    return table

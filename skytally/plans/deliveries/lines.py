@@ -1,4 +1,4 @@
-"""What the delivered lines hold. Lines are examined where they are scanned, so a huge file is no hot key."""
+"""What the delivered lines hold. Lines never meet by file unreduced, so a huge file is no hot key."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.config import DEFAULT, Config
-from skytally.functions.csv_fields import DECIMAL_PATTERN, INTEGER_PATTERN, typed_value_sql
+from skytally.functions.csv_fields import DECIMAL_PATTERN, INTEGER_PATTERN, SOUND_LINE_PATTERN, typed_value_sql
 from skytally.functions.measures import percent
 from skytally.functions.scope import touches_scope
 from skytally.schema import RAW_COLUMNS, RAW_FIELDS
@@ -74,7 +74,10 @@ def malformed_lines(archive: Archive) -> DataFrame:
             text = f"get(fields, positions[{index}])"
             is_bad = f"{text} != '' AND {typed_value_sql(text, field.type)} IS NULL"
             bad_positions.append(f"if({is_bad}, positions[{index}], NULL)")
-    examined = archive.split_lines().withColumn("bad_position", F.expr(f"least({', '.join(bad_positions)})"))
+    # One match clears most lines under the standard header, so that only the others are split into fields.
+    cleared = (F.col("header_names") == F.lit(list(RAW_COLUMNS))) & F.col("line_text").rlike(SOUND_LINE_PATTERN)
+    suspects = archive.split_lines().where(~cleared)
+    examined = suspects.withColumn("bad_position", F.expr(f"least({', '.join(bad_positions)})"))
     # Sound lines yield no row. A filter in place of the generator would be pushed below the projections above
     # and split every line again for each column that it tests.
     reasons = """CASE WHEN line_text = header_line THEN array('repeated_header')

@@ -7,6 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skytally.bronze.derive import holiday_calendar
 from skytally.config import DEFAULT, Config
 from skytally.functions.dates import year_month
 from skytally.functions.measures import is_cancelled, is_late, percent
@@ -71,6 +72,25 @@ def day_gaps(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> Da
     )
 
 
+def holiday_coverage(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """List every holiday by name with its in-scope flights, to show which ones a model has never seen.
+
+    A holiday without flights is ``missing`` if it lies in the history, and ``outside`` if it does not.
+    """
+    daily = (
+        dated(scoped(read_table(spark, data_dir, "flights"), config))
+        .groupBy(F.col("flight_date").alias("holiday_date"))
+        .count()
+    )
+    in_history = F.col("holiday_date").between(config.first_month.first_day, config.last_month.last_day)
+    status = F.when(F.isnotnull("count"), "present").when(in_history, "missing").otherwise("outside")
+    return (
+        holiday_calendar(spark, config.holiday_years)
+        .join(daily, "holiday_date", "left")
+        .select("holiday_date", "holiday_name", F.zeroifnull("count").alias("flights"), status.alias("status"))
+    )
+
+
 def monthly_quality_gates(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Hold every month of the history against its targets: no missing days, and plausible delays and cancellations."""
     monthly = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.dates import flight_date, minute_of_day
+from skytally.functions.dates import MINUTES_PER_DAY, flight_date, minute_of_day
 from skytally.functions.measures import filled, is_cancelled, is_diverted, is_late
 from skytally.operators.totals import joinable_totals
 from skytally.schema import DELAY_CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
@@ -15,6 +15,9 @@ from skytally.sources.workspace import materialize, work_path
 AIRPORT_CODE_PATTERN = r"\A[A-Z]{3}\z"
 CAUSE_SUM_TOLERANCE = 0.5
 
+# A clock time less than this many minutes before the scheduled one is early; any more means late on the next day.
+MAX_EARLY_MINUTES = 180
+
 
 def record_rules() -> dict[str, Column]:
     """Each rule's name and the condition under which a record breaks it. A condition that is null breaks nothing."""
@@ -45,6 +48,36 @@ def record_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("record_id", F.explode("broken_rules").alias("rule_name"), "source_file")
 
 
+def reported_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each carrier's reported delays, on which the label rests, against its actual and scheduled clock times.
+
+    Clocks do not tell the day, so a delay agrees if it gives the actual time on any day, to the nearest minutes. A
+    delay of 0 also agrees with an early clock time, and a negative one with none.
+    """
+    events = read_table(spark, data_dir, "flights").selectExpr(
+        "record_id",
+        "op_unique_carrier AS carrier",
+        """stack(2, 'departure', crs_dep_time, dep_time, dep_delay_new,
+                    'arrival', crs_arr_time, arr_time, arr_delay_new) AS (event, planned, actual, delay)""",
+    )
+    actual = minute_of_day("int(if(actual BETWEEN 0 AND 2400, actual, NULL))")
+    shown, delay = F.col("shown"), F.col("delay")
+    half_day = MINUTES_PER_DAY / 2
+    apart = F.abs(F.pmod(delay % MINUTES_PER_DAY - shown + half_day, MINUTES_PER_DAY) - half_day)
+    early = shown > MINUTES_PER_DAY - MAX_EARLY_MINUTES
+    agrees = ((delay >= 0) & (apart < 1)) | ((delay == 0) & early)
+    return (
+        events.withColumn("shown", F.pmod(actual - minute_of_day("planned"), MINUTES_PER_DAY))
+        .where(filled("shown", "delay"))
+        .groupBy("carrier", "event")
+        .agg(
+            F.count("*").alias("checked"),
+            F.count_if(~agrees).alias("mismatches"),
+            F.min(F.when(~agrees, F.col("record_id"))).alias("first_record_id"),
+        )
+    )
+
+
 def repeated_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find flights that were reported more than once; one variant means plain repeats, more mean conflicts.
 

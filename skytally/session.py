@@ -1,8 +1,9 @@
-"""A Spark session for the command line. As a library, the jobs run in whichever session they are given."""
+"""Session settings. As a library, the jobs run in whichever session they are given and leave its settings as found."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,12 +13,34 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # HotSpot only interprets longer methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Fusing the steps of a stage over whole records gives one method that the JVM compiles late or never. With this
+# setting each such step gets small generated methods of its own, which load CSV files about twice as fast.
+WIDE_ROWS = {"spark.sql.codegen.maxFields": "20"}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Without ``master``, that choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("skytally").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a ``with`` block. A stream that is started in it keeps them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

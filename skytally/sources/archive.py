@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.csv_fields import raw_positions, split_fields, typed_records
 from skytally.sources.storage import Storage
-from skytally.sources.tables import read_table, small_table
+from skytally.sources.tables import read_table, scan_tasks, small_table
 from skytally.sources.workspace import ScratchFolder
 
 # The archive's folders: the history, months that were issued again, and the months after the history.
@@ -54,6 +54,10 @@ class Archive:
         """Each non-blank line with its file's columns, its unquoted ``fields`` and the raw columns' ``positions``."""
         layouts = self.headers().withColumn("positions", raw_positions("header_names"))
         lines = self.lines.where("trim(line_text) != ''")
+        # Splitting a line costs ten times as much as moving it, so a scan that leaves cores idle is spread out.
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        if scan_tasks(lines) <= cores:
+            lines = lines.repartition(cores, "line_id")
         return lines.join(layouts, "file_id").withColumn("fields", split_fields("line_text"))
 
     def records(self) -> DataFrame:

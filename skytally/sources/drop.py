@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +89,11 @@ class Drop:
         if not files:
             return listing.selectExpr("file_name", "0L AS data_lines")
         text = self.spark.read.text([literal_path(file.path) for file in files], recursiveFileLookup=True)
-        counts = text.where("trim(value) != ''").groupBy(self.delivery_uri()).count()
-        return listing.join(counts, "uri", "left").selectExpr(
-            "file_name", "coalesce(count - header_lines, 0) AS data_lines"
+        per_part = text.where("trim(value) != ''").groupBy(self.delivery_uri(), "_metadata.file_name").count()
+        return (
+            listing.join(per_part.select("uri", "count"), "uri", "left")
+            .groupBy("file_name")
+            .agg(F.expr("coalesce(sum(count - header_lines), 0) AS data_lines"))
         )
 
     def _header_line(self, file: Entry) -> str:
@@ -112,6 +115,13 @@ class Drop:
         return typed_records(lines.join(F.broadcast(layouts), "uri"), "source_file")
 
 
+def latest_records(drops: Sequence[Drop], months: Sequence[Month]) -> DataFrame:
+    """The records of ``months`` in several drops. Of deliveries with the same name, that in the last drop counts."""
+    latest = {file.name: (drop, file) for drop in drops for file in drop.files_of(months)}
+    parts = (drop.records([file for owner, file in latest.values() if owner is drop]) for drop in drops)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _positional_schema(headers: Iterable[list[str]]) -> str:
     width = max(map(len, headers), default=1)
     return ", ".join(f"field_{position} string" for position in range(width))

@@ -10,10 +10,11 @@ import secrets
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from skytally.session import WIDE_ROWS, sql_settings
 from skytally.sources.storage import Storage, literal_path
 from skytally.sources.tables import small_table
 
@@ -21,6 +22,12 @@ MONTH = "year_month"
 NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 ROWS_PER_FILE = 1_000_000
 
+# A write of more rows than this many tasks would hold makes larger files instead of more.
+MAX_WRITE_TASKS = 50_000
+
+# The folders of a few years are listed sooner than a job that lists them in parallel has started.
+DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"}
+
 # An optional column that tells exact copies apart, so that even they can be spread over tasks. It is not stored.
 ROW_ORIGIN = "_row_origin"
 
@@ -62,7 +69,8 @@ class MonthTable:
         if not folders:
             return small_table(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*sorted(map(literal_path, folders)))
+        with sql_settings(self.spark, DIRECT_LISTING):
+            return reader.parquet(*sorted(map(literal_path, folders)))
 
     def create(self, schema: StructType) -> None:
         """Make an empty table that can be read, unless there is a table already."""
@@ -71,9 +79,14 @@ class MonthTable:
             self._write_empty_month(None)
 
     def overwrite(self, rows: DataFrame, sizes: MonthSizes | None = None) -> None:
-        """Make ``rows`` the whole table. ``sizes``, their number per month, saves a counting pass if it is known."""
+        """Make ``rows`` the whole table. ``sizes``, their number per month, saves a counting pass if it is known.
+
+        A folder that holds anything but a month table is refused, so that a mistyped path costs no data.
+        """
+        if strays := [name for name in self._storage.names(self.path) if not name.startswith((f"{MONTH}=", "_", "."))]:
+            raise FileExistsError(f"{self.path} is not a month-partitioned table: it holds {strays[0]}")
         sizes = month_sizes(rows) if sizes is None else sizes
-        self._writer(rows, sizes).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        self._write(rows, sizes, "overwrite", {"partitionOverwriteMode": "static"})
         self._file_schema = _file_columns(rows.schema)
         if not sizes:
             self.create(rows.schema)
@@ -83,8 +96,7 @@ class MonthTable:
         sizes = month_sizes(rows) if sizes is None else sizes
         if sizes:
             # Under a fresh attempt id, the commit cannot pick up task output that a killed job left behind.
-            writer = self._writer(rows, sizes).option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
-            writer.mode("append").save(self.path)
+            self._write(rows, sizes, "append", {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1})
         else:
             self.create(rows.schema)
 
@@ -93,7 +105,7 @@ class MonthTable:
         sizes = month_sizes(rows) if sizes is None else sizes
         emptied = {month for month in self.months() if month in months and month not in sizes}
         if sizes:
-            self._writer(rows, sizes).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+            self._write(rows, sizes, "overwrite", {"partitionOverwriteMode": "dynamic"})
         self._file_schema = _file_columns(rows.schema)
         for month in emptied:
             self._write_empty_month(month)
@@ -115,18 +127,25 @@ class MonthTable:
         if sizes:
             self.replace_months(sizes, self._traceable(sizes), sizes)
 
-    def _writer(self, rows: DataFrame, sizes: MonthSizes) -> DataFrameWriter:
-        """One shuffle that leaves a small month in one file and cuts a large one into consecutive ranges."""
-        large = [month for month, size in sizes.items() if size > self.rows_per_file]
-        if large:
+    def _write(self, rows: DataFrame, sizes: MonthSizes, mode: str, options: Mapping[str, str | int]) -> None:
+        ordered = self._spread(rows, sizes).drop(ROW_ORIGIN).sortWithinPartitions(MONTH, *self.order)
+        with sql_settings(rows.sparkSession, WIDE_ROWS):
+            ordered.write.options(**options).parquet(self.path, mode, partitionBy=MONTH, compression="snappy")
+
+    def _spread(self, rows: DataFrame, sizes: MonthSizes) -> DataFrame:
+        """One shuffle that leaves a small month in one task and cuts a large one into consecutive ranges."""
+        # Cuts come from a sample, so tasks aim at half of what a file may hold.
+        tasks = min(math.ceil(2 * sum(sizes.values()) / self.rows_per_file), MAX_WRITE_TASKS)
+        if large := [month for month, size in sizes.items() if size > self.rows_per_file]:
             # The hash lets a range end inside a run of equal sort keys; being a function of the row, it sends a
             # recomputed row to the same task again.
-            place = F.when(in_months(large), F.struct(*self.order, F.xxhash64("*")))
-            spread = rows.repartitionByRange(math.ceil(sum(sizes.values()) / self.rows_per_file), MONTH, place)
-        else:
-            spread = rows.repartition(MONTH)
-        ordered = spread.drop(ROW_ORIGIN).sortWithinPartitions(MONTH, *self.order)
-        return ordered.write.format("parquet").option("compression", "snappy").partitionBy(MONTH)
+            place = F.when(in_months(large), F.struct(*self.order, F.xxhash64(*rows.columns)))
+            return rows.repartitionByRange(tasks, MONTH, place)
+        # A hash would spread so few months unevenly, so they are dealt out in turn, largest first.
+        by_size = sorted(filter(None, sizes), key=sizes.get, reverse=True)
+        turn = F.array_position(F.lit(by_size).cast("array<string>"), F.col(MONTH)).cast("int")
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartitionById(max(min(len(sizes), max(tasks, cores)), 1), turn)
 
     def _write_empty_month(self, month: str | None) -> None:
         """Leave a month with a single file that has the schema and no rows."""

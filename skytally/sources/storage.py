@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cache, cached_property, partial
 
 from pyspark.sql import SparkSession
 
@@ -24,8 +25,8 @@ class Storage:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._java = cache(partial(getattr, spark._jvm))
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -63,14 +64,17 @@ class Storage:
             raise OSError(f"could not rename {source} to {target}")
 
     def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file, without line end or byte order mark."""
-        stream = self._fs.open(self._path(path))
+        """The first line of a UTF-8 file, which may be compressed, without line end or byte order mark."""
+        file = self._path(path)
+        codec = self._codecs.getCodec(file)
+        stream = self._fs.open(file)
         try:
-            text = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            line = getattr(self._jvm, "java.io.BufferedReader")(text).readLine()
+            if codec is not None:
+                stream = codec.createInputStream(stream)
+            reader = self._java("java.io.BufferedReader")(self._java("java.io.InputStreamReader")(stream, "UTF-8"))
+            return (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
         finally:
             stream.close()
-        return (line or "").removeprefix("\N{BYTE ORDER MARK}")
 
     def write_line(self, path: str, line: str) -> None:
         """Write a new file of one line."""
@@ -80,6 +84,10 @@ class Storage:
         finally:
             stream.close()
 
+    @cached_property
+    def _codecs(self):
+        return self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
+
     def _statuses(self, folder: str) -> list:
         return list(self._fs.listStatus(self._path(folder))) if self.exists(folder) else []
 

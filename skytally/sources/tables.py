@@ -36,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def scan_tasks(rows: DataFrame) -> int:
+    """Into how many tasks Spark splits the files behind ``rows``, which must not have been shuffled or joined."""
+    return rows.rdd.getNumPartitions()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow makes it a literal relation of known size."""
     struct = StructType.fromDDL(schema)

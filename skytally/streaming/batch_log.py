@@ -14,21 +14,20 @@ from skytally.sources.storage import Storage
 class BatchLog:
     """A Parquet table with one folder per micro-batch. A batch that runs again overwrites its own folder only."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._partition_by = partition_by
         self._storage = Storage(spark, path)
         self._storage.make_folder(path)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        rows.write.mode("overwrite").partitionBy(*self._partition_by).parquet(f"{self._path}/batch={batch}")
+        rows.write.mode("overwrite").parquet(f"{self._path}/batch={batch}")
 
     def read(self) -> DataFrame:
         """The rows of all batches, each with its ``batch`` number."""
         with_batch = StructType([*self._schema]).add("batch", LongType())
-        return self._spark.read.schema(with_batch).parquet(self._path).select(*with_batch.names)
+        return self._spark.read.schema(with_batch).parquet(self._path)
 
     def current(self, keys: Sequence[str]) -> DataFrame:
         """For a log of updates, the last row that was written for each key."""

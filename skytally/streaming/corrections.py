@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skytally.bronze.corrections import NOT_A_DELETE, winning_corrections
 from skytally.config import DEFAULT, Config
@@ -12,16 +13,14 @@ from skytally.functions.dates import flight_date, year_month
 from skytally.functions.measures import filled, flag, is_late
 from skytally.plans.views import dated, scoped
 from skytally.schema import FLIGHT_COLUMNS, FLIGHT_KEY
-from skytally.sources.month_table import MONTH, MonthTable, month_sizes
+from skytally.sources.month_table import MONTH, MonthTable, in_months, month_sizes
 from skytally.sources.tables import read_table
 from skytally.sources.workspace import ScratchFolder, work_path
 from skytally.streaming.batch_log import BatchLog
 from skytally.streaming.runner import Feed, replay, start
 
 CORRECTION_DAYS = (0, 60)
-
-# Over how many state keys the copies of one flight are spread.
-SALTS = 8
+FLIP_COLUMNS = "record_id bigint, correction_id bigint, old_label int, new_label int, days_after int"
 
 
 def start_corrections_merge(
@@ -39,7 +38,7 @@ def start_corrections_merge(
 
     keyed = corrections.where(filled(*FLIGHT_KEY)).withColumn(MONTH, year_month())
     table.create(keyed.schema)
-    return start(keyed.writeStream.foreachBatch(merge), progress, every)
+    return start(keyed, merge, progress, every)
 
 
 def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,33 +50,57 @@ def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().where(NOT_A_DELETE).select("correction_id", "issued_at", *FLIGHT_COLUMNS)
 
 
-def label_flips(flights: DataFrame, corrections: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """Each pair of an in-scope flight and a correction, issued within 60 days of it, that gives it the other label.
+def start_label_flips(
+    flights: DataFrame,
+    corrections: DataFrame,
+    flips: BatchLog,
+    progress: str,
+    config: Config = DEFAULT,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append to ``flips`` each pair of an in-scope flight and a correction that gives it the other label.
 
-    Either side may arrive first, so both stay in the join's state, reduced to a key and two numbers. The label is
-    part of the join key, so only pairs that are reported ever meet.
+    Either side may come first, and any time before the other. That is more than a state store should hold, so both are
+    kept, reduced to a few columns, in a table beside the saved progress. A pair is reported by the batch that brings
+    its second half. The label is part of the join key, so only pairs that are reported ever meet.
     """
-    reported = (
-        dated(scoped(flights, config))
-        .where(filled(*FLIGHT_KEY))
-        .withColumns({"old_label": flag(is_late()), "salt": F.expr(f"pmod(hash(record_id), {SALTS})")})
-        .select(*FLIGHT_KEY, "old_label", "salt", "record_id")
-    )
+    claims = _label_claims(flights, corrections, config)
+    memory = BatchLog(claims.sparkSession, f"{progress}/claims", claims.schema)
+    key = [*FLIGHT_KEY, "old_label"]
+
+    def match(rows: DataFrame, batch: int) -> None:
+        memory.write(rows.sortWithinPartitions(MONTH), batch)
+        stored, is_new = memory.read(), F.col("batch") == batch
+        known = stored.where(in_months(month_sizes(stored.where(is_new))))
+        reported = known.where(filled("record_id")).select(*key, "record_id", "batch")
+        contradicting = (
+            known.where(filled("correction_id"))
+            .groupBy(*key, "correction_id", "days_after")
+            .agg(F.min("batch").alias("batch"))
+        )
+        with_new_flight = reported.where(is_new).join(contradicting.drop("batch"), key)
+        with_old_flight = reported.where(~is_new).join(contradicting.where(is_new).drop("batch"), key)
+        pairs = with_new_flight.unionByName(with_old_flight).withColumn("new_label", 1 - F.col("old_label"))
+        flips.write(pairs.select("record_id", "correction_id", "old_label", "new_label", "days_after"), batch)
+
+    return start(claims, match, f"{progress}/stream", every)
+
+
+def _label_claims(flights: DataFrame, corrections: DataFrame, config: Config) -> DataFrame:
+    """Flights with the label that they have, and timely corrections with the label that they would overturn."""
+    reported = dated(scoped(flights, config)).select(*FLIGHT_KEY, flag(is_late()).alias("old_label"), "record_id")
     contradicting = (
         corrections.where(NOT_A_DELETE)
         .withColumn("days_after", F.datediff(F.expr("date(issued_at)"), flight_date()))
         .where(F.col("days_after").between(*CORRECTION_DAYS))
         .select(*FLIGHT_KEY, flag(~is_late()).alias("old_label"), "correction_id", "days_after")
-        .dropDuplicates(["correction_id"])
-        .withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
-    )
-    return reported.join(contradicting, [*FLIGHT_KEY, "old_label", "salt"]).selectExpr(
-        "record_id", "correction_id", "old_label", "1 - old_label AS new_label", "days_after"
     )
+    both = reported.unionByName(contradicting, allowMissingColumns=True)
+    return both.where(filled(*FLIGHT_KEY)).withColumn(MONTH, year_month())
 
 
 def stream_label_flips(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
-    """Match the stream of corrections with the stream of flights, and report each that contradicts a delay label."""
+    """Report each correction that contradicts a delay label within 60 days of its flight, as both stream in."""
     compared = (*FLIGHT_KEY, "arr_delay_new")
     flights = read_table(spark, data_dir, "flights").select("record_id", "dest", *compared)
     changes = read_table(spark, data_dir, "flight_corrections").select(
@@ -85,7 +108,7 @@ def stream_label_flips(spark: SparkSession, data_dir: str, config: Config = DEFA
     )
     with ScratchFolder(spark, "feed") as scratch:
         feeds = Feed(flights, "record_id", f"{scratch}/flights"), Feed(changes, "correction_id", f"{scratch}/changes")
-        flips = label_flips(*(feed.stream() for feed in feeds), config)
-        log = BatchLog(spark, work_path(spark, "label-flips"), flips.schema)
-        replay(lambda: start(flips.writeStream.foreachBatch(log.write), f"{scratch}/progress"), *feeds)
-    return log.read().drop("batch")
+        flips = BatchLog(spark, work_path(spark, "label-flips"), StructType.fromDDL(FLIP_COLUMNS))
+        streams = [feed.stream() for feed in feeds]
+        replay(lambda: start_label_flips(*streams, flips, f"{scratch}/progress", config), *feeds)
+    return flips.read().drop("batch")

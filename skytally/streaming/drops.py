@@ -31,7 +31,7 @@ def start_drop_ingest(
     gives a repeated batch its old time, so what a failed attempt wrote can be told apart and replaced.
     """
     drops = [Drop(table.spark, folder, config.header_aliases) for folder in folders]
-    months = config.months + config.new_months
+    months = config.all_months
 
     def load(lines: DataFrame, _batch: int) -> None:
         arrivals = dict(lines.select("uri", F.unix_millis("batch_time")).distinct().collect())
@@ -49,7 +49,7 @@ def start_drop_ingest(
         lines = text.select("value", drop.delivery_uri(), F.current_timestamp().alias("batch_time"))
         return lines.where(F.substring_index("uri", "/", -1).isin(*[month.file_name for month in months]))
 
-    return start(reduce(DataFrame.union, map(watch, drops)).writeStream.foreachBatch(load), progress, every)
+    return start(reduce(DataFrame.union, map(watch, drops)), load, progress, every)
 
 
 def stream_drop_ingest(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:

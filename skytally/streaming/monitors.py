@@ -13,13 +13,18 @@ from skytally.functions.dates import as_timestamp, flight_date
 from skytally.functions.measures import filled, is_cancelled, is_late
 from skytally.functions.scope import touches_scope
 from skytally.plans.views import departures
-from skytally.sources.tables import read_table
+from skytally.session import sql_settings
+from skytally.sources.tables import read_table, scan_tasks
 from skytally.sources.workspace import ScratchFolder, work_path
 from skytally.streaming.batch_log import BatchLog
 from skytally.streaming.runner import Feed, replay, start
 
 SPELL_GAP = "180 minutes"
 
+# Each state partition writes files in every batch, and it only merges what the scanning tasks have summed up already.
+SCANS_PER_STATE_PARTITION = 4
+MAX_STATE_PARTITIONS = 1_000
+
 # The columns of a flight that the monitors look at.
 MONITORED_COLUMNS = (
     "record_id",
@@ -89,10 +94,23 @@ def disruption_spells(flights: DataFrame, config: Config = DEFAULT) -> DataFrame
 
 
 def start_publishing(
-    figures: DataFrame, log: BatchLog, progress: str, mode: str = "update", every: str | None = None
+    figures: DataFrame,
+    log: BatchLog,
+    progress: str,
+    mode: str = "update",
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """After each batch, write the rows of a streaming aggregate that changed (or, in ``complete`` mode, all)."""
-    return start(figures.writeStream.outputMode(mode).foreachBatch(log.write), progress, every)
+    """After each batch, write the rows of a streaming aggregate that changed (or, in ``complete`` mode, all).
+
+    ``state_partitions`` is fixed by the first start; by default it is the session's number of shuffle partitions.
+    """
+    # Merging spells before the shuffle keeps a carrier with a large share of the events from burdening one task.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with sql_settings(figures.sparkSession, settings):
+        return start(figures, log.write, progress, every, mode)
 
 
 def stream_file_monitor(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -112,9 +130,11 @@ def stream_disruption_spells(spark: SparkSession, data_dir: str, config: Config
 
 
 def _replayed(spark: SparkSession, data_dir: str, monitor: Callable[[DataFrame], DataFrame], mode: str) -> BatchLog:
+    flights = read_table(spark, data_dir, "flights").select(*MONITORED_COLUMNS)
+    partitions = min(1 + scan_tasks(flights) // SCANS_PER_STATE_PARTITION, MAX_STATE_PARTITIONS)
     with ScratchFolder(spark, "feed") as scratch:
-        feed = Feed(read_table(spark, data_dir, "flights").select(*MONITORED_COLUMNS), "record_id", scratch)
+        feed = Feed(flights, "record_id", scratch)
         figures = monitor(feed.stream())
         log = BatchLog(spark, work_path(spark, "monitor"), figures.schema)
-        replay(lambda: start_publishing(figures, log, f"{scratch}/progress", mode), feed)
+        replay(lambda: start_publishing(figures, log, f"{scratch}/progress", mode, state_partitions=partitions), feed)
     return log

@@ -20,11 +20,14 @@ from skytally.streaming.runner import Feed, replay, start
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def start_distinct_records(records: DataFrame, log: BatchLog, progress: str, every: str | None = None) -> StreamingQuery:
+def start_distinct_records(
+    records: DataFrame, log: BatchLog, progress: str, every: str | None = None
+) -> StreamingQuery:
     """Append to ``log`` each of ``records``, which have a ``year_month``, the first time that it is seen.
 
     A repeat may come at any time, so the memory of what was seen is the table itself and not a state store. A batch
     is compared only with the stored months that it has rows of, and a small one only with rows of the same hash.
+    Files are sorted by month, so that Parquet statistics let the scan skip the other months.
     """
     columns = records.columns
     fingerprint = F.xxhash64(*columns)
@@ -35,10 +38,10 @@ def start_distinct_records(records: DataFrame, log: BatchLog, progress: str, eve
         if sum(sizes.values()) <= MAX_BROADCAST_ROWS:
             offered = F.broadcast(rows.select(fingerprint.alias("offered")).distinct())
             seen = seen.join(offered, fingerprint == F.col("offered"), "left_semi")
-        first_seen = rows.withColumn("batch", F.lit(batch)).unionByName(seen).groupBy(*columns).min("batch")
-        log.write(first_seen.where(F.col("min(batch)") == batch).drop("min(batch)").hint("rebalance", MONTH), batch)
+        sightings = rows.unionByName(seen, allowMissingColumns=True).groupBy(*columns).agg(F.min("batch").alias("seen"))
+        log.write(sightings.where("seen IS NULL").drop("seen").sortWithinPartitions(MONTH), batch)
 
-    return start(records.writeStream.foreachBatch(append_new), progress, every)
+    return start(records, append_new, progress, every)
 
 
 def stream_distinct_records(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -46,6 +49,6 @@ def stream_distinct_records(spark: SparkSession, data_dir: str, config: Config =
     with ScratchFolder(spark, "feed") as scratch:
         feed = Feed(read_table(spark, data_dir, "flights"), "record_id", scratch)
         records = scoped(feed.stream(), config).select(*FLIGHT_COLUMNS, year_month().alias(MONTH))
-        log = BatchLog(spark, work_path(spark, "distinct-records"), records.schema, partition_by=[MONTH])
+        log = BatchLog(spark, work_path(spark, "distinct-records"), records.schema)
         replay(lambda: start_distinct_records(records, log, f"{scratch}/progress"), feed)
     return log.read().select(*FLIGHT_COLUMNS)

@@ -6,20 +6,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from skytally.session import WIDE_ROWS, sql_settings
 from skytally.sources.storage import Storage
 
 WAVES = 3
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-def start(writer: DataStreamWriter, progress: str, every: str | None = None) -> StreamingQuery:
-    """Start a job that saves its progress in a folder.
+
+def start(
+    rows: DataFrame, handle: BatchHandler, progress: str, every: str | None = None, mode: str = "append"
+) -> StreamingQuery:
+    """Start a job that hands each batch of ``rows``, with its number, to ``handle`` and saves its progress in a folder.
 
     With ``every``, such as ``"5 minutes"``, it keeps running; without, it handles what has arrived and then stops.
+    A batch that fails comes again under the same number.
     """
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", progress).start()
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", progress)
+    with sql_settings(rows.sparkSession, WIDE_ROWS):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 class Feed:
@@ -30,9 +37,10 @@ class Feed:
         self._rows = rows
         self._waiting, self._landing = f"{folder}/waiting", f"{folder}/landing"
         self._storage = Storage(rows.sparkSession, folder)
-        cuts = rows.approxQuantile(arrival, [wave / waves for wave in range(1, waves)], 0.01)
-        wave = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._waiting)
+        ends = rows.agg(F.percentile_approx(arrival, [(wave + 1) / waves for wave in range(waves)], 100)).first()[0]
+        wave = sum(((F.col(arrival) > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+        with sql_settings(rows.sparkSession, WIDE_ROWS):
+            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._waiting)
         self._storage.make_folder(self._landing)
 
     def stream(self) -> DataFrame:
@@ -47,7 +55,7 @@ class Feed:
 
 
 def replay(start_job: Callable[[], StreamingQuery], *feeds: Feed) -> None:
-    """Deliver the feeds wave by wave. After each wave the job starts from its saved progress and runs until it stops."""
+    """Deliver the feeds wave by wave. After each, the job starts from its saved progress and runs until it stops."""
     for wave in range(max(feed.waves for feed in feeds)):
         for feed in feeds:
             feed.deliver(wave)

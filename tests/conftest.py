@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from skytally.session import get_session
 from tests.awkward import write_awkward_tables
+from tests.tables import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -46,3 +47,8 @@ def large_sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -10,9 +10,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from skytally.schema import RAW_COLUMNS, RAW_FIELDS
-from skytally.sources.tables import SCHEMAS
+from skytally.schema import FLIGHT_COLUMNS, RAW_COLUMNS, RAW_FIELDS
+from skytally.sources.tables import SCHEMAS, small_table
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -64,6 +65,18 @@ def flight(**values) -> dict:
     } | values
 
 
+def flights_frame(spark: SparkSession, flights: Iterable[Mapping]) -> DataFrame:
+    """Records in the layout of the flights table, numbered from 1."""
+    names = (*FLIGHT_COLUMNS, "source_file")
+    rows = [(number, *map(record.get, names)) for number, record in enumerate(flights, start=1)]
+    return small_table(spark, rows, SCHEMAS["flights"])
+
+
+def data_files(table: str | Path) -> dict[str, list[Path]]:
+    """The Parquet files of a partitioned table in the order of their names, by the value of their folder."""
+    return {folder.name.partition("=")[2]: sorted(folder.glob("*.parquet")) for folder in Path(table).glob("*=*")}
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all input tables, empty unless given. Rows without an id in the first column are numbered from 1."""
     folder.mkdir(parents=True, exist_ok=True)
