@@ -18,7 +18,7 @@ NOT_A_DELETE = "change_kind != 'delete'"
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """Per complete flight key, the correction issued last; on a tie the one with the greatest id. It may be a delete."""
+    """Per complete flight key, the correction or delete issued last; on a tie the one with the greatest id."""
     return latest_per_key(corrections.where(filled(*FLIGHT_KEY)), FLIGHT_KEY, ["issued_at", "correction_id"])
 
 
@@ -32,8 +32,9 @@ def merge_corrections(table: MonthTable, corrections: DataFrame, config: Config
     with ScratchFolder(table.spark, "corrections") as scratch:
         # Stored winners have a known size, so Spark broadcasts them if they are few and splits hot keys if not.
         winners = materialize(winning_corrections(corrections), f"{scratch}/winners")
-        months = set(month_sizes(winners.withColumn(MONTH, year_month())))
-        stored = table.read(months)
+        corrected = month_sizes(winners.withColumn(MONTH, year_month()))
+        stored = table.read(corrected)
         untouched = stored.join(winners, list(FLIGHT_KEY), "left_anti")
         added = stamped(to_bronze(winners.where(NOT_A_DELETE).select("correction_id", *FLIGHT_COLUMNS), config))
-        table.replace_months(months, untouched.unionByName(added, allowMissingColumns=True).select(*stored.columns))
+        merged = untouched.unionByName(added, allowMissingColumns=True).select(*stored.columns)
+        table.replace_months(merged, month_sizes(stored) + corrected)

@@ -24,6 +24,7 @@ from skytally.sources.drop import Drop
 from skytally.sources.ledger import Ledger
 from skytally.sources.month_table import ROW_ORIGIN, MonthSizes, MonthTable
 from skytally.sources.storage import Entry
+from skytally.sources.workspace import computed_once
 
 log = logging.getLogger(__name__)
 
@@ -132,23 +133,21 @@ def parsed_deliveries(
 ) -> Iterator[Parsed]:
     """Scope, count and derive the records of ``files``, which must come straight from their scan.
 
-    Parsing text is the costly step, so its result is cached for the length of the ``with`` block. Of a record
-    outside the scope only the file name is cached. A lost block is parsed again from its file.
+    Parsing text is the costly step, so its result is kept for the length of the ``with`` block. Of a record outside
+    the scope only the file name is kept.
     """
-    cached = records.select(
+    parsing = records.select(
         "source_file",
         F.when(touches_scope(config.airports), F.expr(f"struct({', '.join(RAW_COLUMNS)})")).alias("record"),
         F.monotonically_increasing_id().alias(ROW_ORIGIN),
     )
-    try:
-        with sql_settings(records.sparkSession, WIDE_ROWS):
-            sizes, retention = _tally(cached.persist(), files)
+    input_bytes = sum(file.size for file in files)
+    with sql_settings(records.sparkSession, WIDE_ROWS), computed_once(parsing, input_bytes) as parsed:
+        sizes, retention = _tally(parsed, files)
         for line in retention:
             log.info("%s", line)
-        scoped = cached.where("record IS NOT NULL").select("record.*", "source_file", ROW_ORIGIN)
+        scoped = parsed.where("record IS NOT NULL").select("record.*", "source_file", ROW_ORIGIN)
         yield Parsed(stamped(with_derived_columns(scoped, config), processed_at), sizes, retention)
-    finally:
-        cached.unpersist()
 
 
 def _tally(parsed: DataFrame, files: Sequence[Entry]) -> tuple[MonthSizes, list[Retention]]:
@@ -164,7 +163,7 @@ def _tally(parsed: DataFrame, files: Sequence[Entry]) -> tuple[MonthSizes, list[
 
 
 def load_month(spark: SparkSession, folder: str, month: Month, config: Config = DEFAULT) -> DataFrame:
-    """The in-scope records of one month's file, typed, with ``FlightDate`` and ``source_file``; none if it is absent."""
+    """The in-scope records of one month's file, if it exists: typed, with ``FlightDate`` and ``source_file``."""
     drop = Drop(spark, folder, config.header_aliases)
     files = drop.files_of([month])
     records = drop.records(files)

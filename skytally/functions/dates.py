@@ -43,7 +43,8 @@ def is_weekend(date: str) -> Column:
 def minute_of_day(clock: str) -> Column:
     """Minutes after midnight of an integer ``hhmm`` column, 2400 being 1440; null unless it is a valid time."""
     return F.expr(
-        f"CASE WHEN {clock} BETWEEN 0 AND 2400 AND {clock} % 100 < 60 THEN int({clock} div 100) * 60 + {clock} % 100 END"
+        f"""CASE WHEN {clock} BETWEEN 0 AND 2400 AND {clock} % 100 < 60
+                 THEN int({clock} div 100) * 60 + {clock} % 100 END"""
     )
 
 

@@ -42,8 +42,8 @@ def nearest_centre(columns: Sequence[str], centres: Sequence[Centre]) -> Column:
 def _fill_unused(points: DataFrame, columns: Sequence[str], centres: list[Centre], clusters: int) -> list[Centre]:
     """Move centres that no point chooses onto the worst-served point, which can only tighten the clusters."""
     while True:
-        nearest = points.withColumn("nearest", nearest_centre(columns, centres))
-        worst_served = dict(nearest.groupBy("nearest.number").agg(F.max(F.struct("nearest.distance", *columns))).collect())
+        by_centre = points.withColumn("nearest", nearest_centre(columns, centres)).groupBy("nearest.number")
+        worst_served = dict(by_centre.agg(F.max(F.struct("nearest.distance", *columns))).collect())
         if len(worst_served) == clusters:
             return centres
         centres = [*(centres[number] for number in sorted(worst_served)), tuple(max(worst_served.values())[1:])]

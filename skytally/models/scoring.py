@@ -20,8 +20,8 @@ from skytally.sources.month_table import MonthTable
 def train_delay_model(bronze: DataFrame, model_path: str, config: Config = DEFAULT) -> None:
     """Learn the delay label from the timetable of all bronze rows, and save the model at a new path."""
     features = timetable_features("FlightDate", config)
-    with training_set(bronze.withColumns(features), LABEL, list(features)) as training:
-        fit_logistic(training, list(features)).save(model_path)
+    training = training_set(bronze.withColumns(features), LABEL, list(features))
+    fit_logistic(training, list(features)).save(model_path)
 
 
 def score_deliveries(

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[str], value: Column) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[str], value: Column
+) -> DataFrame:
     """Add ``previous``: the ``value`` of the row before in ``order`` among those of the same key, or null.
 
     ``order`` must be free of ties within a key, and ``chunk`` must cut it into consecutive stretches of limited

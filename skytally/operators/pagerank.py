@@ -26,10 +26,10 @@ STEPS_PER_CHECKPOINT = 4
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_edges_per_task: int = MAX_EDGES_PER_TASK
 ) -> DataFrame:
-    """``network``, ``node`` and ``score`` from edges with ``network``, ``source``, ``target`` and a positive ``weight``.
+    """``network``, ``node`` and ``score`` from edges with ``network``, ``source``, ``target`` and ``weight``.
 
-    Nodes are integers. The absolute errors of a network's scores add up to ``tolerance`` at most. The size of each
-    network is checked: small ones are solved side by side, one per task, and any larger ones by repeated joins.
+    Nodes are integers and weights positive. The absolute errors of a network's scores add up to ``tolerance`` at most.
+    Each network's size is checked: small ones are solved side by side, one per task, and larger ones by repeated joins.
     """
     steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
     merged = edges.groupBy("network", "source", "target").agg(F.sum("weight").cast("double").alias("weight"))

@@ -1,7 +1,9 @@
 WITH
 {{facts}},
 members AS (
-    SELECT airport_id, arg_max(city_market_id, (valid_from, airport_seq_id)) AS city_market_id FROM airports GROUP BY ALL
+    SELECT airport_id, arg_max(city_market_id, (valid_from, airport_seq_id)) AS city_market_id
+    FROM airports
+    GROUP BY ALL
 ),
 scopes AS (SELECT city_market_id, list(airport_id) AS ids FROM members GROUP BY ALL HAVING count(*) >= 2)
 SELECT city_market_id,

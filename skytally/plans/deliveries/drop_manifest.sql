@@ -8,6 +8,8 @@ delivered AS (
 )
 SELECT file_name,
        year_month,
-       CASE WHEN year_month IS NULL THEN 'unexpected' WHEN data_lines IS NULL THEN 'missing' ELSE 'present' END AS status,
+       CASE WHEN year_month IS NULL THEN 'unexpected'
+            WHEN data_lines IS NULL THEN 'missing'
+            ELSE 'present' END AS status,
        data_lines
 FROM history FULL JOIN delivered USING (file_name)

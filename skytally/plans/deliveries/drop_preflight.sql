@@ -8,7 +8,8 @@ findings AS (
            len(first_file.names)::INTEGER AS sample_columns,
            coalesce(array_to_string([
                name
-               FOR name IN ['YEAR', 'MONTH', 'DAY_OF_MONTH', 'ORIGIN', 'DEST', 'ARR_DELAY_NEW', 'CRS_DEP_TIME', 'CRS_ARR_TIME']
+               FOR name IN ['YEAR', 'MONTH', 'DAY_OF_MONTH', 'ORIGIN', 'DEST',
+                            'ARR_DELAY_NEW', 'CRS_DEP_TIME', 'CRS_ARR_TIME']
                IF NOT list_contains(first_file.names, name)
            ], ','), '') AS missing_columns,
            count(*) FILTER (

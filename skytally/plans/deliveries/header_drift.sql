@@ -6,8 +6,10 @@ standards AS (
             'ORIGIN_AIRPORT_ID', 'ORIGIN', 'ORIGIN_CITY_NAME', 'DEST_AIRPORT_ID', 'DEST', 'DEST_CITY_NAME',
             'CRS_DEP_TIME', 'DEP_TIME', 'DEP_DELAY_NEW', 'TAXI_OUT', 'TAXI_IN', 'CRS_ARR_TIME', 'ARR_TIME',
             'ARR_DELAY_NEW', 'CANCELLED', 'CANCELLATION_CODE', 'DIVERTED', 'CRS_ELAPSED_TIME', 'ACTUAL_ELAPSED_TIME',
-            'DISTANCE', 'CARRIER_DELAY', 'WEATHER_DELAY', 'NAS_DELAY', 'SECURITY_DELAY', 'LATE_AIRCRAFT_DELAY'] AS standard,
-           ['YEAR', 'MONTH', 'DAY_OF_MONTH', 'ORIGIN', 'DEST', 'ARR_DELAY_NEW', 'CRS_DEP_TIME', 'CRS_ARR_TIME'] AS required
+            'DISTANCE', 'CARRIER_DELAY', 'WEATHER_DELAY', 'NAS_DELAY', 'SECURITY_DELAY',
+            'LATE_AIRCRAFT_DELAY'] AS standard,
+           ['YEAR', 'MONTH', 'DAY_OF_MONTH', 'ORIGIN', 'DEST', 'ARR_DELAY_NEW', 'CRS_DEP_TIME',
+            'CRS_ARR_TIME'] AS required
     FROM headers
 ),
 differences AS (

@@ -3,7 +3,8 @@ WITH
 bad_numbers AS (
     SELECT line_id, arg_min(name, place) AS leftmost
     FROM csv_values
-    WHERE as_int IS NULL AND name IN ('YEAR', 'MONTH', 'DAY_OF_MONTH', 'OP_CARRIER_FL_NUM', 'CRS_DEP_TIME', 'CRS_ARR_TIME')
+    WHERE as_int IS NULL
+          AND name IN ('YEAR', 'MONTH', 'DAY_OF_MONTH', 'OP_CARRIER_FL_NUM', 'CRS_DEP_TIME', 'CRS_ARR_TIME')
        OR as_bigint IS NULL AND name IN ('ORIGIN_AIRPORT_ID', 'DEST_AIRPORT_ID')
        OR as_double IS NULL AND name IN (
               'DEP_TIME', 'DEP_DELAY_NEW', 'TAXI_OUT', 'TAXI_IN', 'ARR_TIME', 'ARR_DELAY_NEW', 'CANCELLED', 'DIVERTED',

@@ -67,7 +67,7 @@ def taxi_queue_peaks(spark: SparkSession, data_dir: str, config: Config = DEFAUL
 
 
 def missed_connections(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
-    """Count the same-day, same-carrier connections that the schedule offered at each scope airport, and the broken ones.
+    """Count the same-day, same-carrier connections offered at each scope airport, and the broken ones.
 
     A connection leaves 45 to 180 minutes after the inbound is due. It is missed if either flight is cancelled, the
     inbound is diverted, or the delays leave less than 30 minutes. Overnight inbounds offer none, which also keeps a

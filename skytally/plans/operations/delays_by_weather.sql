@@ -9,7 +9,9 @@ airport_days AS (
 ),
 exposed AS (
     SELECT *,
-           unnest(CASE WHEN entries IS NULL THEN ['unknown'] WHEN len(entries) = 0 THEN ['none'] ELSE entries END) AS weather
+           unnest(CASE WHEN entries IS NULL THEN ['unknown']
+                       WHEN len(entries) = 0 THEN ['none']
+                       ELSE entries END) AS weather
     FROM facts LEFT JOIN airport_days USING (origin, flight_date)
     WHERE leaves AND flight_date IS NOT NULL
 )

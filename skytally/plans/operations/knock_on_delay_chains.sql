@@ -12,7 +12,8 @@ chains(root, leg, inherited) AS (
     UNION ALL
     SELECT root, record_id, late_aircraft_delay FROM chains JOIN linked ON inherits_from = leg
 )
-SELECT record_id, tail_num, flight_date, origin, arr_delay_new, count(*) AS later_legs, sum(inherited) AS knock_on_minutes
+SELECT record_id, tail_num, flight_date, origin, arr_delay_new,
+       count(*) AS later_legs, sum(inherited) AS knock_on_minutes
 FROM chains JOIN legs ON record_id = root
 WHERE leg != root
 GROUP BY ALL

@@ -22,7 +22,9 @@ OUTCOMES = {
 }
 
 
-def service_delay_clusters(spark: SparkSession, data_dir: str, config: Config = DEFAULT, clusters: int = 5) -> DataFrame:
+def service_delay_clusters(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT, clusters: int = 5
+) -> DataFrame:
     """Group the services with at least ten flights by how those turned out. Cluster 0 is the most often on time."""
     services = checkpoint(
         scoped(read_table(spark, data_dir, "flights"), config)

@@ -13,7 +13,8 @@ shares AS (
            grid.year_month,
            sum(if(binned.year_month = grid.year_month, total, 0))::BIGINT AS in_month,
            sum(if(year = 2023, total, 0))::BIGINT AS baseline_flights,
-           (sum(if(binned.year_month = grid.year_month AND binned.bin = grid.bin, total, 0)) + 1) / (in_month + 14) AS p,
+           (sum(if(binned.year_month = grid.year_month AND binned.bin = grid.bin, total, 0)) + 1)
+               / (in_month + 14) AS p,
            (sum(if(year = 2023 AND binned.bin = grid.bin, total, 0)) + 1) / (baseline_flights + 14) AS q
     FROM grid JOIN binned USING (airport)
     GROUP BY airport, grid.year_month, grid.bin

@@ -108,5 +108,6 @@ def city_market_flows(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_late()).alias("delayed"),
             F.count_distinct("op_unique_carrier").alias("carriers"),
         )
-        .select(year_month().alias("year_month"), "origin_market_id", "dest_market_id", "flights", "delayed", "carriers")
+        .withColumn("year_month", year_month())
+        .select("year_month", "origin_market_id", "dest_market_id", "flights", "delayed", "carriers")
     )

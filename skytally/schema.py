@@ -58,7 +58,15 @@ PUBLISHER_ALIASES = tuple((field.publisher_name, field.name) for field in RAW_FI
 REQUIRED_COLUMNS = ("YEAR", "MONTH", "DAY_OF_MONTH", "ORIGIN", "DEST", "ARR_DELAY_NEW", "CRS_DEP_TIME", "CRS_ARR_TIME")
 
 # What the bronze table adds to the raw columns.
-DERIVED_COLUMNS = ("FlightDate", "year_month", "sort_time", "is_delayed_15", "DayOfWeek", "IsWeekend", "IsPublicHoliday")
+DERIVED_COLUMNS = (
+    "FlightDate",
+    "year_month",
+    "sort_time",
+    "is_delayed_15",
+    "DayOfWeek",
+    "IsWeekend",
+    "IsPublicHoliday",
+)
 LINEAGE_COLUMNS = ("source_file", "processing_timestamp")
 
 # The bronze columns that depend on the input alone, and not on when it was processed.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.csv_fields import raw_positions, split_fields, typed_records
 from skytally.sources.storage import Storage
-from skytally.sources.tables import read_table, scan_tasks, small_table
+from skytally.sources.tables import lookup_table, read_table, scan_tasks
 from skytally.sources.workspace import ScratchFolder
 
 # The archive's folders: the history, months that were issued again, and the months after the history.
@@ -90,8 +90,7 @@ class Archive:
         lines = self.lines.where(f"file_id IN ({', '.join(f'{file.file_id}L' for file in deliveries)})")
         line_counts = dict(lines.groupBy("file_id").count().collect())
         part_counts = [math.ceil(line_counts.get(file.file_id, 1) / lines_per_part) for file in deliveries]
-        # One row per delivery.
-        plan = small_table(
+        plan = lookup_table(
             lines.sparkSession,
             [
                 (file.file_id, file.header_line, first_task, parts)
@@ -105,7 +104,7 @@ class Archive:
             "header_line AS line_text",
             "explode(sequence(first_task, first_task + parts - 1)) AS task",
         )
-        body = lines.join(F.broadcast(plan), "file_id").selectExpr(
+        body = lines.join(plan, "file_id").selectExpr(
             "file_id", "line_id", "line_text", "first_task + pmod(hash(line_id), parts) AS task"
         )
         (

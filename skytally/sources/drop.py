@@ -17,7 +17,7 @@ from skytally.functions.csv_fields import typed_records
 from skytally.months import Month
 from skytally.schema import RAW_COLUMNS
 from skytally.sources.storage import Entry, Storage, literal_path
-from skytally.sources.tables import small_table
+from skytally.sources.tables import lookup_table, small_table
 
 # Inner quotes are doubled; a backslash is an ordinary character.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -103,8 +103,7 @@ class Drop:
         return self._storage.first_line(part) if part else ""
 
     def _typed(self, lines: DataFrame, headers: dict[Entry, list[str]]) -> DataFrame:
-        # One short row per delivery, however many lines the deliveries have.
-        layouts = small_table(
+        layouts = lookup_table(
             self.spark,
             [
                 (file.uri, file.name, [names.index(column) if column in names else -1 for column in RAW_COLUMNS])
@@ -112,7 +111,7 @@ class Drop:
             ],
             "uri string, source_file string, positions array<int>",
         )
-        return typed_records(lines.join(F.broadcast(layouts), "uri"), "source_file")
+        return typed_records(lines.join(layouts, "uri"), "source_file")
 
 
 def latest_records(drops: Sequence[Drop], months: Sequence[Month]) -> DataFrame:

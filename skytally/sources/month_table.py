@@ -31,7 +31,7 @@ DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"
 # An optional column that tells exact copies apart, so that even they can be spread over tasks. It is not stored.
 ROW_ORIGIN = "_row_origin"
 
-MonthSizes = Mapping[str | None, int]
+MonthSizes = Counter[str | None]
 
 
 class MonthTable:
@@ -100,15 +100,20 @@ class MonthTable:
         else:
             self.create(rows.schema)
 
-    def replace_months(self, months: Collection[str | None], rows: DataFrame, sizes: MonthSizes | None = None) -> None:
-        """Make ``rows``, which may be computed from this table, the content of ``months``; leave the others alone."""
-        sizes = month_sizes(rows) if sizes is None else sizes
-        emptied = {month for month in self.months() if month in months and month not in sizes}
-        if sizes:
-            self._write(rows, sizes, "overwrite", {"partitionOverwriteMode": "dynamic"})
+    def replace_months(self, rows: DataFrame, sizes: MonthSizes) -> None:
+        """Make ``rows``, which may be computed from this table, the content of the months in ``sizes``.
+
+        Other months are left alone. The sizes only steer the layout, so they may be upper bounds.
+        """
+        if not sizes:
+            return
+        old_files = {month: self._storage.any_data_file(self._folder(month)) for month in self.months() & set(sizes)}
+        self._write(rows, sizes, "overwrite", {"partitionOverwriteMode": "dynamic"})
         self._file_schema = _file_columns(rows.schema)
-        for month in emptied:
-            self._write_empty_month(month)
+        # Spark replaces only the folders for which it has rows.
+        for month, file in old_files.items():
+            if file is not None and self._storage.exists(file):
+                self._write_empty_month(month)
 
     def replace_rows(self, outdated: Column, rows: DataFrame, sizes: MonthSizes | None = None) -> None:
         """Put ``rows`` in place of the stored rows that are ``outdated``, rewriting only months that lose or gain."""
@@ -117,15 +122,15 @@ class MonthTable:
         if not touched:
             self.append(rows, gained)
             return
-        staying = self._traceable(touched).where(~outdated.eqNullSafe(True))
-        content = staying.unionByName(rows, allowMissingColumns=True)
-        self.replace_months(touched, content, Counter(month_sizes(staying)) + Counter(gained))
+        stored = self._traceable(touched)
+        content = stored.where(~outdated.eqNullSafe(True)).unionByName(rows, allowMissingColumns=True)
+        self.replace_months(content, month_sizes(stored) + gained)
 
     def compact(self, sizes: MonthSizes | None = None) -> None:
         """Rewrite the months in ``sizes`` (by default all) into few ordered files."""
         sizes = month_sizes(self.read()) if sizes is None else sizes
         if sizes:
-            self.replace_months(sizes, self._traceable(sizes), sizes)
+            self.replace_months(self._traceable(sizes), sizes)
 
     def _write(self, rows: DataFrame, sizes: MonthSizes, mode: str, options: Mapping[str, str | int]) -> None:
         ordered = self._spread(rows, sizes).drop(ROW_ORIGIN).sortWithinPartitions(MONTH, *self.order)
@@ -170,7 +175,7 @@ class MonthTable:
 
 def month_sizes(rows: DataFrame) -> MonthSizes:
     """The number of rows per month: one entry for each folder that writing them would make."""
-    return dict(rows.groupBy(MONTH).count().collect())
+    return Counter(dict(rows.groupBy(MONTH).count().collect()))
 
 
 def in_months(months: Collection[str | None]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Entry:
-    """A file or folder."""
+    """A file, or a folder with the ``size`` of all that it holds."""
 
     name: str
     path: str
@@ -92,13 +92,13 @@ class Storage:
         return list(self._fs.listStatus(self._path(folder))) if self.exists(folder) else []
 
     def _entry(self, status) -> Entry:
-        path = status.getPath().toString()
+        path, is_folder = status.getPath().toString(), status.isDirectory()
         return Entry(
             name=path.rpartition("/")[2],
             path=path,
             uri=self.uri(path),
-            is_folder=status.isDirectory(),
-            size=status.getLen(),
+            is_folder=is_folder,
+            size=self._fs.getContentSummary(status.getPath()).getLength() if is_folder else status.getLen(),
             modified=status.getModificationTime(),
         )
 

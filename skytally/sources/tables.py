@@ -6,11 +6,14 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skytally.schema import RAW_FIELDS
 
+MAX_LOOKUP_ROWS = 10_000
+
 _RAW = ", ".join(f"{field.name.lower()} {field.type}" for field in RAW_FIELDS)
 
 SCHEMAS = {
@@ -46,3 +49,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
+
+
+def lookup_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A ``small_table`` to join with. Up to ``MAX_LOOKUP_ROWS`` it is broadcast; beyond, Spark chooses the join."""
+    table = small_table(spark, rows, schema)
+    return F.broadcast(table) if len(rows) <= MAX_LOOKUP_ROWS else table

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.sources.storage import Storage
 
+MAX_CACHED_BYTES_PER_CORE = 256 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may go without naming one."""
@@ -53,3 +57,20 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet table and read it back, which also tells the planner their true size."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def computed_once(rows: DataFrame, input_bytes: int) -> Iterator[DataFrame]:
+    """Keep ``rows``, which come from that much input, for several passes within a ``with`` block.
+
+    They are cached if the executors can hold them, and otherwise written to a scratch table, which is far smaller.
+    """
+    spark = rows.sparkSession
+    if input_bytes > MAX_CACHED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
+        with ScratchFolder(spark, "staging") as scratch:
+            yield materialize(rows, f"{scratch}/rows")
+    else:
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()

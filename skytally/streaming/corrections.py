@@ -33,8 +33,9 @@ def start_corrections_merge(
     """
 
     def merge(rows: DataFrame, _batch: int) -> None:
-        months = set(month_sizes(rows))
-        table.replace_months(months, winning_corrections(rows.unionByName(table.read(months))))
+        arrived = month_sizes(rows)
+        stored = table.read(arrived)
+        table.replace_months(winning_corrections(rows.unionByName(stored)), month_sizes(stored) + arrived)
 
     keyed = corrections.where(filled(*FLIGHT_KEY)).withColumn(MONTH, year_month())
     table.create(keyed.schema)

@@ -21,6 +21,9 @@ from skytally.sources.storage import Storage, literal_path
 from skytally.sources.workspace import ScratchFolder, work_path
 from skytally.streaming.runner import WAVES, start
 
+# A renamed file keeps its time of change, and by default Spark skips one that is a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
 
 def start_drop_ingest(
     folders: Sequence[str], table: MonthTable, progress: str, config: Config = DEFAULT, every: str | None = None
@@ -45,7 +48,8 @@ def start_drop_ingest(
             loader.ledger.record(files)
 
     def watch(drop: Drop) -> DataFrame:
-        text = table.spark.readStream.text(literal_path(drop.folder), recursiveFileLookup=True)
+        reader = table.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+        text = reader.text(literal_path(drop.folder), recursiveFileLookup=True)
         lines = text.select("value", drop.delivery_uri(), F.current_timestamp().alias("batch_time"))
         return lines.where(F.substring_index("uri", "/", -1).isin(*[month.file_name for month in months]))
 

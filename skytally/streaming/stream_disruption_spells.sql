@@ -5,7 +5,8 @@ disruptions AS (
            op_unique_carrier AS carrier,
            coalesce(scheduled_at - lag(scheduled_at) OVER timeline > INTERVAL 180 MINUTE, true) AS opens
     FROM facts
-    WHERE leaves AND op_unique_carrier IS NOT NULL AND scheduled_at IS NOT NULL AND (dep_delay_new >= 15 OR was_cancelled)
+    WHERE leaves AND op_unique_carrier IS NOT NULL AND scheduled_at IS NOT NULL
+      AND (dep_delay_new >= 15 OR was_cancelled)
     WINDOW timeline AS (PARTITION BY origin, op_unique_carrier ORDER BY scheduled_at)
 ),
 spells AS (

@@ -51,7 +51,8 @@ def test_aircraft_are_counted_once_per_period(spark, data_dir):
     periods = """SELECT origin, tail_num, unnest([printf('%d-%02d', year, month), year::VARCHAR, 'all']) AS label
                  FROM flights
                  WHERE origin NOTNULL AND tail_num NOTNULL AND try(make_date(year, month, day_of_month)) NOTNULL"""
-    counts = sql_rows(f"SELECT origin, label, count(*), count(DISTINCT tail_num) FROM ({periods}) GROUP BY ALL", data_dir)
+    counting = f"SELECT origin, label, count(*), count(DISTINCT tail_num) FROM ({periods}) GROUP BY ALL"
+    counts = sql_rows(counting, data_dir)
     rows = sorted(approx_distinct_aircraft(spark, data_dir).collect())
     assert [row[:3] for row in rows] == [exact[:3] for exact in sorted(counts)]
     assert [row.aircraft for row in rows] == pytest.approx([exact[3] for exact in sorted(counts)], rel=0.03, abs=1)

@@ -15,6 +15,7 @@ from skytally.bronze.loader import BronzeLoader, Retention, load_month
 from skytally.bronze.reconcile import reconcile
 from skytally.bronze.table import bronze_table
 from skytally.schema import FLIGHT_KEY
+from skytally.sources import workspace
 from skytally.sources.ledger import Ledger
 from skytally.sources.tables import read_table
 from tests.tables import data_files, flight, flights_frame, write_csv, write_tables
@@ -51,6 +52,12 @@ def test_build_skips_missing_months_and_reports_each_file(loader, folder, caplog
     assert loader.table.read().select("processing_timestamp").dropna().distinct().count() == 1
 
 
+@pytest.mark.parametrize("spelling", ["file://{}", "file:{}/", "{}/../a 100% [drop]"])
+def test_the_folder_may_be_spelled_in_any_way(loader, tmp_path, spelling):
+    write_csv(tmp_path / "a 100% [drop]" / JANUARY, [flight()])
+    assert loader.build(spelling.format(tmp_path / "a 100% [drop]")) == [Retention(JANUARY, 1, 1)]
+
+
 def test_build_without_any_expected_file_fails_before_writing(loader, tmp_path):
     write_csv(tmp_path / "strays" / "other.csv", [flight()])
     with pytest.raises(FileNotFoundError, match="none of the 3 expected"):
@@ -67,9 +74,11 @@ def test_a_second_build_forgets_what_the_first_one_loaded(loader, folder, tmp_pa
     assert stored_numbers(loader) == [1, 1, 3, 4, 5]
 
 
-def test_a_file_of_copies_is_spread_over_several_tasks(loader, folder):
+@pytest.mark.parametrize("cache_bytes", [workspace.MAX_CACHED_BYTES_PER_CORE, 0], ids=["cached", "staged"])
+def test_a_file_of_copies_is_spread_over_several_tasks(loader, folder, monkeypatch, cache_bytes):
+    monkeypatch.setattr(workspace, "MAX_CACHED_BYTES_PER_CORE", cache_bytes)
     write_csv(folder / MARCH, [numbered(5, 3)] * 500)
-    loader.build(str(folder))
+    assert loader.build(str(folder))[::2] == [Retention(JANUARY, 3, 2), Retention(MARCH, 500, 500)]
     sizes = [pq.ParquetFile(file).metadata.num_rows for file in data_files(loader.table.path)["2023-03"]]
     assert sum(sizes) == 500 and max(sizes) <= loader.table.rows_per_file
 

@@ -58,7 +58,8 @@ def hindsight_dir(awkward_dir, tmp_path_factory):
 
 
 def test_classifier_ranks_better_than_the_departure_time(spark, large_sample_dir):
-    result, truth = predict(predictions.delay_classifier, spark, large_sample_dir), dated_flights(large_sample_dir, 2024)
+    result = predict(predictions.delay_classifier, spark, large_sample_dir)
+    truth = dated_flights(large_sample_dir, 2024)
     assert result.is_delayed_15.to_dict() == truth.is_delayed_15.to_dict()
     baseline = exact_area(truth.is_delayed_15, truth.CRS_DEP_TIME.fillna(0))
     assert exact_area(truth.is_delayed_15, result.probability) > baseline

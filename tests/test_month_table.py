@@ -12,7 +12,7 @@ from skytally.bronze.audit import order_summary
 from skytally.bronze.compaction import compact
 from skytally.bronze.derive import to_bronze
 from skytally.bronze.table import bronze_table
-from skytally.sources.month_table import NULL_MONTH, MonthTable
+from skytally.sources.month_table import NULL_MONTH, MonthTable, month_sizes
 from skytally.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.tables import data_files
@@ -98,7 +98,7 @@ def test_replacing_rows_rewrites_only_months_that_lose_or_gain(spark, table):
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, table):
     failing = table.read().withColumn("id", F.expr("int(1 / (id - 4))"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.replace_months(table.months(), failing)
+        table.replace_months(failing, month_sizes(failing))
     assert_same_rows(table.read().collect(), ROWS)
 
 

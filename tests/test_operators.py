@@ -115,7 +115,8 @@ def test_airport_importance_is_the_limit_of_the_walk(spark, request, tables):
               FROM flights
               WHERE label IS NOT NULL AND origin_airport_id != dest_airport_id AND cancelled IS DISTINCT FROM 1
               GROUP BY label"""
-    expected = [(month, *score) for month, edges in sql_rows(legs, data_dir) for score in stationary_shares(edges, 0.85)]
+    networks = sql_rows(legs, data_dir)
+    expected = [(month, *score) for month, edges in networks for score in stationary_shares(edges, 0.85)]
     assert_same_rows(airport_importance(spark, data_dir).collect(), expected)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -110,3 +111,12 @@ def test_the_stream_takes_over_a_folder_that_a_build_has_loaded(spark, tmp_path)
     write_csv(landing / Month(2023, 2).file_name, [flight(month=2)])
     start_drop_ingest([str(landing)], table, str(tmp_path / "progress")).awaitTermination()
     assert sorted(table.read().groupBy("year_month").count().collect()) == [("2023-01", 1), ("2023-02", 1)]
+
+
+def test_a_file_written_long_before_it_lands_is_not_skipped(spark, tmp_path):
+    table, landing = bronze_table(spark, str(tmp_path / "bronze")), tmp_path / "landing"
+    for month, written in ((Month(2023, 2), datetime(2024, 1, 1)), (Month(2023, 1), datetime(2023, 2, 1))):
+        write_csv(landing / month.file_name, [flight(month=month.month)])
+        os.utime(landing / month.file_name, (written.timestamp(), written.timestamp()))
+        start_drop_ingest([str(landing)], table, str(tmp_path / "progress")).awaitTermination()
+    assert table.months() == {"2023-01", "2023-02"}
