@@ -18,7 +18,6 @@ from skytally.config import DEFAULT, Config
 from skytally.functions.dates import flight_date, year_month
 from skytally.functions.scope import touches_scope
 from skytally.months import Month
-from skytally.schema import RAW_COLUMNS
 from skytally.session import WIDE_ROWS, sql_settings
 from skytally.sources.drop import Drop
 from skytally.sources.ledger import Ledger
@@ -65,7 +64,7 @@ class BronzeLoader:
         self._processed_at = processed_at
 
     def drop(self, folder: str) -> Drop:
-        return Drop(self.table.spark, folder, self.config.header_aliases)
+        return Drop(self.table.spark, folder, self.config)
 
     def create_table(self) -> None:
         """Make an empty bronze table, unless there is a table already."""
@@ -138,7 +137,7 @@ def parsed_deliveries(
     """
     parsing = records.select(
         "source_file",
-        F.when(touches_scope(config.airports), F.expr(f"struct({', '.join(RAW_COLUMNS)})")).alias("record"),
+        F.when(touches_scope(config.airports), F.expr(f"struct({', '.join(config.raw_types)})")).alias("record"),
         F.monotonically_increasing_id().alias(ROW_ORIGIN),
     )
     input_bytes = sum(file.size for file in files)
@@ -164,7 +163,7 @@ def _tally(parsed: DataFrame, files: Sequence[Entry]) -> tuple[MonthSizes, list[
 
 def load_month(spark: SparkSession, folder: str, month: Month, config: Config = DEFAULT) -> DataFrame:
     """The in-scope records of one month's file, if it exists: typed, with ``FlightDate`` and ``source_file``."""
-    drop = Drop(spark, folder, config.header_aliases)
+    drop = Drop(spark, folder, config)
     files = drop.files_of([month])
     records = drop.records(files)
     in_scope = touches_scope(config.airports)
@@ -172,7 +171,7 @@ def load_month(spark: SparkSession, folder: str, month: Month, config: Config =
         log.info("%s", Retention(month.file_name, *records.agg(F.count("*"), F.count_if(in_scope)).first()))
     else:
         log.warning("%s is missing", month.file_name)
-    return records.where(in_scope).select(*RAW_COLUMNS, flight_date().alias("FlightDate"), "source_file")
+    return records.where(in_scope).select(*config.raw_types, flight_date().alias("FlightDate"), "source_file")
 
 
 def came_in(files: Iterable[Entry]) -> Column:

@@ -38,7 +38,7 @@ class Preflight(NamedTuple):
 
 def preflight(spark: SparkSession, folder: str, config: Config = DEFAULT) -> Preflight:
     """Count the CSV files in ``folder``, and test the first for required columns and in-scope flights."""
-    drop = Drop(spark, folder, config.header_aliases)
+    drop = Drop(spark, folder, config)
     files = [file for file in drop.files() if file.name.endswith(".csv")]
     if not files:
         log.warning("no CSV files in %s", folder)

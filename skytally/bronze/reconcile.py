@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.config import DEFAULT, Config
 from skytally.functions.scope import touches_scope
-from skytally.schema import RAW_COLUMNS
 
 MATCH = "match"
 
@@ -17,9 +18,10 @@ def reconcile(records: DataFrame, bronze: DataFrame, config: Config = DEFAULT) -
 
     ``status`` is ``match``, ``not_loaded``, ``not_delivered`` or ``differs``. Each side shrinks to a count and a sum
     of row hashes where it is scanned, so no record is shuffled, and neither row order nor file layout matters.
+    Corrections that were merged into the table count as differences.
     """
-    delivered = _fingerprints(records.where(touches_scope(config.airports)), "delivered")
-    return delivered.join(_fingerprints(bronze, "stored"), "source_file", "full").selectExpr(
+    delivered = _fingerprints(records.where(touches_scope(config.airports)), config.raw_types, "delivered")
+    return delivered.join(_fingerprints(bronze, config.raw_types, "stored"), "source_file", "full").selectExpr(
         "source_file",
         "coalesce(rows_delivered, 0) AS rows_delivered",
         "coalesce(rows_stored, 0) AS rows_stored",
@@ -30,9 +32,9 @@ def reconcile(records: DataFrame, bronze: DataFrame, config: Config = DEFAULT) -
     )
 
 
-def _fingerprints(rows: DataFrame, side: str) -> DataFrame:
+def _fingerprints(rows: DataFrame, columns: Iterable[str], side: str) -> DataFrame:
     # A hash skips nulls, so without these flags a value could move into an empty neighbour unnoticed.
-    row_hash = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in RAW_COLUMNS)})")
+    row_hash = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")
     return rows.groupBy("source_file").agg(
         F.count("*").alias(f"rows_{side}"), F.sum(row_hash.cast("decimal(38, 0)")).alias(f"sum_{side}")
     )

@@ -40,7 +40,7 @@ class Job(NamedTuple):
 
     @property
     def spark(self) -> SparkSession:
-        return get_session(self.args.master)
+        return get_session(self.args.master, dict(self.args.conf))
 
     @property
     def loader(self) -> BronzeLoader:
@@ -60,6 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         min_rows=args.min_rows,
         max_rows=args.max_rows,
         header_aliases=PUBLISHER_ALIASES if args.publisher_headers else (),
+        extra_columns=tuple(args.keep),
     )
     failed = args.command(Job(args, config))
     return 1 if failed else 0
@@ -163,6 +164,13 @@ def _show_and_find(report: DataFrame, fault: str) -> bool:
     return not report.where(fault).isEmpty()
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text} has no equals sign")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skytally", description="Airline on-time records on Spark.")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or a local one")
@@ -173,6 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--min-rows", type=int, default=DEFAULT.min_rows, help="the fewest rows that pass validation")
     parser.add_argument("--max-rows", type=int, default=DEFAULT.max_rows, help="the most rows that pass validation")
     parser.add_argument("--publisher-headers", action="store_true", help="also accept headers such as DayofMonth")
+    repeatable = {"type": _pair, "action": "append", "default": []}
+    parser.add_argument("--keep", **repeatable, metavar="NAME=TYPE", help="keep a column beyond the standard ones")
+    parser.add_argument("--conf", **repeatable, metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable[[Job], bool | None], *paths: str) -> argparse.ArgumentParser:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from skytally.months import Month, months_between
+from skytally.schema import DERIVED_COLUMNS, LINEAGE_COLUMNS, RAW_TYPES
 
 
 @dataclass(frozen=True)
@@ -18,6 +19,8 @@ class Config:
         min_rows, max_rows: the row counts that validation accepts, both included.
         header_aliases: pairs of a CSV header name and the raw column it stands for, such as
             ``skytally.schema.PUBLISHER_ALIASES``. Without an alias, header names must match exactly.
+        extra_columns: pairs of a header name and a type (int, bigint, double or string), for columns that are to be
+            kept besides the standard ones.
     """
 
     airports: tuple[str, ...] = ("JFK", "LGA", "EWR")
@@ -27,12 +30,25 @@ class Config:
     min_rows: int = 900_000
     max_rows: int = 1_200_000
     header_aliases: tuple[tuple[str, str], ...] = ()
+    extra_columns: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
         if not self.airports:
             raise ValueError("the scope needs at least one airport")
         if self.first_month > self.last_month:
             raise ValueError(f"first month {self.first_month.label} is after last month {self.last_month.label}")
+        taken = {name.lower() for name in (*RAW_TYPES, *DERIVED_COLUMNS, *LINEAGE_COLUMNS)}
+        for name, sql_type in self.extra_columns:
+            if not name.isidentifier() or name.lower() in taken:
+                raise ValueError(f"extra column {name!r} needs a plain name of its own; give it a header alias")
+            if sql_type not in RAW_TYPES.values():
+                raise ValueError(f"extra column {name} has the unknown type {sql_type!r}")
+            taken.add(name.lower())
+
+    @property
+    def raw_types(self) -> dict[str, str]:
+        """The columns that are read from a delivery, with their types."""
+        return RAW_TYPES | dict(self.extra_columns)
 
     @property
     def months(self) -> list[Month]:

@@ -6,6 +6,8 @@ casts would also take padded text, ``1e3``, ``12d`` or ``NaN``, which in these f
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,11 +56,11 @@ def typed_value_sql(text: str, sql_type: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN try_cast({text} AS {sql_type}) END"
 
 
-def typed_records(lines: DataFrame, *kept: str) -> DataFrame:
-    """The 31 raw columns, followed by ``kept``, from lines that carry the arrays ``fields`` and ``positions``.
+def typed_records(lines: DataFrame, types: Mapping[str, str], *kept: str) -> DataFrame:
+    """The columns in ``types``, followed by ``kept``, from lines that carry the arrays ``fields`` and ``positions``.
 
-    ``positions`` tells where each raw column stands in ``fields``, so one plan serves any mix of headers.
+    ``positions`` tells where each of these columns stands in ``fields``, so one plan serves any mix of headers.
     """
-    texts = [f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(RAW_COLUMNS)]
-    values = [f"{typed_value_sql(field.name, field.type)} AS {field.name}" for field in RAW_FIELDS]
+    texts = [f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(types)]
+    values = [f"{typed_value_sql(name, sql_type)} AS {name}" for name, sql_type in types.items()]
     return lines.selectExpr(*texts, *kept).selectExpr(*values, *kept)

@@ -30,7 +30,7 @@ def score_deliveries(
     """Store the bronze rows of the files of ``months`` with their ``probability``, in place of any earlier ones."""
     model = PipelineModel.load(model_path)
     features = timetable_features("FlightDate", config)
-    drop = Drop(predictions.spark, folder, config.header_aliases)
+    drop = Drop(predictions.spark, folder, config)
     files = drop.files_of(months)
     with parsed_deliveries(drop.records(files), files, config) as parsed:
         scored = with_probability(model, parsed.rows.withColumns(features)).drop(*features)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.totals import joinable_totals
-from skytally.sources.workspace import materialize, work_path
+from skytally.sources.workspace import ScratchFolder, checkpoint, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,14 +20,14 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of any ordered type, without nulls; direction and repeats do not matter.
     """
-    folder = work_path(links.sparkSession, "components")
     pairs = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(pairs.distinct(), f"{folder}/0")
-    for step in count(1):
-        merged = _small_star(_large_star(edges)).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges = materialize(merged, f"{folder}/{step}")
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("high AS node", "low AS root")
+    with ScratchFolder(links.sparkSession, "components") as scratch:
+        edges = materialize(pairs.distinct(), f"{scratch}/0")
+        for step in count(1):
+            merged = _small_star(_large_star(edges)).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+            edges = materialize(merged, f"{scratch}/{step}")
+            if edges.where("moved").isEmpty():
+                return checkpoint(edges.selectExpr("high AS node", "low AS root"))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

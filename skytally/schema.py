@@ -49,7 +49,8 @@ RAW_FIELDS = (
 )
 
 # Files and the bronze table spell the raw columns in upper case, the typed tables in lower case.
-RAW_COLUMNS = tuple(field.name for field in RAW_FIELDS)
+RAW_TYPES = {field.name: field.type for field in RAW_FIELDS}
+RAW_COLUMNS = tuple(RAW_TYPES)
 FLIGHT_COLUMNS = tuple(name.lower() for name in RAW_COLUMNS)
 
 PUBLISHER_ALIASES = tuple((field.publisher_name, field.name) for field in RAW_FIELDS)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Spark's default of 1 GB is tight for a local run. Under spark-submit, its own choice counts.
+    "spark.driver.memory": "4g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.csv_fields import raw_positions, split_fields, typed_records
+from skytally.schema import RAW_TYPES
 from skytally.sources.storage import Storage
 from skytally.sources.tables import lookup_table, read_table, scan_tasks
 from skytally.sources.workspace import ScratchFolder
@@ -20,8 +21,9 @@ from skytally.sources.workspace import ScratchFolder
 # The archive's folders: the history, months that were issued again, and the months after the history.
 HISTORY, RESENT, NEW_MONTHS = "train", "resend", "oot"
 
-# About 100 MB of CSV text.
+# About 100 MB of CSV text. An archive that would need more than MAX_PARTS such parts gets larger ones.
 LINES_PER_PART = 500_000
+MAX_PARTS = 50_000
 
 # Spark skips hidden files and picks a codec by the ending, and Hadoop rejects a colon in a file's name. A folder
 # of parts is free of all three, so deliveries with other names are restored as folders.
@@ -62,7 +64,7 @@ class Archive:
 
     def records(self) -> DataFrame:
         """Each non-blank line as the 31 typed raw columns, ``file_id``, ``folder`` and ``file_name``."""
-        return typed_records(self.split_lines(), "file_id", "folder", "file_name")
+        return typed_records(self.split_lines(), RAW_TYPES, "file_id", "folder", "file_name")
 
     def restore(self, target: str, lines_per_part: int = LINES_PER_PART) -> list[Row]:
         """Write the deliveries back as ``target/<folder>/<file_name>`` and return their rows in order of receipt.
@@ -89,7 +91,8 @@ class Archive:
         """Write each part in a task of its own, and return the number of parts of each delivery."""
         lines = self.lines.where(f"file_id IN ({', '.join(f'{file.file_id}L' for file in deliveries)})")
         line_counts = dict(lines.groupBy("file_id").count().collect())
-        part_counts = [math.ceil(line_counts.get(file.file_id, 1) / lines_per_part) for file in deliveries]
+        part_size = max(lines_per_part, sum(line_counts.values()) / MAX_PARTS)
+        part_counts = [math.ceil(line_counts.get(file.file_id, 1) / part_size) for file in deliveries]
         plan = lookup_table(
             lines.sparkSession,
             [

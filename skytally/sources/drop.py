@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.config import DEFAULT, Config
 from skytally.functions.csv_fields import typed_records
 from skytally.months import Month
 from skytally.schema import RAW_COLUMNS
@@ -26,10 +27,11 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 class Drop:
     """The deliveries in one folder. Only names and header lines are read outside Spark's tasks."""
 
-    def __init__(self, spark: SparkSession, folder: str, header_aliases: Iterable[tuple[str, str]] = ()) -> None:
+    def __init__(self, spark: SparkSession, folder: str, config: Config = DEFAULT) -> None:
         self.spark = spark
         self.folder = folder
-        self._aliases = dict(header_aliases)
+        self._aliases = dict(config.header_aliases)
+        self._types = config.raw_types
         self._storage = Storage(spark, folder)
 
     def exists(self) -> bool:
@@ -55,7 +57,7 @@ class Drop:
         return [self._aliases.get(name, name) for name in names]
 
     def records(self, files: Sequence[Entry]) -> DataFrame:
-        """One row per non-blank line after the header: the 31 typed raw columns and ``source_file``.
+        """One row per non-blank line after the header: the typed raw columns and ``source_file``.
 
         Absent, empty and unparsable fields are null; unknown and surplus ones are dropped. All files are read in
         one scan, by position, and each line is then matched with the header of its own file.
@@ -106,12 +108,12 @@ class Drop:
         layouts = lookup_table(
             self.spark,
             [
-                (file.uri, file.name, [names.index(column) if column in names else -1 for column in RAW_COLUMNS])
+                (file.uri, file.name, [names.index(column) if column in names else -1 for column in self._types])
                 for file, names in headers.items()
             ],
             "uri string, source_file string, positions array<int>",
         )
-        return typed_records(lines.join(layouts, "uri"), "source_file")
+        return typed_records(lines.join(layouts, "uri"), self._types, "source_file")
 
 
 def latest_records(drops: Sequence[Drop], months: Sequence[Month]) -> DataFrame:
@@ -122,5 +124,7 @@ def latest_records(drops: Sequence[Drop], months: Sequence[Month]) -> DataFrame:
 
 
 def _positional_schema(headers: Iterable[list[str]]) -> str:
+    """As many text fields as the widest header has. Standard names spare standard files a warning from the reader."""
     width = max(map(len, headers), default=1)
-    return ", ".join(f"field_{position} string" for position in range(width))
+    names = [*RAW_COLUMNS[:width], *(f"field_{position}" for position in range(len(RAW_COLUMNS), width))]
+    return ", ".join(f"{name} string" for name in names)

@@ -140,7 +140,7 @@ class MonthTable:
     def _spread(self, rows: DataFrame, sizes: MonthSizes) -> DataFrame:
         """One shuffle that leaves a small month in one task and cuts a large one into consecutive ranges."""
         # Cuts come from a sample, so tasks aim at half of what a file may hold.
-        tasks = min(math.ceil(2 * sum(sizes.values()) / self.rows_per_file), MAX_WRITE_TASKS)
+        tasks = min(math.ceil(2 * sizes.total() / self.rows_per_file), MAX_WRITE_TASKS)
         if large := [month for month, size in sizes.items() if size > self.rows_per_file]:
             # The hash lets a range end inside a run of equal sort keys; being a function of the row, it sends a
             # recomputed row to the same task again.

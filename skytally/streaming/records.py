@@ -17,7 +17,7 @@ from skytally.streaming.batch_log import BatchLog
 from skytally.streaming.runner import Feed, replay, start
 
 # Up to this many rows, the 8-byte hashes of a batch are broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 250_000
 
 
 def start_distinct_records(
@@ -33,13 +33,17 @@ def start_distinct_records(
     fingerprint = F.xxhash64(*columns)
 
     def append_new(rows: DataFrame, batch: int) -> None:
-        sizes = month_sizes(rows)
-        seen = log.read().where((F.col("batch") < batch) & in_months(sizes))
-        if sum(sizes.values()) <= MAX_BROADCAST_ROWS:
-            offered = F.broadcast(rows.select(fingerprint.alias("offered")).distinct())
-            seen = seen.join(offered, fingerprint == F.col("offered"), "left_semi")
-        sightings = rows.unionByName(seen, allowMissingColumns=True).groupBy(*columns).agg(F.min("batch").alias("seen"))
-        log.write(sightings.where("seen IS NULL").drop("seen").sortWithinPartitions(MONTH), batch)
+        offered = rows.select(MONTH, fingerprint.alias("offered")).persist()
+        try:
+            sizes = month_sizes(offered)
+            seen = log.read().where((F.col("batch") < batch) & in_months(sizes))
+            if sizes.total() <= MAX_BROADCAST_ROWS:
+                seen = seen.join(F.broadcast(offered.drop(MONTH)), fingerprint == F.col("offered"), "left_semi")
+            both = rows.unionByName(seen, allowMissingColumns=True)
+            first_seen = both.groupBy(*columns).agg(F.min("batch").alias("batch"))
+            log.write(first_seen.where("batch IS NULL").drop("batch").sortWithinPartitions(MONTH), batch)
+        finally:
+            offered.unpersist()
 
     return start(records, append_new, progress, every)
 

@@ -27,7 +27,15 @@ def test_new_months_follow_the_history_without_a_gap():
 
 
 @pytest.mark.parametrize(
-    "make", [lambda: Month(2023, 13), lambda: Config(airports=()), lambda: Config(first_month=Month(2025, 1))]
+    "make",
+    [
+        lambda: Month(2023, 13),
+        lambda: Config(airports=()),
+        lambda: Config(first_month=Month(2025, 1)),
+        lambda: Config(extra_columns=(("dayofweek", "int"),)),
+        lambda: Config(extra_columns=(("AIR TIME", "int"),)),
+        lambda: Config(extra_columns=(("AIR_TIME", "number"),)),
+    ],
 )
 def test_impossible_settings_are_refused(make):
     with pytest.raises(ValueError):

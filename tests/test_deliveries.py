@@ -6,7 +6,7 @@ import gzip
 
 import pytest
 
-from skytally.months import Month
+from skytally import Config, Month
 from skytally.schema import PUBLISHER_ALIASES
 from skytally.sources.archive import Archive
 from skytally.sources.drop import Drop, latest_records
@@ -45,7 +45,7 @@ def test_publisher_names_need_their_aliases(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["9,20.0"], ["DayofMonth", "ArrDelayMinutes"])
     columns = ("DAY_OF_MONTH", "ARR_DELAY_NEW")
     assert read(Drop(spark, str(tmp_path)), *columns) == [(None, None)]
-    assert read(Drop(spark, str(tmp_path), PUBLISHER_ALIASES), *columns) == [(9, 20.0)]
+    assert read(Drop(spark, str(tmp_path), Config(header_aliases=PUBLISHER_ALIASES)), *columns) == [(9, 20.0)]
 
 
 def test_a_delivery_may_be_a_folder_of_compressed_parts(spark, tmp_path):

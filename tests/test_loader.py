@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -58,6 +59,15 @@ def test_the_folder_may_be_spelled_in_any_way(loader, tmp_path, spelling):
     assert loader.build(spelling.format(tmp_path / "a 100% [drop]")) == [Retention(JANUARY, 1, 1)]
 
 
+def test_named_extra_columns_are_stored_too(loader, folder):
+    config = replace(CONFIG, header_aliases=(("Air Time", "AIR_TIME"),), extra_columns=(("AIR_TIME", "double"),))
+    write_csv(folder / MARCH, ["95.5,x,JFK,2023,3"], ["Air Time", "NOTE", "ORIGIN", "YEAR", "MONTH"])
+    BronzeLoader(loader.table, config).build(str(folder))
+    stored = loader.table.read()
+    assert "NOTE" not in stored.columns
+    assert dict(stored.select("MONTH", "AIR_TIME").collect()) == {1: None, 2: None, 3: 95.5}
+
+
 def test_build_without_any_expected_file_fails_before_writing(loader, tmp_path):
     write_csv(tmp_path / "strays" / "other.csv", [flight()])
     with pytest.raises(FileNotFoundError, match="none of the 3 expected"):
