@@ -34,11 +34,14 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block. A stream that is started in it keeps them."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings for the length of a ``with`` block. A stream that is started in it keeps them.
+
+    Settings belong to the session, so other threads that use it see them meanwhile.
+    """
+    earlier = {key: found for key, value in settings.items() if (found := spark.conf.get(key, None)) != value}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in earlier:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in earlier.items():

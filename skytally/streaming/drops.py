@@ -33,7 +33,7 @@ def start_drop_ingest(
     A delivery must land whole, by a rename. Rows get the time of their batch as ``processing_timestamp``. Spark
     gives a repeated batch its old time, so what a failed attempt wrote can be told apart and replaced.
     """
-    drops = [Drop(table.spark, folder, config.header_aliases) for folder in folders]
+    drops = [Drop(table.spark, folder, config) for folder in folders]
     months = config.all_months
 
     def load(lines: DataFrame, _batch: int) -> None:
