@@ -16,6 +16,8 @@ from skytally.schema import RAW_COLUMNS, RAW_FIELDS
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
+_NUMBER_TYPES = ("int", "bigint", "double")
+
 # One field with its closing comma; the group is the field without its outer quotes. The quantifiers are
 # possessive so that a field of any length matches without backtracking.
 _FIELD_PATTERN = r'"?((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?,'
@@ -61,6 +63,28 @@ def typed_records(lines: DataFrame, types: Mapping[str, str], *kept: str) -> Dat
 
     ``positions`` tells where each of these columns stands in ``fields``, so one plan serves any mix of headers.
     """
-    texts = [f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(types)]
-    values = [f"{typed_value_sql(name, sql_type)} AS {name}" for name, sql_type in types.items()]
-    return lines.selectExpr(*texts, *kept).selectExpr(*values, *kept)
+    values = {name: typed_value_sql(f"get(fields, {at})", "string") for name, at in _places(types, "string").items()}
+    # One expression for all numbers of a type compiles, and even runs, faster than one for each column.
+    arrays = []
+    for sql_type in _NUMBER_TYPES:
+        places = _places(types, sql_type)
+        texts = ", ".join(f"get(fields, {at})" for at in places.values())
+        arrays.append(f"transform(array({texts}), text -> {typed_value_sql('text', sql_type)}) AS _{sql_type}s")
+        values |= {name: f"get(_{sql_type}s, {index})" for index, name in enumerate(places)}
+    return lines.selectExpr("*", *arrays).selectExpr(*(f"{values[name]} AS {name}" for name in types), *kept)
+
+
+def first_bad_number(types: Mapping[str, str]) -> Column:
+    """For lines as in ``typed_records``, the position of the leftmost field that is no number of its column's type."""
+    firsts = []
+    for sql_type in _NUMBER_TYPES:
+        places = _places(types, sql_type).values()
+        fields = ", ".join(f"struct(get(fields, {at}) AS text, {at} AS place)" for at in places)
+        is_bad = f"field.text != '' AND {typed_value_sql('field.text', sql_type)} IS NULL"
+        firsts.append(F.expr(f"array_min(filter(array({fields}), field -> {is_bad}).place)"))
+    return F.least(*firsts)
+
+
+def _places(types: Mapping[str, str], sql_type: str) -> dict[str, str]:
+    """For each column of one type, SQL for its position in ``fields``."""
+    return {name: f"positions[{index}]" for index, name in enumerate(types) if types[name] == sql_type}

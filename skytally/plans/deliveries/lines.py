@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.config import DEFAULT, Config
-from skytally.functions.csv_fields import DECIMAL_PATTERN, INTEGER_PATTERN, SOUND_LINE_PATTERN, typed_value_sql
+from skytally.functions.csv_fields import DECIMAL_PATTERN, INTEGER_PATTERN, SOUND_LINE_PATTERN, first_bad_number
 from skytally.functions.measures import percent
 from skytally.functions.scope import touches_scope
-from skytally.schema import RAW_COLUMNS, RAW_FIELDS
+from skytally.schema import RAW_COLUMNS, RAW_TYPES
 from skytally.sources.archive import HISTORY, RESENT, Archive
 from skytally.sources.workspace import materialize, work_path
 
@@ -68,16 +68,10 @@ def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_lines(archive: Archive) -> DataFrame:
     """Each faulty line with the first ``reason`` that applies and, for a bad number, the leftmost such column."""
-    bad_positions = []
-    for index, field in enumerate(RAW_FIELDS):
-        if field.type != "string":
-            text = f"get(fields, positions[{index}])"
-            is_bad = f"{text} != '' AND {typed_value_sql(text, field.type)} IS NULL"
-            bad_positions.append(f"if({is_bad}, positions[{index}], NULL)")
     # One match clears most lines under the standard header, so that only the others are split into fields.
     cleared = (F.col("header_names") == F.lit(list(RAW_COLUMNS))) & F.col("line_text").rlike(SOUND_LINE_PATTERN)
     suspects = archive.split_lines().where(~cleared)
-    examined = suspects.withColumn("bad_position", F.expr(f"least({', '.join(bad_positions)})"))
+    examined = suspects.withColumn("bad_position", first_bad_number(RAW_TYPES))
     # Sound lines yield no row. A filter in place of the generator would be pushed below the projections above
     # and split every line again for each column that it tests.
     reasons = """CASE WHEN line_text = header_line THEN array('repeated_header')
