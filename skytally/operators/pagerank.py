@@ -32,14 +32,16 @@ def pagerank(
     Each network's size is checked: small ones are solved side by side, one per task, and larger ones by repeated joins.
     """
     steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
-    merged = edges.groupBy("network", "source", "target").agg(F.sum("weight").cast("double").alias("weight"))
-    sizes = joinable_totals(merged, ["network"], (F.count("weight") > max_edges_per_task).alias("is_large"))
-    sized = checkpoint(merged.join(sizes, "network"))
+    weight = F.sum("weight").cast("double").alias("weight")
+    merged = checkpoint(edges.groupBy("network", "source", "target").agg(weight))
+    large = merged.groupBy("network").count().where(F.col("count") > max_edges_per_task).select("network")
+    # At most one name for each max_edges_per_task edges.
+    large_names = [row.network for row in large.collect()]
+    is_large = F.col("network").isin(large_names)
 
-    schema = sized.selectExpr("network", "source AS node", "weight AS score").schema
-    scores = sized.where("NOT is_large").groupBy("network").applyInArrow(_task_solver(damping, steps), schema)
-    large = sized.where("is_large")
-    return scores if large.isEmpty() else scores.unionByName(_solve_by_joins(large, damping, steps))
+    schema = merged.selectExpr("network", "source AS node", "weight AS score").schema
+    scores = merged.where(~is_large).groupBy("network").applyInArrow(_task_solver(damping, steps), schema)
+    return scores.unionByName(_solve_by_joins(merged.where(is_large), damping, steps)) if large_names else scores
 
 
 def _task_solver(damping: float, steps: int) -> Callable[[pa.Table], pa.Table]:

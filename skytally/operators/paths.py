@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.sources.tables import broadcast_if_few
 from skytally.sources.workspace import checkpoint
 
 
@@ -16,20 +17,24 @@ def best_paths(first_steps: DataFrame, keys: Sequence[str], extend: Callable[[Da
 
     ``first_steps`` has the keys and an integer ``cost``; ``extend`` maps such rows to those one step further. A
     cheaper arrival must allow every step that a dearer one does. Only keys that have just improved are extended
-    (Bellman-Ford with a frontier), and the search ends when none has.
+    (Bellman-Ford with a frontier), and the search ends when none has. A small frontier is broadcast, so that the edges
+    are not shuffled again in every step.
     """
-    # Cost and steps share one number, so that "cheapest, then shortest" is a plain minimum in a hash aggregate.
-    def ranked(rows: DataFrame, steps: int | str) -> DataFrame:
-        return rows.selectExpr(*keys, f"shiftleft(bigint(cost), 32) + {steps} AS rank")
-
-    offers = ranked(first_steps, 1)
+    offers = _ranked(first_steps, keys, 1)
     for step in count(1):
         best = checkpoint(
             offers.groupBy(*keys)
             .agg(F.min("rank").alias("rank"))
             .selectExpr(*keys, "int(shiftright(rank, 32)) AS cost", "int(rank & 2147483647) AS steps")
         )
-        frontier = best.where(f"steps = {step}")
-        if frontier.isEmpty():
+        frontier = best.where(F.col("steps") == step)
+        improved = frontier.count()
+        if not improved:
             return best
-        offers = ranked(best, "steps").unionByName(ranked(extend(frontier), step + 1))
+        further = extend(broadcast_if_few(frontier, improved))
+        offers = _ranked(best, keys, "steps").unionByName(_ranked(further, keys, step + 1))
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], steps: int | str) -> DataFrame:
+    """Put cost and steps into one number, so that "cheapest, then shortest" is a plain minimum in a hash aggregate."""
+    return rows.selectExpr(*keys, f"shiftleft(bigint(cost), 32) + {steps} AS rank")

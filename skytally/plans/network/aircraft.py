@@ -10,6 +10,7 @@ from skytally.operators.components import component_roots
 from skytally.operators.totals import joinable_totals
 from skytally.schema import SERVICE_KEY
 from skytally.sources.tables import read_table
+from skytally.sources.workspace import checkpoint
 
 
 def aircraft_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,14 +20,15 @@ def aircraft_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     same aircraft as all pairs would, with one link each.
     """
     flights = read_table(spark, data_dir, "flights").where(filled("tail_num"))
-    duties = flights.where(filled(*SERVICE_KEY)).select(*SERVICE_KEY, "tail_num").distinct()
+    assignments = checkpoint(flights.select(*SERVICE_KEY, "tail_num").distinct())
+    duties = assignments.where(filled(*SERVICE_KEY))
     leaders = joinable_totals(duties, SERVICE_KEY, F.min("tail_num").alias("leader"))
     links = duties.join(leaders, list(SERVICE_KEY)).select("tail_num", "leader")
 
     followers = component_roots(links).toDF("tail_num", "pool")
     sizes = joinable_totals(followers, ["pool"], F.count("*").alias("followers"))
     return (
-        flights.select("tail_num")
+        assignments.select("tail_num")
         .distinct()
         .join(followers, "tail_num", "left")
         .selectExpr("tail_num", "coalesce(pool, tail_num) AS pool")

@@ -92,7 +92,8 @@ class MonthTable:
             self.create(rows.schema)
 
     def append(self, rows: DataFrame, sizes: MonthSizes | None = None) -> None:
-        """Add ``rows`` as new ordered files. No stored file is read or changed."""
+        """Add ``rows`` as new ordered files. No stored row is read or changed."""
+        self._require_stored_columns(rows)
         sizes = month_sizes(rows) if sizes is None else sizes
         if sizes:
             # Under a fresh attempt id, the commit cannot pick up task output that a killed job left behind.
@@ -117,6 +118,7 @@ class MonthTable:
 
     def replace_rows(self, outdated: Column, rows: DataFrame, sizes: MonthSizes | None = None) -> None:
         """Put ``rows`` in place of the stored rows that are ``outdated``, rewriting only months that lose or gain."""
+        self._require_stored_columns(rows)
         gained = month_sizes(rows) if sizes is None else sizes
         touched = self.months_with(outdated) | (self.months() & set(gained))
         if not touched:
@@ -132,6 +134,13 @@ class MonthTable:
         if sizes:
             self.replace_months(self._traceable(sizes), sizes)
 
+    def _require_stored_columns(self, rows: DataFrame) -> None:
+        """Readers take the schema from one file, so a column that only some files had would get lost."""
+        if self.months():
+            offered, stored = _file_columns(rows.schema), self._stored_schema([])
+            if odd := {field.simpleString() for field in offered} ^ {field.simpleString() for field in stored}:
+                raise ValueError(f"the rows and the table at {self.path} differ in {', '.join(sorted(odd))}")
+
     def _write(self, rows: DataFrame, sizes: MonthSizes, mode: str, options: Mapping[str, str | int]) -> None:
         ordered = self._spread(rows, sizes).drop(ROW_ORIGIN).sortWithinPartitions(MONTH, *self.order)
         with sql_settings(rows.sparkSession, WIDE_ROWS):

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from skytally.schema import RAW_FIELDS
 
-MAX_LOOKUP_ROWS = 10_000
+# About 10 MB of short rows.
+MAX_BROADCAST_ROWS = 250_000
 
 _RAW = ", ".join(f"{field.name.lower()} {field.type}" for field in RAW_FIELDS)
 
@@ -52,6 +53,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def lookup_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A ``small_table`` to join with. Up to ``MAX_LOOKUP_ROWS`` it is broadcast; beyond, Spark chooses the join."""
-    table = small_table(spark, rows, schema)
-    return F.broadcast(table) if len(rows) <= MAX_LOOKUP_ROWS else table
+    """A ``small_table`` to join with."""
+    return broadcast_if_few(small_table(spark, rows, schema), len(rows))
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Broadcast short ``rows`` whose ``count`` is ``MAX_BROADCAST_ROWS`` at most; beyond, Spark chooses the join."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows

@@ -11,14 +11,11 @@ from skytally.functions.dates import year_month
 from skytally.plans.views import scoped
 from skytally.schema import FLIGHT_COLUMNS
 from skytally.sources.month_table import MONTH, in_months, month_sizes
-from skytally.sources.tables import read_table
+from skytally.sources.tables import MAX_BROADCAST_ROWS, read_table
 from skytally.sources.workspace import ScratchFolder, work_path
 from skytally.streaming.batch_log import BatchLog
 from skytally.streaming.runner import Feed, replay, start
 
-# Up to this many rows, the 8-byte hashes of a batch are broadcast.
-MAX_BROADCAST_ROWS = 250_000
-
 
 def start_distinct_records(
     records: DataFrame, log: BatchLog, progress: str, every: str | None = None

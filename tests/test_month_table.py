@@ -95,6 +95,14 @@ def test_replacing_rows_rewrites_only_months_that_lose_or_gain(spark, table):
     assert stored_clocks(after["2023-02"]) == []
 
 
+def test_rows_with_other_columns_are_refused(spark, table):
+    wider = frame(spark, ROWS).withColumn("note", F.lit("x"))
+    with pytest.raises(ValueError, match="differ in note:string"):
+        table.append(wider)
+    with pytest.raises(ValueError, match="differ in note:string"):
+        MonthTable(spark, table.path).replace_rows(F.col("id") == 1, wider)
+
+
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, table):
     failing = table.read().withColumn("id", F.expr("int(1 / (id - 4))"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
