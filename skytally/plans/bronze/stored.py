@@ -21,14 +21,12 @@ SUMMER_2024 = (Month(2024, 6), Month(2024, 8))
 
 def bronze_profile(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """The validation figures of the stored table: size, dates, months, scope, labels, cancellations and holidays."""
-    path = _store(bronze_derive(spark, data_dir, config)).path
-    return profile(bronze_table(spark, path).read(), config).drop("month_rows")
+    return profile(_store(bronze_derive(spark, data_dir, config)).read(), config).drop("month_rows")
 
 
 def bronze_validate(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """The verdicts on the stored table's row count, date range, month coverage, scope and columns."""
-    path = _store(bronze_derive(spark, data_dir, config)).path
-    checks = validate(bronze_table(spark, path).read(), config).checks
+    checks = validate(_store(bronze_derive(spark, data_dir, config)).read(), config).checks
     return small_table(spark, checks, "check_name string, status string, observed string")
 
 
@@ -57,6 +55,7 @@ def bronze_merge_corrections(spark: SparkSession, data_dir: str, config: Config
 
 
 def _store(rows: DataFrame) -> MonthTable:
-    table = bronze_table(rows.sparkSession, work_path(rows.sparkSession, "bronze"))
-    table.overwrite(stamped(rows))
-    return table
+    """Write a new bronze table and open it afresh, so that even its columns are learnt from the stored files."""
+    path = work_path(rows.sparkSession, "bronze")
+    bronze_table(rows.sparkSession, path).overwrite(stamped(rows))
+    return bronze_table(rows.sparkSession, path)

@@ -7,6 +7,7 @@ files all start with the same header. Headers differ between months, so fields a
 from __future__ import annotations
 
 import csv
+import logging
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from skytally.config import DEFAULT, Config
 from skytally.functions.csv_fields import typed_records
 from skytally.months import Month
-from skytally.schema import RAW_COLUMNS
+from skytally.schema import RAW_COLUMNS, REQUIRED_COLUMNS
 from skytally.sources.storage import Entry, Storage, literal_path
 from skytally.sources.tables import lookup_table, small_table
 
+log = logging.getLogger(__name__)
+
 # Inner quotes are doubled; a backslash is an ordinary character.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -105,6 +108,9 @@ class Drop:
         return self._storage.first_line(part) if part else ""
 
     def _typed(self, lines: DataFrame, headers: dict[Entry, list[str]]) -> DataFrame:
+        for file, names in headers.items():
+            if missing := [name for name in REQUIRED_COLUMNS if name not in names]:
+                log.warning("%s lacks the required columns %s, which are read as null", file.name, ", ".join(missing))
         layouts = lookup_table(
             self.spark,
             [

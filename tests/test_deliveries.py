@@ -20,7 +20,7 @@ def read(drop, *columns):
     return [tuple(row) for row in drop.records(drop.files()).select(*columns).collect()]
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
     # Short, overlong and unparsable lines, made up for the test.
     write_csv(tmp_path / "a.csv", ["JFK,0800", "", "  ", "LGA", "EWR,N/A,surplus"], ["ORIGIN", "CRS_DEP_TIME"])
     write_csv(tmp_path / "b.csv", ['900,x,"A ""B"", C"', ',,""'], ['"CRS_DEP_TIME"', "NOTE", "ORIGIN"])
@@ -34,6 +34,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
             ("b.csv", None, None, None),
         ],
     )
+    assert "a.csv lacks the required columns YEAR, MONTH" in caplog.text
 
 
 def test_byte_order_mark_and_windows_line_ends_are_no_part_of_the_data(spark, tmp_path):

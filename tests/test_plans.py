@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from skytally.catalog import QUERIES
 from skytally.operators.totals import joinable_totals
+from skytally.plain_sql import plain_sql
 from skytally.plans import operations, punctuality, quality
 from skytally.session import sql_settings
 from skytally.sources.drop import Drop
 from skytally.sources.workspace import ScratchFolder, shared_folder
+from tests.compare import assert_matches_sql
 from tests.tables import flight, write_csv
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -81,6 +83,16 @@ def test_a_join_with_totals_splits_its_hot_key(spark, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("name", ["bronze_global_order", "aircraft_pools", "earliest_arrivals"])
+def test_results_with_a_cut_lineage_need_nothing_that_executors_hold(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    assert_matches_sql(result, plain_sql(QUERIES[name]), awkward_dir)
+
+
 def test_jobs_leave_the_session_as_they_found_it(spark, sample_dir):
     before = spark.conf.getAll
     QUERIES["bronze_build"](spark, sample_dir)

@@ -60,6 +60,12 @@ def test_a_crash_and_a_reversed_feed_change_nothing(spark, awkward_dir, crashes,
     assert crashes == [1]
 
 
+def test_batches_too_large_to_broadcast_lose_their_repeats_too(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(records, "MAX_BROADCAST_ROWS", 0)
+    query = streaming.stream_distinct_records
+    assert_matches_sql(query(spark, awkward_dir), plain_sql(query), awkward_dir)
+
+
 def test_running_counts_are_published_after_each_batch(spark, awkward_dir, tmp_path):
     flights = read_table(spark, awkward_dir, "flights")
     feed = runner.Feed(flights, "record_id", str(tmp_path), waves=4)
