@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.bronze.loader import came_in, parsed_deliveries
 from skytally.config import DEFAULT, Config
 from skytally.models.features import LABEL, timetable_features
-from skytally.models.training import fit_logistic, training_set, with_probability
+from skytally.models.linear import LinearModel, chance
+from skytally.models.training import fit_logistic, training_set
 from skytally.months import Month
 from skytally.sources.drop import Drop
 from skytally.sources.month_table import MonthTable
@@ -21,19 +21,19 @@ def train_delay_model(bronze: DataFrame, model_path: str, config: Config = DEFAU
     """Learn the delay label from the timetable of all bronze rows, and save the model at a new path."""
     features = timetable_features("FlightDate", config)
     training = training_set(bronze.withColumns(features), LABEL, list(features))
-    fit_logistic(training, list(features)).save(model_path)
+    fit_logistic(training).save(bronze.sparkSession, model_path)
 
 
 def score_deliveries(
     model_path: str, folder: str, months: Iterable[Month], predictions: MonthTable, config: Config = DEFAULT
 ) -> None:
     """Store the bronze rows of the files of ``months`` with their ``probability``, in place of any earlier ones."""
-    model = PipelineModel.load(model_path)
+    model = LinearModel.load(predictions.spark, model_path)
     features = timetable_features("FlightDate", config)
     drop = Drop(predictions.spark, folder, config)
     files = drop.files_of(months)
     with parsed_deliveries(drop.records(files), files, config) as parsed:
-        scored = with_probability(model, parsed.rows.withColumns(features)).drop(*features)
+        scored = parsed.rows.withColumns(features).withColumn("probability", chance(model.score())).drop(*features)
         predictions.replace_rows(came_in(files), scored, parsed.sizes)
 
 

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# HotSpot only interprets longer methods, so Spark should not fuse the steps of a stage into one.
+COMPILED_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
     # Spark's default of 1 GB is tight for a local run. Under spark-submit, its own choice counts.
     "spark.driver.memory": "4g",
@@ -15,15 +18,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # HotSpot only interprets longer methods.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **COMPILED_METHODS,
     # Recording a Python call site for every column expression costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Fusing the steps of a stage over whole records gives one method that the JVM compiles late or never. With this
 # setting each such step gets small generated methods of its own, which load CSV files about twice as fast.
-WIDE_ROWS = {"spark.sql.codegen.maxFields": "20"}
+WIDE_ROWS = {**COMPILED_METHODS, "spark.sql.codegen.maxFields": "20"}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.session import COMPILED_METHODS, sql_settings
 from skytally.sources.storage import Storage
 
 MAX_CACHED_BYTES_PER_CORE = 256 * 2**20
@@ -50,12 +51,14 @@ class ScratchFolder(Storage):
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with sql_settings(rows.sparkSession, COMPILED_METHODS):
+        return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet table and read it back, which also tells the planner their true size."""
-    rows.write.parquet(path)
+    with sql_settings(rows.sparkSession, COMPILED_METHODS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ from skytally import DEFAULT, Month
 from skytally.bronze.derive import to_bronze
 from skytally.bronze.table import bronze_table
 from skytally.models.evaluation import area_under_roc
+from skytally.models.linear import LinearModel
 from skytally.models.scoring import score_deliveries, scoring_report, train_delay_model
 from skytally.plain_sql import plain_sql
 from skytally.plans import predictions
@@ -140,6 +141,21 @@ def test_scoring_a_file_again_replaces_its_predictions(spark, awkward_dir, tmp_p
     assert reports[0].mean_probability == pytest.approx(reports[1].mean_probability)
 
 
+def test_a_reloaded_model_scores_known_unknown_and_null_values(spark, tmp_path):
+    model = LinearModel(1.0, {"miles": 0.1}, {"code": {'"é"=': 10.0, "": 20.0}, "unused": {}})
+    model.save(spark, str(tmp_path / "model.json"))
+    reloaded = LinearModel.load(spark, str(tmp_path / "model.json"))
+    codes = ['"é"=', "", "new", None]
+    rows = small_table(spark, [(30, code, "x") for code in codes], "miles int, code string, unused string")
+    assert reloaded == model
+    assert [score for (score,) in rows.select(reloaded.score()).collect()] == pytest.approx([14, 24, 4, 4])
+
+
+def test_without_a_history_the_classifier_is_undecided(spark, tmp_path):
+    data_dir = write_tables(tmp_path, flights=[flight(year=2024)])
+    assert predictions.delay_classifier(spark, data_dir).collect() == [(1, 0, 0.5)]
+
+
 def test_clusters_explain_most_of_the_spread(spark, large_sample_dir):
     services = predictions.service_delay_clusters(spark, large_sample_dir).toPandas()
     shares, by_cluster = services[SHARES], services.groupby("cluster_id")

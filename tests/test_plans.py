@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.catalog import QUERIES
+from skytally.models.linear import LinearModel
 from skytally.operators.totals import joinable_totals
 from skytally.plain_sql import plain_sql
 from skytally.plans import operations, punctuality, quality
@@ -70,6 +71,12 @@ def test_hot_keys_are_thinned_out_before_the_first_shuffle(spark, sample_dir, pl
     assert thinning in plan_of(QUERIES[name](spark, sample_dir)).rpartition("Exchange")[2]
 
 
+def test_model_weights_are_parsed_once_and_not_for_each_row(spark, plan_of):
+    model = LinearModel(0.0, {}, {"code": {"1": 0.5}})
+    scores = spark.range(3).selectExpr("string(id) AS code").select(model.score().alias("score"))
+    assert "json" not in plan_of(scores).lower()
+
+
 def test_a_join_with_totals_splits_its_hot_key(spark, plan_of):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
