@@ -68,3 +68,8 @@ def per_text(prepare: Callable[[], Callable[[str], object]], result_type: str) -
             yield pa.array([function(text) for text in each_text(texts)], arrow_type)
 
     return F.arrow_udf(apply, spark_type)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging tasks that are small but slow."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

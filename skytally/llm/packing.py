@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.bins import best_fit, improve
-from skytally.llm.documents import per_text
+from skytally.llm.documents import per_text, shuffle_partitions
 from skytally.llm.tokens import ID_BYTES, default_vocabulary, id_bytes, text_encoder
 from skytally.operators.ordering import with_row_position
 from skytally.sources.workspace import checkpoint
@@ -75,8 +75,7 @@ def pack(
     lot = F.xxhash64(*(F.col("row")[name] for name in ties_by)).alias("lot")
     ranked = with_row_position(stored.select("row.length", lot, "serial"), ["length", "lot", "serial"], "rank")
     pools = max(1, math.ceil(total / pool_size))
-    # Pools are small in bytes but costly, so their number and not their size has to set the number of tasks.
-    pooled = ranked.withColumn("pool", F.col("rank") % pools).repartition(min(pools, _partitions(pieces)), "pool")
+    pooled = ranked.withColumn("pool", F.col("rank") % pools).repartition(shuffle_partitions(pieces), "pool")
     places = pooled.groupBy("pool").applyInArrow(pack_pool, "serial bigint, sequence_id bigint, offset bigint")
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return stored.join(places, "serial").select(placed.alias("row")).select("row.*")
@@ -100,7 +99,3 @@ def packing_layout(docs: DataFrame, end_id: int, vocabulary: str | None = None,
     """The place of every piece of every document, with the checksum ``ids_crc32`` instead of its ids."""
     pieces = cut_pieces(docs, end_id, vocabulary, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(pieces, capacity, ties_by=["doc_id", "piece", "ids_crc32"])
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
