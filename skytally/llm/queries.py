@@ -6,11 +6,14 @@ Each is a function of a session and a folder that holds ``documents.parquet``, `
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import chat, chosen_path, exact_dedup, mixing, packing, sharding
+from skytally.llm import chat, chosen_path, exact_dedup, licenses, mixing, packing, pii, sharding, toxicity
 from skytally.llm.documents import whole_text
+from skytally.llm.license_rules import BASE_RULES, RULES
+from skytally.llm.pii_examples import invented_examples
+from skytally.llm.pii_patterns import PATTERNS
 from skytally.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -65,3 +68,61 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
     return packing.packing_layout(read_table(spark, data_dir, "documents"), END_OF_DOCUMENT_ID)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document. The labels of the third that is ``held_out`` took no part in training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.with_toxicity(docs, toxicity.train(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("toxicity.score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "toxicity.score", predicted, "toxicity.cues")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where the three base phrases stand, suppressed or not.
+
+    ``score`` is the priority of the surest detection as a fraction, and 0 without any.
+    """
+    scanned = licenses.with_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base_rules = [RULES.index(rule) for rule in BASE_RULES]
+    base = F.filter("licenses.detections", lambda found: found["rule"].isin(base_rules))
+    reported = F.concat(base, F.filter("licenses.detections", lambda found: ~found["suppressed"]))
+    return scanned.select(
+        "doc_id",
+        "licenses.n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_distinct(reported["label"])), ",").alias("labels"),
+        F.coalesce(F.array_max(reported["priority"]) / 100, F.lit(0.0)).alias("score"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document as ``kind:start:end``, with counts and a digest of the certain spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scanned = pii.with_personal_data(docs, pii.train(invented_examples(spark)))
+    certain = F.filter("personal_data", lambda span: span["certain"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return scanned.select(
+        "doc_id",
+        *map(count_of, PATTERNS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from; the others are kept for judging them."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
