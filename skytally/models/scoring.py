@@ -33,7 +33,8 @@ def score_deliveries(
     drop = Drop(predictions.spark, folder, config)
     files = drop.files_of(months)
     with parsed_deliveries(drop.records(files), files, config) as parsed:
-        scored = parsed.rows.withColumns(features).withColumn("probability", chance(model.score())).drop(*features)
+        probability = chance(model.score()).alias("probability")
+        scored = model.with_effects(parsed.rows.withColumns(features)).select(*parsed.rows.columns, probability)
         predictions.replace_rows(came_in(files), scored, parsed.sizes)
 
 

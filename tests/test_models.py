@@ -13,8 +13,10 @@ from skytally import DEFAULT, Month
 from skytally.bronze.derive import to_bronze
 from skytally.bronze.table import bronze_table
 from skytally.models.evaluation import area_under_roc
+from skytally.models.features import schedule_features, weather_features
 from skytally.models.linear import LinearModel
 from skytally.models.scoring import score_deliveries, scoring_report, train_delay_model
+from skytally.models.training import fit_least_squares, fit_logistic, training_set
 from skytally.plain_sql import plain_sql
 from skytally.plans import predictions
 from skytally.plans.bronze import bronze_append_months, bronze_derive
@@ -67,6 +69,22 @@ def test_classifier_ranks_better_than_the_departure_time(spark, large_sample_dir
     assert result.probability.mean() == pytest.approx(truth.is_delayed_15.mean(), abs=0.03)
 
 
+def test_on_a_small_history_the_models_stay_close_to_the_simple_rules(spark, sample_dir):
+    past, truth = (dated_flights(sample_dir, year) for year in (2023, 2024))
+    chances = predict(predictions.delay_classifier, spark, sample_dir).probability
+    assert exact_area(truth.is_delayed_15, chances) >= exact_area(truth.is_delayed_15, truth.CRS_DEP_TIME.fillna(0)) - 0.03
+    assert chances.mean() == pytest.approx(past.is_delayed_15.mean(), abs=0.08)
+
+    leaving = truth[truth.ORIGIN.isin(DEFAULT.airports)]
+    chances = predict(predictions.delay_ensemble_with_weather, spark, sample_dir).probability
+    assert exact_area(leaving.is_delayed_15, chances) > exact_area(leaving.is_delayed_15, leaving.CRS_DEP_TIME.fillna(0))
+
+    past, truth = (rows.dropna(subset=["DEP_DELAY_NEW", "ARR_DELAY_NEW"]) for rows in (past, truth))
+    minutes = predict(predictions.arrival_delay_regression, spark, sample_dir).predicted_delay
+    line = np.polyval(np.polyfit(past.DEP_DELAY_NEW, past.ARR_DELAY_NEW, 1), truth.DEP_DELAY_NEW)
+    assert np.linalg.norm(minutes - truth.ARR_DELAY_NEW) <= 1.03 * np.linalg.norm(line - truth.ARR_DELAY_NEW)
+
+
 def test_weather_lifts_the_ensemble_clearly_above_the_departure_time(spark, large_sample_dir):
     result = predict(predictions.delay_ensemble_with_weather, spark, large_sample_dir)
     truth = dated_flights(large_sample_dir, 2024)
@@ -148,7 +166,28 @@ def test_a_reloaded_model_scores_known_unknown_and_null_values(spark, tmp_path):
     codes = ['"é"=', "", "new", None]
     rows = small_table(spark, [(30, code, "x") for code in codes], "miles int, code string, unused string")
     assert reloaded == model
-    assert [score for (score,) in rows.select(reloaded.score()).collect()] == pytest.approx([14, 24, 4, 4])
+    scores = reloaded.with_effects(rows).select(reloaded.score()).collect()
+    assert [score for (score,) in scores] == pytest.approx([14, 24, 4, 4])
+
+
+@pytest.mark.parametrize("fit", [fit_logistic, fit_least_squares])
+def test_every_code_gets_a_weight_however_many_and_rare_they_are(spark, fit):
+    frequent = spark.range(5000 * 40).selectExpr("string(id % 5000) AS code", "id % 2 AS late")
+    rows = frequent.union(small_table(spark, [("seen once", 1)], "code string, late bigint"))
+    effects = fit(training_set(rows, "late", ["code"])).effects["code"]
+    assert len(effects) == 5001 and effects["seen once"] > 0
+    assert min(effects[str(code)] for code in range(1, 5000, 2)) > max(effects[str(code)] for code in range(0, 5000, 2))
+
+
+def test_features_keep_their_full_resolution(spark):
+    rows = small_table(
+        spark,
+        [(801, 1001.0, 31.0, 11.0, 9.0, 0.001), (802, 1002.0, 32.0, 12.0, 9.1, 0.002)],
+        "crs_dep_time int, distance double, temp_f double, wind_kt double, visibility_mi double, precip_in double",
+    )
+    features = {**schedule_features("day"), **weather_features()}
+    measured = ("x_day_progress", "x_distance", "x_frost", "x_wind", "x_murk", "x_precipitation")
+    assert all(a != b for a, b in zip(*rows.select(*(features[name] for name in measured)).collect()))
 
 
 def test_without_a_history_the_classifier_is_undecided(spark, tmp_path):
@@ -179,8 +218,8 @@ def test_few_profiles_use_as_many_clusters_as_they_can(spark, tmp_path, profiles
 
 def test_area_under_roc_agrees_with_ranking_all_rows(spark):
     dice = np.random.default_rng(3)
-    scores = dice.random(2000).round(2)
+    scores = np.concatenate([dice.random(500).round(2), dice.random(500), 0.5 + dice.random(1000) / 1e6])
     labels = (dice.random(2000) < scores).astype(int)
     rows = small_table(spark, zip(labels.tolist(), scores.tolist()), "label int, chance double")
-    assert area_under_roc(rows, "label", "chance") == {"chance": pytest.approx(exact_area(labels, scores))}
+    assert area_under_roc(rows, "label", "chance") == {"chance": pytest.approx(exact_area(labels, scores), abs=1e-12)}
     assert area_under_roc(rows.where("label = 1"), "label", "chance") == {"chance": None}
