@@ -1,81 +1,62 @@
 """Weighted PageRank for many separate networks at once.
 
 A walker who jumps uniformly, at random and whenever no edge leaves, has long-run shares proportional to the solution
-of ``visits = 1 + damping * inflow(visits)``. Both solvers iterate that equation, which needs no special case for dead
-ends, and the result is scaled to a sum of 1.
+of ``visits = 1 + damping * inflow(visits)``. Iterating that equation needs no special case for dead ends, and the
+result is scaled to a sum of 1.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.totals import joinable_totals
-from skytally.sources.workspace import checkpoint
+from skytally.sources.tables import broadcast_if_few
+from skytally.sources.workspace import ScratchFolder, checkpoint, materialize
 
-# Up to this many distinct edges (about 50 MB), a network is solved within a task.
-MAX_EDGES_PER_TASK = 1_000_000
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECK = 8
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``network``, ``node`` and ``score`` from edges with ``network``, ``source``, ``target`` and ``weight``.
 
-    Nodes are integers and weights positive. The absolute errors of a network's scores add up to ``tolerance`` at most.
-    Each network's size is checked: small ones are solved side by side, one per task, and larger ones by repeated joins.
+    Weights are positive. The iteration stops once the measured change proves that the absolute errors of each
+    network's scores add up to ``tolerance`` at most.
     """
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
-    weight = F.sum("weight").cast("double").alias("weight")
-    merged = checkpoint(edges.groupBy("network", "source", "target").agg(weight))
-    large = merged.groupBy("network").count().where(F.col("count") > max_edges_per_task).select("network")
-    # At most one name for each max_edges_per_task edges.
-    large_names = [row.network for row in large.collect()]
-    is_large = F.col("network").isin(large_names)
-
-    schema = merged.selectExpr("network", "source AS node", "weight AS score").schema
-    scores = merged.where(~is_large).groupBy("network").applyInArrow(_task_solver(damping, steps), schema)
-    return scores.unionByName(_solve_by_joins(merged.where(is_large), damping, steps)) if large_names else scores
-
-
-def _task_solver(damping: float, steps: int) -> Callable[[pa.Table], pa.Table]:
-    # A closure travels to the executors by value, so they do not need this package installed.
-    def solve(edges):
-        ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
-        nodes, numbered = np.unique(ends, return_inverse=True)
-        source, target = np.split(numbered, 2)
-        weight = edges["weight"].to_numpy()
-        passed_on = damping * weight / np.bincount(source, weight)[source]
-        visits = np.ones(len(nodes))
-        for _ in range(steps):
-            visits = 1 + np.bincount(target, passed_on * visits[source], len(nodes))
-        network = pa.repeat(edges["network"][0], len(nodes))
-        return pa.table({"network": network, "node": nodes, "score": visits / visits.sum()})
-
-    return solve
-
-
-def _solve_by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    outflows = joinable_totals(edges, ["network", "source"], F.sum("weight").alias("outflow"))
-    moves = checkpoint(
-        edges.join(outflows, ["network", "source"]).selectExpr(
+    with ScratchFolder(edges.sparkSession, "pagerank") as scratch:
+        weight = F.sum("weight").cast("double").alias("weight")
+        merged = materialize(edges.groupBy("network", "source", "target").agg(weight), f"{scratch}/edges")
+        outflows = joinable_totals(merged, ["network", "source"], F.sum("weight").alias("outflow"))
+        moves = merged.join(outflows, ["network", "source"]).selectExpr(
             "network", "source AS node", "target", f"{damping}D * weight / outflow AS passed_on"
         )
+        # A move that passes nothing on gives a node without inflow its row in every step.
+        nodes = merged.selectExpr("network", "explode(array(source, target)) AS node").distinct()
+        moves = moves.unionByName(nodes.selectExpr("*", "node AS target", "0D AS passed_on"))
+        moves = materialize(moves.hint("rebalance"), f"{scratch}/moves")
+
+        visits = materialize(nodes.withColumn("visits", F.lit(1.0)), f"{scratch}/0")
+        node_count, checks, shrinkage = visits.count(), 0, damping**STEPS_PER_CHECK
+        while True:
+            earlier, checks = visits, checks + 1
+            for _ in range(STEPS_PER_CHECK):
+                visits = _step(moves, broadcast_if_few(visits, node_count))
+            visits = materialize(visits, f"{scratch}/{checks}")
+            # What is still to come is a geometric tail of the last change, and scaling may double the error.
+            if 2 * _relative_growth(earlier, visits) * shrinkage / (1 - shrinkage) <= tolerance:
+                totals = joinable_totals(visits, ["network"], F.sum("visits").alias("total"))
+                return checkpoint(visits.join(totals, "network").selectExpr("network", "node", "visits / total AS score"))
+
+
+def _step(moves: DataFrame, visits: DataFrame) -> DataFrame:
+    inflows = moves.join(visits, ["network", "node"]).selectExpr("network", "target AS node", "passed_on * visits AS flow")
+    return joinable_totals(inflows, ["network", "node"], (1 + F.sum("flow")).alias("visits"))
+
+
+def _relative_growth(earlier: DataFrame, later: DataFrame) -> float:
+    """The greatest share by which a network's visits have changed. They only grow, so their totals tell."""
+    both = later.withColumn("before", F.lit(0.0)).unionByName(
+        earlier.selectExpr("network", "node", "0D AS visits", "visits AS before")
     )
-    nodes = edges.selectExpr("network", "explode(array(source, target)) AS node", "1D AS visits")
-    visits = ones = checkpoint(nodes.distinct())
-    for step in range(1, steps + 1):
-        inflows = moves.join(visits, ["network", "node"]).selectExpr(
-            "network", "target AS node", "passed_on * visits AS visits"
-        )
-        visits = joinable_totals(inflows.unionByName(ones), ["network", "node"], F.sum("visits").alias("visits"))
-        if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-            visits = checkpoint(visits)
-    totals = joinable_totals(visits, ["network"], F.sum("visits").alias("total"))
-    return visits.join(totals, "network").selectExpr("network", "node", "visits / total AS score")
+    growth = both.groupBy("network").agg(F.expr("1 - sum(before) / sum(visits) AS growth"))
+    return growth.agg(F.max("growth")).first()[0] or 0.0

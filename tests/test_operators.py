@@ -95,16 +95,16 @@ def test_components_join_long_chains_and_stars(spark, dice):
     assert_same_rows(component_roots(small_table(spark, links, "a int, b int")).collect(), expected)
 
 
-def test_pagerank_is_the_same_within_a_task_and_by_joins(spark, dice):
+def test_pagerank_is_the_limit_of_the_walk_in_each_network(spark, dice):
     networks = {
         "small": [(1, 2, 1), (1, 2, 2), (2, 3, 1)],
         "large": [(dice.choice((0, dice.randrange(8))), dice.randrange(12), dice.randint(1, 5)) for _ in range(40)],
     }
     edges = [(name, *edge) for name, network in networks.items() for edge in network]
     frame = small_table(spark, edges, "network string, source bigint, target bigint, weight bigint")
-    scores = pagerank(frame, damping=0.3, tolerance=1e-4, max_edges_per_task=5).collect()
-    expected = {(name, node): share for name in networks for node, share in stationary_shares(networks[name], 0.3)}
-    assert {(name, node): score for name, node, score in scores} == pytest.approx(expected, abs=1e-4)
+    scores = pagerank(frame, damping=0.85, tolerance=1e-6).collect()
+    expected = {(name, node): share for name in networks for node, share in stationary_shares(networks[name], 0.85)}
+    assert {(name, node): score for name, node, score in scores} == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
