@@ -41,6 +41,12 @@ def split_fields(line: str) -> Column:
     )
 
 
+def field_pattern(place: Column) -> Column:
+    """A pattern whose group is the field at ``place``, from 1, of a line with a closing comma; null for place 0."""
+    skipped = F.format_string(r'\A(?:(?:"[^"]*+")*+[^,]*+,){%d}', place - 1)
+    return F.when(place > 0, F.concat(skipped, F.lit(_FIELD_PATTERN)))
+
+
 def raw_positions(header_names: str) -> Column:
     """For each raw column, its 0-based position in an array of header names, or -1 if the header lacks it."""
     standard = ", ".join(f"'{name}'" for name in RAW_COLUMNS)

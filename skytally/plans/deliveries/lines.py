@@ -21,7 +21,7 @@ def file_retention(spark: SparkSession, data_dir: str, config: Config = DEFAULT)
     """For each CSV file in the archive, the rows that it holds and the rows that the scope keeps."""
     archive = Archive.open(spark, data_dir).where(F.col("file_name").endswith(".csv"))
     counts = (
-        archive.records()
+        archive.text_fields("ORIGIN", "DEST")
         .groupBy("file_id")
         .agg(F.count("*").alias("rows_read"), F.count_if(touches_scope(config.airports)).alias("rows_kept"))
     )
@@ -100,7 +100,7 @@ def resent_file_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("folder") == RESENT).alias("resent"),
     ]
     reissued = archive.files.groupBy("file_name").agg(*copies).where("resent > 0")
-    both_issues = Archive(archive.files.join(reissued, "file_name", "left_semi"), archive.lines)
+    both_issues = archive.only(archive.files.join(reissued, "file_name", "left_semi"))
     changes = (
         both_issues.records()
         .groupBy("file_name", *RAW_COLUMNS)

@@ -12,7 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.csv_fields import raw_positions, split_fields, typed_records
+from skytally.functions.csv_fields import field_pattern, raw_positions, split_fields, typed_records
+from skytally.functions.search import last_at_most, number_array
 from skytally.schema import RAW_TYPES
 from skytally.sources.storage import Storage
 from skytally.sources.tables import lookup_table, read_table, scan_tasks
@@ -38,8 +39,14 @@ class Archive:
     lines: DataFrame
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> Archive:
-        return cls(read_table(spark, data_dir, "drop_files"), read_table(spark, data_dir, "drop_lines"))
+    def open(cls, spark: SparkSession, data_dir: str, name: str = "drop") -> Archive:
+        """The archive in the tables ``<name>_files`` and ``<name>_lines``."""
+        return cls(read_table(spark, data_dir, f"{name}_files"), read_table(spark, data_dir, f"{name}_lines"))
+
+    def only(self, files: DataFrame) -> Archive:
+        """The deliveries with these rows of ``files``. Their ids become a filter that reaches the scan of the lines."""
+        ids = ", ".join(f"{file_id}L" for (file_id,) in files.select("file_id").collect())
+        return Archive(files, self.lines.where(f"file_id IN ({ids or 'NULL'})"))
 
     def where(self, condition: Column) -> Archive:
         """The deliveries whose row in ``files`` meets a condition."""
@@ -66,11 +73,20 @@ class Archive:
         """Each non-blank line as the 31 typed raw columns, ``file_id``, ``folder`` and ``file_name``."""
         return typed_records(self.split_lines(), RAW_TYPES, "file_id", "folder", "file_name")
 
+    def text_fields(self, *names: str) -> DataFrame:
+        """Each non-blank line's ``file_id`` and the fields under these header names. The others are not even split."""
+        patterns = (field_pattern(F.array_position("header_names", name)).alias(name) for name in names)
+        lines = self.lines.where("trim(line_text) != ''").join(self.headers().select("file_id", *patterns), "file_id")
+        return lines.selectExpr(
+            "file_id", *(f"""replace(regexp_extract(line_text || ',', {name}, 1), '""', '"') AS {name}""" for name in names)
+        )
+
     def restore(self, target: str, lines_per_part: int = LINES_PER_PART) -> list[Row]:
         """Write the deliveries back as ``target/<folder>/<file_name>`` and return their rows in order of receipt.
 
         A delivery of up to ``lines_per_part`` lines becomes the very file that was received. A larger one becomes
-        a folder of parts, each with the header, so that no task has to write a whole month.
+        a folder of parts, so that no task has to write a whole month. Each part has the header and a run of
+        consecutive lines, and the names of the parts sort in the order of those runs.
         """
         storage = Storage(self.files.sparkSession, target)
         deliveries = sorted(self.files.collect(), key=lambda file: (file.received_at, file.file_id))
@@ -107,9 +123,9 @@ class Archive:
             "header_line AS line_text",
             "explode(sequence(first_task, first_task + parts - 1)) AS task",
         )
-        body = lines.join(plan, "file_id").selectExpr(
-            "file_id", "line_id", "line_text", "first_task + pmod(hash(line_id), parts) AS task"
-        )
+        starts = _first_line_ids(lines, {file.file_id: parts for file, parts in zip(deliveries, part_counts)})
+        task = last_at_most(starts, F.col("line_id"), F.col("first_task"), F.col("parts"))
+        body = lines.join(plan, "file_id").select("file_id", "line_id", "line_text", task.alias("task"))
         (
             headers.unionByName(body)
             .repartitionById(sum(part_counts), "task")
@@ -122,6 +138,21 @@ class Archive:
         return part_counts
 
 
+def _first_line_ids(lines: DataFrame, part_counts: dict[int, int]) -> list[int]:
+    """For the parts of all deliveries in turn, the ``line_id`` at which each starts. That of a first part is unused."""
+    quantiles = {}
+    steps = 4 * max(part_counts.values())
+    if large := [file_id for file_id, parts in part_counts.items() if parts > 1]:
+        shares = number_array([step / steps for step in range(steps)]).cast("array<double>")
+        per_file = lines.where(F.col("file_id").isin(large)).groupBy("file_id")
+        quantiles = dict(per_file.agg(F.percentile_approx("line_id", shares, 4 * steps)).collect())
+    return [
+        quantiles[file_id][part * steps // parts] if part else 0
+        for file_id, parts in part_counts.items()
+        for part in range(parts)
+    ]
+
+
 @contextmanager
 def restored(spark: SparkSession, data_dir: str, *folders: str) -> Iterator[str]:
     """A scratch folder that holds these folders of the archive as CSV files, for the length of a ``with`` block."""
