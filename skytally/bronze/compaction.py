@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,9 @@ def compact(table: MonthTable) -> DataFrame:
 
     One row per month, in which ``rows_before`` must equal ``rows_after`` and ``unordered_rows`` must be 0.
     """
+    table.recover()
     before = storage_summary(table).collect()
-    table.compact(Counter({month[MONTH]: month.rows for month in before}))
+    table.compact()
     earlier = small_table(table.spark, before, "month_before string, rows_before bigint, files_before bigint")
     return earlier.join(order_summary(table), F.expr(f"month_before <=> {MONTH}"), "full").selectExpr(
         f"coalesce({MONTH}, month_before) AS {MONTH}",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from skytally.bronze.derive import to_bronze
@@ -12,7 +14,6 @@ from skytally.functions.measures import filled
 from skytally.operators.latest import latest_per_key
 from skytally.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from skytally.sources.month_table import MONTH, MonthTable, month_sizes
-from skytally.sources.workspace import ScratchFolder, materialize
 
 NOT_A_DELETE = "change_kind != 'delete'"
 
@@ -22,19 +23,46 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return latest_per_key(corrections.where(filled(*FLIGHT_KEY)), FLIGHT_KEY, ["issued_at", "correction_id"])
 
 
-def merge_corrections(table: MonthTable, corrections: DataFrame, config: Config = DEFAULT) -> None:
-    """Let each winning correction replace all stored rows of its flight, rewriting only the months concerned.
+def corrected(bronze: DataFrame, winners: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """Bronze rows in which each winning correction has replaced all rows of its flight.
 
     A delete adds nothing, and neither does a record that has left the scope. Added rows carry their
-    ``correction_id`` if the table has that column, and nulls in columns that corrections lack. Merging the same
-    corrections again gives the same rows.
+    ``correction_id`` if ``bronze`` has that column, and nulls in columns that corrections lack.
+    """
+    untouched = bronze.join(winners, list(FLIGHT_KEY), "left_anti")
+    added = stamped(to_bronze(winners.where(NOT_A_DELETE).select("correction_id", *FLIGHT_COLUMNS), config))
+    return untouched.unionByName(added, allowMissingColumns=True).select(*bronze.columns)
+
+
+def merge_corrections(table: MonthTable, corrections: DataFrame, config: Config = DEFAULT) -> None:
+    """Apply corrections to the stored table, rewriting only the months concerned.
+
+    The winners are kept with the table. So an older correction that is merged later changes nothing, and neither does
+    a delivery that brings a corrected flight again. Merging the same corrections again gives the same rows, which is
+    also how a merge that was stopped is finished.
     """
-    with ScratchFolder(table.spark, "corrections") as scratch:
-        # Stored winners have a known size, so Spark broadcasts them if they are few and splits hot keys if not.
-        winners = materialize(winning_corrections(corrections), f"{scratch}/winners")
-        corrected = month_sizes(winners.withColumn(MONTH, year_month()))
-        stored = table.read(corrected)
-        untouched = stored.join(winners, list(FLIGHT_KEY), "left_anti")
-        added = stamped(to_bronze(winners.where(NOT_A_DELETE).select("correction_id", *FLIGHT_COLUMNS), config))
-        merged = untouched.unionByName(added, allowMissingColumns=True).select(*stored.columns)
-        table.replace_months(merged, month_sizes(stored) + corrected)
+    keyed = corrections.where(filled(*FLIGHT_KEY))
+    arrived = keyed.select("correction_id", "issued_at", "change_kind", *FLIGHT_COLUMNS, year_month().alias(MONTH))
+    months = month_sizes(arrived)
+    table.recover()
+    stored = table.read(months)
+
+    winners = _winners_table(table)
+    winners.create(arrived.schema)
+    winners.replace(winning_corrections(arrived.unionByName(winners.read(months))), months)
+    # Stored winners have a known size, so Spark broadcasts them if they are few and splits hot keys if not.
+    table.replace(corrected(stored, winners.read(months), config), months)
+
+
+def without_corrected_flights(table: MonthTable, rows: DataFrame, months: Collection[str | None]) -> DataFrame:
+    """Those of the delivered ``rows`` of ``months`` that no correction in ``table`` has replaced or withdrawn."""
+    winners = _winners_table(table)
+    winners.recover()
+    if winners.partitions().isdisjoint(months):
+        return rows
+    return rows.join(winners.read(months), list(FLIGHT_KEY), "left_anti").select(*rows.columns)
+
+
+def _winners_table(table: MonthTable) -> MonthTable:
+    """Parquet readers of the bronze table skip this folder, as its name starts with an underscore."""
+    return MonthTable(table.spark, f"{table.path}/_corrections", rows_per_file=table.rows_per_file)

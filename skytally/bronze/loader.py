@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.bronze.corrections import without_corrected_flights
 from skytally.bronze.derive import with_derived_columns
 from skytally.bronze.table import stamped
 from skytally.config import DEFAULT, Config
@@ -19,11 +20,12 @@ from skytally.functions.dates import flight_date, year_month
 from skytally.functions.scope import touches_scope
 from skytally.months import Month
 from skytally.session import WIDE_ROWS, sql_settings
-from skytally.sources.drop import Drop
+from skytally.sources.drop import Drop, records_at
 from skytally.sources.ledger import Ledger
-from skytally.sources.month_table import ROW_ORIGIN, MonthSizes, MonthTable
+from skytally.sources.month_table import MAX_MONTHS, MonthTable
+from skytally.sources.partitioned_table import ROW_ORIGIN, Sizes
 from skytally.sources.storage import Entry
-from skytally.sources.workspace import computed_once
+from skytally.sources.workspace import computed_once, materialize, work_path
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +48,7 @@ class Parsed:
     """Bronze rows that are ready to be stored, their number per month, and the retention of their files."""
 
     rows: DataFrame
-    sizes: MonthSizes
+    sizes: Sizes
     retention: list[Retention]
 
 
@@ -54,7 +56,8 @@ class BronzeLoader:
     """Loads deliveries into ``table`` and notes in its ledger which ones are complete.
 
     Each method can be run again after a failure: it first takes out whatever an earlier attempt left of its files.
-    All return the retention of the files that they read.
+    Flights that corrections have replaced or withdrawn stay so until the table is built anew. All methods return the
+    retention of the files that they read.
     """
 
     def __init__(self, table: MonthTable, config: Config = DEFAULT, processed_at: datetime | None = None) -> None:
@@ -68,7 +71,7 @@ class BronzeLoader:
 
     def create_table(self) -> None:
         """Make an empty bronze table, unless there is a table already."""
-        if not self.table.months():
+        if not self.table.partitions():
             records = self.drop(self.table.path).records([])
             self.table.create(stamped(with_derived_columns(records, self.config)).schema)
 
@@ -82,10 +85,13 @@ class BronzeLoader:
                 log.warning("%s is missing; skipping %s", month.file_name, month.label)
         if not files:
             raise FileNotFoundError(f"none of the {len(self.config.months)} expected monthly files is in {folder}")
-        with parsed_deliveries(drop.records(files), files, self.config, self._processed_at) as parsed:
-            self.table.overwrite(parsed.rows, parsed.sizes)
-        self.ledger.record(files)
-        return parsed.retention
+        return self._overwrite(drop.records(files), files)
+
+    def build_from(self, paths: Sequence[str]) -> list[Retention]:
+        """Overwrite the table with the deliveries at ``paths``, whatever their names and folders."""
+        if not paths:
+            raise FileNotFoundError("there are no files to build the table from")
+        return self._overwrite(*records_at(self.table.spark, paths, self.config))
 
     def add_new(self, folder: str, months: Iterable[Month]) -> list[Retention]:
         """Add those files of ``months`` that are not loaded yet. This also resumes a load that was stopped."""
@@ -106,7 +112,8 @@ class BronzeLoader:
             log.info("no re-issued files in %s", folder)
             return []
         with parsed_deliveries(drop.records(files), files, self.config, self._processed_at) as parsed:
-            self.table.replace_rows(came_in(files), parsed.rows, parsed.sizes)
+            rows = without_corrected_flights(self.table, parsed.rows, parsed.sizes)
+            self.table.replace_rows(came_in(files), rows, parsed.sizes)
         self.ledger.record(files)
         return parsed.retention
 
@@ -117,12 +124,20 @@ class BronzeLoader:
         ``leftovers`` of a failed attempt, which by default are any rows that came in files of these names.
         """
         leftovers = came_in(files) if leftovers is None else leftovers
+        self.table.recover()
         with parsed_deliveries(records, files, self.config, self._processed_at) as parsed:
+            rows = without_corrected_flights(self.table, parsed.rows, parsed.sizes)
             if self.table.months_with(leftovers):
                 log.warning("replacing the rows of an unfinished load")
-                self.table.replace_rows(leftovers, parsed.rows, parsed.sizes)
+                self.table.replace_rows(leftovers, rows, parsed.sizes)
             else:
-                self.table.append(parsed.rows, parsed.sizes)
+                self.table.append(rows, parsed.sizes)
+        return parsed.retention
+
+    def _overwrite(self, records: DataFrame, files: Sequence[Entry]) -> list[Retention]:
+        with parsed_deliveries(records, files, self.config, self._processed_at) as parsed:
+            self.table.overwrite(parsed.rows, parsed.sizes)
+        self.ledger.record(files)
         return parsed.retention
 
 
@@ -132,46 +147,64 @@ def parsed_deliveries(
 ) -> Iterator[Parsed]:
     """Scope, count and derive the records of ``files``, which must come straight from their scan.
 
-    Parsing text is the costly step, so its result is kept for the length of the ``with`` block. Of a record outside
-    the scope only the file name is kept.
+    Parsing text is the costly step, so its result is kept for the length of the ``with`` block.
     """
-    parsing = records.select(
-        "source_file",
-        F.when(touches_scope(config.airports), F.expr(f"struct({', '.join(config.raw_types)})")).alias("record"),
-        F.monotonically_increasing_id().alias(ROW_ORIGIN),
-    )
+    parsing = _scoped_or_null(records, config).withColumn(ROW_ORIGIN, F.monotonically_increasing_id())
     input_bytes = sum(file.size for file in files)
     with sql_settings(records.sparkSession, WIDE_ROWS), computed_once(parsing, input_bytes) as parsed:
         sizes, retention = _tally(parsed, files)
-        for line in retention:
-            log.info("%s", line)
         scoped = parsed.where("record IS NOT NULL").select("record.*", "source_file", ROW_ORIGIN)
         yield Parsed(stamped(with_derived_columns(scoped, config), processed_at), sizes, retention)
 
 
-def _tally(parsed: DataFrame, files: Sequence[Entry]) -> tuple[MonthSizes, list[Retention]]:
-    """Count the kept rows per month and the rows read and kept per file, in one pass."""
+def _scoped_or_null(records: DataFrame, config: Config) -> DataFrame:
+    """``source_file`` and the struct ``record``. Outside the scope that is null, and its numbers are never typed."""
+    record = F.expr(f"struct({', '.join(records.drop('source_file').columns)})")
+    return records.select("source_file", F.when(touches_scope(config.airports), record).alias("record"))
+
+
+def _tally(parsed: DataFrame, files: Sequence[Entry]) -> tuple[Sizes, list[Retention]]:
+    """Count the kept rows per month, and count and report the rows read and kept per file name, in one pass."""
+    names = list(dict.fromkeys(file.name for file in files))
     counts = parsed.groupBy("source_file", F.isnotnull("record"), year_month("record.YEAR", "record.MONTH")).count()
     read, kept, sizes = Counter(), Counter(), Counter()
-    for name, in_scope, month, rows in counts.collect():
+    # A file has a group per month and one outside the scope, so any more groups than these mean too many months.
+    for name, in_scope, month, rows in counts.take(len(names) * (MAX_MONTHS + 1) + 1):
         read[name] += rows
         if in_scope:
             kept[name] += rows
             sizes[month] += rows
-    return sizes, [Retention(file.name, read[file.name], kept[file.name]) for file in files]
+    if len(sizes) > MAX_MONTHS:
+        raise ValueError(f"the records name over {MAX_MONTHS:,} months; is a date column shifted?")
+    retention = [Retention(name, read[name], kept[name]) for name in names]
+    for line in retention:
+        log.info("%s", line)
+    return sizes, retention
+
+
+def load_file(spark: SparkSession, path: str, config: Config = DEFAULT) -> DataFrame:
+    """The in-scope records of the delivery at ``path``: typed, with ``FlightDate`` and ``source_file``.
+
+    The file is parsed once, into a table in the shared folder, from which its retention is reported.
+    """
+    records, files = records_at(spark, [path], config)
+    with sql_settings(spark, WIDE_ROWS):
+        parsed = materialize(_scoped_or_null(records, config), work_path(spark, "records"))
+    _tally(parsed, files)
+    return _dated(parsed.where("record IS NOT NULL").select("record.*", "source_file"))
 
 
 def load_month(spark: SparkSession, folder: str, month: Month, config: Config = DEFAULT) -> DataFrame:
-    """The in-scope records of one month's file, if it exists: typed, with ``FlightDate`` and ``source_file``."""
+    """``load_file`` for the file of one month in a folder; no rows if it is missing."""
     drop = Drop(spark, folder, config)
-    files = drop.files_of([month])
-    records = drop.records(files)
-    in_scope = touches_scope(config.airports)
-    if files:
-        log.info("%s", Retention(month.file_name, *records.agg(F.count("*"), F.count_if(in_scope)).first()))
-    else:
-        log.warning("%s is missing", month.file_name)
-    return records.where(in_scope).select(*config.raw_types, flight_date().alias("FlightDate"), "source_file")
+    if files := drop.files_of([month]):
+        return load_file(spark, files[0].path, config)
+    log.warning("%s is missing", month.file_name)
+    return _dated(drop.records([]))
+
+
+def _dated(records: DataFrame) -> DataFrame:
+    return records.select(*records.drop("source_file").columns, flight_date().alias("FlightDate"), "source_file")
 
 
 def came_in(files: Iterable[Entry]) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.config import DEFAULT, Config
@@ -21,20 +21,46 @@ def reconcile(records: DataFrame, bronze: DataFrame, config: Config = DEFAULT) -
     Corrections that were merged into the table count as differences.
     """
     delivered = _fingerprints(records.where(touches_scope(config.airports)), config.raw_types, "delivered")
-    return delivered.join(_fingerprints(bronze, config.raw_types, "stored"), "source_file", "full").selectExpr(
-        "source_file",
-        "coalesce(rows_delivered, 0) AS rows_delivered",
-        "coalesce(rows_stored, 0) AS rows_stored",
-        f"""CASE WHEN rows_stored IS NULL THEN 'not_loaded'
-                 WHEN rows_delivered IS NULL THEN 'not_delivered'
-                 WHEN rows_delivered = rows_stored AND sum_delivered = sum_stored THEN '{MATCH}'
-                 ELSE 'differs' END AS status""",
+    both = delivered.join(_fingerprints(bronze, config.raw_types, "stored"), "source_file", "full").fillna(0)
+    status = _status(F.expr("rows_delivered = rows_stored AND sum_delivered = sum_stored"))
+    return both.select("source_file", "rows_delivered", "rows_stored", status.alias("status"))
+
+
+def audit_rows(records: DataFrame, bronze: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """Like ``reconcile``, but also count each file's ``rows_lost`` and ``rows_surplus``; an altered row is one of each.
+
+    This shuffles a 128-bit hash per distinct row, so it costs more than ``reconcile``, but still moves no record.
+    """
+    identity = [_row_hash(config.raw_types, salt).alias(f"hash_{salt}") for salt in (0, 1)]
+    delivered = records.where(touches_scope(config.airports)).select("source_file", *identity, F.lit(False))
+    both = bronze.select("source_file", *identity, F.lit(True).alias("is_stored")).union(delivered)
+    copies = both.groupBy("source_file", "hash_0", "hash_1").agg(
+        F.count_if(~F.col("is_stored")).alias("delivered"), F.count_if("is_stored").alias("stored")
+    )
+    per_file = copies.groupBy("source_file").agg(
+        F.expr("sum(delivered) AS rows_delivered"),
+        F.expr("sum(stored) AS rows_stored"),
+        F.expr("sum(greatest(delivered - stored, 0)) AS rows_lost"),
+        F.expr("sum(greatest(stored - delivered, 0)) AS rows_surplus"),
     )
+    return per_file.withColumn("status", _status(F.expr("rows_lost + rows_surplus = 0")))
 
 
-def _fingerprints(rows: DataFrame, columns: Iterable[str], side: str) -> DataFrame:
+def _status(same_rows: Column) -> Column:
+    return (
+        F.when(F.col("rows_stored") == 0, "not_loaded")
+        .when(F.col("rows_delivered") == 0, "not_delivered")
+        .when(same_rows, MATCH)
+        .otherwise("differs")
+    )
+
+
+def _row_hash(columns: Iterable[str], salt: int = 0) -> Column:
     # A hash skips nulls, so without these flags a value could move into an empty neighbour unnoticed.
-    row_hash = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")
+    return F.expr(f"xxhash64({salt}, {', '.join(f'{name}, {name} IS NULL' for name in columns)})")
+
+
+def _fingerprints(rows: DataFrame, columns: Iterable[str], side: str) -> DataFrame:
     return rows.groupBy("source_file").agg(
-        F.count("*").alias(f"rows_{side}"), F.sum(row_hash.cast("decimal(38, 0)")).alias(f"sum_{side}")
+        F.count("*").alias(f"rows_{side}"), F.sum(_row_hash(columns).cast("decimal(38, 0)")).alias(f"sum_{side}")
     )

@@ -7,11 +7,11 @@ import time
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import SparkSession
 
 from skytally.bronze.loader import BronzeLoader
 from skytally.bronze.table import bronze_table
-from skytally.bronze.validate import FAIL, PASS, WARNING, distributions, validate
+from skytally.bronze.validate import FAIL, PASS, WARNING, full_report
 from skytally.config import DEFAULT, Config
 from skytally.functions.holidays import federal_holidays
 
@@ -58,9 +58,7 @@ def _build_and_validate(spark: SparkSession, input_folder: str, output_path: str
 
     files_read = len(loader.build(input_folder))
 
-    stored = bronze_table(spark, output_path).read()
-    validation = validate(stored, config)
-    _log_overview(stored, validation.figures)
+    validation, _ = full_report(bronze_table(spark, output_path).read(), config)
     return RunSummary(
         files_read=files_read,
         files_missing=len(config.months) - files_read,
@@ -71,15 +69,3 @@ def _build_and_validate(spark: SparkSession, input_folder: str, output_path: str
         checks_warned=validation.count(WARNING),
         checks_failed=validation.count(FAIL),
     )
-
-
-def _log_overview(stored: DataFrame, figures: Row) -> None:
-    """Log the figures that carry no verdict. They cost a second scan, which is spared if nobody would see them."""
-    if not figures.total_rows or not log.isEnabledFor(logging.INFO):
-        return
-    counts = [("cancelled", figures.cancelled), ("on holidays", figures.holiday_flights)]
-    for row in distributions(stored).orderBy("dimension", "place").collect():
-        counts.append((f"{row.dimension} {row.value}", row.flights))
-    log.info("columns: %d", len(stored.columns))
-    for name, flights in counts:
-        log.info("%s: %s flights (%.2f%%)", name, f"{flights:,}", 100 * flights / figures.total_rows)

@@ -121,6 +121,27 @@ def validate(bronze: DataFrame, config: Config = DEFAULT) -> Validation:
     return Validation(figures, checks)
 
 
+def full_report(bronze: DataFrame, config: Config = DEFAULT) -> tuple[Validation, dict[str, str]]:
+    """The verdicts of ``validate``, and by name the figures that carry none. All are logged.
+
+    Those are the flights from and to the scope, the cancelled ones, those on holidays, and the ``distributions``.
+    """
+    validation = validate(bronze, config)
+    figures = validation.figures
+    counts = {
+        "from the scope": figures.from_scope,
+        "to the scope": figures.to_scope,
+        "cancelled": figures.cancelled,
+        "on holidays": figures.holiday_flights,
+        **{f"{dimension} {value}": flights for dimension, _, value, flights in sorted(distributions(bronze).collect())},
+    }
+    overview = {"columns": str(len(bronze.columns))}
+    overview |= {name: f"{n:,} flights ({n / max(figures.total_rows, 1):.2%})" for name, n in counts.items()}
+    for name, finding in overview.items():
+        log.info("%s: %s", name, finding)
+    return validation, overview
+
+
 def distributions(bronze: DataFrame, places: int = 10) -> DataFrame:
     """What a person looks over after a build, in one scan: the top origins, both labels and the first holidays.
 

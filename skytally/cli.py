@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,14 +16,14 @@ from skytally.bronze.preflight import preflight
 from skytally.bronze.reconcile import MATCH, reconcile
 from skytally.bronze.run import run
 from skytally.bronze.table import bronze_table
-from skytally.bronze.validate import FAIL, validate
+from skytally.bronze.validate import FAIL, full_report
 from skytally.catalog import QUERIES
 from skytally.config import DEFAULT, Config
 from skytally.functions.holidays import federal_holidays
 from skytally.models.scoring import score_deliveries, scoring_report, train_delay_model
 from skytally.months import Month
 from skytally.schema import PUBLISHER_ALIASES
-from skytally.session import get_session
+from skytally.session import get_session, show_reports
 from skytally.sources.drop import latest_records
 from skytally.sources.workspace import checkpoint
 from skytally.streaming.drops import start_drop_ingest
@@ -50,8 +49,7 @@ class Job(NamedTuple):
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("skytally").setLevel(logging.INFO)
+    show_reports()
     config = Config(
         airports=tuple(args.airports.split(",")),
         first_month=args.first_month,
@@ -60,7 +58,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         min_rows=args.min_rows,
         max_rows=args.max_rows,
         header_aliases=PUBLISHER_ALIASES if args.publisher_headers else (),
+        ignore_header_case=args.publisher_headers,
         extra_columns=tuple(args.keep),
+        keep_other_fields=args.keep_all,
     )
     failed = args.command(Job(args, config))
     return 1 if failed else 0
@@ -80,10 +80,16 @@ def _run(job: Job) -> bool:
     return summary.checks_failed > 0
 
 
+def _load(job: Job) -> bool:
+    """Build the bronze table from CSV files of any name and validate it."""
+    job.loader.build_from(job.args.files)
+    return _validate(job)
+
+
 def _validate(job: Job) -> bool:
-    """Judge a stored bronze table."""
-    validation = validate(job.loader.table.read(), job.config)
-    _print_fields({check.check_name: f"{check.status} ({check.observed})" for check in validation.checks})
+    """Judge a stored bronze table, and show its scope, labels, cancellations, top origins and holidays."""
+    validation, overview = full_report(job.loader.table.read(), job.config)
+    _print_fields({check.check_name: f"{check.status} ({check.observed})" for check in validation.checks} | overview)
     return validation.count(FAIL) > 0
 
 
@@ -107,6 +113,11 @@ def _compact(job: Job) -> bool:
     return _show_and_find(compact(job.loader.table), "NOT (rows_before <=> rows_after) OR unordered_rows > 0")
 
 
+def _recover(job: Job) -> None:
+    """Finish a rewrite of the table that was interrupted. Every command that changes the table does this first."""
+    job.loader.table.recover()
+
+
 def _reconcile(job: Job) -> bool:
     """Compare the bronze table with its deliveries; of files with one name, that in the last folder counts."""
     records = latest_records([job.loader.drop(folder) for folder in job.args.folders], job.config.all_months)
@@ -183,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--publisher-headers", action="store_true", help="also accept headers such as DayofMonth")
     repeatable = {"type": _pair, "action": "append", "default": []}
     parser.add_argument("--keep", **repeatable, metavar="NAME=TYPE", help="keep a column beyond the standard ones")
+    parser.add_argument("--keep-all", action="store_true", help="keep all other columns as text in other_fields")
     parser.add_argument("--conf", **repeatable, metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -195,11 +207,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add("preflight", _preflight, "folder")
     add("run", _run, "folder", "table")
+    add("load", _load, "table").add_argument("files", nargs="+")
     add("validate", _validate, "table")
     add("append", _append, "folder", "table")
     add("reload", _reload, "folder", "table")
     add("merge", _merge, "corrections", "table")
     add("compact", _compact, "table")
+    add("recover", _recover, "table")
     add("reconcile", _reconcile, "table").add_argument("folders", nargs="+")
     watch = add("watch", _watch, "table", "progress")
     watch.add_argument("folders", nargs="+")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from skytally.months import Month, months_between
-from skytally.schema import DERIVED_COLUMNS, LINEAGE_COLUMNS, RAW_TYPES
+from skytally.schema import DERIVED_COLUMNS, LINEAGE_COLUMNS, OTHER_FIELDS, RAW_TYPES
 
 
 @dataclass(frozen=True)
@@ -19,8 +19,11 @@ class Config:
         min_rows, max_rows: the row counts that validation accepts, both included.
         header_aliases: pairs of a CSV header name and the raw column it stands for, such as
             ``skytally.schema.PUBLISHER_ALIASES``. Without an alias, header names must match exactly.
+        ignore_header_case: whether header names and aliases match in any case.
         extra_columns: pairs of a header name and a type (int, bigint, double or string), for columns that are to be
             kept besides the standard ones.
+        keep_other_fields: whether all remaining fields are kept too, as the sorted entries ``Name=text`` of the column
+            ``other_fields``. Otherwise they are dropped with a warning.
     """
 
     airports: tuple[str, ...] = ("JFK", "LGA", "EWR")
@@ -30,14 +33,16 @@ class Config:
     min_rows: int = 900_000
     max_rows: int = 1_200_000
     header_aliases: tuple[tuple[str, str], ...] = ()
+    ignore_header_case: bool = False
     extra_columns: tuple[tuple[str, str], ...] = ()
+    keep_other_fields: bool = False
 
     def __post_init__(self) -> None:
         if not self.airports:
             raise ValueError("the scope needs at least one airport")
         if self.first_month > self.last_month:
             raise ValueError(f"first month {self.first_month.label} is after last month {self.last_month.label}")
-        taken = {name.lower() for name in (*RAW_TYPES, *DERIVED_COLUMNS, *LINEAGE_COLUMNS)}
+        taken = {name.lower() for name in (*RAW_TYPES, *DERIVED_COLUMNS, *LINEAGE_COLUMNS, OTHER_FIELDS)}
         for name, sql_type in self.extra_columns:
             if not name.isidentifier() or name.lower() in taken:
                 raise ValueError(f"extra column {name!r} needs a plain name of its own; give it a header alias")
@@ -50,6 +55,12 @@ class Config:
         """The columns that are read from a delivery, with their types."""
         return RAW_TYPES | dict(self.extra_columns)
 
+    def column_for(self, header_name: str) -> str:
+        """The column that a name in a header stands for; the name itself if it stands for none."""
+        fold = str.lower if self.ignore_header_case else str
+        spellings = (*self.header_aliases, *((column, column) for column in self.raw_types))
+        return next((column for name, column in spellings if fold(name) == fold(header_name)), header_name)
+
     @property
     def months(self) -> list[Month]:
         """The months of the history."""

@@ -69,6 +69,7 @@ DERIVED_COLUMNS = (
     "IsPublicHoliday",
 )
 LINEAGE_COLUMNS = ("source_file", "processing_timestamp")
+OTHER_FIELDS = "other_fields"
 
 # The bronze columns that depend on the input alone, and not on when it was processed.
 BRONZE_COLUMNS = (*RAW_COLUMNS, "source_file", *DERIVED_COLUMNS)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from skytally.config import DEFAULT, Config
 from skytally.functions.csv_fields import typed_records
 from skytally.months import Month
-from skytally.schema import RAW_COLUMNS, REQUIRED_COLUMNS
+from skytally.schema import OTHER_FIELDS, RAW_COLUMNS, REQUIRED_COLUMNS
 from skytally.sources.storage import Entry, Storage, literal_path
 from skytally.sources.tables import lookup_table, small_table
 
@@ -33,8 +34,7 @@ class Drop:
     def __init__(self, spark: SparkSession, folder: str, config: Config = DEFAULT) -> None:
         self.spark = spark
         self.folder = folder
-        self._aliases = dict(config.header_aliases)
-        self._types = config.raw_types
+        self._config = config
         self._storage = Storage(spark, folder)
 
     def exists(self) -> bool:
@@ -57,13 +57,14 @@ class Drop:
     def header(self, file: Entry) -> list[str]:
         """The names in a delivery's header, unquoted and with aliases resolved."""
         names = next(csv.reader([self._header_line(file)])) or [""]
-        return [self._aliases.get(name, name) for name in names]
+        return list(map(self._config.column_for, names))
 
     def records(self, files: Sequence[Entry]) -> DataFrame:
         """One row per non-blank line after the header: the typed raw columns and ``source_file``.
 
-        Absent, empty and unparsable fields are null; unknown and surplus ones are dropped. All files are read in
-        one scan, by position, and each line is then matched with the header of its own file.
+        Absent, empty and unparsable fields are null. Surplus fields are dropped, and so are those under other names
+        unless the configuration keeps them. All files are read in one scan, by position, and each line is then
+        matched with the header of its own file.
         """
         headers = {file: self.header(file) for file in files}
         schema = _positional_schema(headers.values())
@@ -108,18 +109,34 @@ class Drop:
         return self._storage.first_line(part) if part else ""
 
     def _typed(self, lines: DataFrame, headers: dict[Entry, list[str]]) -> DataFrame:
+        types, layouts = self._config.raw_types, []
         for file, names in headers.items():
             if missing := [name for name in REQUIRED_COLUMNS if name not in names]:
                 log.warning("%s lacks the required columns %s, which are read as null", file.name, ", ".join(missing))
-        layouts = lookup_table(
-            self.spark,
-            [
-                (file.uri, file.name, [names.index(column) if column in names else -1 for column in self._types])
-                for file, names in headers.items()
-            ],
-            "uri string, source_file string, positions array<int>",
-        )
-        return typed_records(lines.join(layouts, "uri"), self._types, "source_file")
+            positions = [names.index(column) if column in names else -1 for column in types]
+            other_names = [name if name and place not in positions else None for place, name in enumerate(names)]
+            layouts.append((file.uri, file.name, positions, other_names))
+        schema = "uri string, source_file string, positions array<int>, other_names array<string>"
+        matched = lines.join(lookup_table(self.spark, layouts, schema), "uri")
+
+        others = ", ".join(dict.fromkeys(name for *_, other_names in layouts for name in other_names if name))
+        if not self._config.keep_other_fields:
+            if others:
+                log.warning("dropping the undeclared columns %s", others)
+            return typed_records(matched, types, "source_file")
+        log.info("keeping as text in %s: %s", OTHER_FIELDS, others or "nothing")
+        entries = "zip_with(other_names, fields, (name, field) -> concat(name, '=', nullif(field, '')))"
+        return typed_records(matched, types, f"sort_array(array_compact({entries})) AS {OTHER_FIELDS}", "source_file")
+
+
+def records_at(spark: SparkSession, paths: Sequence[str], config: Config = DEFAULT) -> tuple[DataFrame, list[Entry]]:
+    """The records and the entries of one or more deliveries, whatever their names and folders."""
+    files = list(dict.fromkeys(Storage(spark, path).entry(path) for path in paths))
+    by_folder = defaultdict(list)
+    for file in files:
+        by_folder[file.path.rpartition("/")[0]].append(file)
+    parts = (Drop(spark, folder, config).records(found) for folder, found in by_folder.items())
+    return reduce(DataFrame.unionByName, parts), files
 
 
 def latest_records(drops: Sequence[Drop], months: Sequence[Month]) -> DataFrame:

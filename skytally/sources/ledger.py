@@ -37,6 +37,11 @@ class Ledger:
         names = {issue.name for issue in self._issues()}
         return [file for file in files if file.name not in names]
 
+    def unknown_paths(self, files: Iterable[Entry]) -> list[Entry]:
+        """Those of ``files`` from whose path nothing has been loaded."""
+        uris = {issue.uri for issue in self._issues()}
+        return [file for file in files if file.uri not in uris]
+
     def unknown_issues(self, files: Iterable[Entry]) -> list[Entry]:
         """Those of ``files`` that have not been loaded as they are now, although an earlier issue may have been."""
         issues = self._issues()

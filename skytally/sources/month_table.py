@@ -1,84 +1,43 @@
-"""A plain Snappy Parquet table with one folder per ``year_month``, readable by any Parquet reader.
-
-Every change is one Spark write, so a lost executor only costs its tasks. A table takes one writer at a time.
-"""
+"""A table with one folder per ``year_month``, each stored in order."""
 
 from __future__ import annotations
 
 import math
-import secrets
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from skytally.session import WIDE_ROWS, sql_settings
-from skytally.sources.storage import Storage, literal_path
-from skytally.sources.tables import small_table
+from skytally.sources.partitioned_table import ROW_ORIGIN, PartitionedTable, Sizes, count_by
 
 MONTH = "year_month"
-NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 ROWS_PER_FILE = 1_000_000
 
+# Odd months count too, so this leaves room for many; a job that meets more stops instead of making a folder for each.
+MAX_MONTHS = 10_000
+
 # A write of more rows than this many tasks would hold makes larger files instead of more.
 MAX_WRITE_TASKS = 50_000
 
-# The folders of a few years are listed sooner than a job that lists them in parallel has started.
-DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"}
-
-# An optional column that tells exact copies apart, so that even they can be spread over tasks. It is not stored.
-ROW_ORIGIN = "_row_origin"
-
-MonthSizes = Counter[str | None]
 
+class MonthTable(PartitionedTable):
+    """The table at ``path``, whose months are stored in ascending ``order``, nulls first.
 
-class MonthTable:
-    """The table at ``path``, whose months are stored in ascending ``order``, nulls first."""
+    The month ``None`` holds the rows without year and month.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, order: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE
     ) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
+        super().__init__(spark, path, MONTH)
         self.order = tuple(order)
         self.rows_per_file = rows_per_file
-        self._storage = Storage(spark, path)
-        self._file_schema: StructType | None = None
-
-    def months(self) -> set[str | None]:
-        """The months that have a folder; ``None`` is the folder of rows without year and month."""
-        folders = (name.partition("=") for name in self._storage.names(self.path))
-        return {None if value == NULL_MONTH else value for column, _, value in folders if column == MONTH}
 
     def months_with(self, condition: Column) -> set[str | None]:
         """The months in which some row meets a condition. Parquet statistics let the scan skip most others."""
-        return set(month_sizes(self.read().where(condition))) if self.months() else set()
-
-    def read(self, months: Collection[str | None] | None = None) -> DataFrame:
-        """All rows, or those of ``months``, in which case other folders are not even listed.
+        return set(month_sizes(self.read().where(condition))) if self.partitions() else set()
 
-        ``year_month`` is declared as text: left to inference, a table of odd months such as ``05`` would get numbers.
-        """
-        if months is None:
-            folders = [self.path]
-        else:
-            folders = [self._folder(month) for month in self.months() if month in months]
-        schema = StructType([*self._stored_schema(folders if months else [])]).add(MONTH, StringType())
-        if not folders:
-            return small_table(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        with sql_settings(self.spark, DIRECT_LISTING):
-            return reader.parquet(*sorted(map(literal_path, folders)))
-
-    def create(self, schema: StructType) -> None:
-        """Make an empty table that can be read, unless there is a table already."""
-        if not self.months():
-            self._file_schema = _file_columns(schema)
-            self._write_empty_month(None)
-
-    def overwrite(self, rows: DataFrame, sizes: MonthSizes | None = None) -> None:
+    def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Make ``rows`` the whole table. ``sizes``, their number per month, saves a counting pass if it is known.
 
         A folder that holds anything but a month table is refused, so that a mistyped path costs no data.
@@ -87,66 +46,41 @@ class MonthTable:
             raise FileExistsError(f"{self.path} is not a month-partitioned table: it holds {strays[0]}")
         sizes = month_sizes(rows) if sizes is None else sizes
         self._write(rows, sizes, "overwrite", {"partitionOverwriteMode": "static"})
-        self._file_schema = _file_columns(rows.schema)
+        self._file_schema = self._file_columns(rows.schema)
         if not sizes:
             self.create(rows.schema)
 
-    def append(self, rows: DataFrame, sizes: MonthSizes | None = None) -> None:
-        """Add ``rows`` as new ordered files. No stored row is read or changed."""
-        self._require_stored_columns(rows)
-        sizes = month_sizes(rows) if sizes is None else sizes
-        if sizes:
-            # Under a fresh attempt id, the commit cannot pick up task output that a killed job left behind.
-            self._write(rows, sizes, "append", {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1})
-        else:
-            self.create(rows.schema)
-
-    def replace_months(self, rows: DataFrame, sizes: MonthSizes) -> None:
-        """Make ``rows``, which may be computed from this table, the content of the months in ``sizes``.
-
-        Other months are left alone. The sizes only steer the layout, so they may be upper bounds.
-        """
-        if not sizes:
-            return
-        old_files = {month: self._storage.any_data_file(self._folder(month)) for month in self.months() & set(sizes)}
-        self._write(rows, sizes, "overwrite", {"partitionOverwriteMode": "dynamic"})
-        self._file_schema = _file_columns(rows.schema)
-        # Spark replaces only the folders for which it has rows.
-        for month, file in old_files.items():
-            if file is not None and self._storage.exists(file):
-                self._write_empty_month(month)
-
-    def replace_rows(self, outdated: Column, rows: DataFrame, sizes: MonthSizes | None = None) -> None:
+    def replace_rows(self, outdated: Column, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Put ``rows`` in place of the stored rows that are ``outdated``, rewriting only months that lose or gain."""
+        self.recover()
         self._require_stored_columns(rows)
         gained = month_sizes(rows) if sizes is None else sizes
-        touched = self.months_with(outdated) | (self.months() & set(gained))
+        touched = self.months_with(outdated) | (self.partitions() & set(gained))
         if not touched:
             self.append(rows, gained)
             return
-        stored = self._traceable(touched)
-        content = stored.where(~outdated.eqNullSafe(True)).unionByName(rows, allowMissingColumns=True)
-        self.replace_months(content, month_sizes(stored) + gained)
-
-    def compact(self, sizes: MonthSizes | None = None) -> None:
-        """Rewrite the months in ``sizes`` (by default all) into few ordered files."""
-        sizes = month_sizes(self.read()) if sizes is None else sizes
-        if sizes:
-            self.replace_months(self._traceable(sizes), sizes)
-
-    def _require_stored_columns(self, rows: DataFrame) -> None:
-        """Readers take the schema from one file, so a column that only some files had would get lost."""
-        if self.months():
-            offered, stored = _file_columns(rows.schema), self._stored_schema([])
-            if odd := {field.simpleString() for field in offered} ^ {field.simpleString() for field in stored}:
-                raise ValueError(f"the rows and the table at {self.path} differ in {', '.join(sorted(odd))}")
-
-    def _write(self, rows: DataFrame, sizes: MonthSizes, mode: str, options: Mapping[str, str | int]) -> None:
-        ordered = self._spread(rows, sizes).drop(ROW_ORIGIN).sortWithinPartitions(MONTH, *self.order)
-        with sql_settings(rows.sparkSession, WIDE_ROWS):
-            ordered.write.options(**options).parquet(self.path, mode, partitionBy=MONTH, compression="snappy")
-
-    def _spread(self, rows: DataFrame, sizes: MonthSizes) -> DataFrame:
+        kept = self._traceable(touched).where(~outdated.eqNullSafe(True))
+        self.replace(kept.unionByName(rows, allowMissingColumns=True), touched | set(gained))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``rows`` in place of the stored rows with their ``keys``, which must decide the month and not be null."""
+        self.recover()
+        months = month_sizes(rows)
+        self.replace(rows.unionByName(self.read(months).join(rows, list(keys), "left_anti")), months)
+
+    def compact(self) -> None:
+        """Rewrite all months into few ordered files."""
+        self.recover()
+        if months := self.partitions():
+            self.replace(self._traceable(months), months)
+
+    def sizes_of(self, rows: DataFrame) -> Sizes:
+        return month_sizes(rows)
+
+    def _arranged(self, rows: DataFrame, sizes: Sizes) -> DataFrame:
+        return self._spread(rows, sizes).drop(ROW_ORIGIN).sortWithinPartitions(MONTH, *self.order)
+
+    def _spread(self, rows: DataFrame, sizes: Sizes) -> DataFrame:
         """One shuffle that leaves a small month in one task and cuts a large one into consecutive ranges."""
         # Cuts come from a sample, so tasks aim at half of what a file may hold.
         tasks = min(math.ceil(2 * sizes.total() / self.rows_per_file), MAX_WRITE_TASKS)
@@ -161,37 +95,16 @@ class MonthTable:
         cores = self.spark.sparkContext.defaultParallelism
         return rows.repartitionById(max(min(len(sizes), max(tasks, cores)), 1), turn)
 
-    def _write_empty_month(self, month: str | None) -> None:
-        """Leave a month with a single file that has the schema and no rows."""
-        nothing = small_table(self.spark, [], self._file_schema.toDDL())
-        nothing.write.mode("overwrite").parquet(self._folder(month), compression="snappy")
-
     def _traceable(self, months: Collection[str | None]) -> DataFrame:
         return self.read(months).withColumn(ROW_ORIGIN, F.col("_metadata.row_index"))
 
-    def _stored_schema(self, preferred_folders: Sequence[str]) -> StructType:
-        if self._file_schema is None:
-            folders = preferred_folders or sorted(map(self._folder, self.months()))
-            file = next(filter(None, map(self._storage.any_data_file, folders)), None)
-            if file is None:
-                raise FileNotFoundError(f"no month-partitioned table at {self.path}")
-            self._file_schema = self.spark.read.parquet(literal_path(file)).schema
-        return self._file_schema
-
-    def _folder(self, month: str | None) -> str:
-        return f"{self.path}/{MONTH}={NULL_MONTH if month is None else month}"
 
-
-def month_sizes(rows: DataFrame) -> MonthSizes:
+def month_sizes(rows: DataFrame) -> Sizes:
     """The number of rows per month: one entry for each folder that writing them would make."""
-    return Counter(dict(rows.groupBy(MONTH).count().collect()))
+    return count_by(rows, MONTH, MAX_MONTHS)
 
 
 def in_months(months: Collection[str | None]) -> Column:
     """True for the rows of ``months``, where ``None`` stands for rows without a month."""
     named = F.col(MONTH).isin(*[month for month in months if month is not None])
     return named | F.col(MONTH).isNull() if None in months else named
-
-
-def _file_columns(schema: StructType) -> StructType:
-    return StructType([field for field in schema if field.name not in (MONTH, ROW_ORIGIN)]).toNullable()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
 
@@ -44,6 +45,12 @@ class Storage:
         """The entries of a folder, ordered like its names."""
         return sorted(map(self._entry, self._statuses(folder)), key=lambda entry: entry.name)
 
+    def entry(self, path: str) -> Entry:
+        """The file or folder at ``path``, which must exist."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
+        return self._entry(self._fs.getFileStatus(self._path(path)))
+
     def any_data_file(self, folder: str) -> str | None:
         """The path of one file in a folder that Spark would read, without listing the others."""
         statuses = self._fs.listStatusIterator(self._path(folder))
@@ -103,6 +110,18 @@ class Storage:
         )
 
 
+class NewFolder(Storage):
+    """A folder with a name of its own that this object makes inside ``parent``. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self.make_folder(self.path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.path), True)
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -16,12 +16,17 @@ from skytally.schema import RAW_FIELDS
 MAX_BROADCAST_ROWS = 250_000
 
 _RAW = ", ".join(f"{field.name.lower()} {field.type}" for field in RAW_FIELDS)
+_FILES = "file_id bigint, folder string, file_name string, header_line string, received_at timestamp_ntz"
+_LINES = "line_id bigint, file_id bigint, line_text string"
 
 SCHEMAS = {
     "flights": f"record_id bigint, {_RAW}, source_file string",
     "flight_corrections": f"correction_id bigint, issued_at timestamp_ntz, change_kind string, {_RAW}",
-    "drop_files": "file_id bigint, folder string, file_name string, header_line string, received_at timestamp_ntz",
-    "drop_lines": "line_id bigint, file_id bigint, line_text string",
+    "bronze_snapshot": f"row_id bigint, {_RAW}, source_file string",
+    "drop_files": _FILES,
+    "drop_lines": _LINES,
+    "wide_drop_files": _FILES,
+    "wide_drop_lines": _LINES,
     "airports": (
         "airport_seq_id bigint, airport_id bigint, airport_code string, airport_name string, city_name string, "
         "state_code string, city_market_id bigint, time_zone string, valid_from date"

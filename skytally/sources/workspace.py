@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.session import COMPILED_METHODS, sql_settings
-from skytally.sources.storage import Storage
+from skytally.sources.storage import NewFolder
 
 MAX_CACHED_BYTES_PER_CORE = 256 * 2**20
 
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="skytally-")
     if context.getCheckpointDir() is None:
@@ -33,19 +33,17 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/skytally/{purpose}-{uuid.uuid4().hex}"
 
 
-class ScratchFolder(Storage):
+class ScratchFolder(NewFolder):
     """A new folder for the length of a ``with`` block, which receives its path. It is removed afterwards."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._folder = work_path(spark, purpose)
-        super().__init__(spark, self._folder)
+        super().__init__(spark, f"{shared_folder(spark)}/skytally", purpose)
 
     def __enter__(self) -> str:
-        self.make_folder(self._folder)
-        return self._folder
+        return self.path
 
     def __exit__(self, *error) -> None:
-        self._fs.delete(self._path(self._folder), True)
+        self.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -73,7 +71,14 @@ def computed_once(rows: DataFrame, input_bytes: int) -> Iterator[DataFrame]:
         with ScratchFolder(spark, "staging") as scratch:
             yield materialize(rows, f"{scratch}/rows")
     else:
-        try:
-            yield rows.persist()
-        finally:
-            rows.unpersist()
+        with cached(rows):
+            yield rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a ``with`` block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

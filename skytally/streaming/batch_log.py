@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
-from skytally.operators.latest import latest_per_key
 from skytally.sources.storage import Storage
 
 
@@ -29,10 +26,6 @@ class BatchLog:
         with_batch = StructType([*self._schema]).add("batch", LongType())
         return self._spark.read.schema(with_batch).parquet(self._path)
 
-    def current(self, keys: Sequence[str]) -> DataFrame:
-        """For a log of updates, the last row that was written for each key."""
-        return latest_per_key(self.read(), keys, ["batch"]).drop("batch")
-
     def last_batch(self) -> DataFrame:
         """For a log of snapshots, the rows of the newest one."""
         batches = [int(name.partition("=")[2]) for name in self._storage.names(self._path) if name.startswith("batch=")]

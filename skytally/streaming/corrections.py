@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 
 from skytally.bronze.corrections import NOT_A_DELETE, winning_corrections
 from skytally.config import DEFAULT, Config
-from skytally.functions.dates import flight_date, year_month
+from skytally.functions.dates import flight_date
 from skytally.functions.measures import filled, flag, is_late
 from skytally.plans.views import dated, scoped
 from skytally.schema import FLIGHT_COLUMNS, FLIGHT_KEY
-from skytally.sources.month_table import MONTH, MonthTable, in_months, month_sizes
+from skytally.sources.day_table import DayTable, buckets_for
 from skytally.sources.tables import read_table
-from skytally.sources.workspace import ScratchFolder, work_path
+from skytally.sources.workspace import ScratchFolder, cached, work_path
 from skytally.streaming.batch_log import BatchLog
 from skytally.streaming.runner import Feed, replay, start
 
@@ -24,29 +24,29 @@ FLIP_COLUMNS = "record_id bigint, correction_id bigint, old_label int, new_label
 
 
 def start_corrections_merge(
-    corrections: DataFrame, table: MonthTable, progress: str, every: str | None = None
+    corrections: DataFrame, table: DayTable, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each flight's winning correction in ``table``, rewriting only the months that a batch concerns.
+    """Keep each flight's winning correction in ``table``, rewriting only the folders that a batch concerns.
 
     A winning delete stays in the table, so that an older correction cannot revive its flight. Picking winners gives
     the same table in whichever order, and however often, batches are merged.
     """
 
     def merge(rows: DataFrame, _batch: int) -> None:
-        arrived = month_sizes(rows)
-        stored = table.read(arrived)
-        table.replace_months(winning_corrections(rows.unionByName(stored)), month_sizes(stored) + arrived)
+        touched = table.sizes_of(rows)
+        table.replace(winning_corrections(rows.unionByName(table.read(touched))), touched)
 
-    keyed = corrections.where(filled(*FLIGHT_KEY)).withColumn(MONTH, year_month())
+    keyed = table.placed(corrections.where(filled(*FLIGHT_KEY)))
     table.create(keyed.schema)
     return start(keyed, merge, progress, every)
 
 
 def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stream of corrections into a stored table, and return the current one of each flight that stands."""
-    table = MonthTable(spark, work_path(spark, "current-corrections"))
+    corrections = read_table(spark, data_dir, "flight_corrections")
+    table = DayTable(spark, work_path(spark, "current-corrections"), buckets_for(corrections))
     with ScratchFolder(spark, "feed") as scratch:
-        feed = Feed(read_table(spark, data_dir, "flight_corrections"), "correction_id", scratch)
+        feed = Feed(corrections, "correction_id", scratch)
         replay(lambda: start_corrections_merge(feed.stream(), table, f"{scratch}/progress"), feed)
     return table.read().where(NOT_A_DELETE).select("correction_id", "issued_at", *FLIGHT_COLUMNS)
 
@@ -58,46 +58,52 @@ def start_label_flips(
     progress: str,
     config: Config = DEFAULT,
     every: str | None = None,
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Append to ``flips`` each pair of an in-scope flight and a correction that gives it the other label.
 
     Either side may come first, and any time before the other. That is more than a state store should hold, so both are
-    kept, reduced to a few columns, in a table beside the saved progress. A pair is reported by the batch that brings
-    its second half. The label is part of the join key, so only pairs that are reported ever meet.
+    kept, reduced to a few columns, in a ``DayTable`` of so many ``buckets`` beside the saved progress. A pair is
+    reported by the batch that brings its second half, which reads only the folders of its own rows. The label is part
+    of the join key, so only pairs that are reported ever meet.
     """
-    claims = _label_claims(flights, corrections, config)
-    memory = BatchLog(claims.sparkSession, f"{progress}/claims", claims.schema)
+    memory = DayTable(flights.sparkSession, f"{progress}/claims", buckets)
+    claims = memory.placed(_label_claims(flights, corrections, config))
+    memory.create(claims.withColumn("batch", F.expr("0L")).schema)
     key = [*FLIGHT_KEY, "old_label"]
 
     def match(rows: DataFrame, batch: int) -> None:
-        memory.write(rows.sortWithinPartitions(MONTH), batch)
-        stored, is_new = memory.read(), F.col("batch") == batch
-        known = stored.where(in_months(month_sizes(stored.where(is_new))))
-        reported = known.where(filled("record_id")).select(*key, "record_id", "batch")
-        contradicting = (
-            known.where(filled("correction_id"))
-            .groupBy(*key, "correction_id", "days_after")
-            .agg(F.min("batch").alias("batch"))
-        )
-        with_new_flight = reported.where(is_new).join(contradicting.drop("batch"), key)
-        with_old_flight = reported.where(~is_new).join(contradicting.where(is_new).drop("batch"), key)
-        pairs = with_new_flight.unionByName(with_old_flight).withColumn("new_label", 1 - F.col("old_label"))
-        flips.write(pairs.select("record_id", "correction_id", "old_label", "new_label", "days_after"), batch)
+        with cached(rows.withColumn("batch", F.expr(f"{batch}L"))) as arrived:
+            touched, is_new = memory.sizes_of(arrived), F.col("batch") == batch
+            # A claim counts from its first batch on, however often it is delivered or a failed attempt has stored it.
+            known = (
+                arrived.unionByName(memory.read(touched))
+                .groupBy(*key, "record_id", "correction_id", "days_after")
+                .agg(F.min("batch").alias("batch"))
+            )
+            reported = known.where(filled("record_id")).select(*key, "record_id", "batch")
+            contradicting = known.where(filled("correction_id")).drop("record_id")
+            with_new_flight = reported.where(is_new).join(contradicting.drop("batch"), key)
+            with_old_flight = reported.where(~is_new).join(contradicting.where(is_new).drop("batch"), key)
+            pairs = with_new_flight.unionByName(with_old_flight).withColumn("new_label", 1 - F.col("old_label"))
+            flips.write(pairs.select("record_id", "correction_id", "old_label", "new_label", "days_after"), batch)
+            memory.append(arrived, touched)
 
     return start(claims, match, f"{progress}/stream", every)
 
 
 def _label_claims(flights: DataFrame, corrections: DataFrame, config: Config) -> DataFrame:
     """Flights with the label that they have, and timely corrections with the label that they would overturn."""
-    reported = dated(scoped(flights, config)).select(*FLIGHT_KEY, flag(is_late()).alias("old_label"), "record_id")
+    late = is_late(minutes=config.label_minutes)
+    reported = dated(scoped(flights, config)).select(*FLIGHT_KEY, flag(late).alias("old_label"), "record_id")
     contradicting = (
         corrections.where(NOT_A_DELETE)
         .withColumn("days_after", F.datediff(F.expr("date(issued_at)"), flight_date()))
         .where(F.col("days_after").between(*CORRECTION_DAYS))
-        .select(*FLIGHT_KEY, flag(~is_late()).alias("old_label"), "correction_id", "days_after")
+        .select(*FLIGHT_KEY, flag(~late).alias("old_label"), "correction_id", "days_after")
     )
     both = reported.unionByName(contradicting, allowMissingColumns=True)
-    return both.where(filled(*FLIGHT_KEY)).withColumn(MONTH, year_month())
+    return both.where(filled(*FLIGHT_KEY))
 
 
 def stream_label_flips(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -110,6 +116,6 @@ def stream_label_flips(spark: SparkSession, data_dir: str, config: Config = DEFA
     with ScratchFolder(spark, "feed") as scratch:
         feeds = Feed(flights, "record_id", f"{scratch}/flights"), Feed(changes, "correction_id", f"{scratch}/changes")
         flips = BatchLog(spark, work_path(spark, "label-flips"), StructType.fromDDL(FLIP_COLUMNS))
-        streams = [feed.stream() for feed in feeds]
-        replay(lambda: start_label_flips(*streams, flips, f"{scratch}/progress", config), *feeds)
+        streams, buckets = [feed.stream() for feed in feeds], buckets_for(flights)
+        replay(lambda: start_label_flips(*streams, flips, f"{scratch}/progress", config, buckets=buckets), *feeds)
     return flips.read().drop("batch")

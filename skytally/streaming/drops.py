@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.bronze.loader import BronzeLoader
+from skytally.bronze.loader import BronzeLoader, came_in
 from skytally.bronze.table import bronze_table
 from skytally.config import DEFAULT, Config
 from skytally.schema import BRONZE_COLUMNS
@@ -21,6 +22,8 @@ from skytally.sources.storage import Storage, literal_path
 from skytally.sources.workspace import ScratchFolder, work_path
 from skytally.streaming.runner import WAVES, start
 
+log = logging.getLogger(__name__)
+
 # A renamed file keeps its time of change, and by default Spark skips one that is a week older than the newest.
 MAX_FILE_AGE = "36500d"
 
@@ -30,8 +33,10 @@ def start_drop_ingest(
 ) -> StreamingQuery:
     """Watch ``folders`` and append each file of the history or the new months to ``table``, exactly once.
 
-    A delivery must land whole, by a rename. Rows get the time of their batch as ``processing_timestamp``. Spark
-    gives a repeated batch its old time, so what a failed attempt wrote can be told apart and replaced.
+    A delivery must land whole, by a rename. One that any job has loaded from the same path is skipped, even if it has
+    changed since; replacing its rows is the task of ``BronzeLoader.reload``. Rows get the time of their batch as
+    ``processing_timestamp``. Spark gives a repeated batch its old time, so what a failed attempt wrote can be told
+    apart and replaced.
     """
     drops = [Drop(table.spark, folder, config) for folder in folders]
     months = config.all_months
@@ -42,9 +47,13 @@ def start_drop_ingest(
             return
         batch_time = datetime.fromtimestamp(min(arrivals.values()) / 1000, UTC)
         loader = BronzeLoader(table, config, batch_time)
-        arrived = (file for drop in drops for file in drop.files_of(months) if file.uri in arrivals)
-        if files := loader.ledger.unknown_issues(arrived):
-            loader.write(drops[0].parse_lines(lines, files), files, F.col("processing_timestamp") == batch_time)
+        arrived = [file for drop in drops for file in drop.files_of(months) if file.uri in arrivals]
+        files = loader.ledger.unknown_paths(arrived)
+        for changed in loader.ledger.unknown_issues(file for file in arrived if file not in files):
+            log.warning("%s has changed since it was loaded; reload it to replace its rows", changed.path)
+        if files:
+            leftovers = (F.col("processing_timestamp") == batch_time) | came_in(loader.ledger.unknown_names(files))
+            loader.write(drops[0].parse_lines(lines, files), files, leftovers)
             loader.ledger.record(files)
 
     def watch(drop: Drop) -> DataFrame:

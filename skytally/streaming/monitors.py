@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.config import DEFAULT, Config
-from skytally.functions.dates import as_timestamp, flight_date
+from skytally.functions.dates import as_timestamp, flight_date, year_month
 from skytally.functions.measures import filled, is_cancelled, is_late
 from skytally.functions.scope import touches_scope
 from skytally.plans.views import departures
-from skytally.session import sql_settings
-from skytally.sources.tables import read_table, scan_tasks
-from skytally.sources.workspace import ScratchFolder, work_path
+from skytally.sources.month_table import MONTH, MonthTable
+from skytally.sources.tables import read_table
+from skytally.sources.workspace import ScratchFolder, cached, work_path
 from skytally.streaming.batch_log import BatchLog
 from skytally.streaming.runner import Feed, replay, start
 
-SPELL_GAP = "180 minutes"
-
-# Each state partition writes files in every batch, and it only merges what the scanning tasks have summed up already.
-SCANS_PER_STATE_PARTITION = 4
-MAX_STATE_PARTITIONS = 1_000
+SPELL_GAP_MINUTES = 180
 
 # The columns of a flight that the monitors look at.
 MONITORED_COLUMNS = (
@@ -76,65 +72,94 @@ def hourly_delays(flights: DataFrame, config: Config = DEFAULT) -> DataFrame:
     )
 
 
-def disruption_spells(flights: DataFrame, config: Config = DEFAULT) -> DataFrame:
-    """A carrier's late and cancelled departures at a scope airport, in spells without a pause of over three hours."""
+def disruption_slots(flights: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """A carrier's late and cancelled departures at a scope airport, per slot of three hours.
+
+    A slot is too short for a pause that ends a spell, so it belongs to one spell however many events it gets.
+    """
+    slot_start = as_timestamp(F.expr(f"scheduled - pmod(scheduled, {SPELL_GAP_MINUTES})")).alias("slot_start")
     return (
         departures(flights, config)
         .where(filled("scheduled", "op_unique_carrier") & (is_late("dep_delay_new") | is_cancelled()))
-        .withColumns({"carrier": F.col("op_unique_carrier"), "event_at": as_timestamp(F.col("scheduled"))})
-        .groupBy("origin", "carrier", F.session_window("event_at", SPELL_GAP))
+        .groupBy("origin", F.col("op_unique_carrier").alias("carrier"), slot_start)
         .agg(
-            F.min("event_at").alias("first_at"),
-            F.max("event_at").alias("last_at"),
+            as_timestamp(F.min("scheduled")).alias("first_at"),
+            as_timestamp(F.max("scheduled")).alias("last_at"),
             F.count("*").alias("flights"),
             F.count_if(is_cancelled()).alias("cancelled"),
         )
-        .drop("session_window")
     )
 
 
-def start_publishing(
-    figures: DataFrame,
-    log: BatchLog,
-    progress: str,
-    mode: str = "update",
-    every: str | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """After each batch, write the rows of a streaming aggregate that changed (or, in ``complete`` mode, all).
+def disruption_spells(slots: DataFrame) -> DataFrame:
+    """Stitch stored slots into spells without a pause of over three hours. A key has eight slots a day at most."""
+    in_time = Window.partitionBy("origin", "carrier").orderBy("slot_start")
+    reach = F.lag("last_at").over(in_time) + F.expr(f"INTERVAL {SPELL_GAP_MINUTES} MINUTES")
+    return (
+        slots.withColumn("after_pause", F.col("first_at") > reach)
+        .withColumn("spell", F.count_if("after_pause").over(in_time))
+        .groupBy("origin", "carrier", "spell")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("flights").alias("flights"),
+            F.sum("cancelled").alias("cancelled"),
+        )
+        .drop("spell")
+    )
+
+
+def start_publishing(figures: DataFrame, log: BatchLog, progress: str, every: str | None = None) -> StreamingQuery:
+    """After each batch, write all rows of a small streaming aggregate as a snapshot."""
+    return start(figures, log.write, progress, every, "complete")
+
 
-    ``state_partitions`` is fixed by the first start; by default it is the session's number of shuffle partitions.
+def start_upserts(figures: DataFrame, table: MonthTable, progress: str, every: str | None = None) -> StreamingQuery:
+    """Keep one current row per key of a streaming aggregate in ``table``, rewriting the months that a batch changes.
+
+    The table's order is the key, and its first column is the time that decides a row's month.
     """
-    # Merging spells before the shuffle keeps a carrier with a large share of the events from burdening one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    with sql_settings(figures.sparkSession, settings):
-        return start(figures, log.write, progress, every, mode)
+
+    def upsert(rows: DataFrame, _batch: int) -> None:
+        with cached(rows):
+            table.upsert(rows, table.order)
+
+    dated = figures.withColumn(MONTH, year_month(f"year({table.order[0]})", f"month({table.order[0]})"))
+    table.create(dated.schema)
+    return start(dated, upsert, progress, every, "update")
 
 
 def stream_file_monitor(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Publish running quality counts for each delivered file while its rows stream in; return the last ones."""
-    return _replayed(spark, data_dir, lambda flights: file_counts(flights, config), "complete").last_batch()
+    with ScratchFolder(spark, "feed") as scratch:
+        feed = _flight_feed(spark, data_dir, scratch)
+        counts = file_counts(feed.stream(), config)
+        log = BatchLog(spark, work_path(spark, "monitor"), counts.schema)
+        replay(lambda: start_publishing(counts, log, f"{scratch}/progress"), feed)
+    return log.last_batch()
 
 
 def stream_hourly_delays(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Keep a stored table of hourly departure figures current as records stream in, however late."""
-    log = _replayed(spark, data_dir, lambda flights: hourly_delays(flights, config), "update")
-    return log.current(["hour_start", "origin"])
+    return _kept_current(spark, data_dir, lambda flights: hourly_delays(flights, config), ["hour_start", "origin"])
 
 
 def stream_disruption_spells(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
-    """Follow spells of disruption as records stream in. A late event can join two spells, so each batch states all."""
-    return _replayed(spark, data_dir, lambda flights: disruption_spells(flights, config), "complete").last_batch()
+    """Follow spells of disruption as records stream in. A late event changes one slot, which can join two spells."""
+    key = ["slot_start", "origin", "carrier"]
+    return disruption_spells(_kept_current(spark, data_dir, lambda flights: disruption_slots(flights, config), key))
+
+
+def _flight_feed(spark: SparkSession, data_dir: str, folder: str) -> Feed:
+    return Feed(read_table(spark, data_dir, "flights").select(*MONITORED_COLUMNS), "record_id", folder)
 
 
-def _replayed(spark: SparkSession, data_dir: str, monitor: Callable[[DataFrame], DataFrame], mode: str) -> BatchLog:
-    flights = read_table(spark, data_dir, "flights").select(*MONITORED_COLUMNS)
-    partitions = min(1 + scan_tasks(flights) // SCANS_PER_STATE_PARTITION, MAX_STATE_PARTITIONS)
+def _kept_current(
+    spark: SparkSession, data_dir: str, monitor: Callable[[DataFrame], DataFrame], key: Sequence[str]
+) -> DataFrame:
+    table = MonthTable(spark, work_path(spark, "monitor"), key)
     with ScratchFolder(spark, "feed") as scratch:
-        feed = Feed(flights, "record_id", scratch)
+        feed = _flight_feed(spark, data_dir, scratch)
         figures = monitor(feed.stream())
-        log = BatchLog(spark, work_path(spark, "monitor"), figures.schema)
-        replay(lambda: start_publishing(figures, log, f"{scratch}/progress", mode, state_partitions=partitions), feed)
-    return log
+        replay(lambda: start_upserts(figures, table, f"{scratch}/progress"), feed)
+    return table.read().select(*figures.columns)

@@ -7,49 +7,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.config import DEFAULT, Config
-from skytally.functions.dates import year_month
 from skytally.plans.views import scoped
 from skytally.schema import FLIGHT_COLUMNS
-from skytally.sources.month_table import MONTH, in_months, month_sizes
-from skytally.sources.tables import MAX_BROADCAST_ROWS, read_table
-from skytally.sources.workspace import ScratchFolder, work_path
-from skytally.streaming.batch_log import BatchLog
+from skytally.sources.day_table import DAY_BUCKET, DayTable, buckets_for
+from skytally.sources.tables import broadcast_if_few, read_table
+from skytally.sources.workspace import ScratchFolder, cached, work_path
 from skytally.streaming.runner import Feed, replay, start
 
+FINGERPRINT = "fingerprint"
+
 
 def start_distinct_records(
-    records: DataFrame, log: BatchLog, progress: str, every: str | None = None
+    records: DataFrame, table: DayTable, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append to ``log`` each of ``records``, which have a ``year_month``, the first time that it is seen.
+    """Append to ``table`` each of ``records`` the first time that it is seen.
 
-    A repeat may come at any time, so the memory of what was seen is the table itself and not a state store. A batch
-    is compared only with the stored months that it has rows of, and a small one only with rows of the same hash.
-    Files are sorted by month, so that Parquet statistics let the scan skip the other months.
+    A repeat may come at any time, so the memory of what was seen is the table itself and not a state store; a batch
+    that runs again finds its own rows there. A batch opens only the folders that it has rows for. Of those it reads
+    the fingerprint column, and whole rows only where a fingerprint matches.
     """
-    columns = records.columns
-    fingerprint = F.xxhash64(*columns)
 
-    def append_new(rows: DataFrame, batch: int) -> None:
-        offered = rows.select(MONTH, fingerprint.alias("offered")).persist()
-        try:
-            sizes = month_sizes(offered)
-            seen = log.read().where((F.col("batch") < batch) & in_months(sizes))
-            if sizes.total() <= MAX_BROADCAST_ROWS:
-                seen = seen.join(F.broadcast(offered.drop(MONTH)), fingerprint == F.col("offered"), "left_semi")
-            both = rows.unionByName(seen, allowMissingColumns=True)
-            first_seen = both.groupBy(*columns).agg(F.min("batch").alias("batch"))
-            log.write(first_seen.where("batch IS NULL").drop("batch").sortWithinPartitions(MONTH), batch)
-        finally:
-            offered.unpersist()
+    def append_new(rows: DataFrame, _batch: int) -> None:
+        with cached(rows.select(DAY_BUCKET, FINGERPRINT)) as offered:
+            sizes = table.sizes_of(offered)
+            probed = table.read(sizes).select(DAY_BUCKET, FINGERPRINT)
+            with cached(_matching(probed, offered, sizes.total())) as hits:
+                hit_sizes = table.sizes_of(hits)
+                twins = _matching(table.read(hit_sizes), hits, hit_sizes.total())
+                table.append(rows.subtract(twins.select(*rows.columns)), sizes)
 
-    return start(records, append_new, progress, every)
+    keyed = table.placed(records.withColumn(FINGERPRINT, F.xxhash64(*records.columns)))
+    table.create(keyed.schema)
+    return start(keyed, append_new, progress, every)
 
 
 def stream_distinct_records(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Pass each in-scope record on once, although the feed repeats records under new ids, sometimes months later."""
+    flights = read_table(spark, data_dir, "flights")
+    table = DayTable(spark, work_path(spark, "distinct-records"), buckets_for(flights))
     with ScratchFolder(spark, "feed") as scratch:
-        feed = Feed(read_table(spark, data_dir, "flights"), "record_id", scratch)
-        records = scoped(feed.stream(), config).select(*FLIGHT_COLUMNS, year_month().alias(MONTH))
-        log = BatchLog(spark, work_path(spark, "distinct-records"), records.schema)
-        replay(lambda: start_distinct_records(records, log, f"{scratch}/progress"), feed)
-    return log.read().select(*FLIGHT_COLUMNS)
+        feed = Feed(flights, "record_id", scratch)
+        records = scoped(feed.stream(), config).select(*FLIGHT_COLUMNS)
+        replay(lambda: start_distinct_records(records, table, f"{scratch}/progress"), feed)
+    return table.read().select(*FLIGHT_COLUMNS)
+
+
+def _matching(stored: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    return stored.join(broadcast_if_few(wanted.select(FINGERPRINT), count), FINGERPRINT, "left_semi")

@@ -51,6 +51,26 @@ def test_a_table_is_built_extended_reloaded_corrected_and_compacted(spark, skyta
     assert sorted(rows) == [("2023-01", 30), ("2023-02", 5)]
 
 
+def test_any_file_is_loaded_whole_and_validation_shows_every_finding(spark, skytally, tmp_path):
+    names = ["Year", "Month", "DayofMonth", "Origin", "dest", "ArrDelayMinutes", "Cancelled", "AirTime"]
+    write_csv(tmp_path / "extract", ["2023,1,16,JFK,AAA,15,0,95", "2023,1,17,AAA,LGA,,1,", "2023,1,17,JFK,EWR,0,0,9"], names)
+    assert skytally("--publisher-headers", "--keep-all", "load", tmp_path / "bronze", tmp_path / "extract")[0] == 0
+    assert ["AirTime=95"] in [row.other_fields for row in spark.read.parquet(str(tmp_path / "bronze")).collect()]
+    assert skytally("recover", tmp_path / "bronze")[0] == 0
+    assert skytally("validate", tmp_path / "bronze")[1].splitlines()[5:] == [
+        "columns: 41",
+        "from the scope: 2 flights (66.67%)",
+        "to the scope: 2 flights (66.67%)",
+        "cancelled: 1 flights (33.33%)",
+        "on holidays: 1 flights (33.33%)",
+        "holiday 2023-01-16: 1 flights (33.33%)",
+        "label 0: 2 flights (66.67%)",
+        "label 1: 1 flights (33.33%)",
+        "origin JFK: 2 flights (66.67%)",
+        "origin AAA: 1 flights (33.33%)",
+    ]
+
+
 def test_a_watched_table_trains_a_model_that_scores_new_months(spark, skytally, tmp_path):
     drop, table, model, scores = (tmp_path / name for name in ("drop", "bronze", "model", "scores"))
     write_csv(drop / Month(2023, 1).file_name, [flight(), flight(arr_delay_new=30)])

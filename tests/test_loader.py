@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skytally import Config, Month
 from skytally.bronze.corrections import merge_corrections
-from skytally.bronze.loader import BronzeLoader, Retention, load_month
+from skytally.bronze.loader import BronzeLoader, Retention, load_file, load_month
 from skytally.bronze.reconcile import reconcile
 from skytally.bronze.table import bronze_table
 from skytally.schema import FLIGHT_KEY
@@ -68,6 +68,26 @@ def test_named_extra_columns_are_stored_too(loader, folder):
     assert dict(stored.select("MONTH", "AIR_TIME").collect()) == {1: None, 2: None, 3: 95.5}
 
 
+def test_undeclared_columns_are_named_when_dropped_and_can_all_be_kept(loader, folder, caplog):
+    write_csv(folder / MARCH, ['0095,"a, b",JFK,3,,surplus', ",,JFK,4,x"], ["AIR_TIME", "A note", "ORIGIN", "MONTH", ""])
+    loader.build(str(folder))
+    assert "dropping the undeclared columns AIR_TIME, A note" in caplog.messages
+    BronzeLoader(loader.table, replace(CONFIG, keep_other_fields=True)).build(str(folder))
+    stored = dict(loader.table.read().select("MONTH", "other_fields").collect())
+    assert stored == {1: [], 2: [], 3: ["A note=a, b", "AIR_TIME=0095"], 4: []}
+
+
+def test_files_of_any_name_are_loaded_by_their_paths(spark, loader, tmp_path):
+    paths = [tmp_path / "a" / "extract.txt", tmp_path / "b" / "deeper" / "extract.txt"]
+    for number, path in enumerate(paths):
+        write_csv(path, [numbered(number, 1), numbered(9, 1, origin="BBB")])
+    assert load_file(spark, str(paths[1])).select("OP_CARRIER_FL_NUM", "source_file").collect() == [(1, "extract.txt")]
+    assert loader.build_from(list(map(str, paths))) == [Retention("extract.txt", 4, 2)]
+    assert stored_numbers(loader) == [0, 1]
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
+        load_file(spark, str(tmp_path / "absent.csv"))
+
+
 def test_build_without_any_expected_file_fails_before_writing(loader, tmp_path):
     write_csv(tmp_path / "strays" / "other.csv", [flight()])
     with pytest.raises(FileNotFoundError, match="none of the 3 expected"):
@@ -128,10 +148,28 @@ def test_a_reissued_file_replaces_its_rows_in_every_month(loader, folder, tmp_pa
     assert data_files(loader.table.path) == after
 
 
-def test_merging_corrections_twice_is_merging_them_once(spark, loader, folder, tmp_path):
-    def correction(day, kind, record):
-        return record | {"issued_at": datetime(2023, 4, day), "change_kind": kind}
+def correction(day, kind, record):
+    return record | {"issued_at": datetime(2023, 4, day), "change_kind": kind}
+
 
+def test_corrections_outlast_later_deliveries_and_older_corrections(spark, loader, folder, tmp_path):
+    def merge(name, *changes):
+        tables = write_tables(tmp_path / name, flight_corrections=changes)
+        merge_corrections(loader.table, read_table(spark, tables, "flight_corrections"), CONFIG)
+
+    loader.build(str(folder))
+    changed = (numbered(3, 2, arr_delay_new=99), numbered(5, 3, arr_delay_new=77))
+    merge("first", correction(2, "delete", numbered(4, 1)), *(correction(2, "upsert", record) for record in changed))
+    write_csv(tmp_path / "again" / FEBRUARY, [numbered(3, 2), numbered(4, 1), numbered(6, 2)])
+    loader.reload(str(tmp_path / "again"), CONFIG.months)
+    write_csv(folder / MARCH, [numbered(5, 3)])
+    loader.add_new(str(folder), CONFIG.months)
+    merge("second", correction(1, "upsert", numbered(4, 1)))
+    rows = loader.table.read().select("OP_CARRIER_FL_NUM", "ARR_DELAY_NEW").collect()
+    assert sorted(rows) == [(1, 0), (1, 0), (3, 99), (5, 77), (6, 0)]
+
+
+def test_merging_corrections_twice_is_merging_them_once(spark, loader, folder, tmp_path):
     changes = [
         correction(2, "upsert", numbered(1, 1, arr_delay_new=40)),
         correction(1, "upsert", numbered(1, 1, arr_delay_new=5)),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +14,8 @@ from skytally.bronze.audit import order_summary
 from skytally.bronze.compaction import compact
 from skytally.bronze.derive import to_bronze
 from skytally.bronze.table import bronze_table
-from skytally.sources.month_table import NULL_MONTH, MonthTable, month_sizes
+from skytally.sources.month_table import MAX_MONTHS, MonthTable, month_sizes
+from skytally.sources.partitioned_table import NULL_FOLDER
 from skytally.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.tables import data_files
@@ -37,7 +40,7 @@ def table(spark, tmp_path):
 
 def test_each_month_is_one_ordered_snappy_file(table):
     files = data_files(table.path)
-    assert {month: len(found) for month, found in files.items()} == {"2023-01": 1, "2023-02": 1, NULL_MONTH: 1}
+    assert {month: len(found) for month, found in files.items()} == {"2023-01": 1, "2023-02": 1, NULL_FOLDER: 1}
     assert stored_clocks(files["2023-01"]) == [None, 4, 9]
     assert pq.ParquetFile(files["2023-01"][0]).metadata.row_group(0).column(0).compression == "SNAPPY"
     assert_same_rows(table.read().collect(), ROWS)
@@ -90,7 +93,7 @@ def test_replacing_rows_rewrites_only_months_that_lose_or_gain(spark, table):
     before = data_files(table.path)
     table.replace_rows(F.col("id") == 4, frame(spark, [(6, 5, "2023-01")]))
     after = data_files(table.path)
-    assert after[NULL_MONTH] == before[NULL_MONTH]
+    assert after[NULL_FOLDER] == before[NULL_FOLDER]
     assert stored_clocks(after["2023-01"]) == [None, 4, 5, 9]
     assert stored_clocks(after["2023-02"]) == []
 
@@ -106,10 +109,43 @@ def test_rows_with_other_columns_are_refused(spark, table):
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, table):
     failing = table.read().withColumn("id", F.expr("int(1 / (id - 4))"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.replace_months(failing, month_sizes(failing))
+        table.replace(failing, month_sizes(failing))
     assert_same_rows(table.read().collect(), ROWS)
 
 
+@pytest.mark.parametrize("next_change", ["recover", "compact"])
+def test_dying_in_the_middle_of_a_folder_swap_loses_nothing(spark, table, monkeypatch, caplog, next_change):
+    def remove_old_month_and_die(*_):
+        shutil.rmtree(f"{table.path}/year_month=2023-01")
+        raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(MonthTable, "_write", remove_old_month_and_die)
+        table.replace_rows(F.col("id").isin(1, 4), frame(spark, [(6, 5, "2023-01")]))
+
+    restarted = MonthTable(spark, table.path, ["clock"])
+    with pytest.raises(RuntimeError, match="recovered first"):
+        restarted.replace(restarted.read(["2023-01"]), ["2023-01"])
+    assert "may lack rows" in caplog.text
+    getattr(restarted, next_change)()
+    assert_same_rows(restarted.read().collect(), [*ROWS[1:3], ROWS[4], (6, 5, "2023-01")])
+    assert stored_clocks(data_files(table.path)["2023-01"]) == [None, 4, 5]
+
+
+def test_an_upsert_replaces_rows_by_key_and_leaves_no_staged_copy(spark, table):
+    before = data_files(table.path)
+    table.upsert(frame(spark, [(1, 0, "2023-01"), (9, 9, "2023-03")]), ["id"])
+    assert_same_rows(table.read().collect(), [(1, 0, "2023-01"), *ROWS[1:], (9, 9, "2023-03")])
+    assert data_files(table.path)["2023-02"] == before["2023-02"]
+    assert not list(Path(table.path, "_staged").iterdir())
+
+
+def test_an_absurd_number_of_months_is_refused(spark, table):
+    shifted = spark.range(MAX_MONTHS + 1).selectExpr("int(id) AS id", "1 AS clock", "'2023-' || id AS year_month")
+    with pytest.raises(ValueError, match="is a date column shifted"):
+        table.append(shifted)
+
+
 def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):

@@ -5,21 +5,27 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pyarrow.dataset
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skytally import Month, streaming
+from skytally import Config, Month, streaming
 from skytally.bronze.loader import BronzeLoader
 from skytally.bronze.table import bronze_table
 from skytally.plain_sql import plain_sql
+from skytally.schema import FLIGHT_COLUMNS
+from skytally.sources import tables
+from skytally.sources.day_table import DayTable
 from skytally.sources.ledger import Ledger
+from skytally.sources.month_table import MonthTable
 from skytally.sources.tables import read_table
 from skytally.streaming import corrections, monitors, records, runner
 from skytally.streaming.batch_log import BatchLog
 from skytally.streaming.drops import start_drop_ingest
 from tests.compare import assert_matches_sql
-from tests.tables import flight, flights_frame, write_csv
+from tests.tables import data_files, flight, flights_frame, write_csv, write_tables
 
 
 class ReversedFeed(runner.Feed):
@@ -61,7 +67,7 @@ def test_a_crash_and_a_reversed_feed_change_nothing(spark, awkward_dir, crashes,
 
 
 def test_batches_too_large_to_broadcast_lose_their_repeats_too(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(records, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
     query = streaming.stream_distinct_records
     assert_matches_sql(query(spark, awkward_dir), plain_sql(query), awkward_dir)
 
@@ -71,20 +77,115 @@ def test_running_counts_are_published_after_each_batch(spark, awkward_dir, tmp_p
     feed = runner.Feed(flights, "record_id", str(tmp_path), waves=4)
     counts = monitors.file_counts(feed.stream())
     log = BatchLog(spark, str(tmp_path / "log"), counts.schema)
-    runner.replay(lambda: monitors.start_publishing(counts, log, str(tmp_path / "progress"), "complete"), feed)
+    runner.replay(lambda: monitors.start_publishing(counts, log, str(tmp_path / "progress")), feed)
     totals = [total for _, total in sorted(log.read().groupBy("batch").sum("rows_read").collect())]
     assert totals == pytest.approx([flights.count() * wave / 4 for wave in (1, 2, 3, 4)], rel=0.1)
 
 
+def test_the_stored_hourly_table_is_current_after_each_batch(spark, tmp_path):
+    events = [flight(crs_dep_time=clock, dep_delay_new=delay) for clock, delay in ((800, 0), (900, 0), (859, 30), (1000, 0))]
+    feed = runner.Feed(flights_frame(spark, events), "record_id", str(tmp_path), waves=2)
+    table = MonthTable(spark, str(tmp_path / "hours"), ["hour_start", "origin"])
+    for wave, expected in enumerate(([(8, 1, 0), (9, 1, 0)], [(8, 2, 15), (9, 1, 0), (10, 1, 0)])):
+        feed.deliver(wave)
+        monitors.start_upserts(monitors.hourly_delays(feed.stream()), table, str(tmp_path / "progress")).awaitTermination()
+        stored = pyarrow.dataset.dataset(table.path).to_table().to_pylist()
+        assert [(row["hour_start"].hour, row["departures"], row["mean_delay"]) for row in stored] == expected
+
+
 def test_a_late_event_joins_two_spells(spark, tmp_path):
     events = flights_frame(spark, [flight(crs_dep_time=clock, cancelled=1) for clock in (600, 1200, 900, 1501)])
     feed = runner.Feed(events, "record_id", str(tmp_path), waves=2)
-    spells = monitors.disruption_spells(feed.stream())
-    log = BatchLog(spark, str(tmp_path / "log"), spells.schema)
-    runner.replay(lambda: monitors.start_publishing(spells, log, str(tmp_path / "progress"), "complete"), feed)
-    published = log.read().select("batch", F.hour("first_at"), "flights").collect()
-    assert sorted(published) == [(0, 6, 1), (0, 12, 1), (1, 6, 3), (1, 15, 1)]
-    assert log.last_batch().agg(F.min("last_at")).first()[0] == datetime(2023, 1, 10, 12)
+    slots = monitors.disruption_slots(feed.stream())
+    table = MonthTable(spark, str(tmp_path / "slots"), ["slot_start", "origin", "carrier"])
+    for wave, expected in enumerate(([(6, 6, 1), (12, 12, 1)], [(6, 12, 3), (15, 15, 1)])):
+        feed.deliver(wave)
+        monitors.start_upserts(slots, table, str(tmp_path / "progress")).awaitTermination()
+        spells = monitors.disruption_spells(table.read())
+        assert sorted(spells.select(F.hour("first_at"), F.hour("last_at"), "flights").collect()) == expected
+
+
+def january():
+    return [flight(day_of_month=day, op_carrier_fl_num=number) for day in (10, 11) for number in range(8)]
+
+
+def correction(record, hour=0, **values):
+    return record | {"issued_at": datetime(2023, 1, 20, hour), "change_kind": "upsert"} | values
+
+
+class Landing:
+    """A file stream in the layout of an input table, to which a test adds rows."""
+
+    def __init__(self, spark, folder, table):
+        self._spark, self._folder, self._table, self._added = spark, folder / table, table, 0
+        self.add([])
+        self.stream = spark.readStream.schema(tables.SCHEMAS[table]).parquet(str(self._folder / "landed"))
+
+    def add(self, rows):
+        self._added += 1
+        written = write_tables(self._folder / str(self._added), **{self._table: rows})
+        read_table(self._spark, written, self._table).write.parquet(str(self._folder / "landed"), "append")
+
+
+def damage_all_folders_but_that_of(record, table):
+    """Ruin, on purpose, the files that a batch with only this record must not open. Returns the record's folder."""
+    own = table.placed(flights_frame(table.spark, [record])).first().day_bucket
+    others = {folder: files for folder, files in data_files(table.path).items() if folder != own and folder[0] != "_"}
+    assert any(folder[:10] == own[:10] for folder in others)
+    for file in (file for files in others.values() for file in files):
+        file.write_text("not Parquet")
+    return own
+
+
+def test_a_late_repeat_reads_only_its_own_folder(spark, tmp_path):
+    landing, table, late = Landing(spark, tmp_path, "flights"), DayTable(spark, str(tmp_path / "seen"), 4), january()[0]
+
+    def run():
+        records.start_distinct_records(landing.stream.select(*FLIGHT_COLUMNS), table, str(tmp_path / "p")).awaitTermination()
+
+    landing.add(january())
+    run()
+    own = damage_all_folders_but_that_of(late, table)
+    landing.add([late, late | {"arr_delay_new": 9.0}])
+    run()
+    assert sorted(table.read([own]).where("op_carrier_fl_num = 0").select("arr_delay_new").collect()) == [(0,), (9,)]
+
+
+def test_a_late_correction_rewrites_only_its_own_folder(spark, tmp_path):
+    landing, table = Landing(spark, tmp_path, "flight_corrections"), DayTable(spark, str(tmp_path / "current"), 4)
+    landing.add(map(correction, january()))
+    corrections.start_corrections_merge(landing.stream, table, str(tmp_path / "p")).awaitTermination()
+    own, before = damage_all_folders_but_that_of(january()[0], table), data_files(table.path)
+    landing.add([correction(january()[0], hour=1, arr_delay_new=9.0)])
+    corrections.start_corrections_merge(landing.stream, table, str(tmp_path / "p")).awaitTermination()
+    assert [folder for folder, files in data_files(table.path).items() if files != before[folder]] == [own]
+    assert table.read([own]).where("op_carrier_fl_num = 0").select("arr_delay_new").collect() == [(9,)]
+
+
+def test_a_late_flip_reads_only_its_own_folder_and_follows_the_label_setting(spark, tmp_path):
+    flights, changes = Landing(spark, tmp_path, "flights"), Landing(spark, tmp_path, "flight_corrections")
+    flips = BatchLog(spark, str(tmp_path / "flips"), StructType.fromDDL(corrections.FLIP_COLUMNS))
+
+    def run():
+        arguments = flights.stream, changes.stream, flips, str(tmp_path / "p"), Config(label_minutes=30)
+        corrections.start_label_flips(*arguments, buckets=4).awaitTermination()
+
+    flights.add(january())
+    run()
+    damage_all_folders_but_that_of(january()[0], DayTable(spark, str(tmp_path / "p" / "claims")))
+    changes.add([correction(january()[0], arr_delay_new=delay) for delay in (29.0, 30.0)])
+    run()
+    assert flips.read().drop("batch").collect() == [(1, 2, 0, 1, 10)]
+
+
+def test_a_day_table_keeps_its_buckets_and_can_be_compacted(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), 3)
+    for _ in range(2):
+        table.append(table.placed(flights_frame(spark, [*january(), flight(month=13)])))
+    reopened = DayTable(spark, table.path, 50)
+    reopened.compact()
+    assert reopened.buckets == 3 and reopened.read().count() == 34
+    assert {len(files) for files in data_files(table.path).values()} == {1}
 
 
 @pytest.mark.parametrize("noted", [False, True])
@@ -119,10 +220,21 @@ def test_the_stream_takes_over_a_folder_that_a_build_has_loaded(spark, tmp_path)
     assert sorted(table.read().groupBy("year_month").count().collect()) == [("2023-01", 1), ("2023-02", 1)]
 
 
+def test_a_loaded_file_that_was_only_touched_is_not_loaded_again(spark, tmp_path, caplog):
+    table, file = bronze_table(spark, str(tmp_path / "bronze")), tmp_path / "train" / Month(2023, 1).file_name
+    write_csv(file, [flight(), flight()])
+    BronzeLoader(table).build(str(file.parent))
+    os.utime(file, (1e9, 1e9))
+    write_csv(tmp_path / "oot" / file.name, [flight(dest="BBB")])
+    start_drop_ingest([str(file.parent), str(tmp_path / "oot")], table, str(tmp_path / "progress")).awaitTermination()
+    assert sorted(table.read().groupBy("DEST").count().collect()) == [("AAA", 2), ("BBB", 1)]
+    assert "has changed since it was loaded" in caplog.text
+
+
 def test_a_file_written_long_before_it_lands_is_not_skipped(spark, tmp_path):
     table, landing = bronze_table(spark, str(tmp_path / "bronze")), tmp_path / "landing"
     for month, written in ((Month(2023, 2), datetime(2024, 1, 1)), (Month(2023, 1), datetime(2023, 2, 1))):
         write_csv(landing / month.file_name, [flight(month=month.month)])
         os.utime(landing / month.file_name, (written.timestamp(), written.timestamp()))
         start_drop_ingest([str(landing)], table, str(tmp_path / "progress")).awaitTermination()
-    assert table.months() == {"2023-01", "2023-02"}
+    assert table.partitions() == {"2023-01", "2023-02"}
