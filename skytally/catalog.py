@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import streaming
-from skytally.plans import bronze, deliveries, estimates, network, operations, predictions, punctuality, quality
+from skytally.plans import bronze, deliveries, estimates, layers, network, operations, predictions, punctuality, quality
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (bronze, deliveries, quality, punctuality, operations, network, estimates, predictions, streaming)
+AREAS = (bronze, layers, deliveries, quality, punctuality, operations, network, estimates, predictions, streaming)
 
 QUERIES: dict[str, Query] = {name: getattr(area, name) for area in AREAS for name in area.__all__}

@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-# In a statement, {{name}} stands for the common table expressions in this folder's file of that name.
+# In a statement, {{name}} stands for the text of the file name.sql, as seen from this folder.
 _COMMON = Path(__file__).parent / "plans" / "common"
 
 
@@ -23,4 +23,4 @@ def plain_sql(query: Callable) -> str | None:
 
 def _expanded(file: Path) -> str:
     text = file.read_text(encoding="utf-8").strip()
-    return re.sub(r"\{\{(\w+)}}", lambda name: _expanded(_COMMON / f"{name[1]}.sql"), text)
+    return re.sub(r"\{\{([\w./]+)}}", lambda name: _expanded(_COMMON / f"{name[1]}.sql"), text)

@@ -7,6 +7,8 @@ from skytally.plans.bronze.loads import (
     bronze_reload_resent,
     bronze_run,
     month_file_load,
+    snapshot_row_audit,
+    wide_drop_build,
 )
 from skytally.plans.bronze.rows import (
     bronze_derive,
@@ -39,5 +41,7 @@ __all__ = [
     "bronze_validate",
     "market_scope_build",
     "month_file_load",
+    "snapshot_row_audit",
+    "wide_drop_build",
     "wide_to_bronze",
 ]

@@ -1,9 +1,9 @@
--- A fresh build stores every in-scope record of every file of the history.
-WITH {{csv_records}},
-{{history}}
-SELECT source_file, count(*) AS rows_delivered, count(*) AS rows_stored, 'match' AS status
-FROM csv_records
-WHERE folder = 'train'
-  AND source_file IN (SELECT file_name FROM history)
-  AND (origin IN ('JFK', 'LGA', 'EWR') OR dest IN ('JFK', 'LGA', 'EWR'))
-GROUP BY source_file
+WITH
+{{csv_records}},
+{{history}},
+in_scope AS (FROM csv_records WHERE origin IN ('JFK', 'LGA', 'EWR') OR dest IN ('JFK', 'LGA', 'EWR')),
+stored AS (
+    SELECT * EXCLUDE (folder) FROM in_scope WHERE folder = 'train' AND source_file IN (SELECT file_name FROM history)
+),
+{{reconciled}}
+SELECT * EXCLUDE (rows_lost, rows_surplus) FROM reconciled

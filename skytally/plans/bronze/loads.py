@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.bronze.audit import lineage_summary
 from skytally.bronze.loader import BronzeLoader, load_month
-from skytally.bronze.reconcile import reconcile
+from skytally.bronze.reconcile import audit_rows, reconcile
 from skytally.bronze.run import run
 from skytally.bronze.table import bronze_table
+from skytally.bronze.validate import full_report
 from skytally.config import DEFAULT, Config
 from skytally.months import Month
-from skytally.schema import BRONZE_COLUMNS
+from skytally.schema import BRONZE_COLUMNS, OTHER_FIELDS, PUBLISHER_ALIASES
 from skytally.sources.archive import HISTORY, NEW_MONTHS, RESENT, Archive, restored
-from skytally.sources.tables import small_table
+from skytally.sources.drop import Drop, latest_records
+from skytally.sources.tables import read_table, small_table
 from skytally.sources.workspace import ScratchFolder, checkpoint, work_path
 
+# Of deliveries with the same name, that in the last of these folders counts.
+ALL_FOLDERS = (HISTORY, RESENT, NEW_MONTHS)
+
 
 def bronze_build(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Turn the monthly CSV files into one ordered, month-partitioned table of in-scope flights, and read it back."""
@@ -26,6 +33,19 @@ def bronze_build(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -
     return table.read().select(*BRONZE_COLUMNS)
 
 
+def wide_drop_build(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Build and validate a bronze table from CSV files of any name and either header, keeping every delivered column."""
+    aliases = (*config.header_aliases, *PUBLISHER_ALIASES)
+    config = replace(config, header_aliases=aliases, ignore_header_case=True, keep_other_fields=True)
+    table = bronze_table(spark, work_path(spark, "bronze"))
+    with ScratchFolder(spark, "drop") as drop:
+        deliveries = Archive.open(spark, data_dir, "wide_drop").restore(drop)
+        BronzeLoader(table, config).build_from([f"{drop}/{file.folder}/{file.file_name}" for file in deliveries])
+    stored = table.read()
+    full_report(stored, config)
+    return stored.select(*BRONZE_COLUMNS, OTHER_FIELDS)
+
+
 def bronze_run(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """Build and validate the bronze table as the batch run does, and sum the run up in one row."""
     with restored(spark, data_dir, HISTORY) as drop, ScratchFolder(spark, "run") as output:
@@ -43,9 +63,9 @@ def month_file_load(
 ) -> DataFrame:
     """Load one month's file, by default the first of the history: typed, dated, scoped and tagged with its name."""
     month = month or config.first_month
-    drop = work_path(spark, "drop")
-    Archive.open(spark, data_dir).in_folders(HISTORY).where(F.col("file_name") == month.file_name).restore(drop)
-    return load_month(spark, f"{drop}/{HISTORY}", month, config)
+    with ScratchFolder(spark, "drop") as drop:
+        Archive.open(spark, data_dir).in_folders(HISTORY).where(F.col("file_name") == month.file_name).restore(drop)
+        return load_month(spark, f"{drop}/{HISTORY}", month, config)
 
 
 def bronze_append_months(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
@@ -67,9 +87,19 @@ def bronze_reload_resent(spark: SparkSession, data_dir: str, config: Config = DE
 
 
 def bronze_reconcile(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
-    """Build the table, then prove file by file that it holds exactly the in-scope records that were delivered."""
-    with restored(spark, data_dir, HISTORY) as root, ScratchFolder(spark, "bronze") as output:
-        loader = BronzeLoader(bronze_table(spark, output), config)
-        drop = loader.drop(f"{root}/{HISTORY}")
-        loader.build(drop.folder)
-        return checkpoint(reconcile(drop.records(drop.files_of(config.months)), loader.table.read(), config))
+    """Hold the table built from the history against all deliveries, to show which files it lacks or has out of date."""
+    with restored(spark, data_dir, *ALL_FOLDERS) as root, ScratchFolder(spark, "bronze") as output:
+        table = bronze_table(spark, output)
+        BronzeLoader(table, config).build(f"{root}/{HISTORY}")
+        return checkpoint(reconcile(_last_issues(spark, root, config), table.read(), config))
+
+
+def snapshot_row_audit(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
+    """Count file by file the delivered rows that an inherited bronze table has lost, and those that it has in excess."""
+    with restored(spark, data_dir, *ALL_FOLDERS) as root:
+        inherited = read_table(spark, data_dir, "bronze_snapshot")
+        return checkpoint(audit_rows(_last_issues(spark, root, config), inherited, config))
+
+
+def _last_issues(spark: SparkSession, root: str, config: Config) -> DataFrame:
+    return latest_records([Drop(spark, f"{root}/{folder}", config) for folder in ALL_FOLDERS], config.all_months)

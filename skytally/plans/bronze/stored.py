@@ -14,32 +14,36 @@ from skytally.plans.bronze.rows import bronze_derive
 from skytally.schema import BRONZE_COLUMNS, DERIVED_COLUMNS, RAW_COLUMNS
 from skytally.sources.month_table import MonthTable
 from skytally.sources.tables import read_table, small_table
-from skytally.sources.workspace import work_path
+from skytally.sources.workspace import ScratchFolder, checkpoint, work_path
 
 SUMMER_2024 = (Month(2024, 6), Month(2024, 8))
 
 
 def bronze_profile(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """The validation figures of the stored table: size, dates, months, scope, labels, cancellations and holidays."""
-    return profile(_store(bronze_derive(spark, data_dir, config)).read(), config).drop("month_rows")
+    with ScratchFolder(spark, "bronze") as path:
+        table = _store(bronze_derive(spark, data_dir, config), path)
+        return checkpoint(profile(table.read(), config).drop("month_rows"))
 
 
 def bronze_validate(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """The verdicts on the stored table's row count, date range, month coverage, scope and columns."""
-    checks = validate(_store(bronze_derive(spark, data_dir, config)).read(), config).checks
+    with ScratchFolder(spark, "bronze") as path:
+        checks = validate(_store(bronze_derive(spark, data_dir, config), path).read(), config).checks
     return small_table(spark, checks, "check_name string, status string, observed string")
 
 
 def bronze_overview(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
     """What a person looks over after a build: the stored table's top origins, label counts and first holidays."""
-    return distributions(_store(bronze_derive(spark, data_dir, config)).read())
+    with ScratchFolder(spark, "bronze") as path:
+        return checkpoint(distributions(_store(bronze_derive(spark, data_dir, config), path).read()))
 
 
 def bronze_read_months(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT, span: tuple[Month, Month] = SUMMER_2024
 ) -> DataFrame:
     """Read the months from the first to the last of ``span`` from the stored table, without touching the others."""
-    table = _store(bronze_derive(spark, data_dir, config))
+    table = _store(bronze_derive(spark, data_dir, config), work_path(spark, "bronze"))
     return table.read([month.label for month in months_between(*span)]).select("record_id", *BRONZE_COLUMNS)
 
 
@@ -49,13 +53,12 @@ def bronze_merge_corrections(spark: SparkSession, data_dir: str, config: Config
     Untouched rows have their ``record_id``; rows that a correction brought have its ``correction_id`` instead.
     """
     base = bronze_derive(spark, data_dir, config).withColumn("correction_id", F.expr("bigint(NULL)"))
-    table = _store(base)
+    table = _store(base, work_path(spark, "bronze"))
     merge_corrections(table, read_table(spark, data_dir, "flight_corrections"), config)
     return table.read().select("record_id", "correction_id", *RAW_COLUMNS, *DERIVED_COLUMNS)
 
 
-def _store(rows: DataFrame) -> MonthTable:
+def _store(rows: DataFrame, path: str) -> MonthTable:
     """Write a new bronze table and open it afresh, so that even its columns are learnt from the stored files."""
-    path = work_path(rows.sparkSession, "bronze")
     bronze_table(rows.sparkSession, path).overwrite(stamped(rows))
     return bronze_table(rows.sparkSession, path)

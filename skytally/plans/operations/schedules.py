@@ -23,26 +23,30 @@ LANDING_FIELDS = {
 
 
 def utc_flight_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn local ``hhmm`` schedules into real moments, across time zones, clock changes and midnight.
+    """Turn local ``hhmm`` schedules into real moments, across time zones, clock changes and midnight."""
+    timed = with_utc_times(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))
+    day_shift = F.datediff(F.expr("date(sched_arr_local)"), flight_date()).alias("day_shift")
+    return timed.select("record_id", "sched_dep_utc", "sched_arr_utc", "sched_arr_local", day_shift)
+
+
+def with_utc_times(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add ``sched_dep_utc``, ``sched_arr_utc`` and ``sched_arr_local``, by the airports' latest time zones.
 
     The arrival is the departure plus the planned whole minutes, from 1 to a day. A local time that a clock change
     skips or repeats takes the offset before the change. The session's time zone plays no role.
     """
-    zones = current_airports(read_table(spark, data_dir, "airports")).select("airport_id", "time_zone")
-    flights = read_table(spark, data_dir, "flights")
+    zones, zoned = current_airports(airports).select("airport_id", "time_zone"), flights
     for end in ("origin", "dest"):
-        flights = flights.join(zones.toDF(f"{end}_airport_id", f"{end}_zone"), f"{end}_airport_id", "left")
+        zoned = zoned.join(zones.toDF(f"{end}_airport_id", f"{end}_zone"), f"{end}_airport_id", "left")
     return (
-        flights.withColumn("flight_date", flight_date())
-        .withColumn("sched_dep_local", as_timestamp(epoch_minute("flight_date", "crs_dep_time")))
+        zoned.withColumn("sched_dep_local", as_timestamp(epoch_minute(flight_date(), "crs_dep_time")))
         .withColumn("minutes", F.floor("crs_elapsed_time"))
         .selectExpr(
-            "record_id",
+            *flights.columns,
             "convert_timezone(origin_zone, 'UTC', sched_dep_local) AS sched_dep_utc",
             f"""sched_dep_utc + if(minutes BETWEEN 1 AND {MINUTES_PER_DAY}, minutes, NULL) * INTERVAL 1 MINUTE
                 AS sched_arr_utc""",
             "convert_timezone('UTC', dest_zone, sched_arr_utc) AS sched_arr_local",
-            "datediff(date(sched_arr_local), flight_date) AS day_shift",
         )
     )
 

@@ -9,7 +9,7 @@ from skytally.config import DEFAULT, Config
 from skytally.functions.dates import flight_date, year_month
 from skytally.functions.measures import LATE_MINUTES, filled, is_late, percent
 from skytally.operators.percentiles import exact_percentiles
-from skytally.plans.views import dated, scoped
+from skytally.plans.views import dated, scoped, with_markets
 from skytally.schema import DELAY_CAUSES
 from skytally.sources.tables import read_table
 
@@ -88,19 +88,8 @@ def worst_delays_per_route(spark: SparkSession, data_dir: str, config: Config =
 
 def city_market_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly traffic and delays between city markets, each airport being in the market it had on the day."""
-    versions = Window.partitionBy("airport_id").orderBy("valid_from", "airport_seq_id")
-    # A version that is superseded on its first day gets an empty span, so a flight finds one version at most.
-    spans = read_table(spark, data_dir, "airports").select(
-        "airport_id", "city_market_id", "valid_from", F.lead("valid_from").over(versions).alias("valid_until")
-    )
-    flights = dated(read_table(spark, data_dir, "flights"))
-    for end in ROUTE:
-        in_force = F.expr(
-            f"""{end}_airport_id = {end}_id AND {end}_from <= flight_date
-                AND ({end}_until IS NULL OR flight_date < {end}_until)"""
-        )
-        end_spans = spans.toDF(f"{end}_id", f"{end}_market_id", f"{end}_from", f"{end}_until")
-        flights = flights.join(end_spans, in_force, "left")
+    airports = read_table(spark, data_dir, "airports")
+    flights = with_markets(dated(read_table(spark, data_dir, "flights")), airports, "flight_date")
     return (
         flights.groupBy("year", "month", "origin_market_id", "dest_market_id")
         .agg(

@@ -35,6 +35,11 @@ def record_rules() -> dict[str, Column]:
     }
 
 
+def breaks_a_rule() -> Column:
+    """True if a record breaks any rule; never null."""
+    return F.greatest(*record_rules().values())
+
+
 def broken_rules() -> Column:
     """The names of the rules that a record breaks."""
     return F.array_compact(F.array(*(F.when(broken, name) for name, broken in record_rules().items())))
@@ -43,7 +48,7 @@ def broken_rules() -> Column:
 def record_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine each record that contradicts the meaning of its fields, whole and once; list the rules it breaks."""
     flights = read_table(spark, data_dir, "flights")
-    faulty = flights.where(F.greatest(*record_rules().values())).withColumn("broken_rules", broken_rules())
+    faulty = flights.where(breaks_a_rule()).withColumn("broken_rules", broken_rules())
     quarantine = materialize(faulty, work_path(spark, "quarantined-records"))
     return quarantine.select("record_id", F.explode("broken_rules").alias("rule_name"), "source_file")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from skytally.config import Config
 from skytally.functions.dates import epoch_minute, flight_date
@@ -30,3 +31,15 @@ def departures(flights: DataFrame, config: Config) -> DataFrame:
 def current_airports(airports: DataFrame) -> DataFrame:
     """The latest version of each airport."""
     return latest_per_key(airports, ["airport_id"], ["valid_from", "airport_seq_id"])
+
+
+def with_markets(flights: DataFrame, airports: DataFrame, date: str) -> DataFrame:
+    """Add ``origin_market_id`` and ``dest_market_id``: the market that each end had on the day in the column ``date``."""
+    versions = Window.partitionBy("airport_id").orderBy("valid_from", "airport_seq_id")
+    # A version that is superseded on its first day gets an empty span, so a flight finds one version at most.
+    spans = airports.select("airport_id", "city_market_id", "valid_from", F.lead("valid_from").over(versions))
+    for end in ("origin", "dest"):
+        in_force = F.expr(f"{end}_airport_id = _id AND _from <= {date} AND (_until IS NULL OR {date} < _until)")
+        end_spans = spans.toDF("_id", f"{end}_market_id", "_from", "_until")
+        flights = flights.join(end_spans, in_force, "left").drop("_id", "_from", "_until")
+    return flights

@@ -67,6 +67,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         ],
         weather_readings=dice.with_repeats([_reading(dice, i) for i in range(160)]),
         **archive_tables(_deliveries(dice)),
+        **archive_tables(_wide_deliveries(dice), "wide_drop"),
+        bronze_snapshot=flights[:300],
     )
 
 
@@ -219,3 +221,19 @@ def _deliveries(dice: _Dice) -> dict[tuple[str, str], list[str]]:
         ("oot", name(2026, 1)): delivery(fresh(5)),
         ("other", name(2023, 1)): delivery(fresh(5)),
     }
+
+
+def _wide_deliveries(dice: _Dice) -> dict[tuple[str, str], list[str]]:
+    def delivery(names: list[str], quoting: int = csv.QUOTE_MINIMAL) -> list[str]:
+        notes = (None, " a=b ", "0800", 'say "é", twice')
+        records = [_record(dice) | _wide_record(dice) | {"a note": dice.choice(notes), "": "x"} for _ in range(30)]
+        lines = [dice.mostly(line := csv_line(record, names, quoting), (f"{line},y",)) for record in records]
+        return [csv_line({name.lower(): name for name in names}, names, quoting), *dice.with_repeats(lines), *ODD_LINES]
+
+    published = ["FlightDate", "DayOfWeek", *(field.publisher_name for field in RAW_FIELDS), "Div1Airport"]
+    return {
+        ("one", "all.csv"): delivery(published),
+        ("one", "empty.csv"): delivery(published)[:1],
+        ("one", "at 10:30"): delivery([*(name.lower() for name in reversed(published)), "A note", ""]),
+        ("two", "all.csv"): delivery([*RAW_COLUMNS, "A note"], csv.QUOTE_ALL),
+    }

@@ -102,11 +102,11 @@ def write_csv(path: Path, records: Iterable[Mapping | str], names: Sequence[str]
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
-def archive_tables(deliveries: Mapping[tuple[str, str], Sequence[str]]) -> dict[str, list[dict]]:
-    """``drop_files`` and ``drop_lines`` for deliveries, given by folder and name as their header and lines."""
+def archive_tables(deliveries: Mapping[tuple[str, str], Sequence[str]], archive: str = "drop") -> dict[str, list[dict]]:
+    """The two tables of an archive of deliveries, which are given by folder and name as their header and lines."""
     files, lines = [], []
     for file_id, ((folder, name), (header, *texts)) in enumerate(deliveries.items()):
         received = datetime(2025, 1, 1) + timedelta(days=file_id)
         files.append(dict(file_id=file_id, folder=folder, file_name=name, header_line=header, received_at=received))
         lines.extend({"file_id": file_id, "line_text": text} for text in texts)
-    return {"drop_files": files, "drop_lines": lines}
+    return {f"{archive}_files": files, f"{archive}_lines": lines}

@@ -71,10 +71,23 @@ def test_hot_keys_are_thinned_out_before_the_first_shuffle(spark, sample_dir, pl
     assert thinning in plan_of(QUERIES[name](spark, sample_dir)).rpartition("Exchange")[2]
 
 
-def test_model_weights_are_parsed_once_and_not_for_each_row(spark, plan_of):
-    model = LinearModel(0.0, {}, {"code": {"1": 0.5}})
-    scores = spark.range(3).selectExpr("string(id) AS code").select(model.score().alias("score"))
-    assert "json" not in plan_of(scores).lower()
+def test_model_weights_are_joined_from_one_broadcast_table(spark, plan_of):
+    model = LinearModel(0.0, {}, {"code": {"1": 0.5}, "other": {"2": 1.0}})
+    rows = spark.range(3).selectExpr("string(id) AS code", "string(id) AS other")
+    scores = model.with_effects(rows).select(model.score())
+    assert scores.collect() == [(0,), (0.5,), (1,)]
+    assert "BroadcastHashJoin" in plan_of(scores) and "ReusedExchange" in plan_of(scores)
+
+
+def test_comparing_resent_files_scans_only_their_lines(spark, sample_dir, plan_of):
+    assert re.search(r"PushedFilters: .*In\(file_id", plan_of(QUERIES["resent_file_diff"](spark, sample_dir), "formatted"))
+
+
+def test_judging_a_table_leaves_no_copy_of_it_behind(spark, sample_dir):
+    work = Path(shared_folder(spark), "skytally")
+    before = set(work.glob("*"))
+    QUERIES["bronze_validate"](spark, sample_dir)
+    assert set(work.glob("*")) == before
 
 
 def test_a_join_with_totals_splits_its_hot_key(spark, plan_of):
