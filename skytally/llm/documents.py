@@ -7,7 +7,8 @@ decide on narrow rows, and texts move once at the end, in ``fetch_rows``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from skytally.sources.workspace import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+TextFunction = Callable[[Column | str], Column]
+
 
 def whole_text() -> Column:
     """The text of a document, empty where it is null."""
@@ -57,15 +60,20 @@ def each_text(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
     return (text.as_py() or "" for text in texts)
 
 
-def per_text(prepare: Callable[[], Callable[[str], object]], result_type: str) -> Callable[[Column | str], Column]:
+def per_text(prepare: Callable[[], Callable[[str], object]], result_type: str) -> TextFunction:
     """A column function over texts. ``prepare`` runs once per task and returns what is applied to each text."""
+    return per_batch(lambda: partial(map, prepare()), result_type)
+
+
+def per_batch(prepare: Callable[[], Callable[[Iterator[str]], Iterable]], result_type: str) -> TextFunction:
+    """Like ``per_text``, for a function from the texts of a batch to their results in the same order."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
-            yield pa.array([function(text) for text in each_text(texts)], arrow_type)
+            yield pa.array(list(function(each_text(texts))), arrow_type)
 
     return F.arrow_udf(apply, spark_type)
 

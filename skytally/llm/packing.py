@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.bins import best_fit, improve
-from skytally.llm.documents import per_text, shuffle_partitions
-from skytally.llm.tokens import ID_BYTES, default_vocabulary, id_bytes, text_encoder
+from skytally.llm.documents import per_batch, shuffle_partitions
+from skytally.llm.tokens import ID_TYPE, Encoder, default_vocabulary
 from skytally.operators.ordering import with_row_position
 from skytally.sources.workspace import checkpoint
 
@@ -31,17 +32,16 @@ def cut_pieces(docs: DataFrame, end_id: int, vocabulary: str | None = None, capa
     definition = Path(vocabulary or default_vocabulary()).read_text(encoding="utf-8")
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def cutter() -> Callable[[str], list[tuple]]:
-        encode, ending = text_encoder(shipped.value), id_bytes([end_id])
+    def cut(text_ids: np.ndarray) -> list[tuple]:
+        ids = np.append(text_ids, end_id).astype(ID_TYPE)
+        ends = reversed(range(len(ids), 0, -capacity))
+        return [(start, end - start, ids[start:end].tobytes()) for start, end in pairwise([0, *ends])]
 
-        def cut(text: str) -> list[tuple]:
-            ids = encode(text) + ending
-            ends = range(len(ids) // ID_BYTES, 0, -capacity)[::-1]
-            return [(start, end - start, ids[start * ID_BYTES : end * ID_BYTES]) for start, end in zip([0, *ends], ends)]
+    def cutter() -> Callable[[Iterator[str]], Iterator[list[tuple]]]:
+        encoder = Encoder(shipped.value)
+        return lambda texts: map(cut, encoder.encode_all(texts))
 
-        return cut
-
-    pieces = per_text(cutter, "array<struct<start: bigint, length: bigint, ids: binary>>")("text")
+    pieces = per_batch(cutter, "array<struct<start: bigint, length: bigint, ids: binary>>")("text")
     return docs.select("doc_id", F.posexplode(pieces).alias("piece", "cut")).select("doc_id", "piece", "cut.*")
 
 

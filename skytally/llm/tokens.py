@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import os
-import re
-import struct
-from collections.abc import Callable
-from functools import lru_cache
+import string
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 2**19
+# So much text shares one list of distinct words; a task needs about fifteen times that memory for it.
+_BYTES_PER_GROUP = 12_000_000
+_WORDS_PER_CALL = 250
 
-# The byte-level split pattern starts a token at every space that follows a visible character, and never looks back.
-_WORD_BREAK = re.compile(r" (?<=\S )")
+# The bytes with which a character starts in UTF-8 only if it is not white space.
+_STARTS_VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 def default_vocabulary() -> str:
@@ -23,39 +26,86 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def id_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def text_encoder(vocabulary_json: str) -> Callable[[str], bytes]:
-    """A function from a whole text to its ids, without added special tokens, padding or truncation.
-
-    A plain byte-level tokenizer gives the same ids word by word, so there the ids of recent words are remembered.
+class Encoder:
+    """Gives the ids of whole texts, without added special tokens, padding or truncation."""
+
+    def __init__(self, vocabulary_json: str) -> None:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(vocabulary_json)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._token_bytes = _token_bytes(self._tokenizer)
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text in turn."""
+        if self._token_bytes is None:
+            yield from map(self._encode, texts)
+            return
+        group, size = [], 0
+        for text in texts:
+            group.append(text.encode())
+            if (size := size + len(group[-1])) >= _BYTES_PER_GROUP:
+                yield from self._encode_by_word(group)
+                group, size = [], 0
+        yield from self._encode_by_word(group)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encode_by_word(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """Encode each distinct word once. A word reaches from one sure token start to the next."""
+        data = b"".join(texts)
+        text_starts = np.cumsum([0, *map(len, texts)])
+        is_cut = _sure_token_starts(data)
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        ids, id_starts = encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
+        return (ids[start:end] for start, end in pairwise(id_starts))
+
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Words that cannot run into each other share a call, and the lengths of their tokens tell them apart again."""
+        _, offsets, buffer = words.buffers()
+        data, bounds = buffer.to_pybytes(), np.frombuffer(offsets, np.int64, len(words) + 1)
+        calls = np.union1d(bounds[~_sure_token_starts(data)[bounds]], bounds[::_WORDS_PER_CALL]).tolist()
+        ids = np.concatenate([self._encode(data[start:end].decode()) for start, end in pairwise([0, *calls])])
+        return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right"), ids)
+
+
+def _sure_token_starts(data: bytes) -> np.ndarray:
+    """For each position up to the length, whether the byte-level split pattern is sure to start a token there.
+
+    It does at a space before a visible character, and at punctuation or a line break after a letter. As the pattern
+    never looks back, the text between two such positions has the same ids wherever it stands.
     """
-    tokenizer = Tokenizer.from_str(vocabulary_json)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def encode(text: str) -> bytes:
-        return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    @lru_cache(_CACHED_WORDS)
-    def encode_after_space(word: str) -> bytes:
-        return encode(" " + word)
 
-    def encode_by_word(text: str) -> bytes:
-        first, *rest = _WORD_BREAK.split(text)
-        return encode(first) + b"".join(map(encode_after_space, rest))
+    def among(values: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(byte in values for byte in range(256))), bool)
 
-    return encode_by_word if _works_word_by_word(tokenizer) else encode
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = among(b" ")[:-1] & among(_STARTS_VISIBLE)[1:]
+    starts[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(b".,;:!?\n")[1:]
+    return starts
 
 
-def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """For a plain byte-level tokenizer, how many bytes of text each id stands for; for any other, ``None``."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
+    vocabulary = tokenizer.get_vocab()
+    is_plain = (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and all(character in vocabulary for character in splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.isascii() and not _sure_token_starts(token.content.encode()).any() for token in added)
     )
+    if not is_plain:
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
