@@ -4,27 +4,23 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.documents import each_text
-
-ORDER = 4
+ORDER = 5
 # A word is padded with spaces, so a space stands for its start in a history and for its end as a character.
 WORD_START = " " * (ORDER - 1)
 
-# Counts are hashed into a table of this size, which bounds the model at 8 MB for any corpus and alphabet.
-_BUCKETS = 2**21
+# Counts are hashed into a table of 16 MB, whatever the corpus and its alphabets. Of two n-grams that meet in a slot,
+# the rarer one is estimated from the lower orders.
+_SLOTS = 2**21
+_SLOT = np.dtype([("checksum", np.uint32), ("count", np.float32)])
 _ANY_CHARACTER = "\n"
-_TOKENS_PER_FLUSH = 200_000
-_OWN_WEIGHT = 0.95
+_OWN_WEIGHT = 0.98
 _UNSEEN = 1e-3
 
 # Letters between ordinary punctuation. Symbols that could stand for a letter, such as $ and @, are not punctuation.
@@ -38,15 +34,23 @@ def plain_word(token: str) -> str | None:
     return match[1] if (match := _PLAIN_WORD.fullmatch(token)) else None
 
 
-def grams(word: str) -> list[str]:
+def grams(word: str, order: int = ORDER) -> list[str]:
     """Each character of a word, and its end, behind the characters before it."""
-    padded = f"{WORD_START}{word} "
-    return [padded[start : start + ORDER] for start in range(len(word) + 1)]
+    padded = f"{' ' * (order - 1)}{word} "
+    return [padded[start : start + order] for start in range(len(word) + 1)]
 
 
 def count_grams(docs: DataFrame) -> np.ndarray:
-    """The hashed counts of the character n-grams of all plain words in ``docs``, and of their histories."""
-    longest = docs.select("text").mapInArrow(_task_counts, "gram string, count bigint")
+    """The hashed counts of the character n-grams of all plain words in ``docs``, and of their histories.
+
+    Tokens are counted first, so a frequent word is cut up once. Words with a tripled letter count as disguised.
+    """
+    tokens = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("token"))
+    counted = tokens.groupBy("token").count().select(F.explode(F.split(F.lower("token"), r"(?U)\s")).alias("token"), "count")
+    word = F.explode(F.regexp_extract_all("token", F.lit(rf"^(?!.*(\p{{L}})\1\1){_PLAIN_WORD.pattern}$"), 2))
+    padded = counted.select(word.alias("word"), "count").withColumn("word", F.format_string(f"{WORD_START}%s ", "word"))
+    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word") - (ORDER - 1))))
+    longest = starts.groupBy(F.substr("word", "start", F.lit(ORDER)).alias("gram")).agg(F.sum("count").alias("count"))
     keys = [
         key
         for order in range(1, ORDER + 1)
@@ -56,47 +60,31 @@ def count_grams(docs: DataFrame) -> np.ndarray:
         )
     ]
     keyed = longest.select(F.explode(F.array(*keys)).alias("key"), "count")
-    totals = keyed.groupBy((F.crc32("key") % _BUCKETS).alias("bucket")).agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(_BUCKETS, np.float32)
-    counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()
-    return counts
+    totals = keyed.groupBy(F.crc32("key").alias("checksum")).agg(F.sum("count").cast("float").alias("count"))
+    slots = totals.groupBy(F.col("checksum") % _SLOTS).agg(F.max(F.struct("count", "checksum")).alias("slot"))
+    counts, checksums = (column.to_numpy() for column in slots.select("slot.*").toArrow().columns)
+    table = np.zeros(_SLOTS, _SLOT)
+    table["checksum"][checksums % _SLOTS], table["count"][checksums % _SLOTS] = checksums, counts
+    return table
 
 
 class CharacterModel:
     """``cost(gram)`` is minus the log probability of the last character after the others, interpolated over all orders."""
 
     def __init__(self, counts: np.ndarray) -> None:
-        self._counts = counts
+        self._slot = counts.item
         self.cost = lru_cache(2**18)(self._cost)
 
     def _cost(self, gram: str) -> float:
-        probability = _UNSEEN
-        for start in reversed(range(ORDER)):
-            if history_count := self._count(gram[start:-1] + _ANY_CHARACTER):
-                own = min(self._count(gram[start:]) / history_count, 1.0)
-                probability = _OWN_WEIGHT * own + (1 - _OWN_WEIGHT) * probability
-        return -math.log(probability)
+        if not gram:
+            return -math.log(_UNSEEN)
+        lower_order = self.cost(gram[1:])
+        if not (history_count := self._count(gram[:-1] + _ANY_CHARACTER)):
+            return lower_order
+        own = min(self._count(gram) / history_count, 1.0)
+        return -math.log(_OWN_WEIGHT * own + (1 - _OWN_WEIGHT) * math.exp(-lower_order))
 
     def _count(self, key: str) -> float:
-        return float(self._counts[zlib.crc32(key.encode()) % len(self._counts)])
-
-
-def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count tokens first, so that a frequent word is cut into n-grams once and not at every occurrence."""
-    tokens: Counter[str] = Counter()
-    for batch in batches:
-        for text in each_text(batch["text"]):
-            tokens.update(text.lower().split())
-            if len(tokens) >= _TOKENS_PER_FLUSH:
-                yield _gram_counts(tokens)
-                tokens.clear()
-    yield _gram_counts(tokens)
-
-
-def _gram_counts(tokens: Counter[str]) -> pa.RecordBatch:
-    counts: dict[str, int] = {}
-    for token, occurrences in tokens.items():
-        if word := plain_word(token):
-            for gram in grams(word):
-                counts[gram] = counts.get(gram, 0) + occurrences
-    return pa.record_batch({"gram": pa.array(counts.keys(), pa.string()), "count": pa.array(counts.values(), pa.int64())})
+        checksum = zlib.crc32(key.encode())
+        owner, count = self._slot(checksum % _SLOTS)
+        return count if owner == checksum else 0.0

@@ -7,7 +7,6 @@ finds the path with the least sum of the channel's costs and those of a characte
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 import unicodedata
@@ -52,13 +51,16 @@ _DISGUISE = 3.0
 _RESPELLING = 6.0
 _DOUBLING = 3.0
 _FILLER = 4.0
+_SPLIT = 7.0
 _PUNCTUATION = 3.0
-_STRAY_DIGIT = 6.0
 _LONGER_RUN = 0.1
+# Unlike punctuation, digits and currency signs seldom touch a word without standing for a letter.
+_STRAY = {"Nd": 3.0, "Sc": 1.0}
 
-# A word with a character that is costlier than this under the language model may be disguised or a fragment.
-_SURPRISING = 7.0
-_BEAM = 24
+# A word may be disguised, or a fragment, if one of its n-grams of this order costs so much under the language model.
+_SCREENING_ORDER, _SURPRISING = 4, 7.5
+# At each position, so many states are followed at most, and none that is so much costlier than the best.
+_BEAM_STATES, _BEAM_COST = 24, 14.0
 _CACHED_TOKENS = 2**19
 
 _MEANINGS = {
@@ -67,7 +69,11 @@ _MEANINGS = {
     for sign in signs.split()
 } | {MASK: list(MASKED_LETTERS)}
 _DRAWING = re.compile("|".join(re.escape(sign) for sign in sorted(_MEANINGS, key=len, reverse=True) if len(sign) > 1))
-_TRIPLE = re.compile(r"(.)\1\1")
+
+# The characters used up, the letter meant (none for a filler, a space for the end of a word), the cost, and whether
+# the letter only repeats the last one.
+Arc = tuple[int, str, float, bool]
+_KNOWN_ARCS: dict[tuple[str, int], list[Arc]] = {}
 
 
 class Restorer:
@@ -82,10 +88,15 @@ class Restorer:
         """The words of a whole text in lower case, separated by one or more spaces.
 
         Every token is screened. One that reads like a word of the corpus stands as it is. Consecutive other tokens are
-        decoded together, so the spaces between them may turn out to be fillers.
+        decoded together, and a possible fragment with the words around it, so spaces may turn out to be fillers.
         """
         stretches = " ".join(map(self._screened, text.lower().split())).replace("\n \n", " ").split("\n")
-        stretches[1::2] = map(self._decoded, stretches[1::2])
+        for at in range(1, len(stretches), 2):
+            if "\t" in stretches[at]:
+                before, _, left = stretches[at - 1].rstrip().rpartition(" ")
+                right, _, after = stretches[at + 1].lstrip().partition(" ")
+                stretches[at - 1 : at + 2] = f"{before} ", " ".join(f"{left} {stretches[at]} {right}".split()), f" {after}"
+            stretches[at] = self._decoded(stretches[at])
         return "".join(stretches)
 
     def decode(self, observed: str) -> str:
@@ -96,8 +107,10 @@ class Restorer:
         columns: defaultdict[int, dict[str, tuple[float, tuple]]] = defaultdict(dict, {0: {WORD_START: (0.0, ())}})
         for position in range(len(observed)):
             states = columns.pop(position).items()
-            if len(states) > _BEAM:
-                states = heapq.nsmallest(_BEAM, states, key=lambda state: state[1][0])
+            if len(states) > 1:
+                ranked = sorted(states, key=lambda state: state[1][0])[:_BEAM_STATES]
+                limit = ranked[0][1][0] + _BEAM_COST
+                states = [state for state in ranked if state[1][0] < limit]
             for width, letter, channel_cost, is_repeat in readings(observed, position):
                 column = columns[position + width]
                 for history, (cost, trail) in states:
@@ -116,44 +129,52 @@ class Restorer:
         return "".join(reversed(letters)).rstrip()
 
     def _screen(self, token: str) -> str:
-        """The token's word if it is plausible; otherwise the token between line breaks, which no token contains."""
+        """The token's word if it is plausible. Otherwise the token between line breaks, and a fragment behind a tab."""
         token = unicodedata.normalize("NFKC", token).lower()
         word = plain_word(token)
-        if word and len(word) > 1 and not _TRIPLE.search(word) and max(map(self._cost, grams(word))) < _SURPRISING:
+        if not word or len(word) == 1:
+            return f"\n{token}\n"
+        costs = list(map(self._cost, grams(word, _SCREENING_ORDER)))
+        if max(costs) < _SURPRISING:
             return word
-        return f"\n{token}\n"
-
+        has_odd_edge = max(*costs[: _SCREENING_ORDER - 1], costs[-1]) >= _SURPRISING
+        return f"\n\t{token}\n" if has_odd_edge else f"\n{token}\n"
 
-def readings(observed: str, position: int) -> Iterator[tuple[int, str, float, bool]]:
-    """The arcs that leave a position: characters used up, letter meant, cost, and whether it only repeats the last one.
 
-    The letter is empty for a filler and a space for the end of a word.
-    """
+def readings(observed: str, position: int) -> list[Arc]:
+    """The arcs that leave a position."""
     character = observed[position]
-    run = observed[max(position - 2, 0) : position]
-    doubling = _LONGER_RUN if run == 2 * character else _DOUBLING
-
-    letters = [(1, letter, cost) for letter, cost in _letters_behind(character)]
-    if drawing := _DRAWING.match(observed, position):
-        letters += [(len(drawing[0]), letter, _DISGUISE) for letter in _MEANINGS[drawing[0]]]
-    for width, letter, cost in letters:
-        yield width, letter, cost, False
-        yield width, letter, cost + doubling, True
-
     if character == " ":
-        yield from ((1, " ", 0.0, False), (1, "", _FILLER, False))
-    elif not character.isalpha():
-        extra = _STRAY_DIGIT - _PUNCTUATION if character.isdigit() else 0.0
-        goes_on = run.endswith(character) and not character.isdigit()
-        yield 1, " ", _LONGER_RUN if goes_on else _PUNCTUATION + extra, False
-        yield 1, "", _LONGER_RUN if goes_on else _FILLER + extra, False
-
-
-def _letters_behind(character: str) -> Iterator[tuple[str, float]]:
-    is_letter = unicodedata.category(character)[0] in "LM"
+        # A space beside a single character is likelier to be a filler than one between two longer pieces.
+        nearby = observed[max(position - 2, 0) : position + 3]
+        return [(1, " ", 0.0, False), (1, "", _SPLIT if len(nearby.replace(" ", "")) == 4 else _FILLER, False)]
+    run = observed.endswith(character, 0, position) + observed.endswith(2 * character, 0, position)
+    drawing = _DRAWING.match(observed, position)
+    return _arcs(character, run) + _arcs(drawing[0], 0) if drawing else _arcs(character, run)
+
+
+def _arcs(sign: str, run: int) -> list[Arc]:
+    """The readings of a character or drawing that comes after ``run``, up to two, of the same."""
+    if (sign, run) not in _KNOWN_ARCS:
+        arcs = []
+        for letter, cost in _letters_behind(sign):
+            # Who has disguised a letter will disguise the next one alike.
+            cost = min(cost, _LONGER_RUN) if run else cost
+            doubling = _LONGER_RUN if run == 2 else _DOUBLING
+            arcs += [(len(sign), letter, cost, False), (len(sign), letter, cost + doubling, True)]
+        if len(sign) == 1 and not sign.isalpha():
+            extra = _STRAY.get(unicodedata.category(sign), 0.0)
+            for letter, cost in ((" ", _PUNCTUATION), ("", _FILLER)):
+                arcs.append((1, letter, extra + (_LONGER_RUN if run else cost), False))
+        _KNOWN_ARCS[sign, run] = arcs
+    return _KNOWN_ARCS[sign, run]
+
+
+def _letters_behind(sign: str) -> Iterator[tuple[str, float]]:
+    is_letter = len(sign) == 1 and unicodedata.category(sign)[0] in "LM"
     if is_letter:
-        yield character, 0.0
-    if is_letter and (unaccented := unicodedata.normalize("NFD", character)[0]) != character and unaccented.isascii():
+        yield sign, 0.0
+    if is_letter and (unaccented := unicodedata.normalize("NFD", sign)[0]) != sign and unaccented.isascii():
         yield unaccented, _RESPELLING
-    vague = character == MASK or (is_letter and character.isascii())
-    yield from ((letter, _RESPELLING if vague else _DISGUISE) for letter in _MEANINGS.get(character, ()))
+    vague = sign == MASK or (is_letter and sign.isascii())
+    yield from ((letter, _RESPELLING if vague else _DISGUISE) for letter in _MEANINGS.get(sign, ()))
