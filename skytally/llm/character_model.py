@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from functools import lru_cache
+from collections.abc import Callable, Hashable
 
 import numpy as np
 import regex
@@ -68,12 +68,25 @@ def count_grams(docs: DataFrame) -> np.ndarray:
     return table
 
 
+def remembering(function: Callable[[Hashable], object], size: int) -> Callable:
+    """``function`` with a memory of up to ``size`` results, emptied when full. A hit costs half that of an LRU cache."""
+
+    class Memory(dict):
+        def __missing__(self, key: Hashable) -> object:
+            if len(self) >= size:
+                self.clear()
+            result = self[key] = function(key)
+            return result
+
+    return Memory().__getitem__
+
+
 class CharacterModel:
     """``cost(gram)`` is minus the log probability of the last character after the others, interpolated over all orders."""
 
     def __init__(self, counts: np.ndarray) -> None:
         self._slot = counts.item
-        self.cost = lru_cache(2**18)(self._cost)
+        self.cost = remembering(self._cost, 2**18)
 
     def _cost(self, gram: str) -> float:
         if not gram:

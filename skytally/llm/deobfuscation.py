@@ -7,14 +7,14 @@ finds the path with the least sum of the channel's costs and those of a characte
 
 from __future__ import annotations
 
-import math
 import re
+import string
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from operator import itemgetter
 
-from skytally.llm.character_model import WORD_START, CharacterModel, grams, plain_word
+from skytally.llm.character_model import WORD_START, CharacterModel, grams, plain_word, remembering
 
 # What people write for a letter: digits, symbols, drawings, respellings, and Cyrillic and Greek letters of its shape.
 DISGUISES = {
@@ -61,18 +61,25 @@ _STRAY = {"Nd": 3.0, "Sc": 1.0}
 _SCREENING_ORDER, _SURPRISING = 4, 7.5
 # At each position, so many states are followed at most, and none that is so much costlier than the best.
 _BEAM_STATES, _BEAM_COST = 24, 14.0
-_CACHED_TOKENS = 2**19
+_REMEMBERED_TOKENS = 650_000
 
 _MEANINGS = {
     sign: [letter for letter in DISGUISES if sign in DISGUISES[letter].split()]
     for signs in DISGUISES.values()
     for sign in signs.split()
 } | {MASK: list(MASKED_LETTERS)}
+# Letters that neither stand for another, nor start a drawing, nor are doubled.
+_PLAIN_LETTERS = "".join(sorted(set(string.ascii_lowercase) - {sign[0] for sign in _MEANINGS}))
+_UNAMBIGUOUS_RUN = re.compile(rf"(?:([{_PLAIN_LETTERS}])(?!\1))+")
+_NUMBER = re.compile(r"[0-9][0-9.,:/-]{3,}")
 _DRAWING = re.compile("|".join(re.escape(sign) for sign in sorted(_MEANINGS, key=len, reverse=True) if len(sign) > 1))
 
 # The characters used up, the letter meant (none for a filler, a space for the end of a word), the cost, and whether
 # the letter only repeats the last one.
 Arc = tuple[int, str, float, bool]
+# The cheapest way into a state: its cost, the state, and its letters as nested pairs.
+Path = tuple[float, str, tuple]
+
 _KNOWN_ARCS: dict[tuple[str, int], list[Arc]] = {}
 
 
@@ -81,8 +88,8 @@ class Restorer:
 
     def __init__(self, model: CharacterModel) -> None:
         self._cost = model.cost
-        self._screened = lru_cache(_CACHED_TOKENS)(self._screen)
-        self._decoded = lru_cache(_CACHED_TOKENS // 8)(self.decode)
+        self._screened = remembering(self._screen, _REMEMBERED_TOKENS)
+        self._decoded = remembering(self.decode, _REMEMBERED_TOKENS // 10)
 
     def restore(self, text: str) -> str:
         """The words of a whole text in lower case, separated by one or more spaces.
@@ -104,36 +111,47 @@ class Restorer:
         if not any(map(str.isalpha, observed)):
             return ""
         observed += " "
-        columns: defaultdict[int, dict[str, tuple[float, tuple]]] = defaultdict(dict, {0: {WORD_START: (0.0, ())}})
-        for position in range(len(observed)):
-            states = columns.pop(position).items()
-            if len(states) > 1:
-                ranked = sorted(states, key=lambda state: state[1][0])[:_BEAM_STATES]
-                limit = ranked[0][1][0] + _BEAM_COST
-                states = [state for state in ranked if state[1][0] < limit]
-            for width, letter, channel_cost, is_repeat in readings(observed, position):
-                column = columns[position + width]
-                for history, (cost, trail) in states:
-                    if is_repeat and history[-1] != letter:
-                        continue
-                    if letter and not is_repeat and (letter != " " or history != WORD_START):
-                        cost, trail = cost + self._cost(history + letter), (trail, letter)
-                        history = WORD_START if letter == " " else history[1:] + letter
-                    if cost + channel_cost < column.get(history, (math.inf,))[0]:
-                        column[history] = (cost + channel_cost, trail)
-
-        letters, trail = [], columns[len(observed)][WORD_START][1]
+        columns: defaultdict[int, dict[str, Path]] = defaultdict(dict, {0: {WORD_START: (0.0, WORD_START, ())}})
+        while (position := min(columns)) < len(observed):
+            paths = sorted(columns.pop(position).values(), key=itemgetter(0))[:_BEAM_STATES]
+            least, history, trail = paths[0]
+            paths = [path for path in paths if path[0] <= least + _BEAM_COST]
+            # Where the lattice narrows to one path, its letters cost all readings the same and need no scoring.
+            is_narrow = len(paths) == 1 and not columns and observed[position] != history[-1]
+            if is_narrow and (run := _UNAMBIGUOUS_RUN.match(observed, position)):
+                history = (history + run[0])[-len(history) :]
+                columns[run.end()][history] = least, history, (trail, run[0])
+                continue
+            for arc in readings(observed, position):
+                for path in self._extended(paths, arc):
+                    column = columns[position + arc[0]]
+                    if path[0] < column.setdefault(path[1], path)[0]:
+                        column[path[1]] = path
+
+        letters, trail = [], columns[len(observed)][WORD_START][2]
         while trail:
             trail, letter = trail
             letters.append(letter)
         return "".join(reversed(letters)).rstrip()
 
+    def _extended(self, paths: list[Path], arc: Arc) -> Iterator[Path]:
+        _, letter, cost, is_repeat = arc
+        for so_far, history, trail in paths:
+            if not is_repeat and letter and (letter != " " or history != WORD_START):
+                gram = history + letter
+                yield so_far + cost + self._cost(gram), WORD_START if letter == " " else gram[1:], (trail, letter)
+            elif not is_repeat or history[-1] == letter:
+                yield so_far + cost, history, trail
+
     def _screen(self, token: str) -> str:
         """The token's word if it is plausible. Otherwise the token between line breaks, and a fragment behind a tab."""
-        token = unicodedata.normalize("NFKC", token).lower()
+        if not unicodedata.is_normalized("NFKC", token):
+            token = unicodedata.normalize("NFKC", token).lower()
         word = plain_word(token)
         if not word or len(word) == 1:
-            return f"\n{token}\n"
+            return "" if _NUMBER.fullmatch(token) else f"\n{token}\n"
+        if word != token and self._screened(word) == word:
+            return word
         costs = list(map(self._cost, grams(word, _SCREENING_ORDER)))
         if max(costs) < _SURPRISING:
             return word

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.character_model import CharacterModel, count_grams
 from skytally.llm.deobfuscation import Restorer
-from skytally.llm.documents import lookup_side, per_text, shuffle_partitions, whole_text
+from skytally.llm.documents import lookup_side, per_text, whole_text
 from skytally.llm.fingerprints import sketch
 from skytally.llm.toxic_cues import CueModel, learn_cues
 from skytally.sources.workspace import ScratchFolder, materialize
@@ -46,8 +46,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     restored = per_text(lambda: _restorer(shipped).restore, "string")
 
     texts = docs.select("doc_id", whole_text().alias("text")).join(lookup_side(_sample(labels, max_examples)), "doc_id")
-    single = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).repartition(shuffle_partitions(docs))
-    words = single.select("doc_id", "toxic", restored("text").alias("words"))
+    single = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    words = single.repartition(spark.sparkContext.defaultParallelism).select("doc_id", "toxic", restored("text").alias("words"))
     families = words.groupBy("toxic", sketch(F.col("words"), k=1).alias("family"))
     examples = families.agg(F.min("doc_id").alias("example"), F.min_by("words", "doc_id").alias("words")).drop("family")
     with ScratchFolder(spark, "toxicity") as scratch:
