@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.documents import per_text
-from skytally.llm.pii_features import ANCHOR, LABELS, WEIGHT_ROWS, Line
+from skytally.llm.pii_features import ANCHOR, LABELS, WEIGHT_ROWS, Line, anchored_stretches
 from skytally.llm.pii_patterns import Span, certain_spans
 from skytally.llm.semi_crf import Candidates, Segment, best_segments, likelihood_gradient
 from skytally.sources.workspace import checkpoint
@@ -91,11 +91,12 @@ def find_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int, bool
     return sorted(found, key=lambda span: (LABELS.index(span[0]), span[1]))
 
 
-def labelled_spans(text: str, weights: np.ndarray) -> list[Span]:
+def labelled_spans(text: str, weights: np.ndarray) -> Iterator[Span]:
     """What the field alone finds in one line."""
-    line = Line(text)
-    segments = best_segments(line.lattice(), weights)
-    return [Span(LABELS[label], line.bounds[start][0], line.bounds[end - 1][1]) for start, end, label in segments]
+    for offset, limit in anchored_stretches(text):
+        line = Line(text[offset:limit])
+        for start, end, label in best_segments(line.lattice(), weights):
+            yield Span(LABELS[label], offset + line.bounds[start][0], offset + line.bounds[end - 1][1])
 
 
 def _climb(examples: pa.Table, start: Broadcast) -> pa.Table:

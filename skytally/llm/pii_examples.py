@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from skytally.llm.pii_features import KEYWORDS
 from skytally.llm.pii_patterns import Span, digits_of, iban_remainder, luhn_sum
 
-EXAMPLES = 8000
+EXAMPLES = 6000
 
 _DOMAIN = "{com|org|net|edu|io|fr|de|~}"
 _ENTITIES = {
@@ -46,7 +46,7 @@ _ENTITIES = {
 _LEADS = {"phone": "{Tel.|phone:|call|Fax:|mobile}", "card": "{card|Visa|card no.}", "ssn": "SSN{:|}", "iban": "IBAN{:|}"}
 _LOOK_ALIKES = (
     "{version |Version |v|section |??-?? |}{#|#.#|#.#|#.#.#|#.##.#}",
-    "{#|%#|%##|19##|20##|%####|%######|%#########}",
+    "{#|%#|%##|19##|20##|%####|%######|%#########|%#############################}",
     "{20##-0#-1#|1#/0#/20##|1#.0#.20##|^ 1#, 20##|1# ^ 20##|19##-20##}",
     "{1#:3#|0#:2#:4#|20##-0#-2# 1#:0#:5#}",
     "{$%#.##|%,###|%,###,###.##|%## ###|+%.#|-%#|%.######}",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
 
 from skytally.llm.pii_patterns import digits_of, iban_remainder, is_card, is_ip
@@ -31,10 +32,27 @@ KEYWORDS = {
 
 _CLASS_OF = {word: name for name, words in KEYWORDS.items() for word in words.split()}
 _HINTS = ("<call>", "<pay>", "<ssn>", "<code>")
+_HINT_REACH = 4
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 
+def anchored_stretches(line: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the parts of a line that hold candidates and their context. Each can be decoded by itself."""
+    reach = MAX_ENTITY_TOKENS + _HINT_REACH
+    anchors = (match.start() for match in ANCHOR.finditer(line))
+    next_anchor, recent, start, tokens_left = next(anchors, None), deque(maxlen=reach), 0, 0
+    for token in _TOKEN.finditer(line):
+        recent.append(token.start())
+        while next_anchor is not None and next_anchor < token.end():
+            next_anchor, start, tokens_left = next(anchors, None), start if tokens_left else recent[0], 2 * reach
+        if tokens_left == 1:
+            yield start, token.end()
+        tokens_left = max(tokens_left - 1, 0)
+    if tokens_left:
+        yield start, len(line)
+
+
 class Line:
     """A line as tokens: runs of letters and digits, and single other characters."""
 
@@ -76,7 +94,8 @@ class Line:
         digits = min(len(digits_of(text)), 25)
         before = (self._shapes[first - 1] if first else "word") + " " * self._spaced[first].startswith(" ")
         after = self._spaced[last + 1]
-        hint = next((shape for shape in self._shapes[max(first - 4, 0) : first][::-1] if shape in _HINTS), "")
+        lead = self._shapes[max(first - _HINT_REACH, 0) : first]
+        hint = next((shape for shape in reversed(lead) if shape in _HINTS), "")
         named = (
             "bias",
             f"layout {layout}",

@@ -64,7 +64,7 @@ def likelihood_gradient(
         before_opening[token] = np.logaddexp.reduce(before_closing[token][:, None] + transitions)
         before_closing[token + 1] = np.logaddexp.reduce(before_opening[starts] + scores)
     for token, (starts, scores) in reversed(list(enumerate(scored))):
-        after_opening[starts] = np.logaddexp(after_opening[starts], scores + after_closing[token + 1])
+        np.logaddexp.at(after_opening, starts, scores + after_closing[token + 1])
         after_closing[token] = np.logaddexp.reduce(transitions + after_opening[token], axis=1)
     log_total = np.logaddexp.reduce(before_closing[-1])
 
