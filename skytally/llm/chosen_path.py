@@ -4,15 +4,14 @@ See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2
 
 1. Documents with equal shingle sets are merged, and tokens are sampled from each distinct set.
 2. The sets are split into buckets on sampled tokens, and large buckets are split again. Every bucket draws its own
-   tokens, one over the threshold of them on average, so a similar pair can expect to stay together in one child. As many
-   independent runs are made as the target recall needs, side by side in the same jobs.
+   tokens, one over the threshold of them on average, so a similar pair can expect to stay together in one child. As
+   many independent runs are made as the target recall needs, side by side in the same jobs.
 3. Small buckets are compared by brute force on their samples. A bucket that splitting no longer shrinks is left whole.
    Both yield just enough edges to connect their candidates into clusters.
-4. Each cluster is compared exactly, in tiles of bounded size. A pair is judged in one tile only, however many paths
-   found it, and tiles return link counts and a spanning forest, never the pairs.
+4. The links within each cluster are counted exactly; see ``cluster_links``. A pair is judged once, however many paths
+   found it.
 
-So there are no false links, and nothing is capped. A cluster of n different near copies costs n squared comparisons,
-as counting its links must, but they are spread over as many tasks as it has tiles.
+So there are no false links, nothing is capped, and the pairs of a group are never listed.
 """
 
 from __future__ import annotations
@@ -29,8 +28,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.documents import document_key, each_text, fetch_rows, lookup_side, per_text
-from skytally.llm.shingles import first_connected, random_orders, sampled_tokens, shingle_set, similarities
+from skytally.llm.cluster_links import LinkSettings, cluster_links
+from skytally.llm.documents import document_key, fetch_rows, lookup_side, per_text
+from skytally.llm.shingles import first_connected, random_orders, sampled_tokens, shingle_set
 from skytally.operators.components import component_roots
 from skytally.operators.totals import joinable_totals
 from skytally.sources.tables import broadcast_if_few
@@ -43,19 +43,14 @@ _LEVELS = 4
 
 
 @dataclass(frozen=True)
-class JoinSettings:
-    """``recall`` is the least probability of finding a pair at the ``threshold``, on the longest possible path.
+class JoinSettings(LinkSettings):
+    """``recall`` is the least probability of finding a pair at the threshold, on the longest possible path.
 
-    A bucket of up to ``bucket_size`` sets is compared by brute force. A side of a tile holds about ``tile_sets`` sets
-    and ``tile_shingles`` shingles at most.
+    A bucket of up to ``bucket_size`` sets is compared by brute force.
     """
 
-    threshold: float = 0.8
-    shingle_words: int = 5
     recall: float = 0.999
     bucket_size: int = 250
-    tile_sets: int = 1000
-    tile_shingles: int = 1_000_000
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -102,7 +97,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         rows = materialize(_sampled(docs, settings), f"{scratch}/rows")
         sets = materialize(_distinct_sets(rows), f"{scratch}/sets")
         clusters = component_roots(_candidate_edges(sets, _final_buckets(sets, settings, scratch), settings))
-        verified = materialize(_verified(_tiles(docs, sets, clusters, settings), settings), f"{scratch}/verified")
+        verified = cluster_links(_members(docs, sets, clusters), settings, scratch)
 
         links = verified.groupBy("node").agg(F.sum("links").alias("links"))
         roots = component_roots(verified.select("node", "connected"))
@@ -127,7 +122,7 @@ def _first_document(name: str) -> Column:
 
 
 def _sampled(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each document's shingle set as a digest, its ``size``, its sampled ``tokens`` and one byte of each as ``sketch``."""
+    """Each document's shingle set: its digest, ``size``, sampled ``tokens``, and a byte of each as ``sketch``."""
     orders, width = random_orders(_SAMPLES, settings.seed), settings.shingle_words
 
     def sample(text: str) -> tuple:
@@ -185,8 +180,8 @@ def _candidate_edges(sets: DataFrame, buckets: DataFrame, settings: JoinSettings
     is_small, least_agreement = F.col("members") <= settings.bucket_size, settings.least_agreement()
     listed = buckets.where(is_small).groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     # Most runs arrive at the same small buckets.
-    different = listed.groupBy("nodes").agg(F.min("path").alias("path")).select("path", F.explode("nodes").alias("node"))
-    sketched = different.join(sets, "node").groupBy("path").agg(F.collect_list(F.struct("node", "sketch")).alias("sets"))
+    different = listed.groupBy("nodes").agg(F.min("path").alias("path")).selectExpr("path", "explode(nodes) AS node")
+    sketched = different.join(sets, "node").groupBy("path").agg(F.expr("collect_list(struct(node, sketch)) AS sets"))
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,32 +199,8 @@ def _candidate_edges(sets: DataFrame, buckets: DataFrame, settings: JoinSettings
     return compared.union(buckets.where(~is_small).select("node", "head"))
 
 
-def _tiles(docs: DataFrame, sets: DataFrame, clusters: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The texts of each cluster, cut into blocks and sent to every tile (``root``, ``low``, ``high``) of their block."""
+def _members(docs: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One text for each set that is in a cluster."""
     nodes = clusters.union(clusters.select("root", "root").distinct())
-    members = nodes.join(sets.select("node", "document", "copies", "size"), "node")
-    load = F.greatest(F.col("size") / settings.tile_shingles, F.lit(1 / settings.tile_sets))
-    blocks = joinable_totals(members, ["root"], F.ceil(F.sum(load)).alias("blocks"))
-    wanted = lookup_side(members.join(blocks, "root"))
-
-    texts = docs.select(document_key(), "text").join(wanted, "document").dropDuplicates(["node"])
-    block, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return texts.select("root", "node", "copies", "text", block.alias("block"), other.alias("other")).selectExpr(
-        "root", "least(block, other) AS low", "greatest(block, other) AS high", "block", "node", "copies", "text"
-    )
-
-
-def _verified(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each tile and linked ``node``: the documents that it ``links`` to there, and a node it is ``connected`` with."""
-    threshold, width = settings.threshold, settings.shingle_words
-
-    def compare(tile: pa.Table) -> pa.Table:
-        nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
-        linked = similarities([shingle_set(text, width) for text in each_text(tile["text"])]) >= threshold
-        # Pairs within one block belong to that block's own tile.
-        sides = nodes if tile["low"][0] == tile["high"][0] else blocks
-        linked &= sides[:, None] != sides
-        links, connected = linked @ copies, nodes[first_connected(linked)]
-        return pa.table({"node": nodes[links > 0], "links": links[links > 0], "connected": connected[links > 0]})
-
-    return tiles.groupBy("root", "low", "high").applyInArrow(compare, "node bigint, links bigint, connected bigint")
+    wanted = lookup_side(nodes.join(sets.select("node", "document", "copies", "size"), "node"))
+    return docs.select(document_key(), "text").join(wanted, "document").drop("document").dropDuplicates(["node"])
