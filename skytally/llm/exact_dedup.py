@@ -63,13 +63,14 @@ def find_repeats(
 ) -> DataFrame:
     """Judge every row of ``docs``. A text of the ``history`` is won by the history's document, whatever the ids.
 
-    Without a history, ``docs`` are their own. ``index`` is the history's stored index; without it, one is built.
+    ``index`` is the history's stored index; without it, one is built. Without a history, the half of ``docs`` that
+    would win anyway, that with the greater ids, takes its place, and all of ``docs`` are looked up in it.
 
-    Returns ``doc_id``, ``keep_id`` (the winner), ``group_size`` (rows of ``docs`` with this text), ``kept``, ``digest``,
-    ``in_history`` and the key ``document``. A row that is the winner itself is kept; if it is repeated, once. If the
-    history no longer holds the text of a winner, the rows that matched it count as new.
+    Returns ``doc_id``, ``keep_id`` (the winner), ``group_size`` (rows of ``docs`` with this text), ``kept``,
+    ``digest``, ``in_history`` and the key ``document``. A row that is the winner itself is kept; if it is repeated,
+    once. If the history no longer holds the text of a winner, the rows that matched it count as new.
     """
-    history = docs if history is None else history
+    history = _upper_half(docs) if history is None else history
     index = checkpoint(build_index(history, digest=digest)) if index is None else index
     entries = checkpoint(_digested(docs, digest).groupBy("document", "doc_id", "digest").count())
 
@@ -99,6 +100,11 @@ def drop_repeats(docs: DataFrame, history: DataFrame | None = None, index: DataF
     return fetch_rows(find_repeats(docs, history, index).where("kept"), docs, document_key())
 
 
+def _upper_half(docs: DataFrame) -> DataFrame:
+    least, greatest = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return docs.where(F.col("doc_id") >= ((least or 0) + (greatest or 0)) // 2)
+
+
 def _digested(docs: DataFrame, digest: Digest) -> DataFrame:
     text = whole_text()
     return docs.select(document_key(), F.col("doc_id").cast("long"), text.alias("text"), digest(text).alias("digest"))

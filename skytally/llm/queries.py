@@ -53,14 +53,9 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the one with the greatest id among those of the same text.
-
-    Greater ids take precedence, so the upper half of the id range is the history that all documents are looked up in.
-    """
+    """For each document, the one with the greatest id among those of the same text."""
     docs = read_table(spark, data_dir, "documents")
-    least, greatest = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    history = docs.where(F.col("doc_id") >= ((least or 0) + (greatest or 0)) // 2)
-    return exact_dedup.find_repeats(docs, history).selectExpr(
+    return exact_dedup.find_repeats(docs).selectExpr(
         "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256", "in_history"
     )
 
