@@ -9,7 +9,9 @@ texts AS (
     FROM documents
 ),
 phrases(phrase, label) AS (
-    VALUES (['cc', 'by'], 'cc-by'), (['general', 'public', 'license'], 'gpl'), (['all', 'rights', 'reserved'], 'reserved')
+    VALUES (['cc', 'by'], 'cc-by'),
+           (['general', 'public', 'license'], 'gpl'),
+           (['all', 'rights', 'reserved'], 'reserved')
 ),
 numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts),
 onward AS (
@@ -17,7 +19,9 @@ onward AS (
     FROM numbered
     WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
 ),
-places AS (SELECT doc_id, place, label FROM onward JOIN phrases ON words[1] = phrase[1] AND words[:len(phrase)] = phrase)
+places AS (
+    SELECT doc_id, place, label FROM onward JOIN phrases ON words[1] = phrase[1] AND words[:len(phrase)] = phrase
+)
 SELECT doc_id,
        len(words) AS n_words,
        count(place) AS n_base,

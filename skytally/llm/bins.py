@@ -16,7 +16,7 @@ Bundle = tuple[int, ...]
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
-    """Put each piece, longest first, into the bin that it leaves the least room in. Bins list indexes of ``lengths``."""
+    """Put each piece, longest first, into the bin that it fits most tightly. Bins list indexes of ``lengths``."""
     bins: list[Bin] = []
     rooms: list[tuple[int, int]] = []
     for piece in sorted(range(len(lengths)), key=lambda piece: -lengths[piece]):

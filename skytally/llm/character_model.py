@@ -46,7 +46,8 @@ def count_grams(docs: DataFrame) -> np.ndarray:
     Tokens are counted first, so a frequent word is cut up once. Words with a tripled letter count as disguised.
     """
     tokens = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("token"))
-    counted = tokens.groupBy("token").count().select(F.explode(F.split(F.lower("token"), r"(?U)\s")).alias("token"), "count")
+    # The quick split above leaves rarer kinds of white space to this one, which sees distinct tokens only.
+    counted = tokens.groupBy("token").count().withColumn("token", F.explode(F.split(F.lower("token"), r"(?U)\s")))
     word = F.explode(F.regexp_extract_all("token", F.lit(rf"^(?!.*(\p{{L}})\1\1){_PLAIN_WORD.pattern}$"), 2))
     padded = counted.select(word.alias("word"), "count").withColumn("word", F.format_string(f"{WORD_START}%s ", "word"))
     starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word") - (ORDER - 1))))
@@ -69,7 +70,7 @@ def count_grams(docs: DataFrame) -> np.ndarray:
 
 
 def remembering(function: Callable[[Hashable], object], size: int) -> Callable:
-    """``function`` with a memory of up to ``size`` results, emptied when full. A hit costs half that of an LRU cache."""
+    """``function`` with a memory of up to ``size`` results, emptied when full. Its hits are cheaper than LRU ones."""
 
     class Memory(dict):
         def __missing__(self, key: Hashable) -> object:
@@ -82,7 +83,7 @@ def remembering(function: Callable[[Hashable], object], size: int) -> Callable:
 
 
 class CharacterModel:
-    """``cost(gram)`` is minus the log probability of the last character after the others, interpolated over all orders."""
+    """``cost(gram)`` is minus the log probability of its last character, interpolated over all orders."""
 
     def __init__(self, counts: np.ndarray) -> None:
         self._slot = counts.item

@@ -86,7 +86,7 @@ def _digest() -> Column:
 
 
 def _hash_term() -> Column:
-    """92 random bits for a turn at its place. Sums of them can be continued from part to part, unlike chained hashes."""
+    """92 random bits for a turn at its place. Unlike chained hashes, their sums can be split into parts."""
     bits = F.sha2(F.concat_ws(":", "length", F.hex("digest"), "role"), 256)
     high, low = F.conv(F.substring(bits, 1, 15), 16, 10), F.conv(F.substring(bits, 16, 8), 16, 10)
     return high.cast("decimal(19, 0)") * 2**32 + low.cast("decimal(10, 0)")

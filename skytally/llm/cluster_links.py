@@ -81,7 +81,7 @@ def _cores(texts: DataFrame, settings: LinkSettings) -> DataFrame:
 
 
 def _tiles(texts: DataFrame, core: DataFrame) -> DataFrame:
-    """Send each text to every tile (``root``, ``low``, ``high``) of its block. The core's blocks have negative numbers."""
+    """Send each text to every tile (``root``, ``low``, ``high``) of its block. Core blocks have negative numbers."""
     marked = texts.select("root", "node", "load").join(core.selectExpr("node", "true AS in_core"), "node", "left")
     counts = joinable_totals(
         marked,

@@ -51,9 +51,10 @@ _DISGUISE = 3.0
 _RESPELLING = 6.0
 _DOUBLING = 3.0
 _FILLER = 4.0
-_SPLIT = 7.0
 _PUNCTUATION = 3.0
 _LONGER_RUN = 0.1
+# A space as the end of a word and as a filler, if none, one or both of the pieces around it are single characters.
+_SPACE = ((0.0, 7.0), (0.0, 4.0), (2.0, 0.5))
 # Unlike punctuation, digits and currency signs seldom touch a word without standing for a letter.
 _STRAY = {"Nd": 3.0, "Sc": 1.0}
 
@@ -102,7 +103,8 @@ class Restorer:
             if "\t" in stretches[at]:
                 before, _, left = stretches[at - 1].rstrip().rpartition(" ")
                 right, _, after = stretches[at + 1].lstrip().partition(" ")
-                stretches[at - 1 : at + 2] = f"{before} ", " ".join(f"{left} {stretches[at]} {right}".split()), f" {after}"
+                widened = " ".join(f"{left} {stretches[at]} {right}".split())
+                stretches[at - 1 : at + 2] = f"{before} ", widened, f" {after}"
             stretches[at] = self._decoded(stretches[at])
         return "".join(stretches)
 
@@ -163,9 +165,9 @@ def readings(observed: str, position: int) -> list[Arc]:
     """The arcs that leave a position."""
     character = observed[position]
     if character == " ":
-        # A space beside a single character is likelier to be a filler than one between two longer pieces.
-        nearby = observed[max(position - 2, 0) : position + 3]
-        return [(1, " ", 0.0, False), (1, "", _SPLIT if len(nearby.replace(" ", "")) == 4 else _FILLER, False)]
+        sides = observed[max(position - 2, 0) : position], observed[position + 1 : position + 3]
+        ending, filling = _SPACE[sum(len(side.strip()) == 1 for side in sides)]
+        return [(1, " ", ending, False), (1, "", filling, False)]
     run = observed.endswith(character, 0, position) + observed.endswith(2 * character, 0, position)
     drawing = _DRAWING.match(observed, position)
     return _arcs(character, run) + _arcs(drawing[0], 0) if drawing else _arcs(character, run)

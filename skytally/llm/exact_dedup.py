@@ -52,9 +52,9 @@ def look_up(digests: DataFrame, index: DataFrame, shard_size: int = DIGESTS_PER_
     """
     shards = index.agg(F.max("shards")).first()[0] or 1
     lanes = max(1, math.ceil(digests.count() / (shards * shard_size)))
-    probes = digests.select("digest", _shard(shards).alias("shard"), F.pmod(F.hash("digest"), F.lit(lanes)).alias("lane"))
+    probes = digests.withColumns({"shard": _shard(shards), "lane": F.pmod(F.hash("digest"), F.lit(lanes))})
     copies = index.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    paired = probes.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+    paired = probes.select("digest", "shard", "lane").groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
     return paired.applyInArrow(_probe_shard, "digest binary, in_history boolean, winner bigint")
 
 
@@ -120,12 +120,14 @@ def _unconfirmed(proposed: DataFrame, docs: DataFrame, history: DataFrame) -> Da
     Only digests with a repeat are compared, and copies of a text are merged within each task before they move.
     """
     is_winner = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    groups = proposed.groupBy("digest", "keep_id").agg(F.max(is_winner).alias("at_hand"), F.min(is_winner).alias("alone"))
+    groups = proposed.groupBy("digest", "keep_id").agg(
+        F.max(is_winner).alias("at_hand"), F.min(is_winner).alias("alone")
+    )
     contested = lookup_side(groups.where("NOT alone"))
     remembered = history.join(contested.where("NOT at_hand"), "digest").where(is_winner)
     texts = docs.join(contested, "digest").unionByName(remembered).groupBy("digest", "text")
     compared = texts.agg((~F.max(is_winner)).alias("unconfirmed"), F.max("doc_id").alias("greatest"))
-    return compared.where("unconfirmed").select("digest", F.xxhash64("text").alias("content"), "unconfirmed", "greatest")
+    return compared.where("unconfirmed").selectExpr("digest", "xxhash64(text) AS content", "unconfirmed", "greatest")
 
 
 def _keys(digests: bytes) -> np.ndarray:

@@ -29,9 +29,9 @@ def fingerprint_documents(docs: DataFrame, compare_with: Sequence[str] = (), k:
     itself, whatever its id. Columns with the names of the added ones are replaced.
     """
     own = F.col("sketch")
-    sketches = {"sketch": sketch(F.col("text"), k)} | {f"{name}_sketch": sketch(F.col(name), k) for name in compare_with}
-    estimates = {"n_shingles": distinct_shingles(own, k)}
+    sketches, estimates = {"sketch": sketch(F.col("text"), k)}, {"n_shingles": distinct_shingles(own, k)}
     for name in compare_with:
+        sketches[f"{name}_sketch"] = sketch(F.col(name), k)
         estimates[f"{name}_resemblance"] = resemblance(own, F.col(f"{name}_sketch"), k)
         estimates[f"{name}_containment"] = containment(own, F.col(f"{name}_sketch"), k)
     return docs.withColumns(sketches).withColumns(estimates)
@@ -95,7 +95,8 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     Only hashes within the range that ``whole`` has sampled can be judged. If there is none, the result is null.
     """
     judged = F.filter(part, lambda value: (F.size(whole) < k) | (value <= F.get(whole, k - 1)))
-    return F.when(F.size(part) == 0, 1.0).otherwise(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(judged)))
+    shared = F.size(F.array_intersect(part, whole))
+    return F.when(F.size(part) == 0, 1.0).otherwise(F.try_divide(shared, F.size(judged)))
 
 
 def distinct_shingles(hashes: Column, k: int = SKETCH_SIZE) -> Column:

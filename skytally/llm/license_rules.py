@@ -266,7 +266,7 @@ gpl                  publique     licence publique générale
 lgpl                 general      (?:lesser|library) general public <lic>
 lgpl                 lgpl         lgpl
 mpl                  mozilla      mozilla public <lic>
-no-ai-training       train        (?:may|must|shall) not be used to train (?:ai|artificial intelligence|machine learning)
+no-ai-training       train        not be used to train (?:ai|artificial intelligence|machine learning)
 no-ai-training       mining       text and data mining (?:is |rights are )?(?:expressly )?(?:reserved|prohibited)
 no-redistribution    permission   (?:may not be|no part of (?:[^ ]+ ){1,4}may be) reproduced (?:[^ ]+ ){0,40}?permission
 no-redistribution    prohibited   unauthori[sz]ed (?:copying|reproduction|distribution) (?:[^ ]+ ){0,10}?prohibited

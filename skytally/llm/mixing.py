@@ -77,7 +77,8 @@ def mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_repeats: i
 
 def _source_targets(sized: DataFrame, weights: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until no further source reaches its limit. Each pass returns one row."""
-    wanted = weights.where("weight > 0").groupBy(F.struct("source").alias("stratum")).agg(F.sum("weight").alias("weight"))
+    positive = weights.where("weight > 0").select(F.struct("source").alias("stratum"), "weight")
+    wanted = positive.groupBy("stratum").agg(F.sum("weight").alias("weight"))
     sizes = sized.groupBy("stratum").agg(F.sum("size").alias("source_size"))
     sources = checkpoint(sizes.join(wanted, "stratum", "left").fillna(0, "weight"))
     limit, weight = F.col("source_size") * max_repeats, F.col("weight").cast("double")

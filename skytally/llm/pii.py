@@ -56,11 +56,12 @@ def train(examples: DataFrame, epochs: int = 3) -> np.ndarray:
 def with_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add, or replace, ``personal_data``: the spans of the whole text, by kind in the order of ``LABELS`` and by start.
 
-    A span has ``kind``, ``start`` and ``end`` in code points, and is ``certain`` if a strict pattern matched it. No span
-    crosses a line break. A null text has none. Every row is scanned by itself, without a shuffle.
+    A span has ``kind``, ``start`` and ``end`` in code points, and is ``certain`` if a strict pattern matched it. No
+    span crosses a line break. A null text has none. Every row is scanned by itself, without a shuffle.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(weights)
-    return docs.withColumn("personal_data", per_text(lambda: partial(find_spans, weights=shipped.value), _SPANS)("text"))
+    spans = per_text(lambda: partial(find_spans, weights=shipped.value), _SPANS)
+    return docs.withColumn("personal_data", spans("text"))
 
 
 def redacted(text: Column, spans: Column) -> Column:

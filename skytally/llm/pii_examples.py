@@ -29,7 +29,9 @@ _ENTITIES = {
         "{~|~.~|~##}{ [at] |[at]| (at) |(at)| @ }{~|~#}{.| [dot] |[dot]| (dot) |(dot)}" + _DOMAIN,
         "{~|~ dot ~|~##} at {~|~ dot ~} dot {com|org|net|edu|io}",
     ),
-    "ip": ("&.&.&.&", "&.&.&.&", "2***:****:****:****:****:****:****:****", "{2001:db8|fe80|2***:****}::{#|***#|***#:****}"),
+    "ip": (
+        "&.&.&.&", "&.&.&.&", "2***:****:****:****:****:****:****:****", "{2001:db8|fe80|2***:****}::{#|***#|***#:****}"
+    ),
     "card": ("%###############", "%### #### #### ####", "%###-####-####-####", "3### ###### #####", "3##############"),
     "phone": (
         "{+1 |+1 |1 |||}(%##){ | |}%##-####",
@@ -39,11 +41,15 @@ _ENTITIES = {
         "{+%##########|+%###########|0## #### ####|0# ## ## ## ##|0#### ######}",
     ),
     "ssn": ("%##-##-####",),
-    "iban": ("DE## #### #### #### #### ##", "GB## ???? #### #### #### ##", "ES######################", "NL##????##########"),
+    "iban": (
+        "DE## #### #### #### #### ##", "GB## ???? #### #### #### ##", "ES######################", "NL##????##########"
+    ),
     "address": ("{%|%#|%##|%###} {^|^|^ ^|%th} {Street|St|Avenue|Ave|Road|Rd|Boulevard|Lane|Drive|Way}",),
     "name": ("{Mr|Mrs|Ms|Dr|Prof}{.|.|} {^|^ ^|^ ^|?. ^|^ ^-^}",),
 }
-_LEADS = {"phone": "{Tel.|phone:|call|Fax:|mobile}", "card": "{card|Visa|card no.}", "ssn": "SSN{:|}", "iban": "IBAN{:|}"}
+_LEADS = {
+    "phone": "{Tel.|phone:|call|Fax:|mobile}", "card": "{card|Visa|card no.}", "ssn": "SSN{:|}", "iban": "IBAN{:|}"
+}
 _LOOK_ALIKES = (
     "{version |Version |v|section |??-?? |}{#|#.#|#.#|#.#.#|#.##.#}",
     "{#|%#|%##|19##|20##|%####|%######|%#########|%#############################}",

@@ -28,13 +28,13 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of the corpus's own size takes, with sources weighing 5, 2 and 1 in turn."""
+    """How many words of each document a mix as large as the corpus takes, if sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.plan_mix(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS)).drop("document")
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of each document in 24 shards of equal row count and equal mixture, with its stored size and checksum."""
+    """The place of each document in 24 shards of equal length and mixture, with its stored size and checksum."""
     records = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + RECORD_HEADER_BYTES).alias("size"),

@@ -88,7 +88,7 @@ def likelihood_gradient(
 
 
 def _segment_scores(token: int, candidates: Candidates, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first tokens and the scores by label of all segments that end with ``token``. The last is that token outside."""
+    """The starts and the scores by label of all segments that end with ``token``. The last is that token outside."""
     scores = np.full((len(candidates) + 1, weights.shape[1]), -np.inf)
     for row, (_, features) in zip(scores, candidates):
         row[1:] = weights[features, 1:].sum(axis=0)

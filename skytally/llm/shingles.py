@@ -19,7 +19,8 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().encode().split()), np.uint64)
     hashes = np.zeros(max(len(words) - width + 1, 1), np.uint64)
     for place in range(min(width, len(words))):
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[place : place + len(hashes)]
+        hashes ^= hashes >> np.uint64(29)
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[place : place + len(hashes)]
     hashes.sort()
     return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
@@ -37,7 +38,7 @@ def sampled_tokens(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
 
 
 def similarities(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """The exact Jaccard similarity of every two sets, as a matrix, by multiplying their incidence matrix with itself."""
+    """The exact Jaccard similarity of every two sets, from the product of their incidence matrix with itself."""
     sizes = np.array([len(shingles) for shingles in sets])
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)

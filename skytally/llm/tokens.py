@@ -60,7 +60,8 @@ class Encoder:
         is_cut = _sure_token_starts(data)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        occurrences = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = occurrences.dictionary_encode()
 
         encoded = self._encode_words(words.dictionary).take(words.indices)
         ids, id_starts = encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]

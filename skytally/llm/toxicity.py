@@ -47,7 +47,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
 
     texts = docs.select("doc_id", whole_text().alias("text")).join(lookup_side(_sample(labels, max_examples)), "doc_id")
     single = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    words = single.repartition(spark.sparkContext.defaultParallelism).select("doc_id", "toxic", restored("text").alias("words"))
+    spread = single.repartition(spark.sparkContext.defaultParallelism)
+    words = spread.select("doc_id", "toxic", restored("text").alias("words"))
     families = words.groupBy("toxic", sketch(F.col("words"), k=1).alias("family"))
     examples = families.agg(F.min("doc_id").alias("example"), F.min_by("words", "doc_id").alias("words")).drop("family")
     with ScratchFolder(spark, "toxicity") as scratch:

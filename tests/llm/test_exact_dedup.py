@@ -48,12 +48,16 @@ def test_a_stored_index_knows_its_members_and_no_others(spark, tmp_path):
     asked = documents(spark, map(str, range(3000))).select("doc_id", sha256(F.col("text")).alias("digest"))
     answers = look_up(asked, index, shard_size=50).join(asked, "digest").select("doc_id", "in_history", "winner")
     assert index.count() == 6
-    assert sorted(answers.collect()) == [(number, number < 300, number if number < 300 else None) for number in range(3000)]
+    assert sorted(answers.collect()) == [
+        (number, number < 300, number if number < 300 else None) for number in range(3000)
+    ]
 
 
 def test_the_history_wins_and_new_texts_group_among_themselves(spark):
     history = documents(spark, ["old", "old", "forgotten"])
-    arrivals = documents(spark, [(7, "old", ""), (8, "new", ""), (9, "new", ""), (10, "Old", ""), (11, "forgotten", "")])
+    arrivals = documents(
+        spark, [(7, "old", ""), (8, "new", ""), (9, "new", ""), (10, "Old", ""), (11, "forgotten", "")]
+    )
     found = find_repeats(arrivals, history.where("doc_id < 2"), build_index(history))
     assert sorted(found.select("doc_id", "keep_id", "kept", "in_history").collect()) == [
         (7, 1, False, True),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import numpy as np
@@ -55,7 +56,8 @@ def test_merged_parts_have_the_sketch_of_the_whole(spark):
 
 
 def test_equal_texts_and_no_others_have_equal_fingerprints(spark):
-    rows = fingerprint_documents(with_clashes(documents(spark, ODD_ROWS))).select("text", to_hex(F.col("sketch"))).collect()
+    sketched = fingerprint_documents(with_clashes(documents(spark, ODD_ROWS)))
+    rows = sketched.select("text", to_hex(F.col("sketch"))).collect()
     assert len(rows) == len(ODD_ROWS) and rows[0][1] == ""
     assert all((a[1] == b[1]) == (shingles(a[0]) == shingles(b[0])) for a in rows for b in rows)
 
@@ -65,4 +67,4 @@ def test_the_plan_has_no_python_and_no_shuffle(spark, capsys, texts):
     rows = fingerprint_documents(documents(spark, texts).checkpoint())
     rows.explain()
     assert rows.count() == len(texts)
-    assert not {"Python", "Exchange"} & set(capsys.readouterr().out.split())
+    assert not re.search("Python|Exchange", capsys.readouterr().out)

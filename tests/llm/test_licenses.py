@@ -27,7 +27,8 @@ NOTICES = {
     "dual: the MIT License or the 3-Clause BSD License": ["mit", "bsd-3-clause"],
     "Copyright (c) 2020 Example. ALL RIGHTS RESERVED.": ["copyright", "reserved"],
     "Tous droits réservés": ["reserved"],
-    "Sie kam mit dem Zug. The general public licensed it. An Apache 2 helicopter. Accc by night. Small rights reserved.": [],
+    "Sie kam mit dem Zug. The general public licensed it. An Apache 2 helicopter.": [],
+    "Accc by night. Small rights reserved.": [],
 }
 
 

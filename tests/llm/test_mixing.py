@@ -72,7 +72,9 @@ def test_odd_rows_are_emitted_whole_and_as_often_as_planned(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     shares = cycling_weights(docs, (5, 2, 1))
     plan = plan_mix(docs, shares, budget=2).collect()
-    assert_same_rows([(row.doc_id, row.size) for row in plan], [(i, len((text or "").split())) for i, text, _ in ODD_ROWS])
+    assert_same_rows(
+        [(row.doc_id, row.size) for row in plan], [(i, len((text or "").split())) for i, text, _ in ODD_ROWS]
+    )
     assert all(row.copies == 0 for row in plan if row.size == 0)
 
     mixed = mix(docs, shares, budget=2)

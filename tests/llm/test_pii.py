@@ -61,7 +61,9 @@ def test_the_gradient_is_that_of_the_likelihood_over_all_labellings():
         return scores[tuple(truth)] - np.logaddexp.reduce(list(scores.values()))
 
     steps = 1e-6 * np.eye(weights.size).reshape(-1, *weights.shape)
-    expected = np.reshape([(log_likelihood(weights + step) - log_likelihood(weights)) / 1e-6 for step in steps], weights.shape)
+    expected = np.reshape(
+        [(log_likelihood(weights + step) - log_likelihood(weights)) / 1e-6 for step in steps], weights.shape
+    )
     rows, gradient = likelihood_gradient(lattice, truth, weights)
     assert gradient == pytest.approx(expected[rows], abs=1e-4)
 
@@ -91,7 +93,10 @@ def test_unseen_lines_are_labelled_exactly(weights):
         ("seen +1 (202) 555-0143 192.0.2.17 twice", ["ip 192.0.2.17", "phone +1 (202) 555-0143"]),
         ("paid 4111111111111111 5555555555554444 late", ["card 4111111111111111", "card 5555555555554444"]),
         ("Ask Dr. Ada Example of 221 Sample Street.", ["address 221 Sample Street", "name Dr. Ada Example"]),
-        ("SSN: 987-65-4320, IBAN DE89 3704 0044 0532 0130 00.", ["ssn 987-65-4320", "iban DE89 3704 0044 0532 0130 00"]),
+        (
+            "SSN: 987-65-4320, IBAN DE89 3704 0044 0532 0130 00.",
+            ["ssn 987-65-4320", "iban DE89 3704 0044 0532 0130 00"],
+        ),
         ("On 2024-03-15 at 12:30, version 2.0 sold 1,250 units for $19.99, order 4111111111111112.", []),
     ],
 )
@@ -126,7 +131,9 @@ def test_odd_rows_and_very_long_texts_are_scanned_and_redacted(spark, weights):
     runs = "a" * 500_000 + " " + "7" * 500_000 + " word" * 50_000
     rows = [*ODD_ROWS, (8, f"{runs} jo@example.org 😀", ""), (9, "😀 192.0.2.1@example.org\nor 192.0.2.1.", "")]
     scanned = pii.with_personal_data(with_clashes(documents(spark, rows)), weights)
-    *odd, long, overlapping = (text for (text,) in scanned.select(pii.redacted(F.col("text"), F.col("personal_data"))).collect())
+    *odd, long, overlapping = (
+        text for (text,) in scanned.select(pii.redacted(F.col("text"), F.col("personal_data"))).collect()
+    )
     assert odd == [text for _, text, _ in ODD_ROWS]
     assert (long, overlapping) == (f"{runs} [EMAIL] 😀", "😀 [IP]\nor [IP].")
     assert pii.with_personal_data(documents(spark, []), weights).isEmpty()

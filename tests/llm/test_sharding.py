@@ -25,7 +25,9 @@ def docs(spark):
 def assert_gapless_and_even(rows, shards):
     sizes = Counter(row.shard for row in rows)
     assert max(sizes.values()) - min(sizes[shard] for shard in range(shards)) <= 1
-    assert sorted((row.shard, row.slot) for row in rows) == [(s, slot) for s in range(shards) for slot in range(sizes[s])]
+    assert sorted((row.shard, row.slot) for row in rows) == [
+        (s, slot) for s in range(shards) for slot in range(sizes[s])
+    ]
 
 
 def test_every_shard_and_every_stretch_of_it_has_the_mixture(docs):
@@ -71,4 +73,6 @@ def test_no_rows_give_no_shards(spark):
 def test_the_layout_has_every_document_with_its_size(spark, sample_dir):
     rows = shard_layout(spark, sample_dir).collect()
     assert_gapless_and_even(rows, 24)
-    assert {row.doc_id: row.size for row in rows} == {i: len(text.encode()) + 8 for i, text in sample_texts(sample_dir).items()}
+    assert {row.doc_id: row.size for row in rows} == {
+        i: len(text.encode()) + 8 for i, text in sample_texts(sample_dir).items()
+    }

@@ -71,7 +71,9 @@ def test_the_language_model_counts_every_word_of_every_document(spark):
 
 
 def test_held_out_documents_are_classified_well(spark, large_sample_dir):
-    scored = toxicity_scores(spark, large_sample_dir).join(read_table(spark, large_sample_dir, "labels"), "doc_id", "left")
+    scored = toxicity_scores(spark, large_sample_dir).join(
+        read_table(spark, large_sample_dir, "labels"), "doc_id", "left"
+    )
     rows = scored.toPandas()
     assert len(rows) == len(sample_texts(large_sample_dir)) and rows.score.between(0, 1).all()
     flagged = rows[rows.held_out].groupby("toxic").predicted.mean()
@@ -81,25 +83,33 @@ def test_held_out_documents_are_classified_well(spark, large_sample_dir):
 def test_one_disguised_insult_at_the_end_of_a_long_text_is_found(spark, model):
     disguised = ["1d10t", "s t u p i d", "m.0.r.0.n", "looooser", "p4th3t1c", "w0rthle$$", "d i s g u 5 t i n g"]
     long_text = "the and of that with " * 50_000
-    *toxic, clean = scores(documents(spark, [*(f"the {word} and" for word in disguised), long_text + "1d10t", long_text]), model)
+    *toxic, clean = scores(
+        documents(spark, [*(f"the {word} and" for word in disguised), long_text + "1d10t", long_text]), model
+    )
     assert min(toxic) > toxicity.THRESHOLD and clean < 0.1
 
 
 def test_odd_rows_stay_whole(spark, model):
-    docs = with_clashes(documents(spark, [*ODD_ROWS, (8, "x1!" * 10_000, ""), (9, "Idiot!", "")])).selectExpr("*", "1 AS toxicity")
+    rows = [*ODD_ROWS, (8, "x1!" * 10_000, ""), (9, "Idiot!", "")]
+    docs = with_clashes(documents(spark, rows)).selectExpr("*", "1 AS toxicity")
     assert toxicity.drop_toxic(docs, model).collect() == docs.collect()[:-1]
 
 
 def test_copies_of_one_toxic_text_do_not_make_its_other_words_cues(spark):
     fillers = [f"{a}{b}{c}ly" for a in "bdfg" for b in "aeiou" for c in "klmnp"]
-    texts = [f"nitwit {word}" for word in fillers[:20]] + ["nitwit gardening"] * 50 + [f"fine {word}" for word in fillers]
-    marks = labels(spark, [(number, int(number < 70)) for number in range(len(texts))] + [(None, 1), (0, 0), (99, None)])
+    texts = [f"nitwit {word}" for word in fillers[:20]] + ["nitwit gardening"] * 50
+    texts += [f"fine {word}" for word in fillers]
+    marks = labels(
+        spark, [(number, int(number < 70)) for number in range(len(texts))] + [(None, 1), (0, 0), (99, None)]
+    )
     model = toxicity.train(with_clashes(documents(spark, texts)), marks)
     assert list(model.cues.strengths) == ["nitwit "]
     assert not toxicity.train(documents(spark, texts), marks, max_examples=2).cues.strengths
 
 
-@pytest.mark.parametrize(("rows", "marks"), [([], []), (ODD_ROWS, []), (ODD_ROWS, [(1, 1), (4, 1)]), (ODD_ROWS, [(4, 0)])])
+@pytest.mark.parametrize(
+    ("rows", "marks"), [([], []), (ODD_ROWS, []), (ODD_ROWS, [(1, 1), (4, 1)]), (ODD_ROWS, [(4, 0)])]
+)
 def test_without_examples_of_both_kinds_nothing_is_toxic(spark, rows, marks):
     docs = documents(spark, rows)
     assert toxicity.drop_toxic(docs, toxicity.train(docs, labels(spark, marks))).count() == len(rows)
