@@ -16,6 +16,9 @@ from skytally.schema import RAW_COLUMNS, RAW_FIELDS
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
+# On text of these characters Spark's casts are strict, and text this short cannot overflow a double.
+_PLAIN_PATTERN = r"\A[0-9.+-]{0,308}+\z"
+
 _NUMBER_TYPES = ("int", "bigint", "double")
 
 # One field with its closing comma; the group is the field without its outer quotes. The quantifiers are
@@ -53,31 +56,30 @@ def raw_positions(header_names: str) -> Column:
     return F.expr(f"transform(array({standard}), name -> int(array_position({header_names}, name)) - 1)")
 
 
-def typed_value_sql(text: str, sql_type: str) -> str:
-    """SQL that reads the expression ``text`` as ``sql_type``; empty and unparsable text gives null."""
+def typed_value_sql(text: str, sql_type: str, is_plain: str = "false") -> str:
+    """SQL that reads the expression ``text`` as ``sql_type``; empty and unparsable text gives null.
+
+    Where the condition ``is_plain`` holds, the text is known to match ``_PLAIN_PATTERN`` and needs no other check.
+    """
     if sql_type == "string":
         return f"nullif({text}, '')"
+    is_number = f"{text} RLIKE r'{INTEGER_PATTERN}'"
     if sql_type == "double":
-        # Only text longer than 308 digits can overflow, so other values are converted just once.
-        fits = f"(octet_length({text}) <= 308 OR abs(try_cast({text} AS double)) < double('infinity'))"
-        return f"CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' AND {fits} THEN try_cast({text} AS double) END"
-    return f"CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN try_cast({text} AS {sql_type}) END"
+        is_number = f"{text} RLIKE r'{DECIMAL_PATTERN}' AND abs(try_cast({text} AS double)) < double('infinity')"
+    return f"CASE WHEN {is_plain} OR {is_number} THEN try_cast({text} AS {sql_type}) END"
 
 
 def typed_records(lines: DataFrame, types: Mapping[str, str], *kept: str) -> DataFrame:
     """The columns in ``types``, followed by ``kept``, from lines that carry the arrays ``fields`` and ``positions``.
 
-    ``positions`` tells where each of these columns stands in ``fields``, so one plan serves any mix of headers.
+    ``positions`` tells where each of these columns stands in ``fields``, so one plan serves any mix of headers. One
+    match clears all numbers of a sound line; only in a damaged line is each checked by itself.
     """
-    values = {name: typed_value_sql(f"get(fields, {at})", "string") for name, at in _places(types, "string").items()}
-    # One expression for all numbers of a type compiles, and even runs, faster than one for each column.
-    arrays = []
-    for sql_type in _NUMBER_TYPES:
-        places = _places(types, sql_type)
-        texts = ", ".join(f"get(fields, {at})" for at in places.values())
-        arrays.append(f"transform(array({texts}), text -> {typed_value_sql('text', sql_type)}) AS _{sql_type}s")
-        values |= {name: f"get(_{sql_type}s, {index})" for index, name in enumerate(places)}
-    return lines.selectExpr("*", *arrays).selectExpr(*(f"{values[name]} AS {name}" for name in types), *kept)
+    texts = {name: f"get(fields, positions[{index}])" for index, name in enumerate(types)}
+    numbers = ", ".join(text for name, text in texts.items() if types[name] != "string")
+    checked = lines.selectExpr("*", f"concat_ws('', {numbers}) RLIKE r'{_PLAIN_PATTERN}' AS _is_plain")
+    values = {name: typed_value_sql(text, types[name], f"_is_plain AND {text} != ''") for name, text in texts.items()}
+    return checked.selectExpr(*(f"{value} AS {name}" for name, value in values.items()), *kept)
 
 
 def first_bad_number(types: Mapping[str, str]) -> Column:

@@ -52,7 +52,9 @@ class Drop:
     def delivery_uri(self) -> Column:
         """In a scan of this drop, the column ``uri``: that of the delivery to which a line belongs."""
         depth = self._storage.uri(self.folder).rstrip("/").count("/") + 2
-        return F.substring_index("_metadata.file_path", "/", depth).alias("uri")
+        # The column _metadata.file_path would double the cost of a CSV scan.
+        path = F.replace(F.input_file_name(), F.lit(":///"), F.lit(":/"))
+        return F.substring_index(path, "/", depth).alias("uri")
 
     def header(self, file: Entry) -> list[str]:
         """The names in a delivery's header, unquoted and with aliases resolved."""
@@ -95,7 +97,8 @@ class Drop:
         if not files:
             return listing.selectExpr("file_name", "0L AS data_lines")
         text = self.spark.read.text([literal_path(file.path) for file in files], recursiveFileLookup=True)
-        per_part = text.where("trim(value) != ''").groupBy(self.delivery_uri(), "_metadata.file_name").count()
+        lines = text.where("trim(value) != ''").select(self.delivery_uri(), F.input_file_name().alias("part"))
+        per_part = lines.groupBy("uri", "part").count()
         return (
             listing.join(per_part.select("uri", "count"), "uri", "left")
             .groupBy("file_name")

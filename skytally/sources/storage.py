@@ -34,7 +34,7 @@ class Storage:
         return self._fs.exists(self._path(path))
 
     def uri(self, path: str) -> str:
-        """A path as Spark spells it in ``_metadata.file_path``."""
+        """A path as a full URI, with a single slash after the scheme if it names no host."""
         return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
 
     def names(self, folder: str) -> list[str]:
