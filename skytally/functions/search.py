@@ -14,7 +14,7 @@ def number_array(numbers: Sequence[float]) -> Column:
 
 
 def last_at_most(cuts: Sequence[int], value: Column, first: Column, count: Column) -> Column:
-    """Binary search: among the ``count`` ascending cuts from index ``first``, the index of the last one up to ``value``."""
+    """Binary search for the index of the last cut up to ``value``, among ``count`` ascending ones from ``first``."""
     steps = number_array([2**power for power in reversed(range(len(cuts).bit_length()))])
     points = number_array(cuts)
 

@@ -44,12 +44,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
             visits = materialize(visits, f"{scratch}/{checks}")
             # What is still to come is a geometric tail of the last change, and scaling may double the error.
             if 2 * _relative_growth(earlier, visits) * shrinkage / (1 - shrinkage) <= tolerance:
-                totals = joinable_totals(visits, ["network"], F.sum("visits").alias("total"))
-                return checkpoint(visits.join(totals, "network").selectExpr("network", "node", "visits / total AS score"))
+                break
+        totals = joinable_totals(visits, ["network"], F.sum("visits").alias("total"))
+        return checkpoint(visits.join(totals, "network").selectExpr("network", "node", "visits / total AS score"))
 
 
 def _step(moves: DataFrame, visits: DataFrame) -> DataFrame:
-    inflows = moves.join(visits, ["network", "node"]).selectExpr("network", "target AS node", "passed_on * visits AS flow")
+    inflows = moves.join(visits, ["network", "node"]).selectExpr(
+        "network", "target AS node", "passed_on * visits AS flow"
+    )
     return joinable_totals(inflows, ["network", "node"], (1 + F.sum("flow")).alias("visits"))
 
 

@@ -34,7 +34,7 @@ def bronze_build(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -
 
 
 def wide_drop_build(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
-    """Build and validate a bronze table from CSV files of any name and either header, keeping every delivered column."""
+    """Build and validate a bronze table from CSV files of any name and either header, keeping every column."""
     aliases = (*config.header_aliases, *PUBLISHER_ALIASES)
     config = replace(config, header_aliases=aliases, ignore_header_case=True, keep_other_fields=True)
     table = bronze_table(spark, work_path(spark, "bronze"))
@@ -95,7 +95,7 @@ def bronze_reconcile(spark: SparkSession, data_dir: str, config: Config = DEFAUL
 
 
 def snapshot_row_audit(spark: SparkSession, data_dir: str, config: Config = DEFAULT) -> DataFrame:
-    """Count file by file the delivered rows that an inherited bronze table has lost, and those that it has in excess."""
+    """Count file by file the delivered rows that an inherited bronze table has lost, and its surplus rows."""
     with restored(spark, data_dir, *ALL_FOLDERS) as root:
         inherited = read_table(spark, data_dir, "bronze_snapshot")
         return checkpoint(audit_rows(_last_issues(spark, root, config), inherited, config))

@@ -67,7 +67,8 @@ def _recent_delay_share(flights: DataFrame, keys: Sequence[str], name: str) -> D
     days = flights.where(filled(*keys)).groupBy(*keys, "FlightDate")
     daily = days.agg(F.sum("is_delayed_15").alias("delayed"), F.count("*").alias("flights"))
     before = Window.partitionBy(*keys).orderBy(F.unix_date("FlightDate")).rangeBetween(-HISTORY_DAYS, -1)
-    return daily.select(*keys, "FlightDate", (F.sum("delayed").over(before) / F.sum("flights").over(before)).alias(name))
+    share = F.sum("delayed").over(before) / F.sum("flights").over(before)
+    return daily.select(*keys, "FlightDate", share.alias(name))
 
 
 def _weather_before(flights: DataFrame, readings: DataFrame, config: Config) -> DataFrame:
@@ -81,9 +82,9 @@ def _weather_before(flights: DataFrame, readings: DataFrame, config: Config) ->
         .distinct()
         .withColumns({"airport": F.col("airport_code"), "moment": moment})
     )
-    cutoffs = flights.where(filled("cutoff")).selectExpr("airport", "double(cutoff) AS moment", "true AS asked").distinct()
+    cutoffs = flights.where(filled("cutoff")).selectExpr("airport", "double(cutoff) AS moment", "true AS asked")
     timeline = (
-        observed.unionByName(cutoffs, allowMissingColumns=True)
+        observed.unionByName(cutoffs.distinct(), allowMissingColumns=True)
         .groupBy("airport", "moment")
         .agg(
             F.max("asked").alias("asked"),
@@ -99,4 +100,6 @@ def _weather_before(flights: DataFrame, readings: DataFrame, config: Config) ->
         "min_visibility_mi": F.min("min_visibility_mi"),
     }
     spans = with_trailing_aggregates(timeline, ["airport"], "moment", WEATHER_MINUTES, merged).where("asked")
-    return spans.selectExpr("airport", "bigint(moment) AS cutoff", "try_divide(degrees, temperatures) AS mean_temp_f", *merged)
+    return spans.selectExpr(
+        "airport", "bigint(moment) AS cutoff", "try_divide(degrees, temperatures) AS mean_temp_f", *merged
+    )

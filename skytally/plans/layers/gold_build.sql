@@ -35,11 +35,14 @@ SELECT record_id, op_unique_carrier, origin, dest, crs_dep_time, crs_arr_time, d
 FROM latest LEFT JOIN weather USING (record_id)
 WINDOW
 carrier AS (
-    PARTITION BY op_unique_carrier ORDER BY flight_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+    PARTITION BY op_unique_carrier
+    ORDER BY flight_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
 ),
 route AS (
-    PARTITION BY origin, dest ORDER BY flight_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+    PARTITION BY origin, dest
+    ORDER BY flight_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
 ),
 aircraft AS (
-    PARTITION BY tail_num ORDER BY flight_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+    PARTITION BY tail_num
+    ORDER BY flight_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
 )

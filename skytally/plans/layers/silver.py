@@ -63,4 +63,5 @@ def enriched(flights: DataFrame, airports: DataFrame, carriers: DataFrame, confi
     )
     names = carriers.selectExpr("carrier_code AS OP_UNIQUE_CARRIER", "carrier_name")
     named = flights.withColumn("outcome", outcome).join(names, "OP_UNIQUE_CARRIER", "left")
-    return with_utc_times(with_markets(named, airports, "FlightDate"), airports).select(*flights.columns, *ADDED_COLUMNS)
+    placed = with_markets(named, airports, "FlightDate")
+    return with_utc_times(placed, airports).select(*flights.columns, *ADDED_COLUMNS)

@@ -45,7 +45,9 @@ def hourly_weather(readings: DataFrame, config: Config = DEFAULT) -> DataFrame:
         .agg(F.count("*").alias("readings"), F.avg("temp_f").alias("mean_temp_f"), *weather_extremes(), conditions)
     )
     # An airport has one row per hour here, so the calendar bounds this window.
-    last_heard = F.max(F.when(F.col("readings") > 0, F.col("hour"))).over(Window.partitionBy("airport_code").orderBy("hour"))
+    last_heard = F.max(F.when(F.col("readings") > 0, F.col("hour"))).over(
+        Window.partitionBy("airport_code").orderBy("hour")
+    )
     return (
         _airport_hours(readings.sparkSession, config)
         .join(observed, ["airport_code", "hour"], "left")

@@ -34,7 +34,7 @@ def current_airports(airports: DataFrame) -> DataFrame:
 
 
 def with_markets(flights: DataFrame, airports: DataFrame, date: str) -> DataFrame:
-    """Add ``origin_market_id`` and ``dest_market_id``: the market that each end had on the day in the column ``date``."""
+    """Add ``origin_market_id`` and ``dest_market_id``: the market of each end on the day in the column ``date``."""
     versions = Window.partitionBy("airport_id").orderBy("valid_from", "airport_seq_id")
     # A version that is superseded on its first day gets an empty span, so a flight finds one version at most.
     spans = airports.select("airport_id", "city_market_id", "valid_from", F.lead("valid_from").over(versions))

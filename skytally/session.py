@@ -36,7 +36,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 def show_reports() -> None:
-    """Let the jobs' reports, which are log records of level INFO, appear: on standard error, unless logging is set up."""
+    """Turn on the jobs' reports, which are logged as INFO. Unless logging is set up, they go to standard error."""
     logger = logging.getLogger("skytally")
     logger.setLevel(logging.INFO)
     if not logger.hasHandlers():

@@ -77,9 +77,9 @@ class Archive:
         """Each non-blank line's ``file_id`` and the fields under these header names. The others are not even split."""
         patterns = (field_pattern(F.array_position("header_names", name)).alias(name) for name in names)
         lines = self.lines.where("trim(line_text) != ''").join(self.headers().select("file_id", *patterns), "file_id")
-        return lines.selectExpr(
-            "file_id", *(f"""replace(regexp_extract(line_text || ',', {name}, 1), '""', '"') AS {name}""" for name in names)
-        )
+        fields = {name: F.expr(f"regexp_extract(line_text || ',', {name}, 1)") for name in names}
+        unquoted = (F.replace(field, F.lit('""'), F.lit('"')).alias(name) for name, field in fields.items())
+        return lines.select("file_id", *unquoted)
 
     def restore(self, target: str, lines_per_part: int = LINES_PER_PART) -> list[Row]:
         """Write the deliveries back as ``target/<folder>/<file_name>`` and return their rows in order of receipt.

@@ -54,8 +54,9 @@ class PartitionedTable(ABC):
         """
         if self._interrupted_swaps():
             log.warning("%s may lack rows until an unfinished rewrite of it is recovered", self.path)
-        folders = [self.path] if partitions is None else list(filter(self._storage.exists, map(self._folder, partitions)))
-        schema = StructType([*self._stored_schema(folders if partitions else [])]).add(self._column, StringType())
+        chosen = list(filter(self._storage.exists, map(self._folder, partitions or ())))
+        schema = StructType([*self._stored_schema(chosen)]).add(self._column, StringType())
+        folders = [self.path] if partitions is None else chosen
         if not folders:
             return small_table(self.spark, [], schema.toDDL())
         # The folders of a few years' months are listed sooner than a job that lists them has started.
@@ -63,8 +64,9 @@ class PartitionedTable(ABC):
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
         }
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         with sql_settings(self.spark, listing):
-            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*sorted(map(literal_path, folders)))
+            return reader.parquet(*sorted(map(literal_path, folders)))
 
     def create(self, schema: StructType) -> None:
         """Make an empty table that can be read, unless there is a table already."""

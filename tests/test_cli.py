@@ -53,7 +53,9 @@ def test_a_table_is_built_extended_reloaded_corrected_and_compacted(spark, skyta
 
 def test_any_file_is_loaded_whole_and_validation_shows_every_finding(spark, skytally, tmp_path):
     names = ["Year", "Month", "DayofMonth", "Origin", "dest", "ArrDelayMinutes", "Cancelled", "AirTime"]
-    write_csv(tmp_path / "extract", ["2023,1,16,JFK,AAA,15,0,95", "2023,1,17,AAA,LGA,,1,", "2023,1,17,JFK,EWR,0,0,9"], names)
+    write_csv(
+        tmp_path / "extract", ["2023,1,16,JFK,AAA,15,0,95", "2023,1,17,AAA,LGA,,1,", "2023,1,17,JFK,EWR,0,0,9"], names
+    )
     assert skytally("--publisher-headers", "--keep-all", "load", tmp_path / "bronze", tmp_path / "extract")[0] == 0
     assert ["AirTime=95"] in [row.other_fields for row in spark.read.parquet(str(tmp_path / "bronze")).collect()]
     assert skytally("recover", tmp_path / "bronze")[0] == 0

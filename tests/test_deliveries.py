@@ -97,7 +97,9 @@ def test_the_parts_of_a_delivery_keep_its_line_order(spark, sample_dir, tmp_path
     archive.restore(str(tmp_path / "whole"))
     for file in archive.restore(str(tmp_path / "parts"), lines_per_part=50):
         header, *lines = (tmp_path / "whole" / "resend" / file.file_name).read_bytes().splitlines()
-        parts = [part.read_bytes().splitlines() for part in sorted((tmp_path / "parts/resend" / file.file_name).glob("p*"))]
+        parts = [
+            part.read_bytes().splitlines() for part in sorted((tmp_path / "parts/resend" / file.file_name).glob("p*"))
+        ]
         assert len(parts) > 1 and all(part[0] == header and len(part) < 60 for part in parts)
         assert [line for part in parts for line in part[1:]] == lines
 

@@ -69,7 +69,9 @@ def test_named_extra_columns_are_stored_too(loader, folder):
 
 
 def test_undeclared_columns_are_named_when_dropped_and_can_all_be_kept(loader, folder, caplog):
-    write_csv(folder / MARCH, ['0095,"a, b",JFK,3,,surplus', ",,JFK,4,x"], ["AIR_TIME", "A note", "ORIGIN", "MONTH", ""])
+    write_csv(
+        folder / MARCH, ['0095,"a, b",JFK,3,,surplus', ",,JFK,4,x"], ["AIR_TIME", "A note", "ORIGIN", "MONTH", ""]
+    )
     loader.build(str(folder))
     assert "dropping the undeclared columns AIR_TIME, A note" in caplog.messages
     BronzeLoader(loader.table, replace(CONFIG, keep_other_fields=True)).build(str(folder))

@@ -33,6 +33,10 @@ def exact_area(labels, scores):
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
+def lead_over_departure_time(flights, scores):
+    return exact_area(flights.is_delayed_15, scores) - exact_area(flights.is_delayed_15, flights.CRS_DEP_TIME.fillna(0))
+
+
 def stated(query, data_dir):
     with connect(data_dir) as connection:
         return connection.sql(plain_sql(query)).df()
@@ -72,12 +76,12 @@ def test_classifier_ranks_better_than_the_departure_time(spark, large_sample_dir
 def test_on_a_small_history_the_models_stay_close_to_the_simple_rules(spark, sample_dir):
     past, truth = (dated_flights(sample_dir, year) for year in (2023, 2024))
     chances = predict(predictions.delay_classifier, spark, sample_dir).probability
-    assert exact_area(truth.is_delayed_15, chances) >= exact_area(truth.is_delayed_15, truth.CRS_DEP_TIME.fillna(0)) - 0.03
+    assert lead_over_departure_time(truth, chances) >= -0.03
     assert chances.mean() == pytest.approx(past.is_delayed_15.mean(), abs=0.08)
 
     leaving = truth[truth.ORIGIN.isin(DEFAULT.airports)]
     chances = predict(predictions.delay_ensemble_with_weather, spark, sample_dir).probability
-    assert exact_area(leaving.is_delayed_15, chances) > exact_area(leaving.is_delayed_15, leaving.CRS_DEP_TIME.fillna(0))
+    assert lead_over_departure_time(leaving, chances) >= 0.02
 
     past, truth = (rows.dropna(subset=["DEP_DELAY_NEW", "ARR_DELAY_NEW"]) for rows in (past, truth))
     minutes = predict(predictions.arrival_delay_regression, spark, sample_dir).predicted_delay

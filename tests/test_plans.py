@@ -80,7 +80,9 @@ def test_model_weights_are_joined_from_one_broadcast_table(spark, plan_of):
 
 
 def test_comparing_resent_files_scans_only_their_lines(spark, sample_dir, plan_of):
-    assert re.search(r"PushedFilters: .*In\(file_id", plan_of(QUERIES["resent_file_diff"](spark, sample_dir), "formatted"))
+    assert re.search(
+        r"PushedFilters: .*In\(file_id", plan_of(QUERIES["resent_file_diff"](spark, sample_dir), "formatted")
+    )
 
 
 def test_judging_a_table_leaves_no_copy_of_it_behind(spark, sample_dir):

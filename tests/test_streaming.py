@@ -83,12 +83,16 @@ def test_running_counts_are_published_after_each_batch(spark, awkward_dir, tmp_p
 
 
 def test_the_stored_hourly_table_is_current_after_each_batch(spark, tmp_path):
-    events = [flight(crs_dep_time=clock, dep_delay_new=delay) for clock, delay in ((800, 0), (900, 0), (859, 30), (1000, 0))]
+    events = [
+        flight(crs_dep_time=clock, dep_delay_new=delay) for clock, delay in ((800, 0), (900, 0), (859, 30), (1000, 0))
+    ]
     feed = runner.Feed(flights_frame(spark, events), "record_id", str(tmp_path), waves=2)
     table = MonthTable(spark, str(tmp_path / "hours"), ["hour_start", "origin"])
     for wave, expected in enumerate(([(8, 1, 0), (9, 1, 0)], [(8, 2, 15), (9, 1, 0), (10, 1, 0)])):
         feed.deliver(wave)
-        monitors.start_upserts(monitors.hourly_delays(feed.stream()), table, str(tmp_path / "progress")).awaitTermination()
+        monitors.start_upserts(
+            monitors.hourly_delays(feed.stream()), table, str(tmp_path / "progress")
+        ).awaitTermination()
         stored = pyarrow.dataset.dataset(table.path).to_table().to_pylist()
         assert [(row["hour_start"].hour, row["departures"], row["mean_delay"]) for row in stored] == expected
 
@@ -141,7 +145,9 @@ def test_a_late_repeat_reads_only_its_own_folder(spark, tmp_path):
     landing, table, late = Landing(spark, tmp_path, "flights"), DayTable(spark, str(tmp_path / "seen"), 4), january()[0]
 
     def run():
-        records.start_distinct_records(landing.stream.select(*FLIGHT_COLUMNS), table, str(tmp_path / "p")).awaitTermination()
+        records.start_distinct_records(
+            landing.stream.select(*FLIGHT_COLUMNS), table, str(tmp_path / "p")
+        ).awaitTermination()
 
     landing.add(january())
     run()

@@ -39,7 +39,9 @@ def test_the_overview_has_ten_origins_both_labels_and_the_holidays(run):
     outbound = [flight(day_of_month=2, arr_delay_new=15), flight(day_of_month=16, arr_delay_new=14.9)]
     result = run("bronze_overview", flights=[*inbound, *outbound, flight(origin="OUT")])
     origins = [("origin", place, f"A{letter}A", 1) for place, letter in enumerate("ABCDEFGHI", start=2)]
-    others = [("label", 1, "0", 11), ("label", 2, "1", 1), ("holiday", 1, "2023-01-02", 1), ("holiday", 2, "2023-01-16", 1)]
+    others = [
+        ("label", 1, "0", 11), ("label", 2, "1", 1), ("holiday", 1, "2023-01-02", 1), ("holiday", 2, "2023-01-16", 1)
+    ]
     assert_same_rows(result.collect(), [("origin", 1, "JFK", 2), *origins, *others])
 
 
@@ -81,7 +83,9 @@ def test_reported_delays_are_held_against_the_clock(run):
 
 def test_the_publishers_own_date_and_weekday_are_kept_but_not_believed(run):
     record = {"year": 2023, "month": 11, "dayofmonth": 11, "flightdate": "19990101", "dayofweek": 3, "origin": "AAA"}
-    record |= {"dest": "EWR", "crsdeptime": 700, "crsarrtime": 900, "arrdelayminutes": 15, "arrdelay": 3, "tail_number": "T"}
+    record |= {
+        "dest": "EWR", "crsdeptime": 700, "crsarrtime": 900, "arrdelayminutes": 15, "arrdelay": 3, "tail_number": "T"
+    }
     result = run("wide_to_bronze", wide_records=[record, record | {"dest": "ewr"}])
     assert result.select("TAIL_NUM", "ARR_DELAY_NEW", *result.columns[-9:]).collect() == [
         ("T", 15, "19990101", 3, date(2023, 11, 11), "2023-11", 900, 1, 7, 1, 1)
@@ -104,7 +108,9 @@ def test_headers_pass_warn_or_fail(run):
         "extra": ["b", *RAW_COLUMNS[:-1], "A"],
         "lower": ["year", *RAW_COLUMNS[2:]],
     }
-    result = run("header_drift", **archive_tables({("train", name): [",".join(names)] for name, names in headers.items()}))
+    result = run(
+        "header_drift", **archive_tables({("train", name): [",".join(names)] for name, names in headers.items()})
+    )
     assert_same_rows(
         result.drop("folder").collect(),
         [
@@ -194,19 +200,28 @@ def test_reconciling_shows_resent_and_new_files(run):
     }
     assert_same_rows(
         run("bronze_reconcile", **archive_tables(files)).collect(),
-        [(JANUARY, 1, 1, "match"), (FEBRUARY, 1, 1, "differs"), (MARCH, 0, 1, "not_delivered"), (NEW_YEAR, 2, 0, "not_loaded")],
+        [
+            (JANUARY, 1, 1, "match"),
+            (FEBRUARY, 1, 1, "differs"),
+            (MARCH, 0, 1, "not_delivered"),
+            (NEW_YEAR, 2, 0, "not_loaded"),
+        ],
     )
 
 
 def test_the_row_audit_sees_faults_that_leave_the_count_as_it_was(run):
     one, two, three = (flight(op_carrier_fl_num=number) for number in (1, 2, 3))
     stored = [one, one, three | {"taxi_in": 0}]
-    result = run("snapshot_row_audit", bronze_snapshot=stored, **archive_tables({("train", JANUARY): delivery(one, two, three)}))
+    result = run(
+        "snapshot_row_audit", bronze_snapshot=stored, **archive_tables({("train", JANUARY): delivery(one, two, three)})
+    )
     assert result.collect() == [(JANUARY, 3, 3, 2, 2, "differs")]
 
 
 def test_a_wide_delivery_keeps_its_other_fields_as_delivered(run):
-    lines = ["FlightDate,year,Month,DAYOFMONTH,Dest,A note,", '19990101,2023,1,2,JFK," x=0800 ",nameless,surplus', ",,,,LGA"]
+    lines = [
+        "FlightDate,year,Month,DAYOFMONTH,Dest,A note,", '19990101,2023,1,2,JFK," x=0800 ",nameless,surplus', ",,,,LGA"
+    ]
     result = run("wide_drop_build", **archive_tables({("any", "name"): [*lines, ",,,,OUT"]}, "wide_drop"))
     assert_same_rows(
         result.select("DEST", "FlightDate", "other_fields").collect(),
@@ -238,7 +253,13 @@ def test_gold_looks_back_28_days_and_three_hours(run):
     flights = [flight(day_of_month=day, arr_delay_new=delay, crs_dep_time=100, tail_num=None) for day, delay in days]
     moments = [(29, 21, 59, 59, 999_999), (29, 22), (30, 1), (30, 1, 0, 0, 1)]
     readings = [
-        {"reading_id": n, "airport_code": "JFK", "observed_at": datetime(2023, 1, *moment), "temp_f": 10 * n, "wind_kt": n}
+        {
+            "reading_id": n,
+            "airport_code": "JFK",
+            "observed_at": datetime(2023, 1, *moment),
+            "temp_f": 10 * n,
+            "wind_kt": n,
+        }
         for n, moment in enumerate(moments)
     ]
     gold = run("gold_build", flights=flights, weather_readings=[*readings, readings[1]])
@@ -252,9 +273,13 @@ def test_gold_looks_back_28_days_and_three_hours(run):
 
 
 def test_the_hourly_weather_has_every_hour_and_counts_the_silent_ones(run):
-    first = {"reading_id": 1, "airport_code": "LGA", "observed_at": datetime(2023, 1, 1, 1), "conditions": ["snow", None]}
+    first = {
+        "reading_id": 1, "airport_code": "LGA", "observed_at": datetime(2023, 1, 1, 1), "conditions": ["snow", None]
+    }
     second = first | {"reading_id": 2, "observed_at": datetime(2023, 1, 1, 1, 59, 59), "conditions": ["snow", "fog"]}
-    hours = run("weather_bronze_build", weather_readings=[first, first, second, {"reading_id": 3, "airport_code": "LGA"}])
+    hours = run(
+        "weather_bronze_build", weather_readings=[first, first, second, {"reading_id": 3, "airport_code": "LGA"}]
+    )
     assert hours.count() == 3 * 731 * 24
     series = hours.where("airport_code = 'LGA'").orderBy("hour_start").select("readings", "conditions", "silent_hours")
     assert series.take(4) == [(0, [], None), (2, ["fog", "snow"], 0), (0, [], 1), (0, [], 2)]
