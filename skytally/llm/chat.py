@@ -69,7 +69,7 @@ def format_chats(turns: DataFrame, template: Template = CHATML, turns_per_part:
 
 def _maximal_parts(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``part`` and ``n_copies`` for the conversations that stay. Only digests are shuffled."""
-    digests = turns.select("conv_id", "part", "turn", "role", _digest()).repartition("conv_id", "part").distinct()
+    digests = checkpoint(turns.select("conv_id", "part", "turn", "role", _digest()).distinct())
     placed = with_blockwise_sum(digests, "length", F.lit(1), "conv_id", "part", ["turn", "role", "digest"])
     terms = checkpoint(placed.select("conv_id", "part", "length", _hash_term().alias("term")))
 
