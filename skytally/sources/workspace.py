@@ -14,6 +14,9 @@ from skytally.sources.storage import NewFolder
 
 MAX_CACHED_BYTES_PER_CORE = 256 * 2**20
 
+# Once a table is written, its shuffle files can go. Otherwise those of a long job pile up until a garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may go without naming one."""
@@ -55,7 +58,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet table and read it back, which also tells the planner their true size."""
-    with sql_settings(rows.sparkSession, COMPILED_METHODS):
+    with sql_settings(rows.sparkSession, COMPILED_METHODS | FREE_SHUFFLE_FILES):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
