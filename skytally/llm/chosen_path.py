@@ -4,10 +4,11 @@ See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2
 
 1. Documents with equal shingle sets are merged, and tokens are sampled from each distinct set.
 2. The sets are split into buckets on sampled tokens, and large buckets are split again. Every bucket draws its own
-   tokens, one over the threshold of them on average, so a similar pair can expect to stay together in one child. As
-   many independent runs are made as the target recall needs, side by side in the same jobs.
-3. Small buckets are compared by brute force on their samples. A bucket that splitting no longer shrinks is left whole.
-   Both yield just enough edges to connect their candidates into clusters.
+   tokens, one over the threshold of them on average, so a similar pair can expect to stay together in one child.
+   Independent runs are repeated until the target recall holds for the longest path, side by side in the same jobs.
+3. Small buckets are compared by brute force on their samples. A large one whose members are similar on average
+   would never get small, and is left whole, as is one at the greatest depth. Either kind yields just enough edges to
+   connect its candidates into clusters.
 4. The links within each cluster are counted exactly; see ``cluster_links``. A pair is judged once, however many paths
    found it.
 
@@ -25,7 +26,7 @@ from itertools import accumulate, count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.cluster_links import LinkSettings, cluster_links
@@ -36,49 +37,54 @@ from skytally.operators.totals import joinable_totals
 from skytally.sources.tables import broadcast_if_few
 from skytally.sources.workspace import ScratchFolder, checkpoint, materialize
 
-_SAMPLES = 128
-_TOKEN_BYTES = 4
+# Brute force compares one byte of every sample. Splitting needs whole tokens, but fewer to choose from.
+_SAMPLES = 384
+_TOKENS, _TOKEN_BYTES = 128, 4
 _SPLITS_PER_LEVEL = 3
-_LEVELS = 4
 
 
 @dataclass(frozen=True)
 class JoinSettings(LinkSettings):
     """``recall`` is the least probability of finding a pair at the threshold, on the longest possible path.
 
-    A bucket of up to ``bucket_size`` sets is compared by brute force.
+    A bucket of up to ``bucket_size`` sets is compared by brute force. Larger ones are split on up to ``levels`` times
+    three tokens. More levels cost more runs, but keep apart more texts that share most, but not enough, of their words.
     """
 
     recall: float = 0.999
     bucket_size: int = 250
+    levels: int = 4
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
+        if not (0.2 <= self.threshold <= 1 and 0 < self.recall <= 1 - 1e-9 and self.levels >= 1):
+            raise ValueError("the threshold must be from 0.2 to 1, the recall between 0 and 1, and levels positive")
 
     def least_agreement(self) -> int:
         """On how many samples a candidate pair must agree. This filter may use a quarter of the allowed misses."""
-        return sum(missed <= (1 - self.recall) / 4 for missed in accumulate(self._agreement_odds()))
+        return sum(missed <= (1 - self.recall) / 4 for missed in accumulate(self._agreement_odds(_SAMPLES)))
 
     def recall_after(self, runs: int) -> float:
-        """The probability that so many runs find a pair at the threshold."""
-        passing = list(enumerate(self._agreement_odds()))[self.least_agreement() :]
-        return sum(odds * (1 - (1 - self._survival(agreeing / _SAMPLES)) ** runs) for agreeing, odds in passing)
+        """The probability, at least, that so many runs find a pair at the threshold."""
+        lost_on_paths = sum(
+            odds * (1 - self._survival(agreeing / _TOKENS)) ** runs
+            for agreeing, odds in enumerate(self._agreement_odds(_TOKENS))
+        )
+        return 1 - lost_on_paths - (1 - self.recall) / 4
 
     def runs(self) -> int:
-        """Add runs until the target recall is reached."""
+        """The fewest runs that reach the target recall."""
         return next(runs for runs in count(1) if self.recall_after(runs) >= self.recall)
 
-    def _agreement_odds(self) -> list[float]:
+    def _agreement_odds(self, samples: int) -> list[float]:
         hit, miss = self.threshold, 1 - self.threshold
-        return [math.comb(_SAMPLES, n) * hit**n * miss ** (_SAMPLES - n) for n in range(_SAMPLES + 1)]
+        return [math.comb(samples, n) * hit**n * miss ** (samples - n) for n in range(samples + 1)]
 
     def _survival(self, agreement: float) -> float:
         """The probability that the branching process of a pair's common buckets lives through all splits."""
         children, one_more = divmod(1 / self.threshold, 1)
         alive = 1.0
-        for _ in range(_LEVELS * _SPLITS_PER_LEVEL):
+        for _ in range(self.levels * _SPLITS_PER_LEVEL):
             lost = 1 - agreement * alive
             alive = 1 - lost**children * (1 - one_more + one_more * lost)
         return alive
@@ -96,7 +102,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     with ScratchFolder(docs.sparkSession, "chosen-path") as scratch:
         rows = materialize(_sampled(docs, settings), f"{scratch}/rows")
         sets = materialize(_distinct_sets(rows), f"{scratch}/sets")
-        clusters = component_roots(_candidate_edges(sets, _final_buckets(sets, settings, scratch), settings))
+        buckets = reduce(DataFrame.union, _final_buckets(sets.select("node", "tokens"), settings, scratch))
+        clusters = component_roots(_candidate_edges(sets, buckets, settings))
         verified = cluster_links(_members(docs, sets, clusters), settings, scratch)
 
         links = verified.groupBy("node").agg(F.sum("links").alias("links"))
@@ -122,13 +129,14 @@ def _first_document(name: str) -> Column:
 
 
 def _sampled(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each document's shingle set: its digest, ``size``, sampled ``tokens``, and a byte of each as ``sketch``."""
+    """Each document's shingle set: its digest, ``size``, ``tokens`` to split on and ``sketch`` to compare."""
     orders, width = random_orders(_SAMPLES, settings.seed), settings.shingle_words
 
     def sample(text: str) -> tuple:
         shingles = shingle_set(text, width)
-        tokens = sampled_tokens(shingles, orders)
-        return xxhash.xxh3_128_digest(shingles), len(shingles), tokens.tobytes(), tokens.astype(np.uint8).tobytes()
+        samples = sampled_tokens(shingles, orders)
+        tokens, sketch = samples[:_TOKENS].tobytes(), samples.astype(np.uint8).tobytes()
+        return xxhash.xxh3_128_digest(shingles), len(shingles), tokens, sketch
 
     sampled = per_text(lambda: sample, "struct<set_id: binary, size: int, tokens: binary, sketch: binary>")
     return docs.select(document_key(), sampled("text").alias("sampled")).select("document", "sampled.*")
@@ -141,36 +149,37 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return merged.withColumn("node", F.monotonically_increasing_id())
 
 
-def _final_buckets(sets: DataFrame, settings: JoinSettings, scratch: str) -> DataFrame:
-    """The ``node`` and ``path`` of all buckets that are split no further, with their ``members`` count and ``head``."""
-    tokens = sets.select("node", "tokens")
-    roots = F.array(*(F.xxhash64(F.lit(settings.seed), F.lit(run)) for run in range(settings.runs())))
-    frontier = tokens.select("*", F.lit(math.inf).alias("parent_members"), F.explode(roots).alias("path"))
-    final = []
-    for level in range(1, _LEVELS + 1):
+def _final_buckets(sets: DataFrame, settings: JoinSettings, scratch: str) -> Iterator[DataFrame]:
+    """Level by level, the buckets that are split no further: ``path``, ``node``, count of ``members``, ``head``."""
+    runs = settings.runs()
+    active = sets.withColumn("paths", F.array(*(F.xxhash64(F.lit(settings.seed), F.lit(run)) for run in range(runs))))
+    for level in range(1, settings.levels + 1):
+        frontier = active.select("node", "tokens", F.explode("paths").alias("path"))
         for _ in range(_SPLITS_PER_LEVEL):
             frontier = _split(frontier, settings.threshold)
         sizes = joinable_totals(frontier, ["path"], F.count("*").alias("members"), F.min("node").alias("head"))
-        # If as many stay together as would at the threshold, the members are that similar on average.
-        shrinks = F.col("members") < F.col("parent_members") * settings.threshold**_SPLITS_PER_LEVEL
-        goes_on = (F.col("members") > settings.bucket_size) & shrinks & F.lit(level < _LEVELS)
-        shared = frontier.join(sizes.where("members > 1"), "path")
-        buckets = materialize(
-            shared.select("path", "node", "members", "head", goes_on.alias("goes_on")), f"{scratch}/level-{level}"
-        )
-        final.append(buckets.where("NOT goes_on"))
-        crowded = buckets.where("goes_on").selectExpr("path", "node", "members AS parent_members")
-        if not (remaining := crowded.count()):
-            break
-        frontier = tokens.join(broadcast_if_few(crowded, remaining), "node")
-    return reduce(DataFrame.union, final)
+        shared = frontier.drop("tokens").join(sizes.where("members > 1"), "path")
+        buckets = materialize(shared, f"{scratch}/level-{level}")
+
+        crowded = buckets.where(F.col("members") > settings.bucket_size)
+        if level == settings.levels or not (crowded_rows := crowded.count()):
+            yield buckets
+            return
+        # A set expects to share one bucket per run with a set at the threshold, on every level. So if the members of a
+        # bucket are in more crowded buckets than that, splitting would only multiply them.
+        presence = crowded.select("path", F.count("*").over(Window.partitionBy("node")).alias("buckets"))
+        density = presence.groupBy("path").agg(F.avg("buckets").alias("density"))
+        loose = lookup_side(density.where(F.col("density") < runs).select("path"))
+        yield buckets.join(loose, "path", "left_anti")
+        going_on = crowded.join(loose, "path").groupBy("node").agg(F.collect_list("path").alias("paths"))
+        active = sets.join(broadcast_if_few(going_on, crowded_rows), "node")
 
 
 def _split(buckets: DataFrame, threshold: float) -> DataFrame:
     """Send each set to one child bucket for every token that its bucket draws."""
     children = F.floor(1 / threshold + F.pmod("path", F.lit(2**20)) / 2**20)
     draw = F.xxhash64("path", "child")
-    token = F.substr("tokens", (F.pmod(draw, F.lit(_SAMPLES)) * _TOKEN_BYTES + 1).cast("int"), F.lit(_TOKEN_BYTES))
+    token = F.substr("tokens", (F.pmod(draw, F.lit(_TOKENS)) * _TOKEN_BYTES + 1).cast("int"), F.lit(_TOKEN_BYTES))
     drawing = buckets.withColumn("child", F.explode(F.sequence(F.lit(1), children)))
     return drawing.withColumn("path", F.xxhash64(draw, token)).drop("child")
 
@@ -191,7 +200,7 @@ def _candidate_edges(sets: DataFrame, buckets: DataFrame, settings: JoinSettings
             connected = nodes.copy()
             for start, end in zip(bounds[:-1] - bounds[0], bounds[1:] - bounds[0]):
                 bucket = start + np.argsort(nodes[start:end])
-                agreement = (sketches[bucket, None] == sketches[bucket]).sum(axis=2, dtype=np.uint8)
+                agreement = (sketches[bucket, None] == sketches[bucket]).sum(axis=2, dtype=np.uint16)
                 connected[bucket] = nodes[bucket[first_connected(agreement >= least_agreement)]]
             yield pa.record_batch({"node": nodes, "connected": connected}).filter(nodes != connected)
 

@@ -13,15 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.documents import each_text
+from skytally.llm.documents import each_text, lookup_side
 from skytally.llm.shingles import first_connected, shingle_set, similarities
 from skytally.operators.totals import joinable_totals
 from skytally.sources.workspace import materialize
 
-# Any consensus gives the same links; one from so many texts is good enough to make the core large.
+# Any consensus gives the same links; one from about so many texts is good enough to make the core large.
 _CONSENSUS_TEXTS = 15
 
 
@@ -72,10 +72,9 @@ def _cores(texts: DataFrame, settings: LinkSettings) -> DataFrame:
             close = list(map(is_close, each_text(batch["text"]), batch["consensus"]))
             yield batch.select(["root", "node", "copies"]).filter(close)
 
-    loads = joinable_totals(texts, ["root"], F.sum("load").alias("total"))
-    crowded = texts.join(loads.where("total > 1"), "root", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("root").orderBy(F.xxhash64("node")))
-    voters = crowded.select("root", "text", turn.alias("turn")).where(F.col("turn") <= _CONSENSUS_TEXTS)
+    totals = texts.groupBy("root").agg(F.sum("load").alias("total"), F.count("*").alias("texts"))
+    crowded = texts.join(lookup_side(totals.where("total > 1")), "root")
+    voters = crowded.where(F.pmod(F.xxhash64("node"), "texts") < _CONSENSUS_TEXTS).select("root", "text")
     consensus = voters.groupBy("root").applyInArrow(vote, "root bigint, consensus binary")
     return texts.join(consensus, "root").mapInArrow(keep_close, "root bigint, node bigint, copies bigint")
 

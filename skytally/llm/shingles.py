@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import xxhash
@@ -34,7 +35,7 @@ def sampled_tokens(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
     """The first shingle in each order. Two sets pick the same one with a probability equal to their similarity."""
     tokens = (shingles >> np.uint64(32)).astype(np.uint32)
     strips = (tokens[start : start + _STRIP] for start in range(0, len(tokens), _STRIP))
-    return np.min([np.multiply.outer(strip, orders).min(axis=0) for strip in strips], axis=0)
+    return reduce(np.minimum, (np.multiply.outer(strip, orders).min(axis=0) for strip in strips))
 
 
 def similarities(sets: Sequence[np.ndarray]) -> np.ndarray:

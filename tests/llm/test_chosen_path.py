@@ -52,18 +52,26 @@ def test_crowded_texts_get_the_links_of_all_pairs(spark, monkeypatch, settings):
     assert_same_rows(found(documents(spark, texts), settings), all_pairs(texts, settings.threshold))
 
 
-def test_a_huge_group_of_close_copies_is_not_compared_in_pairs(spark, monkeypatch):
-    def counting(tiles, settings, compared=cluster_links._compared):
-        texts_sent.append(tiles.count())
+@pytest.fixture
+def texts_in_tiles(monkeypatch):
+    """Receives the number of texts that are sent to be compared in pairs."""
+    counts, compared = [], cluster_links._compared
+
+    def counting(tiles, settings):
+        counts.append(tiles.count())
         return compared(tiles, settings)
 
-    texts_sent, words = [], random_words(Random(6), 104)
     monkeypatch.setattr(cluster_links, "_compared", counting)
+    return counts
+
+
+def test_a_huge_group_of_close_copies_is_not_compared_in_pairs(spark, texts_in_tiles):
+    words = random_words(Random(6), 104)
     texts = [" ".join([*words, str(number)]) for number in range(10_000)] + [" ".join(words[:90]), " ".join(words[:80])]
     expected = [(number, 0, 10_000, 10_002) for number in range(10_000)]
     expected += [(10_000, 0, 10_001, 10_002), (10_001, 0, 1, 10_002)]
     assert_same_rows(found(documents(spark, texts), JoinSettings(block_sets=100)), expected)
-    assert texts_sent[0] < 1.1 * len(texts)
+    assert texts_in_tiles[0] < 1.1 * len(texts)
 
 
 def test_the_sample_corpus_gets_the_links_of_all_pairs(spark, sample_dir):
@@ -90,10 +98,20 @@ def test_samples_agree_as_often_as_the_sets_are_similar():
     assert np.std(agreements) == pytest.approx((0.8 * 0.2 / 128) ** 0.5, rel=0.2)
 
 
-def test_a_higher_recall_takes_more_runs():
+def test_a_higher_recall_and_longer_paths_take_more_runs():
     settings = JoinSettings()
-    assert settings.recall_after(settings.runs() - 1) < settings.recall <= settings.recall_after(settings.runs())
-    assert JoinSettings(threshold=1).runs() == 1 < replace(settings, recall=0.9).runs() < settings.runs()
+    runs = settings.runs()
+    assert settings.recall_after(runs - 1) < settings.recall <= settings.recall_after(runs)
+    assert JoinSettings(threshold=1).runs() == 1
+    assert replace(settings, recall=0.9).runs() < runs < replace(settings, levels=6).runs()
+
+
+def test_a_long_passage_in_every_text_makes_few_of_them_candidates(spark, texts_in_tiles):
+    dice = Random(7)
+    passage = random_words(dice, 74)
+    texts = [" ".join(passage + random_words(dice, 30)) for _ in range(5000)]
+    rows = found(documents(spark, [*texts, texts[0] + " more"]), JoinSettings(levels=6))
+    assert {row.doc_id for row in rows if row.n_links} == {0, 5000} and texts_in_tiles[0] < len(texts) / 10
 
 
 def test_odd_rows_and_very_long_texts(spark):
