@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.cluster_links import LinkSettings, cluster_links
-from skytally.llm.documents import document_key, fetch_rows, lookup_side, per_text
+from skytally.llm.documents import document_key, fetch_rows, lookup_side
+from skytally.llm.python_tasks import per_text
 from skytally.llm.shingles import first_connected, random_orders, sampled_tokens, shingle_set
 from skytally.operators.components import component_roots
 from skytally.operators.totals import joinable_totals

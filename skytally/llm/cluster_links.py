@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.documents import each_text, lookup_side
-from skytally.llm.shingles import first_connected, shingle_set, similarities
+from skytally.llm.documents import lookup_side
+from skytally.llm.python_tasks import each_text
+from skytally.llm.shingles import first_connected, linked_pairs, shingle_set
 from skytally.operators.totals import joinable_totals
 from skytally.sources.workspace import materialize
 
@@ -105,7 +106,7 @@ def _compared(tiles: DataFrame, settings: LinkSettings) -> DataFrame:
 
     def compare(tile: pa.Table) -> pa.Table:
         nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
-        linked = similarities([shingle_set(text, width) for text in each_text(tile["text"])]) >= threshold
+        linked = linked_pairs([shingle_set(text, width) for text in each_text(tile["text"])], threshold)
         # Pairs within one block belong to that block's own tile.
         sides = nodes if tile["low"][0] == tile["high"][0] else blocks
         linked &= sides[:, None] != sides

@@ -1,4 +1,4 @@
-"""What the corpus operators share: how a document is identified, read in Python and fetched again.
+"""What the corpus operators share: how a document is identified and fetched again.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Either may be null or repeated; a null text counts as
 empty. Operators select the columns that they need before anything else, so further columns may have any name. They
@@ -7,22 +7,16 @@ decide on narrow rows, and texts move once at the end, in ``fetch_rows``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from skytally.sources.tables import broadcast_if_few
 from skytally.sources.workspace import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-TextFunction = Callable[[Column | str], Column]
-
 
 def whole_text() -> Column:
     """The text of a document, empty where it is null."""
@@ -53,31 +47,3 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """
     stored = checkpoint(rows)
     return broadcast_if_few(stored, stored.count())
-
-
-def each_text(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
-    """The texts of an Arrow column, decoded one at a time, with null as empty."""
-    return (text.as_py() or "" for text in texts)
-
-
-def per_text(prepare: Callable[[], Callable[[str], object]], result_type: str) -> TextFunction:
-    """A column function over texts. ``prepare`` runs once per task and returns what is applied to each text."""
-    return per_batch(lambda: partial(map, prepare()), result_type)
-
-
-def per_batch(prepare: Callable[[], Callable[[Iterator[str]], Iterable]], result_type: str) -> TextFunction:
-    """Like ``per_text``, for a function from the texts of a batch to their results in the same order."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
-        for texts in batches:
-            yield pa.array(list(function(each_text(texts))), arrow_type)
-
-    return F.arrow_udf(apply, spark_type)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions. Naming it keeps Spark from merging tasks that are small but slow."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,8 +16,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from skytally.llm.documents import per_text
 from skytally.llm.license_rules import RULES, Rule
+from skytally.llm.python_tasks import per_text
 
 # In UTF-8, put A to Z in lower case and turn every ASCII character but letters and digits into a space.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.bins import best_fit, improve
-from skytally.llm.documents import per_batch, shuffle_partitions
+from skytally.llm.python_tasks import per_slice
 from skytally.llm.tokens import ID_TYPE, Encoder, default_vocabulary
 from skytally.operators.ordering import with_row_position
 from skytally.sources.workspace import checkpoint
@@ -41,7 +41,7 @@ def cut_pieces(docs: DataFrame, end_id: int, vocabulary: str | None = None, capa
         encoder = Encoder(shipped.value)
         return lambda texts: map(cut, encoder.encode_all(texts))
 
-    pieces = per_batch(cutter, "array<struct<start: bigint, length: bigint, ids: binary>>")("text")
+    pieces = per_slice(cutter, "array<struct<start: bigint, length: bigint, ids: binary>>")("text")
     return docs.select("doc_id", F.posexplode(pieces).alias("piece", "cut")).select("doc_id", "piece", "cut.*")
 
 
@@ -75,7 +75,7 @@ def pack(
     lot = F.xxhash64(*(F.col("row")[name] for name in ties_by)).alias("lot")
     ranked = with_row_position(stored.select("row.length", lot, "serial"), ["length", "lot", "serial"], "rank")
     pools = max(1, math.ceil(total / pool_size))
-    pooled = ranked.withColumn("pool", F.col("rank") % pools).repartition(shuffle_partitions(pieces), "pool")
+    pooled = ranked.withColumn("pool", F.col("rank") % pools).repartitionByRange(pools, "pool")
     places = pooled.groupBy("pool").applyInArrow(pack_pool, "serial bigint, sequence_id bigint, offset bigint")
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return stored.join(places, "serial").select(placed.alias("row")).select("row.*")

@@ -18,9 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.documents import per_text
 from skytally.llm.pii_features import ANCHOR, LABELS, WEIGHT_ROWS, Line, anchored_stretches
 from skytally.llm.pii_patterns import Span, certain_spans
+from skytally.llm.python_tasks import per_text
 from skytally.llm.semi_crf import Candidates, Segment, best_segments, likelihood_gradient
 from skytally.sources.workspace import checkpoint
 

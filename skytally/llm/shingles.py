@@ -38,27 +38,33 @@ def sampled_tokens(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
     return reduce(np.minimum, (np.multiply.outer(strip, orders).min(axis=0) for strip in strips))
 
 
-def similarities(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """The exact Jaccard similarity of every two sets, from the product of their incidence matrix with itself."""
+def linked_pairs(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
+    """For every two sets, whether their exact Jaccard similarity reaches ``threshold``."""
+    sizes, common = np.array([len(shingles) for shingles in sets]), _intersections(sets)
+    return np.array([shared / (size + sizes - shared) >= threshold for size, shared in zip(sizes, common)])
+
+
+def _intersections(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The product of the sets' incidence matrix with itself."""
     sizes = np.array([len(shingles) for shingles in sets])
     shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[np.argsort(shingles)]
+    shingles.sort()
 
     # A shingle of a single set adds to no intersection and needs no column.
     is_first = np.append(True, shingles[1:] != shingles[:-1])
     is_shared = ~(is_first & np.append(is_first[1:], True))
-    owners, columns = owners[is_shared], np.cumsum(is_first[is_shared]) - 1
+    owners, columns = owners[is_shared], np.cumsum(is_first[is_shared], dtype=np.int32) - 1
     width = int(columns[-1]) + 1 if len(columns) else 0
 
-    common = np.zeros((len(sets), len(sets)))
+    common = np.zeros((len(sets), len(sets)), np.int32)
     for start in range(0, width, _STRIP):
         within = slice(*np.searchsorted(columns, [start, start + _STRIP]))
         incidence = np.zeros((len(sets), min(_STRIP, width - start)), np.float32)
         incidence[owners[within], columns[within] - start] = 1
-        common += incidence @ incidence.T
+        np.add(common, incidence @ incidence.T, out=common, casting="unsafe")
     np.fill_diagonal(common, sizes)
-    return np.divide(common, sizes[:, None] - common + sizes, out=common)
+    return common
 
 
 def first_connected(linked: np.ndarray) -> np.ndarray:

@@ -13,8 +13,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
 
-# So much text shares one list of distinct words; a task needs about fifteen times that memory for it.
-_BYTES_PER_GROUP = 12_000_000
 _WORDS_PER_CALL = 250
 
 # The bytes with which a character starts in UTF-8 only if it is not white space.
@@ -38,17 +36,10 @@ class Encoder:
         self._token_bytes = _token_bytes(self._tokenizer)
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        """The ids of each text in turn."""
+        """The ids of each text in turn. The texts are encoded together, in about fifteen times their size of memory."""
         if self._token_bytes is None:
-            yield from map(self._encode, texts)
-            return
-        group, size = [], 0
-        for text in texts:
-            group.append(text.encode())
-            if (size := size + len(group[-1])) >= _BYTES_PER_GROUP:
-                yield from self._encode_by_word(group)
-                group, size = [], 0
-        yield from self._encode_by_word(group)
+            return map(self._encode, texts)
+        return self._encode_by_word([text.encode() for text in texts])
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)

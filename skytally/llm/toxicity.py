@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from skytally.llm.character_model import CharacterModel, count_grams
 from skytally.llm.deobfuscation import Restorer
-from skytally.llm.documents import lookup_side, per_text, whole_text
+from skytally.llm.documents import lookup_side, whole_text
 from skytally.llm.fingerprints import sketch
+from skytally.llm.python_tasks import per_text
 from skytally.llm.toxic_cues import CueModel, learn_cues
 from skytally.sources.workspace import ScratchFolder, materialize
 
