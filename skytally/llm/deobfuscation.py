@@ -72,7 +72,8 @@ _MEANINGS = {
 # Letters that neither stand for another, nor start a drawing, nor are doubled.
 _PLAIN_LETTERS = "".join(sorted(set(string.ascii_lowercase) - {sign[0] for sign in _MEANINGS}))
 _UNAMBIGUOUS_RUN = re.compile(rf"(?:([{_PLAIN_LETTERS}])(?!\1))+")
-_NUMBER = re.compile(r"[0-9][0-9.,:/-]{3,}")
+# Numbers and hashes are no words, although some part of a long one can always be read as any short word.
+_NUMBER = re.compile(r"\A[0-9][0-9.,:/-]{3,}\Z|[0-9a-f]{24}")
 _DRAWING = re.compile("|".join(re.escape(sign) for sign in sorted(_MEANINGS, key=len, reverse=True) if len(sign) > 1))
 
 # The characters used up, the letter meant (none for a filler, a space for the end of a word), the cost, and whether
@@ -151,9 +152,9 @@ class Restorer:
             token = unicodedata.normalize("NFKC", token).lower()
         word = plain_word(token)
         if not word or len(word) == 1:
-            return "" if _NUMBER.fullmatch(token) else f"\n{token}\n"
-        if word != token and self._screened(word) == word:
-            return word
+            return "" if _NUMBER.search(token) else f"\n{token}\n"
+        if word != token and (bare := self._screened(word)) == word:
+            return bare
         costs = list(map(self._cost, grams(word, _SCREENING_ORDER)))
         if max(costs) < _SURPRISING:
             return word

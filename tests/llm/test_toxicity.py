@@ -44,6 +44,7 @@ def scores(docs, model):
         ("f 0 0 0 o l", "fool"),
         ("ph()()l |\\|itvvit", "fool nitwit"),
         ("ｆｏｏｌ f\N{CYRILLIC SMALL LETTER O}ol ni\N{ZERO WIDTH SPACE}twít", "fool fool nitwit"),
+        ('a 51117 "9c4e2f00f001e38e94b51027084989f9"', "a"),
         ("A good book, 2024; (still) all...", "a good book still all"),
     ],
 )
