@@ -49,7 +49,8 @@ def count_grams(docs: DataFrame) -> np.ndarray:
     # The quick split above leaves rarer kinds of white space to this one, which sees distinct tokens only.
     counted = tokens.groupBy("token").count().withColumn("token", F.explode(F.split(F.lower("token"), r"(?U)\s")))
     word = F.explode(F.regexp_extract_all("token", F.lit(rf"^(?!.*(\p{{L}})\1\1){_PLAIN_WORD.pattern}$"), 2))
-    padded = counted.select(word.alias("word"), "count").withColumn("word", F.format_string(f"{WORD_START}%s ", "word"))
+    words = counted.select(word.alias("word"), "count")
+    padded = words.withColumn("word", F.concat(F.lit(WORD_START), "word", F.lit(" ")))
     starts = padded.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word") - (ORDER - 1))))
     longest = starts.groupBy(F.substr("word", "start", F.lit(ORDER)).alias("gram")).agg(F.sum("count").alias("count"))
     keys = [

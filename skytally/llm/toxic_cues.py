@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.documents import lookup_side
@@ -58,7 +58,7 @@ def learn_cues(examples: DataFrame) -> CueModel:
     labels = examples.select("example", "toxic").toArrow().sort_by("example")
     numbers, toxic = labels["example"].to_numpy(), labels["toxic"].to_numpy()
 
-    stems = examples.select("example", "toxic", F.explode(_stems(F.col("words"))).alias("stem"))
+    stems = _stems(examples)
     counts = stems.groupBy("stem").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("examples"))
     supported = checkpoint(counts.where(F.col("hits") >= _LEAST_SUPPORT))
     promising = supported.where(F.col("hits") / F.col("examples") > (1 + toxic.sum() / max(len(toxic), 1)) / 2)
@@ -72,13 +72,14 @@ def learn_cues(examples: DataFrame) -> CueModel:
     return _weigh({stem: postings[stem] for stem in cues}, toxic)
 
 
-def _stems(words: Column) -> Column:
-    def stems_of(word: Column) -> Column:
-        starts = (F.when(F.length(word) >= length, F.left(word, F.lit(length))) for length in _STEM_LENGTHS)
-        return F.array_compact(F.array(F.concat(word, F.lit(" ")), *starts))
-
-    distinct = F.array_distinct(F.array_remove(F.split(words, " "), ""))
-    return F.array_distinct(F.flatten(F.transform(distinct, stems_of)))
+def _stems(examples: DataFrame) -> DataFrame:
+    """Each ``stem`` of each example once. Among sorted words, a stem is new unless the word before has it too."""
+    ordered = examples.withColumn("words", F.sort_array(F.array_distinct(F.split("words", " "))))
+    neighbours = F.inline(F.arrays_zip("words", F.array_prepend("words", ""))).alias("word", "previous")
+    words = ordered.select("example", "toxic", neighbours).where("word != ''")
+    starts = (F.when(F.length("word") >= length, F.left("word", F.lit(length))) for length in _STEM_LENGTHS)
+    stems = words.withColumn("stem", F.explode(F.array(F.concat("word", F.lit(" ")), *starts)))
+    return stems.where(~F.startswith("previous", "stem")).select("example", "toxic", "stem")
 
 
 def _choose(postings: dict[str, np.ndarray], toxic: np.ndarray, least_evidence: float) -> list[str]:
