@@ -92,6 +92,7 @@ class Line:
         layout = self._shapes[first] + "".join(self._spaced[first + 1 : last + 1])
         outline = re.sub("[0-9]+", "9", layout)
         digits = min(len(digits_of(text)), 25)
+        dialling_prefix = text[0] if text[0] in "+0" else ""
         before = (self._shapes[first - 1] if first else "word") + " " * self._spaced[first].startswith(" ")
         after = self._spaced[last + 1]
         lead = self._shapes[max(first - _HINT_REACH, 0) : first]
@@ -101,7 +102,7 @@ class Line:
             f"layout {layout}",
             f"outline {outline}",
             f"checksums {_checksums(text)}",
-            f"digits {digits} {text[0] == '+'} {any(map(str.isalpha, text))}",
+            f"digits {digits} {dialling_prefix} {any(map(str.isalpha, text))}",
             f"first {self._shapes[first]}",
             f"last {self._shapes[last]}",
             f"before {before}",
