@@ -19,7 +19,7 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone with clock changes, which no result may depend on."""
     session = get_session(
-        os.environ.get("TEST_MASTER", "local[*]"),
+        "local[*]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
