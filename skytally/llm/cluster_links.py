@@ -1,9 +1,16 @@
 """Counting the exact links within clusters of candidate texts, without listing the pairs.
 
 A cluster is cut into blocks, and a tile compares two blocks in one task, so a cluster may be of any size. One that
-needs several blocks first gets a consensus, the shingles that most of its texts have. Jaccard distance obeys the
-triangle inequality, so all texts within half the allowed distance of the consensus are linked to each other. This core
-needs no tiles of its own, which makes a huge group of close copies cost only a single pass.
+needs several blocks first gets a consensus, the shingles that most of its texts have. Exact bounds then sort its texts
+into zones, and spare the tiles whose outcome is known:
+
+- The *core* lies within half the allowed distance of the consensus. Jaccard distance obeys the triangle inequality, so
+  all its texts are linked to each other.
+- In the *fringe*, so many shingles of each text occur in no other that no two of its texts are linked.
+- Texts *outside* have even more of those, and are linked to none at all.
+- The *middle* is the rest, and is compared with itself, the core and the fringe.
+
+So a huge group of close copies takes linear time, and so do texts that only share a long passage, such as a template.
 """
 
 from __future__ import annotations
@@ -17,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.documents import lookup_side
-from skytally.llm.python_tasks import each_text
+from skytally.llm.python_tasks import each_text, text_slices
 from skytally.llm.shingles import first_connected, linked_pairs, shingle_set
 from skytally.operators.totals import joinable_totals
 from skytally.sources.workspace import materialize
@@ -47,55 +54,77 @@ def cluster_links(members: DataFrame, settings: LinkSettings, scratch: str) -> D
     """
     load = F.greatest(F.col("size") / settings.block_shingles, F.lit(1 / settings.block_sets))
     texts = materialize(members.withColumn("load", load), f"{scratch}/members")
-    core = materialize(_cores(texts, settings), f"{scratch}/cores")
+    measured = materialize(_beside_consensus(texts, settings), f"{scratch}/measured")
+    zones = materialize(_zones(measured, settings.threshold), f"{scratch}/zones")
 
+    core = zones.where("zone = 'core'")
     totals = joinable_totals(core, ["root"], F.sum("copies").alias("total"), F.min("node").alias("connected"))
     within_cores = core.join(totals, "root").selectExpr("node", "total - copies AS links", "connected")
-    return materialize(_compared(_tiles(texts, core), settings).union(within_cores), f"{scratch}/links")
+    return materialize(_compared(_tiles(texts, zones), settings).union(within_cores), f"{scratch}/links")
 
 
-def _cores(texts: DataFrame, settings: LinkSettings) -> DataFrame:
-    """``root``, ``node`` and ``copies`` of the texts that are close to the consensus of a large cluster."""
-    width, closeness = settings.shingle_words, (1 + settings.threshold) / 2
+def _beside_consensus(texts: DataFrame, settings: LinkSettings) -> DataFrame:
+    """For the texts of large clusters, their ``closeness`` to the consensus and the ``unusual`` shingles beyond it."""
+    width = settings.shingle_words
 
     def vote(voters: pa.Table) -> pa.Table:
         sets = [shingle_set(text, width) for text in each_text(voters["text"])]
         shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
         return pa.table({"root": voters["root"][:1], "consensus": [shingles[2 * votes > len(sets)].tobytes()]})
 
-    def is_close(text: str, consensus: pa.BinaryScalar) -> bool:
+    def contrast(text: str, consensus: pa.BinaryScalar) -> tuple[float, np.ndarray]:
         own, usual = shingle_set(text, width), np.frombuffer(consensus.as_py(), np.uint64)
-        common = len(np.intersect1d(own, usual, assume_unique=True))
-        return common / (len(own) + len(usual) - common) > closeness
+        unusual = np.setdiff1d(own, usual, assume_unique=True)
+        return (len(own) - len(unusual)) / (len(usual) + len(unusual)), unusual.view(np.int64)
 
-    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = list(map(is_close, each_text(batch["text"]), batch["consensus"]))
-            yield batch.select(["root", "node", "copies"]).filter(close)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            closeness, unusual = zip(*map(contrast, each_text(part["text"]), part["consensus"]))
+            known = part.select(["root", "node", "copies", "size"]).append_column("closeness", pa.array(closeness))
+            yield known.append_column("unusual", pa.array(unusual, pa.list_(pa.int64())))
 
     totals = texts.groupBy("root").agg(F.sum("load").alias("total"), F.count("*").alias("texts"))
     crowded = texts.join(lookup_side(totals.where("total > 1")), "root")
     voters = crowded.where(F.pmod(F.xxhash64("node"), "texts") < _CONSENSUS_TEXTS).select("root", "text")
     consensus = voters.groupBy("root").applyInArrow(vote, "root bigint, consensus binary")
-    return texts.join(consensus, "root").mapInArrow(keep_close, "root bigint, node bigint, copies bigint")
+    return texts.join(consensus, "root").mapInArrow(
+        measure, "root bigint, node bigint, copies bigint, size int, closeness double, unusual array<bigint>"
+    )
+
 
+def _zones(measured: DataFrame, threshold: float) -> DataFrame:
+    """``root``, ``node``, ``copies`` and ``zone``. Shingles of the consensus count as shared, and are not shuffled."""
+    holders = measured.select("node", F.explode("unusual").alias("shingle")).groupBy("shingle")
+    single = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
+    private = single.groupBy("node").agg(F.count("*").alias("private"))
 
-def _tiles(texts: DataFrame, core: DataFrame) -> DataFrame:
-    """Send each text to every tile (``root``, ``low``, ``high``) of its block. Core blocks have negative numbers."""
-    marked = texts.select("root", "node", "load").join(core.selectExpr("node", "true AS in_core"), "node", "left")
-    counts = joinable_totals(
-        marked,
-        ["root"],
-        F.expr("ceil(sum(if(in_core, load, 0))) AS core_blocks"),
-        F.expr("ceil(sum(if(in_core, 0, load))) AS blocks"),
+    size, own = F.col("size"), F.coalesce("private", F.lit(0))
+    zone = (
+        F.when(F.col("closeness") > (1 + threshold) / 2, "core")
+        .when((size - own) / size < threshold, "outside")
+        .when((size - own) / (size + own) < threshold, "fringe")
+        .otherwise("middle")
     )
-    plan = marked.join(counts.where("blocks > 0"), "root").selectExpr(
+    return measured.join(private, "node", "left").select("root", "node", "copies", zone.alias("zone"))
+
+
+def _tiles(texts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Send each text to every tile (``root``, ``low``, ``high``) of its block. Small clusters are all middle.
+
+    The blocks of the core have negative numbers; those of the middle, and then of the fringe, count up from 0.
+    """
+    zoned = texts.select("root", "node", "load").join(zones.select("node", "zone"), "node", "left")
+    inside = zoned.fillna("middle", "zone").where("zone != 'outside'").withColumn("lot", F.xxhash64("node"))
+    blocks = (F.expr(f"ceil(sum(if(zone = '{zone}', load, 0))) AS {zone}") for zone in ("core", "middle", "fringe"))
+    plan = inside.join(joinable_totals(inside, ["root"], *blocks), "root").selectExpr(
         "node",
-        "if(in_core, -1 - pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), blocks)) AS block",
-        "if(in_core, 0, -core_blocks) AS first_other",
-        "blocks",
+        """CASE zone WHEN 'core' THEN -1 - pmod(lot, core) WHEN 'middle' THEN pmod(lot, middle)
+           ELSE middle + pmod(lot, fringe) END AS block""",
+        "if(zone = 'core', 0, -core) AS first_other",
+        "if(zone = 'fringe', middle, middle + fringe) - 1 AS last_other",
     )
-    sent = texts.join(plan, "node").withColumn("other", F.expr("explode(sequence(first_other, blocks - 1))"))
+    needed = texts.join(plan.where("first_other <= last_other"), "node")
+    sent = needed.withColumn("other", F.explode(F.sequence("first_other", "last_other")))
     return sent.selectExpr(
         "root", "least(block, other) AS low", "greatest(block, other) AS high", "block", "node", "copies", "text"
     )

@@ -38,15 +38,16 @@ def per_slice(prepare: Callable[[], Callable[[Iterator[str]], Iterable]], result
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            for texts in _slices(batch):
-                yield pa.array(list(function(each_text(texts))), arrow_type)
+            for rows in text_slices(batch):
+                yield pa.array(list(function(each_text(batch[rows]))), arrow_type)
                 # Workers are reused, and Arrow's allocator would keep what it has once needed.
                 pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, spark_type)
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Ranges of rows that cover ``texts`` and hold a few megabytes each. None is empty."""
     slice_of = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _BYTES_PER_SLICE
     starts = np.unique(slice_of, return_index=True)[1]
-    return (texts[start:end] for start, end in pairwise([*starts, len(texts)]))
+    return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))

@@ -74,6 +74,18 @@ def test_a_huge_group_of_close_copies_is_not_compared_in_pairs(spark, texts_in_t
     assert texts_in_tiles[0] < 1.1 * len(texts)
 
 
+def test_texts_that_are_mostly_one_template_are_not_compared_in_pairs(spark, texts_in_tiles):
+    dice = Random(8)
+    template = random_words(dice, 89)
+    # The bare template is linked to the pages that add 15 words to it, and not to those that add 22.
+    pages = [template + random_words(dice, added) for added in (15, 22) for _ in range(3000)]
+    texts = [" ".join(words) for words in (*pages, template)]
+    expected = [(number, 0, 1, 3001) for number in range(3000)] + [(6000, 0, 3000, 3001)]
+    expected += [(number, number, 0, 1) for number in range(3000, 6000)]
+    assert_same_rows(found(documents(spark, texts), JoinSettings(block_sets=100)), expected)
+    assert texts_in_tiles[0] < 3100
+
+
 def test_the_sample_corpus_gets_the_links_of_all_pairs(spark, sample_dir):
     texts = [text for _, text in sorted(sample_texts(sample_dir).items())]
     assert_same_rows(near_copy_classes(spark, sample_dir).collect(), all_pairs(texts))
