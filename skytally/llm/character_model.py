@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Hashable
 
 import numpy as np
@@ -11,14 +13,18 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.sources.workspace import checkpoint
+
+log = logging.getLogger(__name__)
+
 ORDER = 5
 # A word is padded with spaces, so a space stands for its start in a history and for its end as a character.
 WORD_START = " " * (ORDER - 1)
 
-# Counts are hashed into a table of 16 MB, whatever the corpus and its alphabets. Of two n-grams that meet in a slot,
-# the rarer one is estimated from the lower orders.
-_SLOTS = 2**21
-_SLOT = np.dtype([("checksum", np.uint32), ("count", np.float32)])
+# Every task holds the model, which takes 8 bytes for each n-gram, so 64 MB at most.
+MAX_GRAMS = 2**23
+
+_ENTRY = np.dtype([("checksum", np.uint32), ("count", np.float32)])
 _ANY_CHARACTER = "\n"
 _OWN_WEIGHT = 0.98
 _UNSEEN = 1e-3
@@ -40,10 +46,12 @@ def grams(word: str, order: int = ORDER) -> list[str]:
     return [padded[start : start + order] for start in range(len(word) + 1)]
 
 
-def count_grams(docs: DataFrame) -> np.ndarray:
-    """The hashed counts of the character n-grams of all plain words in ``docs``, and of their histories.
+def count_grams(docs: DataFrame, max_grams: int = MAX_GRAMS) -> np.ndarray:
+    """The counts of the character n-grams of all plain words in ``docs``, and of their histories, by rising checksum.
 
-    Tokens are counted first, so a frequent word is cut up once. Words with a tripled letter count as disguised.
+    Tokens are counted first, so a frequent word is cut up once. Words with a tripled letter count as disguised. Every
+    n-gram has an entry, unless there are more than ``max_grams``: then a warning tells how rare the ones are that are
+    estimated from the lower orders.
     """
     tokens = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("token"))
     # The quick split above leaves rarer kinds of white space to this one, which sees distinct tokens only.
@@ -62,14 +70,23 @@ def count_grams(docs: DataFrame) -> np.ndarray:
         )
     ]
     keyed = longest.select(F.explode(F.array(*keys)).alias("key"), "count")
-    totals = keyed.groupBy(F.crc32("key").alias("checksum")).agg(F.sum("count").cast("float").alias("count"))
-    slots = totals.groupBy(F.col("checksum") % _SLOTS).agg(F.max(F.struct("count", "checksum")).alias("slot"))
-    counts, checksums = (column.to_numpy() for column in slots.select("slot.*").toArrow().columns)
-    table = np.zeros(_SLOTS, _SLOT)
-    table["checksum"][checksums % _SLOTS], table["count"][checksums % _SLOTS] = checksums, counts
+    totals = checkpoint(keyed.groupBy(F.crc32("key").alias("checksum")).agg(F.sum("count").alias("count")))
+    kept = totals.where(F.col("count") >= _least_count(totals, max_grams)).toArrow().sort_by("checksum")
+    table = np.zeros(len(kept), _ENTRY)
+    table["checksum"], table["count"] = kept["checksum"].to_numpy(), kept["count"].to_numpy()
     return table
 
 
+def _least_count(totals: DataFrame, max_grams: int) -> int:
+    """The least power of two that no more than ``max_grams`` of the counts reach."""
+    entries = 0
+    for bits, size in sorted(totals.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
+        if (entries := entries + size) > max_grams:
+            log.warning("the corpus has over %d n-grams; those seen under %d times back off", max_grams, 2**bits)
+            return 2**bits
+    return 1
+
+
 def remembering(function: Callable[[Hashable], object], size: int) -> Callable:
     """``function`` with a memory of up to ``size`` results, emptied when full. Its hits are cheaper than LRU ones."""
 
@@ -87,7 +104,9 @@ class CharacterModel:
     """``cost(gram)`` is minus the log probability of its last character, interpolated over all orders."""
 
     def __init__(self, counts: np.ndarray) -> None:
-        self._slot = counts.item
+        self._checksums, self._counts = memoryview(counts["checksum"]), memoryview(counts["count"])
+        # Where the checksums with each value of the upper 16 bits start, which leaves a search only a few steps.
+        self._starts = np.searchsorted(counts["checksum"] >> 16, np.arange(2**16 + 1, dtype=np.uint32)).tolist()
         self.cost = remembering(self._cost, 2**18)
 
     def _cost(self, gram: str) -> float:
@@ -101,5 +120,6 @@ class CharacterModel:
 
     def _count(self, key: str) -> float:
         checksum = zlib.crc32(key.encode())
-        owner, count = self._slot(checksum % _SLOTS)
-        return count if owner == checksum else 0.0
+        start, end = self._starts[checksum >> 16], self._starts[(checksum >> 16) + 1]
+        at = bisect_left(self._checksums, checksum, start, end)
+        return self._counts[at] if at < end and self._checksums[at] == checksum else 0.0

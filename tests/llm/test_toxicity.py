@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import string
+import zlib
+from collections import Counter
+from random import Random
+
 import pytest
 
 from skytally.llm import toxicity
@@ -71,6 +76,19 @@ def test_the_language_model_counts_every_word_of_every_document(spark):
     assert model.cost("  ac") - model.cost("  ab") == pytest.approx(1.0986, abs=1e-3)
 
 
+def test_every_ngram_keeps_its_count_and_only_the_rarest_yield_to_the_size_bound(spark, caplog):
+    dice = Random(1)
+    words = ["".join(dice.sample(string.ascii_lowercase, 6)) for _ in range(800)] + ["often"] * 500
+    expected = Counter(zlib.crc32(gram.encode()) for word in words for gram in grams(word))
+    docs = documents(spark, words)
+    counts = dict(count_grams(docs).tolist())
+    assert expected.items() <= counts.items() and "back off" not in caplog.text
+
+    bounded = dict(count_grams(docs, max_grams=1000).tolist())
+    assert 0 < len(bounded) <= 1000 and "back off" in caplog.text
+    assert bounded == {key: count for key, count in counts.items() if count >= min(bounded.values())}
+
+
 def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     scored = toxicity_scores(spark, large_sample_dir).join(
         read_table(spark, large_sample_dir, "labels"), "doc_id", "left"
