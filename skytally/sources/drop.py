@@ -78,15 +78,6 @@ class Drop:
             lines = small_table(self.spark, [], "fields array<string>, uri string")
         return self._typed(lines, headers)
 
-    def parse_lines(self, lines: DataFrame, files: Sequence[Entry]) -> DataFrame:
-        """Like ``records``, for lines (``value``, ``uri``) that were read as text, header lines among them."""
-        headers = {file: self.header(file) for file in files}
-        header_lines = {self._header_line(file) for file in files}
-        parsed = lines.where((F.trim("value") != "") & ~F.col("value").isin(header_lines)).select(
-            F.from_csv("value", _positional_schema(headers.values()), CSV_OPTIONS).alias("parsed"), "uri"
-        )
-        return self._typed(parsed.select(F.array("parsed.*").alias("fields"), "uri"), headers)
-
     def data_lines(self, files: Sequence[Entry]) -> DataFrame:
         """``file_name`` and ``data_lines``, the number of non-blank lines after the header, for each of ``files``."""
         listing = small_table(

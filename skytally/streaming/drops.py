@@ -16,7 +16,7 @@ from skytally.bronze.table import bronze_table
 from skytally.config import DEFAULT, Config
 from skytally.schema import BRONZE_COLUMNS
 from skytally.sources.archive import HISTORY, NEW_MONTHS, Archive
-from skytally.sources.drop import Drop
+from skytally.sources.drop import Drop, records_at
 from skytally.sources.month_table import MonthTable
 from skytally.sources.storage import Storage, literal_path
 from skytally.sources.workspace import ScratchFolder, work_path
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 # A renamed file keeps its time of change, and by default Spark skips one that is a week older than the newest.
 MAX_FILE_AGE = "36500d"
 
+# The stream only announces files: it opens none, as long as their content is not selected.
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def start_drop_ingest(
     folders: Sequence[str], table: MonthTable, progress: str, config: Config = DEFAULT, every: str | None = None
@@ -41,8 +44,8 @@ def start_drop_ingest(
     drops = [Drop(table.spark, folder, config) for folder in folders]
     months = config.all_months
 
-    def load(lines: DataFrame, _batch: int) -> None:
-        arrivals = dict(lines.select("uri", F.unix_millis("batch_time")).distinct().collect())
+    def load(landed: DataFrame, _batch: int) -> None:
+        arrivals = dict(landed.select("uri", F.unix_millis("batch_time")).distinct().collect())
         if not arrivals:
             return
         batch_time = datetime.fromtimestamp(min(arrivals.values()) / 1000, UTC)
@@ -53,14 +56,15 @@ def start_drop_ingest(
             log.warning("%s has changed since it was loaded; reload it to replace its rows", changed.path)
         if files:
             leftovers = (F.col("processing_timestamp") == batch_time) | came_in(loader.ledger.unknown_names(files))
-            loader.write(drops[0].parse_lines(lines, files), files, leftovers)
+            records, _ = records_at(table.spark, [file.path for file in files], config)
+            loader.write(records, files, leftovers)
             loader.ledger.record(files)
 
     def watch(drop: Drop) -> DataFrame:
-        reader = table.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
-        text = reader.text(literal_path(drop.folder), recursiveFileLookup=True)
-        lines = text.select("value", drop.delivery_uri(), F.current_timestamp().alias("batch_time"))
-        return lines.where(F.substring_index("uri", "/", -1).isin(*[month.file_name for month in months]))
+        reader = table.spark.readStream.format("binaryFile").schema(_LISTING).option("maxFileAge", MAX_FILE_AGE)
+        listing = reader.load(literal_path(drop.folder), recursiveFileLookup=True)
+        landed = listing.select(drop.delivery_uri(), F.current_timestamp().alias("batch_time"))
+        return landed.where(F.substring_index("uri", "/", -1).isin(*[month.file_name for month in months]))
 
     return start(reduce(DataFrame.union, map(watch, drops)), load, progress, every)
 
