@@ -33,13 +33,6 @@ _UNSEEN = 1e-3
 _PLAIN_WORD = regex.compile(r"""["'(\[«“‘¿¡*_]*([\p{L}\p{M}]+)["')\]»”’.,;:!?…*_%&]*""")
 
 
-def plain_word(token: str) -> str | None:
-    """The word in a token that is written in the ordinary way."""
-    if token.isalpha():
-        return token
-    return match[1] if (match := _PLAIN_WORD.fullmatch(token)) else None
-
-
 def grams(word: str, order: int = ORDER) -> list[str]:
     """Each character of a word, and its end, behind the characters before it."""
     padded = f"{' ' * (order - 1)}{word} "

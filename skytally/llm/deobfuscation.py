@@ -7,14 +7,15 @@ finds the path with the least sum of the channel's costs and those of a characte
 
 from __future__ import annotations
 
+import math
 import re
 import string
+import sys
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
 from operator import itemgetter
 
-from skytally.llm.character_model import WORD_START, CharacterModel, grams, plain_word, remembering
+from skytally.llm.character_model import WORD_START, CharacterModel, grams, remembering
 
 # What people write for a letter: digits, symbols, drawings, respellings, and Cyrillic and Greek letters of its shape.
 DISGUISES = {
@@ -55,14 +56,15 @@ _PUNCTUATION = 3.0
 _LONGER_RUN = 0.1
 # A space as the end of a word and as a filler, if none, one or both of the pieces around it are single characters.
 _SPACE = ((0.0, 7.0), (0.0, 4.0), (2.0, 0.5))
+_JOINING = tuple(filling - ending for ending, filling in _SPACE)
 # Unlike punctuation, digits and currency signs seldom touch a word without standing for a letter.
 _STRAY = {"Nd": 3.0, "Sc": 1.0}
 
-# A word may be disguised, or a fragment, if one of its n-grams of this order costs so much under the language model.
-_SCREENING_ORDER, _SURPRISING = 4, 7.5
 # At each position, so many states are followed at most, and none that is so much costlier than the best.
 _BEAM_STATES, _BEAM_COST = 24, 14.0
 _REMEMBERED_TOKENS = 650_000
+# The costs of so many letters depend on what came before them.
+_CONTEXT = len(WORD_START)
 
 _MEANINGS = {
     sign: [letter for letter in DISGUISES if sign in DISGUISES[letter].split()]
@@ -72,15 +74,29 @@ _MEANINGS = {
 # Letters that neither stand for another, nor start a drawing, nor are doubled.
 _PLAIN_LETTERS = "".join(sorted(set(string.ascii_lowercase) - {sign[0] for sign in _MEANINGS}))
 _UNAMBIGUOUS_RUN = re.compile(rf"(?:([{_PLAIN_LETTERS}])(?!\1))+")
+# All readings of a token meet in one state behind enough such letters, unless the first of them ends a drawing.
+_NO_DRAWING = "".join(f"(?<!{re.escape(sign[:-1])})" for sign in _MEANINGS if sign[-1] in _PLAIN_LETTERS)
+_SETTLED = re.compile(rf".*{_NO_DRAWING}(?:([{_PLAIN_LETTERS}])(?!\1)){{{_CONTEXT - 1}}}[{_PLAIN_LETTERS}]")
 # Numbers and hashes are no words, although some part of a long one can always be read as any short word.
-_NUMBER = re.compile(r"\A[0-9][0-9.,:/-]{3,}\Z|[0-9a-f]{24}")
+_NUMBER = re.compile(r"""\A["'(\[]*[0-9][0-9.,:/-]{3,}+["')\].,;:!?%]*\Z|[0-9a-f]{24}""")
 _DRAWING = re.compile("|".join(re.escape(sign) for sign in sorted(_MEANINGS, key=len, reverse=True) if len(sign) > 1))
 
 # The characters used up, the letter meant (none for a filler, a space for the end of a word), the cost, and whether
 # the letter only repeats the last one.
 Arc = tuple[int, str, float, bool]
-# The cheapest way into a state: its cost, the state, and its letters as nested pairs.
-Path = tuple[float, str, tuple]
+# The cheapest way into a state: its cost, the state, and its letters as pairs nested around its source. That is the
+# state from which it ran across the space before its token, or empty if a word ended there.
+Path = tuple[float, str, tuple | str]
+# A path that leaves a token within a word: its cost above that of the token's best reading, state, letters and source.
+OpenEnd = tuple[float, str, str, str]
+# The cost, letters and source of a token's best reading if a word ends behind it, and the token's open ends.
+Step = tuple[float, str, str, tuple[OpenEnd, ...]]
+# A reading of a token's first characters: the channel's cost, the letter that it repeats from the token before, if
+# any, its other letters, and the cost above which a new word reaches the same state more cheaply.
+Opening = tuple[float, str, str, float]
+# Whether a token starts, and ends, with a single character; the most that a path can save by running into it, and
+# the token's cost, or more; its text and openings; its settled letters, and the step that follows them.
+Token = tuple[bool, bool, float, float, str, tuple[Opening, ...], str, Step]
 
 _KNOWN_ARCS: dict[tuple[str, int], list[Arc]] = {}
 
@@ -90,76 +106,180 @@ class Restorer:
 
     def __init__(self, model: CharacterModel) -> None:
         self._cost = model.cost
-        self._screened = remembering(self._screen, _REMEMBERED_TOKENS)
-        self._decoded = remembering(self.decode, _REMEMBERED_TOKENS // 10)
+        self._tokens = remembering(self._token, _REMEMBERED_TOKENS)
+        self._openings = remembering(self._list_openings, _REMEMBERED_TOKENS // 10)
+        self._bodies = remembering(self._body, _REMEMBERED_TOKENS // 10)
+        self._steps = remembering(lambda arguments: self._step(*arguments), _REMEMBERED_TOKENS // 10)
 
     def restore(self, text: str) -> str:
         """The words of a whole text in lower case, separated by one or more spaces.
 
-        Every token is screened. One that reads like a word of the corpus stands as it is. Consecutive other tokens are
-        decoded together, and a possible fragment with the words around it, so spaces may turn out to be fillers.
+        Every distinct token is decoded by itself once. Any space may be a filler, so a token is decoded again with the
+        paths that run into it from the one before, except for those that provably lose.
         """
-        stretches = " ".join(map(self._screened, text.lower().split())).replace("\n \n", " ").split("\n")
-        for at in range(1, len(stretches), 2):
-            if "\t" in stretches[at]:
-                before, _, left = stretches[at - 1].rstrip().rpartition(" ")
-                right, _, after = stretches[at + 1].lstrip().partition(" ")
-                widened = " ".join(f"{left} {stretches[at]} {right}".split())
-                stretches[at - 1 : at + 2] = f"{before} ", widened, f" {after}"
-            stretches[at] = self._decoded(stretches[at])
-        return "".join(stretches)
+        bounded, saving, is_next_single = [], -math.inf, False
+        for token in map(self._tokens, reversed(text.lower().split())):
+            toll = _JOINING[token[1] + is_next_single]
+            limit = token[3] + saving - toll if saving > toll else token[3]
+            is_next_single, saving = token[0], limit if limit < token[2] else token[2]
+            bounded.append((token, saving, limit, toll))
+
+        steps, ends, toll = [], (), 0.0
+        for (_, _, _, _, observed, openings, settled, step), saving, limit, next_toll in reversed(bounded):
+            if ends and ends[0][0] + toll <= saving and (joined := self._contenders(ends, toll, openings, limit)):
+                settled, step = "", self._steps((observed, WORD_START, joined))
+            steps.append((settled, step))
+            ends, toll = step[3], next_toll
+
+        pieces, state = [], ""
+        for settled, (_, letters, source, ends) in reversed(steps):
+            if state:
+                letters, source = next(end[2:] for end in ends if end[1] == state)
+            pieces.append(settled + letters if state else f"{settled}{letters} ")
+            state = source
+        return "".join(reversed(pieces)).rstrip()
 
     def decode(self, observed: str) -> str:
         """The cheapest reading of a stretch of text. A state is the last letters of the current word."""
-        if not any(map(str.isalpha, observed)):
-            return ""
-        observed += " "
-        columns: defaultdict[int, dict[str, Path]] = defaultdict(dict, {0: {WORD_START: (0.0, WORD_START, ())}})
-        while (position := min(columns)) < len(observed):
-            paths = sorted(columns.pop(position).values(), key=itemgetter(0))[:_BEAM_STATES]
-            least, history, trail = paths[0]
-            paths = [path for path in paths if path[0] <= least + _BEAM_COST]
-            # Where the lattice narrows to one path, its letters cost all readings the same and need no scoring.
-            is_narrow = len(paths) == 1 and not columns and observed[position] != history[-1]
-            if is_narrow and (run := _UNAMBIGUOUS_RUN.match(observed, position)):
-                history = (history + run[0])[-len(history) :]
-                columns[run.end()][history] = least, history, (trail, run[0])
+        return self._step(observed)[1]
+
+    def _contenders(
+        self, ends: tuple[OpenEnd, ...], toll: float, openings: tuple[Opening, ...], limit: float
+    ) -> tuple[tuple[float, str], ...]:
+        """The cost and state of the open ends that may still win after paying ``toll`` to run into the next token.
+
+        No cost is negative. So a path has lost once it costs more than the same opening does as a new word, which
+        leads to the same state, or more than ``limit``: the token's own cost and all that later ones could save.
+        """
+        gram_cost, found = self._cost, ()
+        for cost, state, _, _ in ends:
+            if (cost := cost + toll) > _BEAM_COST:
+                break
+            if cost < 0:
+                found += ((cost, state),)
                 continue
-            for arc in readings(observed, position):
-                for path in self._extended(paths, arc):
-                    column = columns[position + arc[0]]
-                    if path[0] < column.setdefault(path[1], path)[0]:
-                        column[path[1]] = path
-
-        letters, trail = [], columns[len(observed)][WORD_START][2]
-        while trail:
-            trail, letter = trail
-            letters.append(letter)
-        return "".join(reversed(letters)).rstrip()
-
-    def _extended(self, paths: list[Path], arc: Arc) -> Iterator[Path]:
-        _, letter, cost, is_repeat = arc
-        for so_far, history, trail in paths:
-            if not is_repeat and letter and (letter != " " or history != WORD_START):
-                gram = history + letter
-                yield so_far + cost + self._cost(gram), WORD_START if letter == " " else gram[1:], (trail, letter)
-            elif not is_repeat or history[-1] == letter:
-                yield so_far + cost, history, trail
-
-    def _screen(self, token: str) -> str:
-        """The token's word if it is plausible. Otherwise the token between line breaks, and a fragment behind a tab."""
+            for channel_cost, repeated, letters, as_new_word in openings:
+                if repeated and repeated != state[-1]:
+                    continue
+                slack = limit - channel_cost
+                slack, history = (as_new_word if as_new_word < slack else slack) - cost, state
+                for letter in letters:
+                    if slack < 0:
+                        break
+                    slack -= gram_cost(gram := history + letter)
+                    history = gram[1:]
+                if slack >= 0:
+                    found += ((cost, state),)
+                    break
+        return found
+
+    def _token(self, token: str) -> Token:
         if not unicodedata.is_normalized("NFKC", token):
             token = unicodedata.normalize("NFKC", token).lower()
-        word = plain_word(token)
-        if not word or len(word) == 1:
-            return "" if _NUMBER.search(token) else f"\n{token}\n"
-        if word != token and (bare := self._screened(word)) == word:
-            return bare
-        costs = list(map(self._cost, grams(word, _SCREENING_ORDER)))
-        if max(costs) < _SURPRISING:
-            return word
-        has_odd_edge = max(*costs[: _SCREENING_ORDER - 1], costs[-1]) >= _SURPRISING
-        return f"\n\t{token}\n" if has_odd_edge else f"\n{token}\n"
+        if _NUMBER.search(token):
+            return False, False, -math.inf, 0.0, "", (), "", (0.0, "", "", ())
+        head = token[: 2 * _CONTEXT] if _DRAWING.search(token, 0, 2 * _CONTEXT) else token[:_CONTEXT]
+        saving, openings = self._openings(head)
+        if match := _SETTLED.match(token):
+            cost, settled = (math.inf, body) if _UNAMBIGUOUS_RUN.fullmatch(body := match[0]) else self._bodies(body)
+            step = self._steps((token[len(body) :], body[-_CONTEXT:]))
+        else:
+            cost, settled, step = 0.0, "", self._step(token)
+        starts_single, ends_single = len(token[:2].strip()) == 1, len(token[-2:].strip()) == 1
+        return starts_single, ends_single, saving, cost + step[0], token, openings, settled, step
+
+    def _body(self, observed: str) -> tuple[float, str]:
+        """The cost and letters of the best reading of a token up to where all its readings meet."""
+        cost, _, trail = self._search(observed, {WORD_START: (0.0, WORD_START, "")})[0]
+        return cost, _unwound(trail)[0]
+
+    def _list_openings(self, head: str) -> tuple[float, tuple[Opening, ...]]:
+        """The most that running into a token can save, and all readings of its start, each cut where a word ends."""
+        cheapest, pending = {}, [(0, 0.0, "", "")]
+        while pending:
+            position, so_far, repeated, letters = pending.pop()
+            if position >= min(len(head), _CONTEXT) or letters.endswith(" "):
+                cheapest[repeated, letters] = min(so_far, cheapest.get((repeated, letters), so_far))
+                continue
+            for width, letter, cost, is_repeat in readings(head, position):
+                if not is_repeat:
+                    pending.append((position + width, so_far + cost, repeated, letters + letter))
+                elif letter == (letters[-1:] or repeated or letter):
+                    pending.append((position + width, so_far + cost, repeated if letters else letter, letters))
+        openings = tuple(
+            (cost, repeated, letters, self._as_new_word(repeated + letters) + cheapest["", repeated + letters] - cost)
+            for (repeated, letters), cost in cheapest.items()
+        )
+        return max(map(itemgetter(3), openings)), openings
+
+    def _as_new_word(self, letters: str) -> float:
+        if len(letters) < _CONTEXT and not letters.endswith(" "):
+            return math.inf
+        return sum(map(self._cost, grams(letters.lstrip())[:-1]))
+
+    def _step(self, observed: str, history: str = WORD_START, joined: tuple[tuple[float, str], ...] = ()) -> Step:
+        """Decode a token, or its rest behind ``history``, also as the continuation of the ``joined`` paths."""
+        start = {history: (0.0, history, "")}
+        start |= {state: (cost, state, state) for cost, state in joined if state != WORD_START or cost < 0}
+        best, ends = (math.inf, "", ""), []
+        for cost, state, trail in self._search(observed, start):
+            letters, source = _unwound(trail)
+            # Most tokens stand for themselves and share their state with others, so those strings are kept once.
+            letters = observed if letters == observed else letters
+            ends.append((cost, sys.intern(state), letters, source))
+            if (closed := cost if state == WORD_START else cost + self._cost(state + " ")) < best[0]:
+                best = closed, letters.rstrip(), source
+        toll = _JOINING[1 + (len((history + observed)[-2:].strip()) == 1)]
+        return *best, tuple(
+            (cost - best[0], state, letters, source)
+            for cost, state, letters, source in ends
+            if cost - best[0] + toll <= (0 if state == WORD_START else _BEAM_COST)
+        )
+
+    def _search(self, observed: str, start: dict[str, Path]) -> list[Path]:
+        """The paths that are in the beam behind the last character, cheapest first."""
+        gram_cost, columns = self._cost, {0: start}
+        while True:
+            paths = list(columns.pop(position := min(columns)).values())
+            if len(paths) > 1:
+                paths.sort(key=itemgetter(0))
+                del paths[_BEAM_STATES:]
+                while paths[-1][0] > paths[0][0] + _BEAM_COST:
+                    paths.pop()
+            if position == len(observed):
+                return paths
+
+            run = None if columns else _UNAMBIGUOUS_RUN.match(observed, position)
+            if run and observed[position] not in [path[1][-1] for path in paths]:
+                column = columns[run.end()] = {}
+                for cost, state, trail in paths:
+                    for letter in run[0]:
+                        cost += gram_cost(gram := state + letter)
+                        state = gram[1:]
+                    if state not in column or cost < column[state][0]:
+                        column[state] = cost, state, (trail, run[0])
+                continue
+            for width, letter, channel_cost, is_repeat in readings(observed, position):
+                column = columns.setdefault(position + width, {})
+                for cost, state, trail in paths:
+                    cost += channel_cost
+                    if is_repeat:
+                        if state[-1] != letter:
+                            continue
+                    elif letter and (letter != " " or state != WORD_START):
+                        cost += gram_cost(gram := state + letter)
+                        state, trail = WORD_START if letter == " " else gram[1:], (trail, letter)
+                    if state not in column or cost < column[state][0]:
+                        column[state] = cost, state, trail
+
+
+def _unwound(trail: tuple | str) -> tuple[str, str]:
+    """The letters of a path and its source."""
+    letters = []
+    while isinstance(trail, tuple):
+        trail, letter = trail
+        letters.append(letter)
+    return "".join(reversed(letters)), trail
 
 
 def readings(observed: str, position: int) -> list[Arc]:

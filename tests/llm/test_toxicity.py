@@ -70,6 +70,27 @@ def test_decoding_finds_the_cheapest_of_all_paths(language, observed):
     assert Restorer(language).decode(observed).split() == min(paths(0, "", 0.0))[1]
 
 
+def test_restoring_token_by_token_equals_decoding_the_whole_text(model):
+    # The texts are made up, and corrupted at random, for the test.
+    restorer, dice = Restorer(CharacterModel(model.gram_counts)), Random(1)
+    words = "the and of a that with idiot moron loser stupid pathetic worthless disgusting".split()
+    for _ in range(500):
+        plain = " ".join(dice.choices(words, k=6))
+        forms = ((sign, sign * 2, f"{sign} ", f"{sign} {sign}", f"{sign}. ", "!") for sign in plain)
+        text = " ".join("".join(dice.choices(form, (40, 2, 6, 1, 1, 1))[0] for form in forms).split())
+        assert restorer.restore(text).split() == restorer.decode(text).split()
+
+
+def test_disguises_that_read_like_words_are_found_within_the_counted_corpus(spark, large_sample_dir):
+    # These disguises are made up for the test.
+    disguised = ["lo ser", "mor on", "morron", "idiiot", "stuupid", "idi\N{CYRILLIC SMALL LETTER O}t"]
+    rows = [(-number, f"the {word} and that") for number, word in enumerate(disguised, start=1)]
+    planted = small_table(spark, rows, "doc_id bigint, text string")
+    docs = read_table(spark, large_sample_dir, "documents").select("doc_id", "text").union(planted)
+    trained = toxicity.train(docs, training_labels(spark, large_sample_dir))
+    assert toxicity.drop_toxic(planted, trained).collect() == []
+
+
 def test_the_language_model_counts_every_word_of_every_document(spark):
     model = CharacterModel(count_grams(documents(spark, ["Ab ab, (ab)", None, "ac 4b"])))
     assert model.cost(WORD_START + "a") < 0.01
