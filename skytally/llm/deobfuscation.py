@@ -78,7 +78,7 @@ _UNAMBIGUOUS_RUN = re.compile(rf"(?:([{_PLAIN_LETTERS}])(?!\1))+")
 _NO_DRAWING = "".join(f"(?<!{re.escape(sign[:-1])})" for sign in _MEANINGS if sign[-1] in _PLAIN_LETTERS)
 _SETTLED = re.compile(rf".*{_NO_DRAWING}(?:([{_PLAIN_LETTERS}])(?!\1)){{{_CONTEXT - 1}}}[{_PLAIN_LETTERS}]")
 # Numbers and hashes are no words, although some part of a long one can always be read as any short word.
-_NUMBER = re.compile(r"""\A["'(\[]*[0-9][0-9.,:/-]{3,}+["')\].,;:!?%]*\Z|[0-9a-f]{24}""")
+_NUMBER = re.compile(r"""\A["'(\[]*[0-9][0-9.,:/-]{3,}+["')\].,;:!?%]*\Z|(?=[a-f]{0,23}[0-9])[0-9a-f]{24,}""")
 _DRAWING = re.compile("|".join(re.escape(sign) for sign in sorted(_MEANINGS, key=len, reverse=True) if len(sign) > 1))
 
 # The characters used up, the letter meant (none for a filler, a space for the end of a word), the cost, and whether
@@ -176,7 +176,7 @@ class Restorer:
     def _token(self, token: str) -> Token:
         if not unicodedata.is_normalized("NFKC", token):
             token = unicodedata.normalize("NFKC", token).lower()
-        if _NUMBER.search(token):
+        if not (token := _NUMBER.sub(" ", token).strip()):
             return False, False, -math.inf, 0.0, "", (), "", (0.0, "", "", ())
         head = token[: 2 * _CONTEXT] if _DRAWING.search(token, 0, 2 * _CONTEXT) else token[:_CONTEXT]
         saving, openings = self._openings(head)

@@ -57,6 +57,24 @@ def test_disguises_are_undone_and_plain_words_stay(language, observed, meant):
     assert Restorer(language).restore(observed).split() == meant.split()
 
 
+# The hash and the corrupted words are made up for the test.
+@pytest.mark.parametrize(
+    "observed",
+    [
+        "https://example.org/9c4e2f00f001e38e94b51027084989f9/nitwit",
+        '{"text":"n1twit","id":"9c4e2f00f001e38e94b51027084989f9"}',
+        "a total |\\|17\\/\\/17 and",
+    ],
+)
+def test_words_beside_a_hash_or_without_a_letter_are_decoded(language, observed):
+    words = Restorer(language).restore(observed).split()
+    assert "nitwit" in words and "fool" not in words
+
+
+def test_a_long_run_of_one_letter_is_no_hash(language):
+    assert Restorer(language).restore(f"tot{'a' * 30}l").split() == ["total"]
+
+
 @pytest.mark.parametrize("observed", ["a11", "g0o.d", "b 0 0k", "i$ 4", "t|-|3e"])
 def test_decoding_finds_the_cheapest_of_all_paths(language, observed):
     def paths(position, meant, cost):
