@@ -21,9 +21,6 @@ ORDER = 5
 # A word is padded with spaces, so a space stands for its start in a history and for its end as a character.
 WORD_START = " " * (ORDER - 1)
 
-# Every task holds the model, which takes 8 bytes for each n-gram, so 64 MB at most.
-MAX_GRAMS = 2**23
-
 _ENTRY = np.dtype([("checksum", np.uint32), ("count", np.float32)])
 _ANY_CHARACTER = "\n"
 _OWN_WEIGHT = 0.98
@@ -39,12 +36,12 @@ def grams(word: str, order: int = ORDER) -> list[str]:
     return [padded[start : start + order] for start in range(len(word) + 1)]
 
 
-def count_grams(docs: DataFrame, max_grams: int = MAX_GRAMS) -> np.ndarray:
+def count_grams(docs: DataFrame, max_grams: int | None = None) -> np.ndarray:
     """The counts of the character n-grams of all plain words in ``docs``, and of their histories, by rising checksum.
 
     Tokens are counted first, so a frequent word is cut up once. Words with a tripled letter count as disguised. Every
-    n-gram has an entry, unless there are more than ``max_grams``: then a warning tells how rare the ones are that are
-    estimated from the lower orders.
+    n-gram has an entry of 8 bytes, which every task will hold. Only if ``max_grams`` is given and exceeded are the
+    rarest estimated from the lower orders, with a warning.
     """
     tokens = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("token"))
     # The quick split above leaves rarer kinds of white space to this one, which sees distinct tokens only.
@@ -64,7 +61,9 @@ def count_grams(docs: DataFrame, max_grams: int = MAX_GRAMS) -> np.ndarray:
     ]
     keyed = longest.select(F.explode(F.array(*keys)).alias("key"), "count")
     totals = checkpoint(keyed.groupBy(F.crc32("key").alias("checksum")).agg(F.sum("count").alias("count")))
-    kept = totals.where(F.col("count") >= _least_count(totals, max_grams)).toArrow().sort_by("checksum")
+    if max_grams is not None:
+        totals = totals.where(F.col("count") >= _least_count(totals, max_grams))
+    kept = totals.toArrow().sort_by("checksum")
     table = np.zeros(len(kept), _ENTRY)
     table["checksum"], table["count"] = kept["checksum"].to_numpy(), kept["count"].to_numpy()
     return table

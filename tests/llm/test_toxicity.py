@@ -128,6 +128,14 @@ def test_every_ngram_keeps_its_count_and_only_the_rarest_yield_to_the_size_bound
     assert bounded == {key: count for key, count in counts.items() if count >= min(bounded.values())}
 
 
+def test_a_large_alphabet_keeps_all_of_its_millions_of_ngrams(spark):
+    # Random Chinese characters, made up for the test.
+    dice, alphabet = Random(1), [chr(point) for point in range(0x4E00, 0x9FA5)]
+    texts = [" ".join("".join(dice.sample(alphabet, 12)) for _ in range(100)) for _ in range(1200)]
+    counts = count_grams(documents(spark, texts).repartition(8))
+    assert len(counts) > 2**23 and counts["count"].min() == 1
+
+
 def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     scored = toxicity_scores(spark, large_sample_dir).join(
         read_table(spark, large_sample_dir, "labels"), "doc_id", "left"
