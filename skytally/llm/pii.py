@@ -8,8 +8,9 @@ pattern and its checksum identify is always reported as well.
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,27 +25,33 @@ from skytally.llm.python_tasks import per_text
 from skytally.llm.semi_crf import Candidates, Segment, best_segments, likelihood_gradient
 from skytally.sources.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 _EXAMPLES_PER_TASK = 1000
 _STEP = 0.5
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, certain: boolean>>"
 
 
-def train(examples: DataFrame, epochs: int = 3) -> np.ndarray:
+def train(examples: DataFrame, epochs: int = 3, anchor: re.Pattern = ANCHOR) -> np.ndarray:
     """The weights that make the ``spans`` (``kind``, ``start``, ``end``) of each one-line ``text`` most likely.
 
     In each epoch, tasks of about a thousand examples climb the likelihood from the same weights, and Spark averages
-    their changes. The weights have a fixed size of 9 MB. A span that is no candidate, or overlaps another, is ignored.
+    their changes. The weights have a fixed size of 9 MB.
+
+    Only a span with a match of ``anchor`` is a candidate; give the same pattern to ``with_personal_data``. A warning
+    counts, by kind, the spans that are no candidate or overlap another. No candidate within them is learnt as harmless.
     """
     spark = examples.sparkSession
     stored = checkpoint(examples.select("text", "spans").where("text IS NOT NULL"))
     tasks = max(1, round(stored.count() / _EXAMPLES_PER_TASK))
     drawn = stored.withColumn("lot", F.xxhash64("text", "spans")).withColumn("task", F.pmod("lot", F.lit(tasks)))
     dealt = drawn.repartitionByRange(tasks, "task").groupBy("task")
+    _report_unusable(stored, anchor)
 
     weights = np.zeros((WEIGHT_ROWS, len(LABELS)), np.float32)
     for _ in range(epochs):
         shipped = spark.sparkContext.broadcast(weights)
-        changes = dealt.applyInArrow(lambda rows: _climb(rows, shipped), "cell bigint, change double")
+        changes = dealt.applyInArrow(lambda rows: _climb(rows, shipped, anchor), "cell bigint, change double")
         # Decimal sums are exact, so the weights do not depend on the order in which tasks finish.
         total = F.sum(F.col("change").cast("decimal(18, 6)")).cast("double").alias("change")
         mixed = changes.groupBy("cell").agg(total).toArrow()
@@ -53,14 +60,14 @@ def train(examples: DataFrame, epochs: int = 3) -> np.ndarray:
     return weights
 
 
-def with_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def with_personal_data(docs: DataFrame, weights: np.ndarray, anchor: re.Pattern = ANCHOR) -> DataFrame:
     """Add, or replace, ``personal_data``: the spans of the whole text, by kind in the order of ``LABELS`` and by start.
 
     A span has ``kind``, ``start`` and ``end`` in code points, and is ``certain`` if a strict pattern matched it. No
     span crosses a line break. A null text has none. Every row is scanned by itself, without a shuffle.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(weights)
-    spans = per_text(lambda: partial(find_spans, weights=shipped.value), _SPANS)
+    spans = per_text(lambda: partial(find_spans, weights=shipped.value, anchor=anchor), _SPANS)
     return docs.withColumn("personal_data", spans("text"))
 
 
@@ -78,35 +85,46 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.aggregate(in_order, nothing, skip, lambda done: F.concat(done["text"], F.substr(text, done["until"] + 1)))
 
 
-def find_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int, bool]]:
+def find_spans(text: str, weights: np.ndarray, anchor: re.Pattern = ANCHOR) -> list[tuple[str, int, int, bool]]:
     """The certain spans of a text, and those of the field that they do not cover already."""
     found = []
     for match in re.finditer(".+", text):
-        if ANCHOR.search(line := match[0]):
+        # Every certain span holds a default anchor.
+        if ANCHOR.search(line := match[0]) or (anchor != ANCHOR and anchor.search(line)):
             certain, covered = certain_spans(line), np.zeros(len(line), bool)
             for span in certain:
                 covered[span.start : span.end] = True
-            added = [span for span in labelled_spans(line, weights) if not covered[span.start : span.end].all()]
+            labelled = labelled_spans(line, weights, anchor)
+            added = [span for span in labelled if not covered[span.start : span.end].all()]
             for spans, is_certain in ((certain, True), (added, False)):
                 found += [(kind, match.start() + start, match.start() + end, is_certain) for kind, start, end in spans]
     return sorted(found, key=lambda span: (LABELS.index(span[0]), span[1]))
 
 
-def labelled_spans(text: str, weights: np.ndarray) -> Iterator[Span]:
+def labelled_spans(text: str, weights: np.ndarray, anchor: re.Pattern = ANCHOR) -> Iterator[Span]:
     """What the field alone finds in one line."""
-    for offset, limit in anchored_stretches(text):
-        line = Line(text[offset:limit])
+    for offset, limit in anchored_stretches(text, anchor):
+        line = Line(text[offset:limit], anchor)
         for start, end, label in best_segments(line.lattice(), weights):
             yield Span(LABELS[label], offset + line.bounds[start][0], offset + line.bounds[end - 1][1])
 
 
-def _climb(examples: pa.Table, start: Broadcast) -> pa.Table:
+def _report_unusable(examples: DataFrame, anchor: re.Pattern) -> None:
+    def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [span["kind"] for example in batch.to_pylist() for span in _annotated(example, anchor)[2]]
+            yield pa.record_batch({"kind": pa.array(found, pa.string())})
+
+    if counts := dict(examples.mapInArrow(kinds, "kind string").groupBy("kind").count().collect()):
+        log.warning("labelled spans that are no candidate or overlap another are not learnt: %s", counts)
+
+
+def _climb(examples: pa.Table, start: Broadcast, anchor: re.Pattern) -> pa.Table:
     """One pass of AdaGrad. Returns the cells of the weights that it changed."""
     weights, squares = start.value.copy(), np.full_like(start.value, 0.1)
     for example in examples.sort_by("lot").to_pylist():
-        line = Line(example["text"])
-        lattice = list(line.lattice())
-        rows, gradient = likelihood_gradient(lattice, list(_segments(line, lattice, example["spans"] or ())), weights)
+        lattice, segments, _ = _annotated(example, anchor)
+        rows, gradient = likelihood_gradient(lattice, segments, weights)
         squares[rows] += gradient**2
         weights[rows] += _STEP * gradient / np.sqrt(squares[rows])
     changes = (weights - start.value).ravel()
@@ -114,12 +132,27 @@ def _climb(examples: pa.Table, start: Broadcast) -> pa.Table:
     return pa.table({"cell": cells, "change": changes[cells].astype(np.float64)})
 
 
-def _segments(line: Line, lattice: Sequence[Candidates], spans: Sequence[dict]) -> Iterator[Segment]:
+def _annotated(example: dict, anchor: re.Pattern) -> tuple[list[Candidates], list[Segment], list[dict]]:
+    """An example's candidates, its true segments, and its unusable spans, whose parts are no candidates either."""
+    line = Line(example["text"], anchor)
+    lattice = list(line.lattice())
     firsts = {start: token for token, (start, _) in enumerate(line.bounds)}
     lasts = {end: token for token, (_, end) in enumerate(line.bounds)}
-    free = 0
-    for span in sorted(spans, key=lambda span: span["start"]):
+    free, segments, unusable = 0, [], []
+    for span in sorted(example["spans"] or (), key=lambda span: span["start"]):
         first, last = firsts.get(span["start"], -1), lasts.get(span["end"])
         if first >= free and last is not None and any(start == first for start, _ in lattice[last]):
-            yield first, last + 1, LABELS.index(span["kind"])
+            segments.append((first, last + 1, LABELS.index(span["kind"])))
             free = last + 1
+        else:
+            unusable.append(span)
+
+    true = {(first, end - 1) for first, end, _ in segments}
+    for span in unusable:
+        for last, (_, end) in enumerate(line.bounds):
+            lattice[last] = [
+                (first, features)
+                for first, features in lattice[last]
+                if (first, last) in true or end <= span["start"] or line.bounds[first][0] >= span["end"]
+            ]
+    return lattice, segments, unusable

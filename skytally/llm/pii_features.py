@@ -14,8 +14,8 @@ LABELS = ("outside", "email", "ip", "card", "phone", "ssn", "iban", "address", "
 WEIGHT_ROWS = 2**18
 MAX_ENTITY_TOKENS = 20
 
-# Every entity contains one of these, so a line without any has a single labelling and needs no decoding.
-ANCHOR = re.compile(r"[0-9@]|[\[(]at[])]|\b(?:dot|Mrs?|Ms|Dr|Prof)\b")
+# Every candidate contains an anchor, by default one of these. A line without any has a single labelling.
+ANCHOR = re.compile(r"[0-9@]|[\[(](?i:at)[])]|\b(?:(?i:dot)|Mrs?|Ms|Dr|Prof)\b")
 
 # Words that are features by their class. All other words count by their shape alone.
 KEYWORDS = {
@@ -37,10 +37,10 @@ _TOKEN = re.compile(r"[^\W_]+|\S")
 _IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 
-def anchored_stretches(line: str) -> Iterator[tuple[int, int]]:
+def anchored_stretches(line: str, anchor: re.Pattern = ANCHOR) -> Iterator[tuple[int, int]]:
     """Start and end of the parts of a line that hold candidates and their context. Each can be decoded by itself."""
     reach = MAX_ENTITY_TOKENS + _HINT_REACH
-    anchors = (match.start() for match in ANCHOR.finditer(line))
+    anchors = (match.start() for match in anchor.finditer(line))
     next_anchor, recent, start, tokens_left = next(anchors, None), deque(maxlen=reach), 0, 0
     for token in _TOKEN.finditer(line):
         recent.append(token.start())
@@ -56,8 +56,8 @@ def anchored_stretches(line: str) -> Iterator[tuple[int, int]]:
 class Line:
     """A line as tokens: runs of letters and digits, and single other characters."""
 
-    def __init__(self, text: str) -> None:
-        self.text = text
+    def __init__(self, text: str, anchor: re.Pattern = ANCHOR) -> None:
+        self.text, self._anchor = text, anchor
         self.bounds = [match.span() for match in _TOKEN.finditer(text)]
         self._shapes = [_shape(text[start:end]) for start, end in self.bounds]
         # As ``_shapes``, but behind a space if one precedes the token, and with one more for the end of the line.
@@ -73,7 +73,7 @@ class Line:
         A candidate has an anchor and ``MAX_ENTITY_TOKENS`` at most. It ends with letters or digits, starts with them or
         with ``+`` or ``(``, and does not run across two ordinary words in a row.
         """
-        anchors = (match.start() for match in ANCHOR.finditer(self.text))
+        anchors = (match.start() for match in self._anchor.finditer(self.text))
         next_anchor, last_anchored, earliest = next(anchors, None), -1, 0
         for last, (start, end) in enumerate(self.bounds):
             while next_anchor is not None and next_anchor < end:

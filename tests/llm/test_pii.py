@@ -90,6 +90,8 @@ def test_unseen_lines_are_labelled_exactly(weights):
         ("Please call (202) 555-0143, or 202-555-0188 after six.", ["phone (202) 555-0143", "phone 202-555-0188"]),
         ("Write to jo dot doe at example dot org today", ["email jo dot doe at example dot org"]),
         ("or to jo [at] example [dot] com.", ["email jo [at] example [dot] com"]),
+        ("or to john [AT] example [DOT] com.", ["email john [AT] example [DOT] com"]),
+        ("Write to jo At example Dot org today", ["email jo At example Dot org"]),
         ("seen +1 (202) 555-0143 192.0.2.17 twice", ["ip 192.0.2.17", "phone +1 (202) 555-0143"]),
         ("paid 4111111111111111 5555555555554444 late", ["card 4111111111111111", "card 5555555555554444"]),
         ("Ask Dr. Ada Example of 221 Sample Street.", ["address 221 Sample Street", "name Dr. Ada Example"]),
@@ -127,6 +129,20 @@ def test_training_does_not_depend_on_the_partitions_and_skips_unusable_spans(spa
     assert np.array_equal(pii.train(examples, epochs=1), pii.train(examples.repartition(3), epochs=1))
 
 
+def test_spans_without_an_anchor_are_reported_and_learnt_with_another(spark, caplog):
+    rows = [("we met Ada Example there", [("name", 7, 18)]), ("The room is empty", [])] * 20
+    examples = spark.createDataFrame(rows, invented_examples(spark, 1).schema)
+    pii.train(examples, epochs=1)
+    assert "{'name': 20}" in caplog.text
+
+    caplog.clear()
+    capital = re.compile(r"\b[A-Z]")
+    learnt = pii.train(examples, epochs=1, anchor=capital)
+    scanned = pii.with_personal_data(documents(spark, ["so ask Jo Sample now", "jo@example.org"]), learnt, capital)
+    assert [row.personal_data for row in scanned.collect()] == [[("name", 7, 16, False)], [("email", 0, 14, True)]]
+    assert "no candidate" not in caplog.text
+
+
 def test_odd_rows_and_very_long_texts_are_scanned_and_redacted(spark, weights):
     runs = "a" * 500_000 + " " + "7" * 500_000 + " word" * 50_000
     rows = [*ODD_ROWS, (8, f"{runs} jo@example.org 😀", ""), (9, "😀 192.0.2.1@example.org\nor 192.0.2.1.", "")]
