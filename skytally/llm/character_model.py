@@ -6,13 +6,16 @@ import logging
 import math
 import zlib
 from bisect import bisect_left
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.llm.python_tasks import text_slices
 from skytally.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -20,11 +23,18 @@ log = logging.getLogger(__name__)
 ORDER = 5
 # A word is padded with spaces, so a space stands for its start in a history and for its end as a character.
 WORD_START = " " * (ORDER - 1)
+# In arrays, a history is one number with so many bits a letter, and costs are whole ticks, whose sums are exact.
+LETTER_BITS = 16
+LAST_LETTER = 2**LETTER_BITS - 1
+TICKS_PER_NAT = 2**36
 
 _ENTRY = np.dtype([("checksum", np.uint32), ("count", np.float32)])
 _ANY_CHARACTER = "\n"
 _OWN_WEIGHT = 0.98
 _UNSEEN = 1e-3
+_SLOT_BITS = 21
+_SCRAMBLE = 0x5851F42D4C957F2D
+_ZERO_CHECKSUMS = np.array([zlib.crc32(bytes(size)) for size in range(3 * ORDER + 1)], np.uint32)
 
 # Letters between ordinary punctuation. Symbols that could stand for a letter, such as $ and @, are not punctuation.
 _PLAIN_WORD = regex.compile(r"""["'(\[«“‘¿¡*_]*([\p{L}\p{M}]+)["')\]»”’.,;:!?…*_%&]*""")
@@ -36,6 +46,28 @@ def grams(word: str, order: int = ORDER) -> list[str]:
     return [padded[start : start + order] for start in range(len(word) + 1)]
 
 
+def packed(letters: str) -> int:
+    """Up to four letters, none above ``LAST_LETTER``, as one signed 64-bit number."""
+    return int.from_bytes(letters.encode("utf-16-be").rjust(8, b"\0"), signed=True)
+
+
+def hashed(histories: np.ndarray, bits: int) -> np.ndarray:
+    """Evenly spread numbers of so many bits for ``packed`` histories."""
+    scrambled = histories.view(np.uint64) * _SCRAMBLE
+    scrambled >>= 64 - bits
+    return scrambled.view(np.int64)
+
+
+def representatives(key: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some rows of these columns, and for every row an equal one among those. Rows are matched by sorting ``key``."""
+    order, is_new, alike = key.argsort(), np.arange(len(key)) == 0, np.empty(len(key), int)
+    for column in (key, *others):
+        column = column.take(order)
+        is_new[1:] |= column[1:] != column[:-1]
+    alike[order] = is_new.cumsum() - 1
+    return order.compress(is_new), alike
+
+
 def count_grams(docs: DataFrame, max_grams: int | None = None) -> np.ndarray:
     """The counts of the character n-grams of all plain words in ``docs``, and of their histories, by rising checksum.
 
@@ -43,9 +75,10 @@ def count_grams(docs: DataFrame, max_grams: int | None = None) -> np.ndarray:
     n-gram has an entry of 8 bytes, which every task will hold. Only if ``max_grams`` is given and exceeded are the
     rarest estimated from the lower orders, with a warning.
     """
-    tokens = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("token"))
+    partial = docs.select(F.col("text").cast("string")).mapInArrow(_count_tokens, "token string, count bigint")
+    tokens = partial.groupBy("token").agg(F.sum("count").alias("count"))
     # The quick split above leaves rarer kinds of white space to this one, which sees distinct tokens only.
-    counted = tokens.groupBy("token").count().withColumn("token", F.explode(F.split(F.lower("token"), r"(?U)\s")))
+    counted = tokens.withColumn("token", F.explode(F.regexp_extract_all(F.lower("token"), F.lit(r"(?U)\S+"), 0)))
     word = F.explode(F.regexp_extract_all("token", F.lit(rf"^(?!.*(\p{{L}})\1\1){_PLAIN_WORD.pattern}$"), 2))
     words = counted.select(word.alias("word"), "count")
     padded = words.withColumn("word", F.concat(F.lit(WORD_START), "word", F.lit(" ")))
@@ -69,6 +102,15 @@ def count_grams(docs: DataFrame, max_grams: int | None = None) -> np.ndarray:
     return table
 
 
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each token between ASCII white space occurs in each batch of texts."""
+    for batch in batches:
+        tokens = [pc.ascii_split_whitespace(batch[0][rows]).flatten() for rows in text_slices(batch[0])]
+        yield pa.record_batch(pa.chunked_array(tokens, batch[0].type).value_counts().flatten(), ["token", "count"])
+        del tokens
+        pa.default_memory_pool().release_unused()
+
+
 def _least_count(totals: DataFrame, max_grams: int) -> int:
     """The least power of two that no more than ``max_grams`` of the counts reach."""
     entries = 0
@@ -79,14 +121,18 @@ def _least_count(totals: DataFrame, max_grams: int) -> int:
     return 1
 
 
-def remembering(function: Callable[[Hashable], object], size: int) -> Callable:
-    """``function`` with a memory of up to ``size`` results, emptied when full. Its hits are cheaper than LRU ones."""
+def remembering(function: Callable[[Hashable], object], size: int, weight: Callable = lambda result: 1) -> Callable:
+    """``function`` with a memory that is emptied once its results weigh ``size``. Hits are cheaper than LRU ones."""
 
     class Memory(dict):
+        load = 0
+
         def __missing__(self, key: Hashable) -> object:
-            if len(self) >= size:
+            if self.load >= size:
                 self.clear()
+                self.load = 0
             result = self[key] = function(key)
+            self.load += weight(result)
             return result
 
     return Memory().__getitem__
@@ -96,10 +142,49 @@ class CharacterModel:
     """``cost(gram)`` is minus the log probability of its last character, interpolated over all orders."""
 
     def __init__(self, counts: np.ndarray) -> None:
-        self._checksums, self._counts = memoryview(counts["checksum"]), memoryview(counts["count"])
+        self._checksums, self._counts = memoryview(counts["checksum"].copy()), memoryview(counts["count"])
         # Where the checksums with each value of the upper 16 bits start, which leaves a search only a few steps.
         self._starts = np.searchsorted(counts["checksum"] >> 16, np.arange(2**16 + 1, dtype=np.uint32)).tolist()
         self.cost = remembering(self._cost, 2**18)
+        self._recent = np.full(2**_SLOT_BITS, -1, [("history", np.int64), ("cost", np.int64)])
+        self._sizes, self._shares = _checksum_shares()
+
+    def costs(self, histories: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """``cost`` in ticks of many letters, each behind its ``packed`` history."""
+        # The letters behind one history never share a slot, so the history alone tells whose cost a slot holds.
+        slots = hashed(histories, _SLOT_BITS)
+        slots ^= letters
+        held = self._recent.take(slots)
+        if len(new := np.flatnonzero(held["history"] != histories)):
+            picked, alike = representatives(slots[new], histories[new])
+            picked = new[picked]
+            held["cost"][new] = self._costs(histories[picked], letters[picked])[alike]
+            held["history"][picked] = histories[picked]
+            self._recent.put(slots[picked], held.take(picked))
+        return held["cost"]
+
+    def _costs(self, histories: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        # The n-grams and the keys of their histories, last letter first. Each further letter gives the next order.
+        keys = np.empty((ORDER, 2, len(letters)), np.int32)
+        keys[0, 0], keys[0, 1] = letters, ord(_ANY_CHARACTER)
+        keys[1:] = (histories >> LETTER_BITS * np.arange(ORDER - 1).reshape(-1, 1, 1)) & LAST_LETTER
+        checksums, shares, sizes = np.empty(keys.shape, np.uint32), 0, 0
+        for order, key in enumerate(keys):
+            shares, sizes = shares ^ self._shares.take(sizes << LETTER_BITS | key), sizes + self._sizes.take(key)
+            checksums[order] = shares ^ _ZERO_CHECKSUMS.take(sizes)
+        counts, history_counts = self._all_counts(checksums).swapaxes(0, 1)
+        weights, chances = _OWN_WEIGHT * (history_counts > 0), _UNSEEN
+        for own, rest in zip(weights * np.minimum(counts / np.maximum(history_counts, 1), 1.0), 1 - weights):
+            chances = own + rest * chances
+        return np.rint(-np.log(chances) * TICKS_PER_NAT)
+
+    def _all_counts(self, checksums: np.ndarray) -> np.ndarray:
+        if not len(known := np.asarray(self._checksums)):
+            return np.zeros(checksums.shape)
+        # Searching in rising order is several times as fast.
+        order, at = checksums.argsort(axis=None), np.empty(checksums.shape, int)
+        at.put(order, known[:-1].searchsorted(checksums.take(order)))
+        return np.asarray(self._counts)[at].astype(float) * (known.take(at) == checksums)
 
     def _cost(self, gram: str) -> float:
         if not gram:
@@ -115,3 +200,19 @@ class CharacterModel:
         start, end = self._starts[checksum >> 16], self._starts[(checksum >> 16) + 1]
         at = bisect_left(self._checksums, checksum, start, end)
         return self._counts[at] if at < end and self._checksums[at] == checksum else 0.0
+
+
+def _checksum_shares() -> tuple[np.ndarray, np.ndarray]:
+    """Each letter's size in UTF-8, and what it adds to a CRC-32 by the number of bytes behind it. 0 is no letter.
+
+    A CRC-32 is the exclusive or of its letters' shares and the CRC-32 of as many zero bytes.
+    """
+
+    def shares_of(parts: list[bytes]) -> np.ndarray:
+        return ~np.array([zlib.crc32(part, 2**32 - 1) for part in parts], np.uint32)
+
+    letters = [b"", *(chr(point).encode(errors="ignore") for point in range(1, LAST_LETTER + 1))]
+    of_bytes, shares = shares_of([bytes([byte]) for byte in range(256)]), [shares_of(letters)]
+    while len(shares) < len(_ZERO_CHECKSUMS):
+        shares.append(of_bytes[shares[-1] & 0xFF] ^ shares[-1] >> 8)
+    return np.array(list(map(len, letters))), np.concatenate(shares)

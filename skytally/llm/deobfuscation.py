@@ -10,12 +10,17 @@ from __future__ import annotations
 import math
 import re
 import string
-import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from operator import itemgetter
 
-from skytally.llm.character_model import WORD_START, CharacterModel, grams, remembering
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from skytally.llm.character_model import LAST_LETTER, WORD_START, CharacterModel, remembering
+from skytally.llm.lattice import BEAM_COST, BEAM_STATES, Arc, Lattice, opening_rows
 
 # What people write for a letter: digits, symbols, drawings, respellings, and Cyrillic and Greek letters of its shape.
 DISGUISES = {
@@ -60,9 +65,8 @@ _JOINING = tuple(filling - ending for ending, filling in _SPACE)
 # Unlike punctuation, digits and currency signs seldom touch a word without standing for a letter.
 _STRAY = {"Nd": 3.0, "Sc": 1.0}
 
-# At each position, so many states are followed at most, and none that is so much costlier than the best.
-_BEAM_STATES, _BEAM_COST = 24, 14.0
-_REMEMBERED_TOKENS = 650_000
+_LONGEST_IN_BATCH = 256
+_REMEMBERED_OPENING_BYTES = 2**23
 # The costs of so many letters depend on what came before them.
 _CONTEXT = len(WORD_START)
 
@@ -73,168 +77,86 @@ _MEANINGS = {
 } | {MASK: list(MASKED_LETTERS)}
 # Letters that neither stand for another, nor start a drawing, nor are doubled.
 _PLAIN_LETTERS = "".join(sorted(set(string.ascii_lowercase) - {sign[0] for sign in _MEANINGS}))
+_IS_PLAIN = np.array([chr(code) in _PLAIN_LETTERS for code in range(128)])
 _UNAMBIGUOUS_RUN = re.compile(rf"(?:([{_PLAIN_LETTERS}])(?!\1))+")
-# All readings of a token meet in one state behind enough such letters, unless the first of them ends a drawing.
-_NO_DRAWING = "".join(f"(?<!{re.escape(sign[:-1])})" for sign in _MEANINGS if sign[-1] in _PLAIN_LETTERS)
-_SETTLED = re.compile(rf".*{_NO_DRAWING}(?:([{_PLAIN_LETTERS}])(?!\1)){{{_CONTEXT - 1}}}[{_PLAIN_LETTERS}]")
 # Numbers and hashes are no words, although some part of a long one can always be read as any short word.
 _NUMBER = re.compile(r"""\A["'(\[]*[0-9][0-9.,:/-]{3,}+["')\].,;:!?%]*\Z|(?=[a-f]{0,23}[0-9])[0-9a-f]{24,}""")
 _DRAWING = re.compile("|".join(re.escape(sign) for sign in sorted(_MEANINGS, key=len, reverse=True) if len(sign) > 1))
+# Where the arcs depend on more than a character and the run that it continues.
+_IN_CONTEXT = re.compile(f" |{_DRAWING.pattern}")
+# A token without such a character holds no number and is in normal form.
+_UNUSUAL = r"[0-9]|[^\x00-\x7f\xc0-\xff]"
 
-# The characters used up, the letter meant (none for a filler, a space for the end of a word), the cost, and whether
-# the letter only repeats the last one.
-Arc = tuple[int, str, float, bool]
-# The cheapest way into a state: its cost, the state, and its letters as pairs nested around its source. That is the
-# state from which it ran across the space before its token, or empty if a word ended there.
-Path = tuple[float, str, tuple | str]
-# A path that leaves a token within a word: its cost above that of the token's best reading, state, letters and source.
-OpenEnd = tuple[float, str, str, str]
-# The cost, letters and source of a token's best reading if a word ends behind it, and the token's open ends.
-Step = tuple[float, str, str, tuple[OpenEnd, ...]]
-# A reading of a token's first characters: the channel's cost, the letter that it repeats from the token before, if
-# any, its other letters, and the cost above which a new word reaches the same state more cheaply.
-Opening = tuple[float, str, str, float]
-# Whether a token starts, and ends, with a single character; the most that a path can save by running into it, and
-# the token's cost, or more; its text and openings; its settled letters, and the step that follows them.
-Token = tuple[bool, bool, float, float, str, tuple[Opening, ...], str, Step]
+# The cheapest way into a state: its cost, the state, and its letters as nested pairs.
+Path = tuple[float, str, tuple]
 
 _KNOWN_ARCS: dict[tuple[str, int], list[Arc]] = {}
 
 
 class Restorer:
-    """Turns texts into their most probable plain words, remembering the tokens that it has seen lately."""
+    """Turns texts into their most probable plain words. No token is remembered from one batch to the next."""
 
     def __init__(self, model: CharacterModel) -> None:
-        self._cost = model.cost
-        self._tokens = remembering(self._token, _REMEMBERED_TOKENS)
-        self._openings = remembering(self._list_openings, _REMEMBERED_TOKENS // 10)
-        self._bodies = remembering(self._body, _REMEMBERED_TOKENS // 10)
-        self._steps = remembering(lambda arguments: self._step(*arguments), _REMEMBERED_TOKENS // 10)
+        self._model, self._cost = model, model.cost
+        self._openings = remembering(self._list_openings, _REMEMBERED_OPENING_BYTES, len)
 
     def restore(self, text: str) -> str:
-        """The words of a whole text in lower case, separated by one or more spaces.
+        """The words of a whole text in lower case, separated by one or more spaces."""
+        return self.restore_all([text])[0]
+
+    def restore_all(self, texts: Iterable[str]) -> list[str]:
+        """``restore`` for a few megabytes of texts, which are decoded together. Any space may be a filler.
 
-        Every distinct token is decoded by itself once. Any space may be a filler, so a token is decoded again with the
-        paths that run into it from the one before, except for those that provably lose.
+        A text that does not suit the arrays of a batch is decoded by itself, with the same readings, costs and beam.
         """
-        bounded, saving, is_next_single = [], -math.inf, False
-        for token in map(self._tokens, reversed(text.lower().split())):
-            toll = _JOINING[token[1] + is_next_single]
-            limit = token[3] + saving - toll if saving > toll else token[3]
-            is_next_single, saving = token[0], limit if limit < token[2] else token[2]
-            bounded.append((token, saving, limit, toll))
-
-        steps, ends, toll = [], (), 0.0
-        for (_, _, _, _, observed, openings, settled, step), saving, limit, next_toll in reversed(bounded):
-            if ends and ends[0][0] + toll <= saving and (joined := self._contenders(ends, toll, openings, limit)):
-                settled, step = "", self._steps((observed, WORD_START, joined))
-            steps.append((settled, step))
-            ends, toll = step[3], next_toll
-
-        pieces, state = [], ""
-        for settled, (_, letters, source, ends) in reversed(steps):
-            if state:
-                letters, source = next(end[2:] for end in ends if end[1] == state)
-            pieces.append(settled + letters if state else f"{settled}{letters} ")
-            state = source
-        return "".join(reversed(pieces)).rstrip()
+        distinct, tokens, bounds = _tokenized(texts)
+        if not len(tokens):
+            return []
+        misfits = _misfits(distinct)
+        fitting = pc.if_else(misfits, pa.scalar("", distinct.type), distinct)
+        meant = self._lattice(fitting).decode(tokens, _tolls(fitting, tokens, bounds))
+        apart = np.logical_or.reduceat(misfits.take(tokens), bounds[:-1])
+        pieces = pa.ListArray.from_arrays(bounds, meant, mask=pa.array(apart))
+        restored = pc.binary_join(pieces, pa.scalar("", meant.type)).to_pylist()
+        for row, words in enumerate(restored):
+            if words is None:
+                stretches = groupby(distinct.take(tokens[bounds[row] : bounds[row + 1]]).to_pylist(), bool)
+                words = " ".join(self.decode(" ".join(stretch)) for has_text, stretch in stretches if has_text)
+            restored[row] = words.rstrip()
+        return restored
 
     def decode(self, observed: str) -> str:
         """The cheapest reading of a stretch of text. A state is the last letters of the current word."""
-        return self._step(observed)[1]
-
-    def _contenders(
-        self, ends: tuple[OpenEnd, ...], toll: float, openings: tuple[Opening, ...], limit: float
-    ) -> tuple[tuple[float, str], ...]:
-        """The cost and state of the open ends that may still win after paying ``toll`` to run into the next token.
-
-        No cost is negative. So a path has lost once it costs more than the same opening does as a new word, which
-        leads to the same state, or more than ``limit``: the token's own cost and all that later ones could save.
-        """
-        gram_cost, found = self._cost, ()
-        for cost, state, _, _ in ends:
-            if (cost := cost + toll) > _BEAM_COST:
-                break
-            if cost < 0:
-                found += ((cost, state),)
-                continue
-            for channel_cost, repeated, letters, as_new_word in openings:
-                if repeated and repeated != state[-1]:
-                    continue
-                slack = limit - channel_cost
-                slack, history = (as_new_word if as_new_word < slack else slack) - cost, state
-                for letter in letters:
-                    if slack < 0:
-                        break
-                    slack -= gram_cost(gram := history + letter)
-                    history = gram[1:]
-                if slack >= 0:
-                    found += ((cost, state),)
-                    break
-        return found
-
-    def _token(self, token: str) -> Token:
-        if not unicodedata.is_normalized("NFKC", token):
-            token = unicodedata.normalize("NFKC", token).lower()
-        if not (token := _NUMBER.sub(" ", token).strip()):
-            return False, False, -math.inf, 0.0, "", (), "", (0.0, "", "", ())
-        head = token[: 2 * _CONTEXT] if _DRAWING.search(token, 0, 2 * _CONTEXT) else token[:_CONTEXT]
-        saving, openings = self._openings(head)
-        if match := _SETTLED.match(token):
-            cost, settled = (math.inf, body) if _UNAMBIGUOUS_RUN.fullmatch(body := match[0]) else self._bodies(body)
-            step = self._steps((token[len(body) :], body[-_CONTEXT:]))
-        else:
-            cost, settled, step = 0.0, "", self._step(token)
-        starts_single, ends_single = len(token[:2].strip()) == 1, len(token[-2:].strip()) == 1
-        return starts_single, ends_single, saving, cost + step[0], token, openings, settled, step
-
-    def _body(self, observed: str) -> tuple[float, str]:
-        """The cost and letters of the best reading of a token up to where all its readings meet."""
-        cost, _, trail = self._search(observed, {WORD_START: (0.0, WORD_START, "")})[0]
-        return cost, _unwound(trail)[0]
-
-    def _list_openings(self, head: str) -> tuple[float, tuple[Opening, ...]]:
-        """The most that running into a token can save, and all readings of its start, each cut where a word ends."""
-        cheapest, pending = {}, [(0, 0.0, "", "")]
-        while pending:
-            position, so_far, repeated, letters = pending.pop()
-            if position >= min(len(head), _CONTEXT) or letters.endswith(" "):
-                cheapest[repeated, letters] = min(so_far, cheapest.get((repeated, letters), so_far))
-                continue
-            for width, letter, cost, is_repeat in readings(head, position):
-                if not is_repeat:
-                    pending.append((position + width, so_far + cost, repeated, letters + letter))
-                elif letter == (letters[-1:] or repeated or letter):
-                    pending.append((position + width, so_far + cost, repeated if letters else letter, letters))
-        openings = tuple(
-            (cost, repeated, letters, self._as_new_word(repeated + letters) + cheapest["", repeated + letters] - cost)
-            for (repeated, letters), cost in cheapest.items()
-        )
-        return max(map(itemgetter(3), openings)), openings
-
-    def _as_new_word(self, letters: str) -> float:
-        if len(letters) < _CONTEXT and not letters.endswith(" "):
-            return math.inf
-        return sum(map(self._cost, grams(letters.lstrip())[:-1]))
-
-    def _step(self, observed: str, history: str = WORD_START, joined: tuple[tuple[float, str], ...] = ()) -> Step:
-        """Decode a token, or its rest behind ``history``, also as the continuation of the ``joined`` paths."""
-        start = {history: (0.0, history, "")}
-        start |= {state: (cost, state, state) for cost, state in joined if state != WORD_START or cost < 0}
-        best, ends = (math.inf, "", ""), []
-        for cost, state, trail in self._search(observed, start):
-            letters, source = _unwound(trail)
-            # Most tokens stand for themselves and share their state with others, so those strings are kept once.
-            letters = observed if letters == observed else letters
-            ends.append((cost, sys.intern(state), letters, source))
-            if (closed := cost if state == WORD_START else cost + self._cost(state + " ")) < best[0]:
-                best = closed, letters.rstrip(), source
-        toll = _JOINING[1 + (len((history + observed)[-2:].strip()) == 1)]
-        return *best, tuple(
-            (cost - best[0], state, letters, source)
-            for cost, state, letters, source in ends
-            if cost - best[0] + toll <= (0 if state == WORD_START else _BEAM_COST)
-        )
+        paths = self._search(observed, {WORD_START: (0.0, WORD_START, ())})
+        best = min(paths, key=lambda path: path[0] + (self._cost(path[1] + " ") if path[1] != WORD_START else 0.0))
+        return _unwound(best[2]).rstrip()
+
+    def _lattice(self, distinct: pa.Array) -> Lattice:
+        row = pa.ListArray.from_arrays([0, len(distinct)], distinct)
+        observed = pc.binary_join(row, pa.scalar("\n", distinct.type))[0].as_py() + "\n"
+        codes, lengths = np.frombuffer(observed.encode("utf-32-le"), "<i4"), pc.utf8_length(distinct).to_numpy()
+        plain = _IS_PLAIN.take(codes, mode="clip") & (codes != np.roll(codes, -1))
+        short, long = (pc.utf8_slice_codeunits(distinct, 0, length) for length in (_CONTEXT, 2 * _CONTEXT))
+        heads = pc.if_else(pc.match_substring_regex(long, _DRAWING.pattern), long, short).dictionary_encode()
+        openings = list(map(self._openings, _strings(heads.dictionary)))
+        return Lattice(self._model, lengths, *_all_readings(observed, codes), plain, heads.indices.to_numpy(), openings)
+
+    def _list_openings(self, head: str) -> bytes:
+        """All readings of a token's start, each cut where a word ends."""
+        cheapest, columns = {}, [{("", ""): 0.0}, *({} for _ in head[1:_CONTEXT])]
+        for position, column in enumerate(columns if head else ()):
+            for width, letter, channel_cost, is_repeat in readings(head, position):
+                reached = columns[position + width] if position + width < len(columns) and letter != " " else cheapest
+                for (repeated, letters), cost in column.items():
+                    if not is_repeat:
+                        opening = repeated, letters + letter
+                    elif letter == (letters[-1:] or repeated or letter):
+                        opening = repeated if letters else letter, letters
+                    else:
+                        continue
+                    if cost + channel_cost < reached.get(opening, math.inf):
+                        reached[opening] = cost + channel_cost
+        return opening_rows(cheapest or columns[0])
 
     def _search(self, observed: str, start: dict[str, Path]) -> list[Path]:
         """The paths that are in the beam behind the last character, cheapest first."""
@@ -243,8 +165,8 @@ class Restorer:
             paths = list(columns.pop(position := min(columns)).values())
             if len(paths) > 1:
                 paths.sort(key=itemgetter(0))
-                del paths[_BEAM_STATES:]
-                while paths[-1][0] > paths[0][0] + _BEAM_COST:
+                del paths[BEAM_STATES:]
+                while paths[-1][0] > paths[0][0] + BEAM_COST:
                     paths.pop()
             if position == len(observed):
                 return paths
@@ -273,13 +195,69 @@ class Restorer:
                         column[state] = cost, state, trail
 
 
-def _unwound(trail: tuple | str) -> tuple[str, str]:
-    """The letters of a path and its source."""
+def _tokenized(texts: Iterable[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens, cleaned; the index among those of every token; and the bounds of the texts' tokens."""
+    split = pc.utf8_split_whitespace(pa.array((text.lower().strip() for text in texts), pa.large_string()))
+    encoded = split.flatten().dictionary_encode()
+    unusual = pc.match_substring_regex(encoded.dictionary, _UNUSUAL)
+    cleaned = pa.array(map(_cleaned, _strings(encoded.dictionary.filter(unusual))), pa.large_string())
+    distinct = pc.replace_with_mask(encoded.dictionary, unusual, cleaned)
+    return distinct, encoded.indices.to_numpy(), split.offsets.to_numpy()
+
+
+def _cleaned(token: str) -> str:
+    """A token in its normal form, without numbers and hashes."""
+    if not unicodedata.is_normalized("NFKC", token):
+        token = unicodedata.normalize("NFKC", token).lower()
+    return _NUMBER.sub(" ", token).strip()
+
+
+def _misfits(tokens: pa.Array) -> np.ndarray:
+    """Marks the tokens that would hold up their batch, or that have a letter too wide for its states."""
+    misfits = pc.utf8_length(tokens).to_numpy() > _LONGEST_IN_BATCH
+    for row in np.flatnonzero(pc.match_substring_regex(tokens, f"[^\\x00-{chr(LAST_LETTER)}]")):
+        misfits[row] |= any(ord(sign) > LAST_LETTER and any(_letters_behind(sign)) for sign in tokens[row].as_py())
+    return misfits
+
+
+def _tolls(distinct: pa.Array, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The extra cost of the space behind each token as a filler. No word runs across an erased token or two texts."""
+    lengths = pc.utf8_length(distinct).to_numpy()
+    starts_single, ends_single, erased = lengths == 1, lengths == 1, (lengths == 0).take(tokens)
+    for row in np.flatnonzero(pc.match_substring(distinct, " ")):
+        token = distinct[row].as_py()
+        starts_single[row], ends_single[row] = token[1] == " ", token[-2] == " "
+    singles = ends_single.astype(np.int8).take(tokens) + np.roll(starts_single.take(tokens), -1)
+    tolls = np.array(_JOINING, np.float32).take(singles)
+    tolls[erased | np.roll(erased, -1)] = tolls[bounds[1:] - 1] = math.inf
+    return tolls
+
+
+def _strings(values: pa.Array) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _unwound(trail: tuple) -> str:
+    """The letters of a path."""
     letters = []
-    while isinstance(trail, tuple):
+    while trail:
         trail, letter = trail
         letters.append(letter)
-    return "".join(reversed(letters)), trail
+    return "".join(reversed(letters))
+
+
+def _all_readings(observed: str, codes: np.ndarray) -> tuple[np.ndarray, list[list[Arc]]]:
+    """A number for each position of a text with these code points, and the ``readings`` for each number."""
+    doubled = np.append(False, codes[1:] == codes[:-1])
+    encoded = pa.array(3 * codes + doubled + (doubled & np.roll(doubled, 1))).dictionary_encode()
+    kinds, examples = encoded.indices.to_numpy().copy(), np.zeros(len(encoded.dictionary), np.int32)
+    examples[kinds] = np.arange(len(kinds), dtype=np.int32)
+    arcs = [[arc for arc in readings(observed, example) if arc[0] == 1] for example in examples.tolist()]
+    others, position = {}, -1
+    while match := _IN_CONTEXT.search(observed, position + 1):
+        position = match.start()
+        kinds[position] = others.setdefault(tuple(readings(observed, position)), len(arcs) + len(others))
+    return kinds, arcs + list(map(list, others))
 
 
 def readings(observed: str, position: int) -> list[Arc]:

@@ -6,7 +6,7 @@ words, and a classifier that was trained on restored texts scores those. Nothing
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from skytally.llm.character_model import CharacterModel, count_grams
 from skytally.llm.deobfuscation import Restorer
 from skytally.llm.documents import lookup_side, whole_text
 from skytally.llm.fingerprints import sketch
-from skytally.llm.python_tasks import per_text
+from skytally.llm.python_tasks import per_slice
 from skytally.llm.toxic_cues import CueModel, learn_cues
 from skytally.sources.workspace import ScratchFolder, materialize
 
@@ -44,7 +44,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     spark = docs.sparkSession
     gram_counts = count_grams(docs)
     shipped = spark.sparkContext.broadcast(gram_counts)
-    restored = per_text(lambda: _restorer(shipped).restore, "string")
+    restored = per_slice(lambda: _restorer(shipped).restore_all, "string")
 
     texts = docs.select("doc_id", whole_text().alias("text")).join(lookup_side(_sample(labels, max_examples)), "doc_id")
     single = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
@@ -64,11 +64,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     context = docs.sparkSession.sparkContext
     shipped, cues = context.broadcast(model.gram_counts), model.cues
 
-    def scorer() -> Callable[[str], tuple]:
-        restore, score = _restorer(shipped).restore, cues.scorer()
-        return lambda text: score(restore(text))
+    def scorer() -> Callable[[Iterator[str]], Iterator[tuple]]:
+        restore_all, score = _restorer(shipped).restore_all, cues.scorer()
+        return lambda texts: map(score, restore_all(texts))
 
-    return docs.withColumn("toxicity", per_text(scorer, "struct<score: double, cues: array<string>>")("text"))
+    return docs.withColumn("toxicity", per_slice(scorer, "struct<score: double, cues: array<string>>")("text"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -78,7 +78,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _restorer(gram_counts: Broadcast) -> Restorer:
-    return Restorer(CharacterModel(gram_counts.value))
+    """One restorer for each worker. It lives as long as the broadcast, so later tasks find its costs looked up."""
+    if not hasattr(gram_counts, "restorer"):
+        gram_counts.restorer = Restorer(CharacterModel(gram_counts.value))
+    return gram_counts.restorer
 
 
 def _sample(labels: DataFrame, size: int) -> DataFrame:

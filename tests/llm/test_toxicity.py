@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import cProfile
 import string
 import zlib
 from collections import Counter
+from itertools import product
 from random import Random
 
+import numpy as np
 import pytest
 
-from skytally.llm import toxicity
-from skytally.llm.character_model import WORD_START, CharacterModel, count_grams, grams
+from skytally.llm import lattice, toxicity
+from skytally.llm.character_model import TICKS_PER_NAT, WORD_START, CharacterModel, count_grams, grams, packed
 from skytally.llm.deobfuscation import Restorer, readings
 from skytally.llm.queries import toxicity_scores, training_labels
 from skytally.sources.tables import read_table, small_table
@@ -33,6 +36,10 @@ def labels(spark, rows):
     return small_table(spark, rows, "doc_id bigint, toxic int")
 
 
+def distinct_words(start):
+    return " ".join(start + "".join(syllables) for syllables in product("ba le mi no ru sa to".split(), repeat=5))
+
+
 def scores(docs, model):
     return [row.toxicity.score for row in toxicity.with_toxicity(docs, model).collect()]
 
@@ -99,6 +106,35 @@ def test_restoring_token_by_token_equals_decoding_the_whole_text(model):
         assert restorer.restore(text).split() == restorer.decode(text).split()
 
 
+@pytest.mark.parametrize("has_room", [True, False])
+def test_restoring_texts_together_equals_decoding_each_alone(model, monkeypatch, has_room):
+    # The corrupted texts are made up for the test.
+    texts = ["", "the idi", "ot and", " ", "1|)107 (a) l()ser", "stvvpid vvvorthless", "oδoς - 中字", "fifi . 한국어입니다"]
+    texts += ["the " * 200, "i d i o t " * 40, "m0ron/" * 100, "\U00020000a 1diot", "m😀oron", "a\N{NO-BREAK SPACE}lo ser"]
+    if not has_room:
+        monkeypatch.setattr(lattice, "_BYTES_PER_CHARACTER", 0)
+        monkeypatch.setattr(lattice, "_LEAST_BYTES", 0)
+    restorer = Restorer(CharacterModel(model.gram_counts))
+    alone = [restorer.decode(" ".join(text.split())).split() for text in texts]
+    assert [words.split() for words in restorer.restore_all(texts)] == alone
+    assert restorer.restore_all([]) == []
+
+
+def test_costs_in_arrays_equal_single_costs(spark):
+    model = CharacterModel(count_grams(documents(spark, [PROSE, "déjà дурак 한국어입니다"])))
+    wanted = [gram for word in "fool foal déjà déjo дурак 한국어입니다 한국a xyz".split() for gram in grams(word)] * 2
+    histories, letters = np.array([(packed(gram[:-1]), ord(gram[-1])) for gram in wanted]).T
+    for _ in range(2):
+        assert model.costs(histories, letters) / TICKS_PER_NAT == pytest.approx(list(map(model.cost, wanted)), abs=1e-9)
+
+
+def test_restoring_takes_fewer_calls_than_there_are_tokens(language):
+    text, restorer = distinct_words("still"), Restorer(language)
+    with cProfile.Profile() as profile:
+        restorer.restore(text)
+    assert sum(entry.callcount for entry in profile.getstats()) < len(text.split())
+
+
 def test_disguises_that_read_like_words_are_found_within_the_counted_corpus(spark, large_sample_dir):
     # These disguises are made up for the test.
     disguised = ["lo ser", "mor on", "morron", "idiiot", "stuupid", "idi\N{CYRILLIC SMALL LETTER O}t"]
