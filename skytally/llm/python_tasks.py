@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -36,16 +38,24 @@ def per_slice(prepare: Callable[[], Callable[[Iterator[str]], Iterable]], result
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_heap()
         function = prepare()
         for batch in batches:
             for rows in text_slices(batch):
                 yield pa.array(list(function(each_text(batch[rows]))), arrow_type)
                 # Workers are reused, and Arrow's allocator would keep what it has once needed.
                 pa.default_memory_pool().release_unused()
+        _release_heap()
 
     return F.arrow_udf(apply, spark_type)
 
 
+def _release_heap() -> None:
+    """Give freed arrays back to the system. The GNU C library would keep them through all later stages of a job."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Ranges of rows that cover ``texts`` and hold a few megabytes each. None is empty."""
     slice_of = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _BYTES_PER_SLICE

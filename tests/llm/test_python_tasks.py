@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import subprocess
 import sys
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 from skytally.llm.licenses import Scanner
@@ -24,6 +27,20 @@ def test_a_large_batch_is_worked_through_in_slices(spark):
     assert max(found.slice_size for _, found in rows) < 8_000_000
 
 
+def test_a_finished_task_gives_its_freed_memory_back(spark):
+    def megabytes():
+        return int(re.search(r"RssAnon:\s*(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+    def leave_holes(texts):
+        blocks = [b"x" * (50_000 + number) for number in range(4000)]
+        kept.extend(blocks[::-100])
+        return [megabytes() for _ in texts]
+
+    kept = []
+    (at_peak,) = per_slice(lambda: leave_holes, "int").func(iter([pa.array(["a"])]))
+    assert megabytes() < at_peak[0].as_py() - 100
+
+
 def test_task_code_runs_where_the_package_cannot_be_imported():
     task = "import pickle, sys; sys.modules['skytally'] = None; print(pickle.load(sys.stdin.buffer)().scan('a b')[0])"
     done = subprocess.run([sys.executable, "-c", task], input=cloudpickle.dumps(Scanner), capture_output=True)

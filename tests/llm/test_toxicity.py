@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import cProfile
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import product
@@ -135,6 +136,18 @@ def test_restoring_takes_fewer_calls_than_there_are_tokens(language):
     assert sum(entry.callcount for entry in profile.getstats()) < len(text.split())
 
 
+def test_memory_does_not_grow_with_the_tokens_seen(language):
+    restorer = Restorer(language)
+    restorer.restore(PROSE)
+    tracemalloc.start()
+    try:
+        for start in ("still", "total", "noise"):
+            restorer.restore(distinct_words(start))
+        assert tracemalloc.get_traced_memory()[0] < 2**20
+    finally:
+        tracemalloc.stop()
+
+
 def test_disguises_that_read_like_words_are_found_within_the_counted_corpus(spark, large_sample_dir):
     # These disguises are made up for the test.
     disguised = ["lo ser", "mor on", "morron", "idiiot", "stuupid", "idi\N{CYRILLIC SMALL LETTER O}t"]
